@@ -1,10 +1,28 @@
 """Small metadata operations on whichever Hadoop file system a path names."""
 
+import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def quick_listing(spark: SparkSession) -> Iterator[None]:
+    """While active, Spark lists many paths in one wave of tasks instead of with one task per path."""
+    configured = spark.conf.get(_LISTING_TASKS, None)
+    if configured is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
 
 class SharedPath:
     """A file or folder on storage that the whole cluster sees."""
@@ -28,11 +46,11 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries, hidden ones left out; none if it does not exist."""
-        return _visible_names(self._fs.listStatus(self._path)) if self.exists() else []
+        return sorted(name for name, _ in self._entries())
 
     def empty_files(self) -> list[str]:
         """Sorted names of the zero-length files here, which Spark's readers pass over in silence."""
-        return _visible_names(entry for entry in self._fs.listStatus(self._path) if entry.getLen() == 0 and entry.isFile())
+        return sorted(name for name, is_empty in self._entries() if is_empty)
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest entry name that matches a glob pattern, found without fetching all the others."""
@@ -66,7 +84,15 @@ class SharedPath:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
-
-def _visible_names(entries: Iterable) -> list[str]:
-    names = (entry.getPath().getName() for entry in entries)
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    def _entries(self) -> list[tuple[str, bool]]:
+        """Each visible entry's name, and whether it is an empty file. A file lists itself."""
+        if not self.exists():
+            return []
+        scheme, _, location = str(self).partition(":")
+        if scheme == "file" and os.path.isdir(location):
+            # A mounted folder is listed directly, since the JVM bridge takes a millisecond per entry.
+            entries = [(e.name, e.is_file() and e.stat().st_size == 0) for e in os.scandir(location)]
+        else:
+            statuses = self._fs.listStatus(self._path)
+            entries = [(e.getPath().getName(), e.getLen() == 0 and e.isFile()) for e in statuses]
+        return [(name, is_empty) for name, is_empty in entries if not name.startswith((".", "_"))]

@@ -34,13 +34,15 @@ def cluster_vessel_behavior(tracks: DataFrame, clusters: int = 5, seed: int = 7)
     """The ``speed_profiles`` with a ``cluster_id``. Features are standardised, and categories play no part."""
     profiles = materialize(speed_profiles(tracks))
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    if moments[0][0] is None:
-        return profiles.withColumn("cluster_id", F.lit(0))
 
     def standardised(name: str) -> Column:
         mean, deviation = moments[name]
-        return (F.col(name) - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
+        return (F.col(name) - mean) / deviation if (deviation or 0) > _CONSTANT else F.lit(0.0)
 
     points = profiles.withColumn("features", array_to_vector(F.array(*map(standardised, FEATURES))))
+    # K-means fails when asked for more clusters than there are different points.
+    clusters = points.select("features").distinct().limit(clusters).count()
+    if clusters < 2:
+        return profiles.withColumn("cluster_id", F.lit(0))
     model = KMeans(k=clusters, maxIter=60, tol=1e-3, seed=seed, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

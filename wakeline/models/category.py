@@ -33,8 +33,11 @@ def train(profiles: DataFrame, seed: int = 7) -> RandomForestClassificationModel
     label = F.array_position(F.lit(list(NAMED_CATEGORIES)), F.col("known_category")) - 1
     classes = {"ml_attr": {"type": "nominal", "vals": list(NAMED_CATEGORIES)}}
     # The forest draws its samples by row position, so a fixed order makes training repeatable.
-    ordered = examples.repartition(profiles.sparkSession.sparkContext.defaultParallelism, "mmsi").sortWithinPartitions("mmsi")
-    rows = ordered.select(array_to_vector(F.col("movement")).alias("features"), label.cast("double").alias("label", metadata=classes))
+    tasks = profiles.sparkSession.sparkContext.defaultParallelism
+    ordered = examples.repartition(tasks, "mmsi").sortWithinPartitions("mmsi")
+    rows = ordered.select(
+        array_to_vector(F.col("movement")).alias("features"), label.cast("double").alias("label", metadata=classes)
+    )
     return RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=seed).fit(rows)
 
 
@@ -44,7 +47,9 @@ def predict(profiles: DataFrame, model: RandomForestClassificationModel | None)
         scored = profiles.withColumn("prediction", F.lit(0))
     else:
         scored = model.transform(profiles.withColumn("features", array_to_vector(F.col("movement"))))
-    return scored.select("mmsi", "known_category", "is_held_out", _category_name(F.col("prediction")).alias("predicted_category"))
+    return scored.select(
+        "mmsi", "known_category", "is_held_out", _category_name(F.col("prediction")).alias("predicted_category")
+    )
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ def is_held_out() -> Column:
 
 def score(cases: DataFrame, metric: str, model: Column, baseline: Column) -> DataFrame:
     """One row of ``SCORE_SCHEMA``: an aggregate for the model beside the same for a naive baseline."""
-    return cases.agg(F.lit(metric).alias("metric"), F.count("*").alias("cases"), model.alias("model"), baseline.alias("baseline"))
+    return cases.agg(
+        F.lit(metric).alias("metric"), F.count("*").alias("cases"), model.alias("model"), baseline.alias("baseline")
+    )
 
 
 def accuracy(cases: DataFrame, training: DataFrame, truth: str, prediction: str) -> DataFrame:
@@ -24,4 +26,6 @@ def accuracy(cases: DataFrame, training: DataFrame, truth: str, prediction: str)
     def share_right(guess: str) -> Column:
         return F.avg(F.col(truth).eqNullSafe(F.col(guess)).cast("int"))
 
-    return score(cases.withColumn("commonest", commonest.scalar()), "accuracy", share_right(prediction), share_right("commonest"))
+    return score(
+        cases.withColumn("commonest", commonest.scalar()), "accuracy", share_right(prediction), share_right("commonest")
+    )

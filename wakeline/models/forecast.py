@@ -27,7 +27,9 @@ def forecast_week(tracks: DataFrame, backtest: bool, degrees: int = GRID_DEGREES
     The week follows the table's last UTC date or, with ``backtest``, ends with it. ``actual_count`` and
     ``week_ago`` are there for comparison. Cells without an earlier report are absent.
     """
-    hourly = materialize(tracks.groupBy(*cell_corner(degrees), period_number("report_time", HOUR).alias("hour")).count())
+    hourly = materialize(
+        tracks.groupBy(*cell_corner(degrees), period_number("report_time", HOUR).alias("hour")).count()
+    )
     first_hour, last_hour = hourly.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
     start = (last_hour // 24 + 1) * 24 - (WEEK_HOURS if backtest else 0)
 
@@ -56,6 +58,7 @@ def _simple_forecasts(hourly: DataFrame, first_hour: int, start: int, training_w
     """Per week ``start``, cell and hour ``slot``: the actual count and each forecast from before that week."""
     starts = F.array(*(F.lit(start - back * WEEK_HOURS).cast("bigint") for back in range(training_weeks + 1)))
     offset = F.col("hour") - F.col("start")
+    weeks_of_history = F.greatest(F.col("start") - first_hour, F.lit(24)) / WEEK_HOURS
 
     def total(where: Column) -> Column:
         return F.sum(F.when(where, F.col("count")).otherwise(0))
@@ -69,18 +72,17 @@ def _simple_forecasts(hourly: DataFrame, first_hour: int, start: int, training_w
         .agg(
             total(offset >= 0).alias("actual_count"),
             total(offset.between(-WEEK_HOURS, -1)).alias("week_ago"),
-            (total(offset < 0) * WEEK_HOURS / F.greatest(F.col("start") - first_hour, F.lit(24))).alias("same_weekday_hour"),
+            (total(offset < 0) / weeks_of_history).alias("same_weekday_hour"),
         )
     )
     week = Window.partitionBy("start", *_CELL)
     hour_of_day = week.orderBy(F.col("slot") % 24).rangeBetween(0, 0)
-    return slots.withColumns(
-        {
-            "mean": F.avg("same_weekday_hour").over(week),
-            "last_week_mean": F.avg("week_ago").over(week),
-            "same_hour": F.avg("same_weekday_hour").over(hour_of_day),
-        }
-    )
+    means = {
+        "mean": F.avg("same_weekday_hour").over(week),
+        "last_week_mean": F.avg("week_ago").over(week),
+        "same_hour": F.avg("same_weekday_hour").over(hour_of_day),
+    }
+    return slots.withColumns(means).where(F.col("mean") > 0)
 
 
 def _fit_weights(history: DataFrame) -> dict[str, float]:

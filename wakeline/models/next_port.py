@@ -22,7 +22,9 @@ _CONTEXTS = {
 
 def with_previous_port(trips: DataFrame) -> DataFrame:
     """Add ``came_from``: where the vessel's trip before this one started."""
-    marked = trips.withColumns({"second": F.unix_seconds("depart_time"), "start": F.struct("depart_time", "from_area_id")})
+    marked = trips.withColumns(
+        {"second": F.unix_seconds("depart_time"), "start": F.struct("depart_time", "from_area_id")}
+    )
     earlier = with_earlier_max(marked, ["mmsi"], "second", "start", "previous", bits=[17])
     return earlier.select(*trips.columns, F.col("previous.from_area_id").alias("came_from"))
 
@@ -35,8 +37,12 @@ def predict(departures: DataFrame, training: DataFrame, areas: DataFrame) -> Dat
 
     went_back = F.count_if(F.col("to_area_id") == F.col("came_from")) / (F.count("came_from") + 1)
     rates = training.groupBy("from_area_id", "mmsi").agg(F.when(F.count("came_from") > 0, went_back).alias("rate"))
-    advised = skew_join(advised, rates.groupBy("from_area_id").agg(F.avg("rate").alias("rate")), ["from_area_id"], "left")
-    turning_back = F.when(F.col("came_from") != F.col("from_area_id"), _advice(F.zeroifnull("rate"), F.col("came_from")))
+    advised = skew_join(
+        advised, rates.groupBy("from_area_id").agg(F.avg("rate").alias("rate")), ["from_area_id"], "left"
+    )
+    turning_back = F.when(
+        F.col("came_from") != F.col("from_area_id"), _advice(F.zeroifnull("rate"), F.col("came_from"))
+    )
 
     best = F.greatest(*_CONTEXTS, turning_back)["port"]
     any_other = F.get(F.array_remove("popular", F.col("from_area_id")), 0)
@@ -64,5 +70,7 @@ def _favourites(training: DataFrame, context: list[str]) -> DataFrame:
 def _two_most_popular(training: DataFrame, areas: DataFrame) -> DataFrame:
     """Two ports are enough for one of them to differ from any origin."""
     arrivals = training.groupBy(F.col("to_area_id").alias("area_id")).count()
-    ports = of_kind(areas, "port").join(arrivals, "area_id", "left").select((-F.zeroifnull("count")).alias("order"), "area_id")
+    ports = of_kind(areas, "port").join(arrivals, "area_id", "left").select(
+        (-F.zeroifnull("count")).alias("order"), "area_id"
+    )
     return ports.orderBy("order", "area_id").limit(2).agg(F.sort_array(F.collect_list(F.struct("*")))["area_id"])

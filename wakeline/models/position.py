@@ -1,10 +1,13 @@
-"""Where a moving vessel will be in one to two hours: dead reckoning with learned corrections.
+"""Where a moving vessel will be in one to two hours: dead reckoning with two learned corrections.
 
-Dead reckoning misses turns in a lane and arrivals in port. The model is a table of how far vessels really
-got along and across their course, as shares of the reckoned run, by place, course and length of run.
+Both are expressed as a drift along and across the reported course, in shares of the reckoned run. Where
+lanes bend or end, a table gives the drift of other vessels from the same place and course. Elsewhere the
+drift seen on the vessel's own last leg, which is mostly sensor error, is expected to persist in part.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, HOUR, period_number, plus_seconds, seconds_between
@@ -12,76 +15,101 @@ from wakeline.functions.geo import cell_of, distance_nm
 from wakeline.functions.telemetry import is_usable
 from wakeline.models.evaluation import score
 from wakeline.operators.distribution import skew_join
+from wakeline.operators.sequences import NEXT, PREVIOUS, copy_across_midnight
 
 MIN_HORIZON, MAX_HORIZON = HOUR, 2 * HOUR
 MIN_KNOTS = 1.0
-MODEL_SCHEMA = "situation BIGINT, vessels BIGINT, along DOUBLE, across DOUBLE"
 
 _NM_PER_DEGREE = 60.04
+_DIRECTIONS = ("along", "across")
+# A drift of more than this share of the run is a manoeuvre, not sensor error.
+_MANOEUVRE = 0.15
 _MIN_VESSELS = 3
 
 
+@dataclass(frozen=True)
+class PositionModel:
+    """``turns`` holds the drift in each ``situation``, and ``persistence`` is one row of two factors."""
+
+    turns: DataFrame
+    persistence: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.turns.write.parquet(f"{folder}/turns")
+        self.persistence.write.parquet(f"{folder}/persistence")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PositionModel":
+        return cls(
+            spark.read.schema("situation BIGINT, along DOUBLE, across DOUBLE").parquet(f"{folder}/turns"),
+            spark.read.schema("along DOUBLE, across DOUBLE").parquet(f"{folder}/persistence"),
+        )
+
+
 def position_cases(tracks: DataFrame) -> DataFrame:
-    """Reports of vessels under way, each with the ``target_*`` of its first report one to two hours later.
+    """Reports of vessels under way, with their ``last_drift`` and the ``target_*`` to be predicted.
 
-    Questions are filed at the start of their horizon and sorted in among the reports of that vessel-day,
-    which also borrows the next day's first hour. One backward pass then answers them all.
+    The target is the vessel's first report one to two hours later. Each report is also filed as a question
+    at the start of that hour, and one backward pass over the vessel-day answers all questions.
     """
-    under_way = tracks.where(is_usable("sog") & (F.col("sog") >= MIN_KNOTS) & is_usable("cog"))
-    asked_at = plus_seconds("report_time", MIN_HORIZON)
-    questions = under_way.select(
-        "mmsi", "latitude", "longitude", "sog", "cog", "report_time", asked_at.alias("at"), period_number(asked_at, DAY).alias("day")
-    )
-    days = F.sequence(period_number(plus_seconds("report_time", MIN_HORIZON - MAX_HORIZON), DAY), period_number("report_time", DAY))
-    answers = tracks.select("mmsi", "latitude", "longitude", F.col("report_time").alias("at"), F.explode(days).alias("day"))
-
-    is_answer = F.isnull("report_time")
-    backward = (
-        Window.partitionBy("mmsi", "day")
-        .orderBy(F.desc("at"), F.asc_nulls_first("report_time"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    sources = {"target_time": "at", "target_latitude": "latitude", "target_longitude": "longitude"}
-    target = {name: F.last(F.when(is_answer, F.col(source)), ignorenulls=True).over(backward) for name, source in sources.items()}
+    day = Window.partitionBy("mmsi", "day")
+    fields = {"time": "report_time", "latitude": "latitude", "longitude": "longitude"}
+    previous = {f"prev_{name}": F.lag(source).over(day.orderBy("report_time")) for name, source in fields.items()}
+    last_leg = seconds_between("prev_time", "report_time")
+
+    is_under_way = is_usable("sog") & (F.col("sog") >= MIN_KNOTS) & is_usable("cog")
+    asks = is_under_way & (F.col("day") == period_number("report_time", DAY))
+    is_question = F.col("is_question")
+    filed_at = F.when(is_question, plus_seconds("report_time", MIN_HORIZON)).otherwise(F.col("report_time"))
+    backward = day.orderBy(filed_at.desc(), is_question).rowsBetween(Window.unboundedPreceding, 0)
+    answer = F.struct(*(F.col(source).alias(f"target_{name}") for name, source in fields.items()))
     return (
-        questions.unionByName(answers, allowMissingColumns=True)
-        .withColumns(target)
-        .where(seconds_between("report_time", "target_time") <= MAX_HORIZON)
-        .drop("at", "day")
+        copy_across_midnight(tracks, [PREVIOUS, NEXT], MAX_HORIZON)
+        .withColumns(previous)
+        .withColumn("last_drift", F.when(last_leg <= HOUR, _drift("prev_", "", last_leg)))
+        .withColumn("is_question", F.explode(F.when(asks, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("target", F.last(F.when(~is_question, answer), ignorenulls=True).over(backward))
+        .where(is_question & (seconds_between("report_time", "target.target_time") <= MAX_HORIZON))
+        .select("mmsi", "report_time", "latitude", "longitude", "sog", "cog", "last_drift", "target.*")
     )
 
 
-def train(cases: DataFrame) -> DataFrame:
-    """The median ``along`` and ``across`` share in each ``situation`` that enough vessels were in."""
-    north = (F.col("target_latitude") - F.col("latitude")) * _NM_PER_DEGREE
-    east = _wrapped(F.col("target_longitude") - F.col("longitude")) * _nm_per_degree_east()
-    course = F.radians("cog")
-    along, across = north * F.cos(course) + east * F.sin(course), east * F.cos(course) - north * F.sin(course)
-    shares = cases.select("mmsi", (along / _run_nm()).alias("along"), (across / _run_nm()).alias("across"), *_situations())
-    # Each vessel has one say per situation, however often it reports.
-    return (
-        shares.select("mmsi", "along", "across", F.explode(F.array("local", "general")).alias("situation"))
-        .groupBy("situation", "mmsi")
-        .agg(*(F.avg(F.least(F.greatest(name, F.lit(-1.5)), F.lit(1.5))).alias(name) for name in ("along", "across")))
+def train(cases: DataFrame) -> PositionModel:
+    outcomes = cases.withColumn("drift", _drift("", "target_", seconds_between("report_time", "target_time")))
+    drift, last = F.col("drift"), F.col("last_drift")
+
+    # Each vessel has one say per situation, however often it reports. False positions are reined in.
+    limited = (F.avg(_clipped(drift[name], 2.0)).alias(name) for name in _DIRECTIONS)
+    typical = (F.percentile_approx(name, 0.5, 1_000).alias(name) for name in _DIRECTIONS)
+    turns = (
+        outcomes.groupBy(_situation().alias("situation"), "mmsi")
+        .agg(*limited)
         .groupBy("situation")
-        .agg(F.count("*").alias("vessels"), *(F.percentile_approx(name, 0.5, 1_000).alias(name) for name in ("along", "across")))
-        .where(F.col("vessels") >= _MIN_VESSELS)
+        .agg(F.count("*").alias("vessels"), *typical)
+        .where((F.col("vessels") >= _MIN_VESSELS) & (F.hypot(*_DIRECTIONS) > _MANOEUVRE))
+        .drop("vessels")
     )
+    slopes = (F.try_divide(F.sum(drift[name] * last[name]), F.sum(last[name] ** 2)).alias(name) for name in _DIRECTIONS)
+    return PositionModel(turns, outcomes.where(_is_steady(drift) & _is_steady(last)).agg(*slopes))
 
 
-def predict(cases: DataFrame, model: DataFrame) -> DataFrame:
+def predict(cases: DataFrame, model: PositionModel) -> DataFrame:
     """Add ``predicted_latitude`` and ``predicted_longitude`` for each row's ``target_time``."""
-    corrected = cases.select("*", *_situations())
-    for level in ("local", "general"):
-        shares = model.select(F.col("situation").alias(level), F.struct("along", "across").alias(f"{level}_shares"))
-        corrected = skew_join(corrected, shares, [level], "left")
-    along = F.coalesce("local_shares.along", "general_shares.along", F.lit(1.0)) * _run_nm()
-    across = F.coalesce("local_shares.across", "general_shares.across", F.lit(0.0)) * _run_nm()
-    course = F.radians("cog")
+    turns = model.turns.select("situation", F.struct(*_DIRECTIONS).alias("turn"))
+    advised = skew_join(cases.withColumn("situation", _situation()), turns, ["situation"], "left")
+    advised = advised.withColumn("persistence", model.persistence.select(F.struct(*_DIRECTIONS)).scalar())
+
+    def expected(name: str) -> Column:
+        persisting = F.when(_is_steady(F.col("last_drift")), F.col("persistence")[name] * F.col("last_drift")[name])
+        return F.coalesce(F.col("turn")[name], persisting, F.lit(0.0))
+
+    along, across, course = (1 + expected("along")) * _run_nm(), expected("across") * _run_nm(), F.radians("cog")
     north, east = along * F.cos(course) - across * F.sin(course), along * F.sin(course) + across * F.cos(course)
-    latitude = F.least(F.greatest(F.col("latitude") + north / _NM_PER_DEGREE, F.lit(-90.0)), F.lit(90.0))
-    longitude = _wrapped(F.col("longitude") + east / _nm_per_degree_east())
-    return corrected.select(*cases.columns, latitude.alias("predicted_latitude"), longitude.alias("predicted_longitude"))
+    return advised.select(
+        *cases.columns,
+        _clipped(F.col("latitude") + north / _NM_PER_DEGREE, 90.0).alias("predicted_latitude"),
+        _wrapped(F.col("longitude") + east / _nm_per_degree_east()).alias("predicted_longitude"),
+    )
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -93,10 +121,24 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     return score(predictions, "median_error_nm", median_error("predicted_"), median_error(""))
 
 
-def _situations() -> list[Column]:
-    """Keys for a case's cell, course and length of run and, as a fallback, for its speed alone."""
-    local = F.xxhash64(cell_of(0.125), F.floor(F.col("cog") / 30), F.floor(F.log2(_run_nm()) * 2))
-    return [local.alias("local"), F.floor(F.col("sog") / 2).alias("general")]
+def _drift(start: str, end: str, seconds: Column) -> Column:
+    """How a move between two positions differs from sailing at the row's speed and course for that long."""
+    north = (F.col(f"{end}latitude") - F.col(f"{start}latitude")) * _NM_PER_DEGREE
+    east = _wrapped(F.col(f"{end}longitude") - F.col(f"{start}longitude")) * _nm_per_degree_east()
+    course, run = F.radians("cog"), F.col("sog") * seconds / HOUR
+    return F.struct(
+        (F.try_divide(north * F.cos(course) + east * F.sin(course), run) - 1).alias("along"),
+        F.try_divide(east * F.cos(course) - north * F.sin(course), run).alias("across"),
+    )
+
+
+def _is_steady(drift: Column) -> Column:
+    return F.hypot(drift["along"], drift["across"]) <= _MANOEUVRE
+
+
+def _situation() -> Column:
+    """A key for a case's cell, sector of course and length of run."""
+    return F.xxhash64(cell_of(0.125), F.floor(F.col("cog") / 30), F.floor(F.log2(_run_nm()) * 2))
 
 
 def _run_nm() -> Column:
@@ -107,5 +149,9 @@ def _nm_per_degree_east() -> Column:
     return _NM_PER_DEGREE * F.greatest(F.cos(F.radians("latitude")), F.lit(0.01))
 
 
+def _clipped(value: Column, limit: float) -> Column:
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
+
+
 def _wrapped(longitude: Column) -> Column:
     return F.pmod(longitude + 180, 360) - 180

@@ -30,7 +30,9 @@ def score_unusual_movement(tracks: DataFrame, degrees: float = 0.25) -> DataFram
     """
     observations = materialize(_observations(tracks, degrees))
     aspects = observations.unpivot([*_VESSEL_DAY, "ship_category", "cell", "reports"], list(ASPECTS), "aspect", "value")
-    aspects = aspects.where(F.isnotnull("value")).withColumn("place", F.when(F.col("aspect") != "route", F.col("cell")).otherwise(0))
+    aspects = aspects.where(F.isnotnull("value")).withColumn(
+        "place", F.when(F.col("aspect") != "route", F.col("cell")).otherwise(0)
+    )
 
     alike = aspects.groupBy(*_CONTEXT, "value").agg(F.count_distinct("mmsi").alias("alike"))
     peers = aspects.groupBy(*_CONTEXT).agg(F.count_distinct("mmsi").alias("peers"))
@@ -42,7 +44,9 @@ def score_unusual_movement(tracks: DataFrame, degrees: float = 0.25) -> DataFram
         return (F.sum(weight * F.col("surprise")) / F.sum(weight)).alias(aspect)
 
     report_count = F.sum(F.when(F.col("aspect") == "route", F.col("reports"))).alias("report_count")
-    days = skew_join(aspects, norms, [*_CONTEXT, "value"]).groupBy(*_VESSEL_DAY).agg(report_count, *map(mean_surprise, ASPECTS))
+    days = skew_join(aspects, norms, [*_CONTEXT, "value"]).groupBy(*_VESSEL_DAY).agg(
+        report_count, *map(mean_surprise, ASPECTS)
+    )
     return number_rows(_with_scores(materialize(days)), "unusual_rank", [F.desc("unusual_score"), *_VESSEL_DAY])
 
 

@@ -67,7 +67,10 @@ def anchorage_clusters(
     )
     fringe = not_core.join(borders, "stop", "left").select("stop", F.lit(False).alias("is_core"), "cluster")
     return fringe.union(clustered.select("stop", F.lit(True), "cluster")).select(
-        "stop.*", "is_core", F.col("cluster.mmsi").alias("cluster_mmsi"), F.col("cluster.start_time").alias("cluster_start")
+        "stop.*",
+        "is_core",
+        F.col("cluster.mmsi").alias("cluster_mmsi"),
+        F.col("cluster.start_time").alias("cluster_start"),
     )
 
 
@@ -90,7 +93,9 @@ def _cube_links(core: DataFrame, side: float, reach: float, leaf_points: int) ->
     doubt is split into smaller cells and tried again, until the cells are small enough to compare whole.
     """
     cells = materialize(_summarise(core.withColumn("cell", _cell(side)), ["cube", "cell"], leaf_points))
-    firsts = cells.select(F.col("cube").alias("a"), F.col("summary").alias("first"), _offsets([o for o in _NEARBY if o >= 0]))
+    firsts = cells.select(
+        F.col("cube").alias("a"), F.col("summary").alias("first"), _offsets([o for o in _NEARBY if o >= 0])
+    )
     seconds = cells.select(F.col("cube").alias("b"), F.col("summary").alias("second"))
     pairs = firsts.withColumn("b", F.col("a") + F.col("col")).join(seconds, "b")
 
@@ -104,12 +109,16 @@ def _cube_links(core: DataFrame, side: float, reach: float, leaf_points: int) ->
             return links
 
         parents = doubtful.select(F.explode(F.array("first_cell", "second_cell")).alias("parent")).distinct()
-        core = materialize(skew_join(core.select("point", _cell(side).alias("parent")), parents, ["parent"], "left_semi"))
+        core = materialize(
+            skew_join(core.select("point", _cell(side).alias("parent")), parents, ["parent"], "left_semi")
+        )
         side /= _SPLIT
         cells = _summarise(core.withColumn("cell", _cell(side)), ["parent", "cell"], leaf_points)
         pairs = doubtful
         for end in ("first", "second"):
-            pairs = pairs.join(cells.select(F.col("parent").alias(f"{end}_cell"), F.col("summary").alias(end)), f"{end}_cell")
+            pairs = pairs.join(
+                cells.select(F.col("parent").alias(f"{end}_cell"), F.col("summary").alias(end)), f"{end}_cell"
+            )
 
 
 def _cell(side: float) -> Column:
@@ -131,7 +140,9 @@ def _summarise(points: DataFrame, keys: list[str], leaf_points: int) -> DataFram
         .groupBy(*keys)
         .agg(F.collect_list("point").alias("points"))
     )
-    return boxes.join(witnesses, keys).select(*keys, F.struct("cell", "low", "high", "points", "is_whole").alias("summary"))
+    return boxes.join(witnesses, keys).select(
+        *keys, F.struct("cell", "low", "high", "points", "is_whole").alias("summary")
+    )
 
 
 def _judge(pairs: DataFrame, reach: float) -> DataFrame:
@@ -141,7 +152,9 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
         F.greatest(first["low"][axis] - second["high"][axis], second["low"][axis] - first["high"][axis], F.lit(0.0))
         for axis in AXES
     ]
-    is_linked = F.exists(first["points"], lambda p: F.exists(second["points"], lambda q: squared_chord(p, q) <= reach**2))
+    is_linked = F.exists(
+        first["points"], lambda p: F.exists(second["points"], lambda q: squared_chord(p, q) <= reach**2)
+    )
     return (
         pairs.where(sum(gap * gap for gap in gaps) <= reach**2)
         .withColumn("is_linked", computed_once(is_linked))

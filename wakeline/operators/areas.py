@@ -58,7 +58,9 @@ def area_visits(tracks: DataFrame, areas: DataFrame, max_gap: int = 6 * HOUR) ->
     inside = in_areas(with_neighbours(tracks, [NEXT], max_gap), areas)
     # A report reaches only as far as the vessel's very next one, so that one must be in the area too.
     visits = find_runs(
-        inside, ["mmsi", "area_id"], reach=F.coalesce("next_time", "report_time"), lasts={"exit_time": F.col("next_time")}
+        inside, ["mmsi", "area_id"], reach=F.coalesce("next_time", "report_time"), lasts={
+            "exit_time": F.col("next_time")
+        }
     )
     return visits.select(
         "area_id",

@@ -29,9 +29,12 @@ def audit(table: DataFrame, box: Box = OPERATING_BOX) -> DataFrame:
     outside = ~box.contains()
     repeated = table.groupBy("mmsi", _time_column(table)).count().where("count > 1").agg(F.count("*"))
     totals = (
-        with_time_text(table)
-        .groupBy("ship_category")
-        .agg(F.count("*").alias("rows"), F.count_if(outside).alias("outside"), F.count_if(_is_malformed()).alias("odd"))
+        table.groupBy("ship_category")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(outside).alias("outside"),
+            F.count_if(_is_malformed(table)).alias("odd"),
+        )
         .agg(
             F.zeroifnull(F.sum("rows")).alias("total_rows"),
             (F.count("*") == 0).cast("bigint").alias("non_empty"),
@@ -68,7 +71,9 @@ def duplicate_keys(table: DataFrame) -> DataFrame:
 
 def malformed_timestamps(table: DataFrame, examples: int = 5) -> DataFrame:
     """For each wrong shape of time text, its number of rows and its first examples by ``row_id``."""
-    malformed = table.where(_is_malformed()).select("row_id", "time_text", digit_shape(F.col("time_text")).alias("time_shape"))
+    malformed = table.where(_is_malformed(table)).select(
+        "row_id", "time_text", digit_shape(F.col("time_text")).alias("time_shape")
+    )
     sizes = malformed.groupBy(F.col("time_shape").alias("shape")).agg(F.count("*").alias("shape_rows"))
     # Spark applies the rank limit in every task before the shuffle, so a common shape sends few rows.
     rank = F.row_number().over(Window.partitionBy("time_shape").orderBy("row_id"))
@@ -111,13 +116,17 @@ def telemetry_quality(tracks: DataFrame) -> DataFrame:
 def repaired_rows(table: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Valid track rows, with their ``row_id``, saved from an unchecked table. A key's latest write wins."""
     valid = drop_faulty(table, rules).select("row_id", *TRACK_COLUMNS)
-    return greatest_per_key(valid, TRACK_KEY, "row_id").withColumn("ship_category", tidy_category(F.col("ship_category")))
+    return greatest_per_key(valid, TRACK_KEY, "row_id").withColumn(
+        "ship_category", tidy_category(F.col("ship_category"))
+    )
 
 
 def unrepairable_rows(table: DataFrame, repaired: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows missing from ``repaired``, once each, with their fault or ``superseded`` as the ``reason``."""
     dropped = table.join(repaired.select("row_id"), "row_id", "left_anti").distinct()
-    return check_reports(dropped, rules).select(*table.columns, F.coalesce("fault", F.lit("superseded")).alias("reason"))
+    return check_reports(dropped, rules).select(
+        *table.columns, F.coalesce("fault", F.lit("superseded")).alias("reason")
+    )
 
 
 def shared_keys(ours: DataFrame, theirs: DataFrame) -> DataFrame:
@@ -127,7 +136,8 @@ def shared_keys(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         return tracks.select(*TRACK_KEY, F.struct(*TRACK_VALUES).alias(name))
 
     versions = F.when(F.col("ours") != F.col("theirs"), F.struct("ours", "theirs"))
-    return values(ours, "ours").join(values(theirs, "theirs"), list(TRACK_KEY)).select(*TRACK_KEY, versions.alias("versions"))
+    both = values(ours, "ours").join(values(theirs, "theirs"), list(TRACK_KEY))
+    return both.select(*TRACK_KEY, versions.alias("versions"))
 
 
 def daily_comparison(ours: DataFrame, theirs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -157,5 +167,10 @@ def _time_column(table: DataFrame) -> Column:
     return F.col("time_text") if "time_text" in table.columns else F.unix_seconds("report_time")
 
 
-def _is_malformed() -> Column:
-    return F.isnull("time_text") | ~matches(F.col("time_text"), _STORED_TIME)
+def _is_malformed(table: DataFrame) -> Column:
+    """Whether a row's time is not, or would not be written as, ``0000-00-00 00:00:00`` in any digits."""
+    if "time_text" in table.columns:
+        is_shaped = matches(F.col("time_text"), _STORED_TIME)
+    else:
+        is_shaped = F.year(utc_date("report_time")).between(0, 9999)
+    return ~F.coalesce(is_shaped, F.lit(False))

@@ -1,7 +1,7 @@
 """From raw message envelopes to categorised track rows.
 
-Messages have the columns of ``MESSAGE_SCHEMA``. ``batch_id`` and ``seq`` may be of any orderable type, as
-long as ``seq`` is unique within a batch. Every batch is cleaned alone, but all of them in one pass.
+Messages have the columns of ``MESSAGE_SCHEMA``. ``batch_id`` may be of any orderable type, and ``seq``
+need only be unique within a batch. Every batch is cleaned alone, but all of them in one pass.
 """
 
 from dataclasses import dataclass
@@ -147,17 +147,23 @@ def clean_messages(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return categorize(with_type_code(kept, vessel_types(messages))).select("batch_id", *TRACK_COLUMNS)
 
 
-def clean_flat_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Like ``clean_messages``, for reports that are already flat and carry their own type code."""
-    valid = drop_faulty(reports, rules).select("seq", *REPORT_KEY, *REPORT_VALUES, "ship_type_code")
-    return categorize(first_per_second(valid)).select("batch_id", *TRACK_COLUMNS)
-
-
 def newest_batch_wins(clean: DataFrame) -> DataFrame:
     """Fold clean batches into one row per vessel and second, as loading them one by one would."""
     return greatest_per_key(clean, TRACK_KEY, "batch_id").select(*TRACK_COLUMNS)
 
 
+def rows_to_load(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """``newest_batch_wins(clean_messages(messages))``, with one shuffle less."""
+    winners = _winners(valid_reports(messages, rules))
+    return categorize(with_type_code(winners, vessel_types(messages))).select(*TRACK_COLUMNS)
+
+
+def flat_rows_to_load(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Like ``rows_to_load``, for reports that are already flat and carry their own type code."""
+    valid = drop_faulty(reports, rules).select("seq", *REPORT_KEY, *REPORT_VALUES, "ship_type_code")
+    return categorize(_winners(valid)).select(*TRACK_COLUMNS)
+
+
 def type_history(messages: DataFrame, known_types: DataFrame | None = None) -> DataFrame:
     """``mmsi, type_batch_id, ship_type_code`` from the messages and from an earlier load's table."""
     stated = vessel_types(messages).select("mmsi", F.col("batch_id").alias("type_batch_id"), "ship_type_code")
@@ -191,3 +197,8 @@ def clean_with_carried_types(
     )
     typed = skew_join(first_per_second(valid_reports(messages, rules)), in_force, ["batch_id", "mmsi"], "left")
     return categorize(typed).select("batch_id", *TRACK_COLUMNS, "type_batch_id")
+
+
+def _winners(valid: DataFrame) -> DataFrame:
+    """Per vessel and second, the first report of the newest batch."""
+    return greatest_per_key(valid, TRACK_KEY, F.struct("batch_id", F.bitwise_not("seq")))

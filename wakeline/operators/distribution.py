@@ -58,3 +58,12 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a scan by a unique ``key`` if it has fewer splits than the cluster has cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def in_fewer_tasks(files: DataFrame) -> DataFrame:
+    """Merge up to eight splits of a scan of delivered files, while leaving two waves of tasks.
+
+    Spark packs at most 32 files into a split, however small they are.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(2 * cores, files.rdd.getNumPartitions() // 8))

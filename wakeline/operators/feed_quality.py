@@ -94,7 +94,7 @@ def feed_lateness(messages: DataFrame) -> DataFrame:
     Ambiguous dates are left out, since a misread month would make all that follows it look late.
     """
     valid = _with_day_first(drop_faulty(flat_reports(messages)))
-    plain = valid.where(F.col("report_time") == F.col("day_first_time")).select("seq", *REPORT_KEY)
+    plain = materialize(valid.where("report_time = day_first_time").select("seq", *REPORT_KEY))
     delay = F.greatest(seconds_between("report_time", "newest_before"), F.lit(0))
     return (
         with_earlier_max(plain, ["mmsi"], "seq", "report_time", "newest_before")
@@ -120,14 +120,24 @@ def rejected_reports(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
     For duplicates and collisions, ``kept_seq`` names the report that was kept in their place.
     """
-    reports = flat_reports(messages)
-    faulty = check_reports(reports, rules).where(F.isnotnull("fault"))
-    rivals = materialize(_rivals(drop_faulty(reports, rules)))
-    originals = _variants(rivals).select("batch_id", F.col("first_seq").alias("seq"), "copy_count")
-    reason = F.when(F.isnull("copy_count"), "exact_duplicate").otherwise("key_collision")
-    beaten = rivals.where(F.col("seq") != F.col("kept_seq")).join(originals, ["batch_id", "seq"], "left")
-    return beaten.select(*MESSAGE_COLUMNS, reason.alias("reason"), "kept_seq").unionByName(
-        faulty.select(*MESSAGE_COLUMNS, F.col("fault").alias("reason")), allowMissingColumns=True
+    checked = check_reports(flat_reports(messages), rules)
+    contested = (
+        valid_reports(messages, rules)
+        .groupBy(*REPORT_KEY)
+        .agg(F.min("seq").alias("kept_seq"), F.count("*").alias("rivals"))
+        .where(F.col("rivals") > 1)
+    )
+    suspects = materialize(
+        skew_join(checked, contested, REPORT_KEY, "left")
+        .where(F.isnotnull("fault") | F.isnotnull("kept_seq"))
+        .withColumn("kept_seq", F.when(F.isnull("fault"), F.col("kept_seq")))
+    )
+    originals = _variants(suspects.where(F.isnull("fault"))).withColumnRenamed("first_seq", "seq")
+    repeat = F.when(F.isnull("copy_count"), "exact_duplicate").otherwise("key_collision")
+    return (
+        suspects.where(~F.col("seq").eqNullSafe(F.col("kept_seq")))
+        .join(originals.select("batch_id", "seq", "copy_count"), ["batch_id", "seq"], "left")
+        .select(*MESSAGE_COLUMNS, F.coalesce("fault", repeat).alias("reason"), "kept_seq")
     )
 
 
@@ -137,18 +147,20 @@ def collision_conflicts(messages: DataFrame, rules: CleaningRules = DEFAULT_RULE
     conflicts = (
         variants.groupBy(*REPORT_KEY)
         .agg(
-            F.min("first_seq").alias("kept_seq"),
-            F.sum("copy_count").alias("report_count"),
-            F.count("*").alias("variant_count"),
+            (F.max("copy_count") < F.sum("copy_count")).alias("disagrees"),
             F.min_by("latitude", "first_seq").alias("kept_latitude"),
             F.min_by("longitude", "first_seq").alias("kept_longitude"),
         )
-        .where(F.col("variant_count") > 1)
+        .where("disagrees")
     )
+    # Both sides use the same columns of `variants`, so Spark reads the messages only once.
     return (
-        skew_join(valid_reports(messages, rules), conflicts, REPORT_KEY)
-        .groupBy(*REPORT_KEY, "kept_seq", "report_count", "variant_count")
+        skew_join(variants, conflicts, REPORT_KEY)
+        .groupBy(*REPORT_KEY)
         .agg(
+            F.min("first_seq").alias("kept_seq"),
+            F.sum("copy_count").alias("report_count"),
+            F.count("*").alias("variant_count"),
             F.max(distance_nm("kept_")).alias("max_offset_nm"),
             (F.max("sog") - F.min("sog")).alias("sog_spread"),
         )

@@ -100,10 +100,7 @@ def reporting_gaps(tracks: DataFrame, longer_than: int = HOUR) -> DataFrame:
 
     That number is a difference of two running totals, which spares a join on a time range.
     """
-    heard = _reports_so_far(tracks)
-    at_start = heard.select(F.col("report_time").alias("gap_start"), (F.col("before") + F.col("count")).alias("until"))
-    at_end = heard.select(F.col("report_time").alias("gap_end"), "before")
-    return skew_join(skew_join(silences(tracks, longer_than), at_start, ["gap_start"]), at_end, ["gap_end"]).select(
+    gaps = silences(tracks, longer_than).select(
         "mmsi",
         "gap_start",
         "gap_end",
@@ -111,7 +108,14 @@ def reporting_gaps(tracks: DataFrame, longer_than: int = HOUR) -> DataFrame:
         F.col("prev_latitude").alias("latitude"),
         F.col("prev_longitude").alias("longitude"),
         "distance_nm",
-        (F.col("before") - F.col("until")).alias("reports_meanwhile"),
+    )
+    ends = gaps.withColumn("report_time", F.explode(F.array("gap_start", "gap_end")))
+    is_end = F.col("report_time") == F.col("gap_end")
+    signed_total = F.when(is_end, F.col("before")).otherwise(-F.col("before") - F.col("count"))
+    return (
+        skew_join(ends, _reports_so_far(tracks), ["report_time"])
+        .groupBy(*gaps.columns)
+        .agg(F.sum(signed_total).alias("reports_meanwhile"))
     )
 
 
@@ -137,7 +141,9 @@ def strait_crossings(tracks: DataFrame, gate: Gate = STRAIT_GATE) -> DataFrame:
 def cell_moves(tracks: DataFrame, degrees: float = LANE_CELL_DEGREES) -> DataFrame:
     """``mmsi, from_y, from_x, to_y, to_x`` of each sailed leg that ends in another cell than it starts in."""
     cells = {"from_y": "prev_latitude", "from_x": "prev_longitude", "to_y": "latitude", "to_x": "longitude"}
-    moves = sailed_legs(tracks).select("mmsi", *(cell_index(source, degrees).alias(name) for name, source in cells.items()))
+    moves = sailed_legs(tracks).select(
+        "mmsi", *(cell_index(source, degrees).alias(name) for name, source in cells.items())
+    )
     return moves.where("from_y != to_y OR from_x != to_x")
 
 
@@ -179,7 +185,9 @@ def fleet_playback(tracks: DataFrame, step: int = 6 * HOUR, max_age: int = DAY)
     frames = F.when(first_frame <= last_frame, F.sequence(first_frame, last_frame))
     latest = greatest_per_key(candidates.withColumn("frame", F.explode(frames)), ["mmsi", "frame"], "report_time")
     frame_time = F.timestamp_seconds(F.col("frame") * step)
-    return latest.select(frame_time.alias("frame_time"), *shown, seconds_between("report_time", frame_time).alias("age_seconds"))
+    return latest.select(
+        frame_time.alias("frame_time"), *shown, seconds_between("report_time", frame_time).alias("age_seconds")
+    )
 
 
 def _along_leg(coordinate: str, share: Column) -> Column:

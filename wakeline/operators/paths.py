@@ -59,7 +59,9 @@ def _relax(arcs: DataFrame, searches: DataFrame) -> DataFrame:
 def _run_searches(network: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tails, heads, steps = network.value
     nodes, starts, sizes = np.unique(tails, return_index=True, return_counts=True)
-    spans = {node: slice(start, start + size) for node, start, size in zip(nodes.tolist(), starts.tolist(), sizes.tolist())}
+    spans = {
+        node: slice(start, start + size) for node, start, size in zip(nodes.tolist(), starts.tolist(), sizes.tolist())
+    }
 
     def arcs_from(node: int) -> Iterator[tuple[int, float]]:
         span = spans.get(node, slice(0))

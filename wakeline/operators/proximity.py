@@ -31,7 +31,8 @@ def close_encounters(
     more than ``tile_vessels`` is cut into tiles that are joined in different tasks.
     """
     reach = chord_nm(radius_nm) / 2 + _SLACK_NM
-    places = latest_places(tracks, [period_start("report_time", bucket_seconds).alias("bucket")]).withColumns(in_space())
+    bucket = period_start("report_time", bucket_seconds).alias("bucket")
+    places = latest_places(tracks, [bucket]).withColumns(in_space())
     copies = _in_cubes_within(places, F.lit(reach), F.lit(8 * reach)).drop(*AXES)
     crowds = copies.groupBy("bucket", *CUBE).count().where("count > 1")
     accompanied = materialize(skew_join(copies, crowds, ["bucket", *CUBE]))
@@ -87,7 +88,7 @@ def nearest_vessels(tracks: DataFrame, k: int = 3) -> DataFrame:
     points = materialize(_with_search_radius(eligible, k).withColumn("level", F.ceil(F.log2(2 * F.col("radius")))))
 
     side = F.pow(F.lit(2.0), "level")
-    searches = _in_cubes_within(points.where("seat = 1"), F.col("radius"), side).select("level", *CUBE, "latitude", "longitude")
+    searches = _in_cubes_within(points.where("seat = 1"), F.col("radius"), side)
     levels_in_use = points.agg(F.collect_set("level")).scalar()
     others = points.withColumn("levels", levels_in_use).withColumn("level", F.explode("levels")).select(
         "level",
@@ -126,7 +127,9 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
 
     Any ``k`` points would prove one. Taking them from both sides along a Z-order curve makes it tight.
     """
-    ranges = points.withColumn("curve", _z_order()).repartitionByRange("curve").withColumn("range", F.spark_partition_id())
+    ranges = points.withColumn("curve", _z_order()).repartitionByRange("curve").withColumn(
+        "range", F.spark_partition_id()
+    )
     along_curve = Window.partitionBy("range").orderBy("curve", "mmsi")
     here = F.struct(*AXES)
     whole_earth = F.lit((2 * EARTH_RADIUS_NM) ** 2)

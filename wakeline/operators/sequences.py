@@ -25,6 +25,13 @@ def with_day(reports: DataFrame) -> DataFrame:
     return reports if "day" in reports.columns else reports.withColumn("day", period_number("report_time", DAY))
 
 
+def copy_across_midnight(tracks: DataFrame, sides: Sequence[int], within: int) -> DataFrame:
+    """Each report under its own day, and under an adjacent day if it can be a neighbour there."""
+    shifts = [0, *(-side * within for side in sides)]
+    days = F.array_distinct(F.array(*(period_number(plus_seconds("report_time", shift), DAY) for shift in shifts)))
+    return tracks.withColumn("day", F.explode(days))
+
+
 def with_neighbours(tracks: DataFrame, sides: Sequence[int], within: int | None = None) -> DataFrame:
     """Add the time and position of the vessel's ``PREVIOUS`` and/or ``NEXT`` report.
 
@@ -32,7 +39,7 @@ def with_neighbours(tracks: DataFrame, sides: Sequence[int], within: int | None
     ``within``, neighbours more than that many seconds away are null, which saves a pass over the table.
     """
     if within is not None and within <= DAY:
-        padded = _copy_across_midnight(tracks, sides, within)
+        padded = copy_across_midnight(tracks, sides, within)
     else:
         padded = with_day(tracks).unionByName(_nearest_of_other_days(tracks, sides), allowMissingColumns=True)
 
@@ -105,13 +112,6 @@ def find_runs(
     return merge(daily.withColumn("_lane", F.when(is_inner, F.col("day"))), "_lane").drop("_lane", "_run", "_reach")
 
 
-def _copy_across_midnight(tracks: DataFrame, sides: Sequence[int], within: int) -> DataFrame:
-    """Each report under its own day, and under an adjacent day if it can be a neighbour there."""
-    shifts = [0, *(-side * within for side in sides)]
-    days = F.array_distinct(F.array(*(period_number(plus_seconds("report_time", shift), DAY) for shift in shifts)))
-    return tracks.withColumn("day", F.explode(days))
-
-
 def _nearest_of_other_days(tracks: DataFrame, sides: Sequence[int]) -> DataFrame:
     """Each vessel-day's last report filed under the next active day, and its first under the one before."""
     by_day = Window.partitionBy("mmsi").orderBy("day")

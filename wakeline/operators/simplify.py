@@ -51,7 +51,9 @@ def _kept_points(x: np.ndarray, y: np.ndarray, starts: np.ndarray, tolerance: fl
     return kept
 
 
-def _distance_to_segment(x: np.ndarray, y: np.ndarray, point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _distance_to_segment(
+    x: np.ndarray, y: np.ndarray, point: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> np.ndarray:
     run, rise = x[end] - x[start], y[end] - y[start]
     east, north = x[point] - x[start], y[point] - y[start]
     squared_length = run * run + rise * rise

@@ -27,7 +27,8 @@ def heatmap_cells(tracks: DataFrame, degrees: float = GRID_DEGREES, max_zoom: in
     row per vessel and finest cell before the coarser levels are derived.
     """
     finest = degrees / 2**max_zoom
-    visits = tracks.groupBy("mmsi", cell_index("latitude", finest).alias("y"), cell_index("longitude", finest).alias("x")).count()
+    y, x = cell_index("latitude", finest).alias("y"), cell_index("longitude", finest).alias("x")
+    visits = tracks.groupBy("mmsi", y, x).count()
     levels = (
         F.struct(
             F.lit(zoom).alias("zoom"),
@@ -50,7 +51,9 @@ def traffic_corridors(tracks: DataFrame, degrees: float = 0.125) -> DataFrame:
 
     A corridor is named by its lowest cell in order of ``cell_y, cell_x``.
     """
-    cells = materialize(tracks.groupBy(cell_of(degrees).alias("node")).agg(F.count_distinct("mmsi").alias("vessel_count")))
+    cells = materialize(
+        tracks.groupBy(cell_of(degrees).alias("node")).agg(F.count_distinct("mmsi").alias("vessel_count"))
+    )
     busy = cells.where(F.col("vessel_count") >= cells.agg(F.avg("vessel_count")).scalar())
     y, x = cell_indexes(F.col("node"))
     around = F.array(*(cell_id(y + north, x + east) for north, east in _HALF_NEIGHBOURHOOD))
@@ -128,7 +131,10 @@ def estimate_cell_vessels(sketches: DataFrame, ranges: Column) -> DataFrame:
 
 
 def speed_quantiles(
-    tracks: DataFrame, degrees: int = GRID_DEGREES, quantiles: Mapping[str, float] = SPEED_QUANTILES, accuracy: int = 2_000
+    tracks: DataFrame,
+    degrees: int = GRID_DEGREES,
+    quantiles: Mapping[str, float] = SPEED_QUANTILES,
+    accuracy: int = 2_000,
 ) -> DataFrame:
     """Quantiles of known speeds per category and cell, off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("sog", list(quantiles.values()), accuracy)

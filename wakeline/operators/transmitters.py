@@ -67,7 +67,9 @@ def _link(pieces: DataFrame, group: list[str], start: tuple[str, ...], end: tupl
     def link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches, group):
             fixes = (np.column_stack([rows[name].to_numpy() for name in names]) for names in (start, end))
-            track, is_steady = _assign_tracks(_Pieces(*fixes, rows["reports"].to_numpy(), rows["steady"].to_numpy()), starts)
+            track, is_steady = _assign_tracks(
+                _Pieces(*fixes, rows["reports"].to_numpy(), rows["steady"].to_numpy()), starts
+            )
             yield from rows.append_column("track", [track]).append_column("joins_steadily", [is_steady]).to_batches()
 
     ordered = pieces.repartition(*group).sortWithinPartitions(*group, start[0])

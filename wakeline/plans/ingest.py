@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import SharedPath
-from wakeline.operators.cleaning import (
-    DEFAULT_RULES,
-    CleaningRules,
-    clean_flat_reports,
-    clean_messages,
-    newest_batch_wins,
-)
+from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, flat_rows_to_load, rows_to_load
+from wakeline.operators.distribution import in_fewer_tasks
 from wakeline.operators.feed_quality import DROP_REASONS, cleaning_funnel, cleaning_report
 from wakeline.schemas import MESSAGE_COLUMNS
 from wakeline.scratch import materialize
@@ -34,18 +29,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``quarantine_path`` is a Parquet table of the input that could not be read."""
+    """What a load did.
+
+    ``dropped`` counts reports by cleaning rule, and as ``superseded`` those that a later batch of the same
+    load replaced. ``quarantine_path`` is a Parquet table of the input that could not be read.
+    """
 
     messages_read: int
     dropped: dict[str, int]
-    kept_by_category: dict[str, int]
+    loaded_by_category: dict[str, int]
     rows_stored: int
     quarantine_path: str
 
 
 def upsert_batches(messages: DataFrame, store: TrackStore, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean decoded batches and apply them all to the store in one write."""
-    store.upsert(materialize(newest_batch_wins(clean_messages(messages, rules))))
+    store.upsert(materialize(rows_to_load(messages, rules)))
 
 
 def ingest_messages(messages: DataFrame, store_path: str, rules: CleaningRules = DEFAULT_RULES) -> int:
@@ -57,12 +56,14 @@ def ingest_messages(messages: DataFrame, store_path: str, rules: CleaningRules =
     return rows_stored
 
 
-def ingest_json_files(spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = DEFAULT_RULES) -> LoadReport:
+def ingest_json_files(
+    spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = DEFAULT_RULES
+) -> LoadReport:
     """Load a JSON array file, or a folder of them in name order. An unreadable file stops no other."""
     decoded = materialize(json_feed.decode_files(json_feed.read_json_files(spark, input_path)))
     messages = json_feed.file_messages(decoded)
     unreadable = json_feed.unreadable_files(decoded).union(json_feed.empty_files(spark, input_path))
-    return _load(clean_messages(messages, rules), cleaning_report(messages, rules), unreadable, store_path)
+    return _load(rows_to_load(messages, rules), cleaning_report(messages, rules), unreadable, store_path)
 
 
 def ingest_json_lines(lines: DataFrame, store_path: str, rules: CleaningRules = DEFAULT_RULES) -> LoadReport:
@@ -71,31 +72,35 @@ def ingest_json_lines(lines: DataFrame, store_path: str, rules: CleaningRules =
     decoded = materialize(json_feed.decode_lines(lines).withColumn("line_text", F.when(is_corrupt, F.col("line_text"))))
     messages = decoded.where(F.col("line_kind") == "envelope").select(*MESSAGE_COLUMNS)
     corrupt = decoded.where(is_corrupt).select("line_no", "line_text")
-    return _load(clean_messages(messages, rules), cleaning_report(messages, rules), corrupt, store_path)
+    return _load(rows_to_load(messages, rules), cleaning_report(messages, rules), corrupt, store_path)
 
 
-def ingest_csv_files(spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = CSV_RULES) -> LoadReport:
+def ingest_csv_files(
+    spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = CSV_RULES
+) -> LoadReport:
     """Load a CSV file of flat reports, or a folder of them in name order. Dates are day first by default."""
-    records = materialize(read_csv_files(spark, input_path))
+    records = materialize(in_fewer_tasks(read_csv_files(spark, input_path)))
     is_report = F.isnull("rejected_text")
     rejected = records.where(~is_report).select(F.col("batch_id").alias("file_name"), "rejected_text")
-    clean = clean_flat_reports(records.where(is_report), rules)
-    return _load(clean, cleaning_funnel(records, is_report, rules), rejected, store_path)
+    rows = flat_rows_to_load(records.where(is_report), rules)
+    return _load(rows, cleaning_funnel(records, is_report, rules), rejected, store_path)
 
 
-def _load(clean: DataFrame, funnel: DataFrame, unreadable: DataFrame, store_path: str) -> LoadReport:
-    """Upsert clean batches, and keep the quarantine and the report under ``<store>/_loads``."""
-    spark = clean.sparkSession
+def _load(rows: DataFrame, funnel: DataFrame, unreadable: DataFrame, store_path: str) -> LoadReport:
+    """Upsert the rows, and keep the quarantine and the report under ``<store>/_loads``."""
+    spark = rows.sparkSession
     store = TrackStore(spark, store_path)
-    clean = materialize(clean)
-    store.upsert(materialize(newest_batch_wins(clean)))
+    rows = materialize(rows)
+    store.upsert(rows)
 
-    totals = funnel.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("message_count", *DROP_REASONS))).first()
+    counters = ("message_count", "kept_count", *DROP_REASONS)
+    messages_read, kept, *dropped = funnel.agg(*(F.zeroifnull(F.sum(name)) for name in counters)).first()
+    loaded = dict(sorted(rows.groupBy("ship_category").count().collect()))
     with publishing(spark, f"{store_path}/_loads") as folder:
         report = LoadReport(
-            messages_read=totals["message_count"],
-            dropped={reason: totals[reason] for reason in DROP_REASONS},
-            kept_by_category=dict(sorted(clean.groupBy("ship_category").count().collect())),
+            messages_read=messages_read,
+            dropped={**dict(zip(DROP_REASONS, dropped)), "superseded": kept - sum(loaded.values())},
+            loaded_by_category=loaded,
             rows_stored=store.row_count(),
             quarantine_path=f"{folder}/quarantine",
         )

@@ -43,8 +43,8 @@ def learn_positions(tracks: DataFrame, output_path: str) -> DataFrame:
     """Train and save the position model, and return its predictions for the held-out vessels."""
     cases = materialize(position.position_cases(tracks))
     with publishing(tracks.sparkSession, output_path) as folder:
-        position.train(cases.where(~is_held_out())).write.parquet(f"{folder}/model")
-        model = tracks.sparkSession.read.schema(position.MODEL_SCHEMA).parquet(f"{folder}/model")
+        position.train(cases.where(~is_held_out())).save(f"{folder}/model")
+        model = position.PositionModel.load(tracks.sparkSession, f"{folder}/model")
         predictions = position.predict(cases.where(is_held_out()), model)
         write_records(position.evaluate(predictions), f"{folder}/score")
     return predictions.select("mmsi", "report_time", "target_time", "predicted_latitude", "predicted_longitude")

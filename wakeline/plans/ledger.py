@@ -1,12 +1,12 @@
 """A load of many batches that can stop anywhere and be finished later."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages, newest_batch_wins
-from wakeline.operators.ordering import total_before
 from wakeline.schemas import TRACK_KEY
 from wakeline.scratch import materialize
+from wakeline.sources.inputs import few_rows
 from wakeline.sources.table import Layout, Table
 from wakeline.sources.track_store import TrackStore
 
@@ -24,7 +24,8 @@ class LedgeredLoad:
     A step has three parts. ``begin`` counts against the untouched store and saves the counts as unfinished
     entries, ``write`` upserts, and ``finish`` marks the entries finished. After a stop, a new instance
     finds the unfinished entries and repeats only the upsert, which is harmless. It never counts them
-    again, so rows of the interrupted attempt cannot turn inserts into replacements.
+    again, so rows of the interrupted attempt cannot turn inserts into replacements. Only the entries of
+    the current step, one per batch, are ever collected.
     """
 
     def __init__(self, messages: DataFrame, store_path: str, ledger_path: str, rules: CleaningRules = DEFAULT_RULES):
@@ -44,49 +45,43 @@ class LedgeredLoad:
         return self._ledger.read_if_present().where("is_finished").drop("is_finished")
 
     def begin(self, max_batches: int) -> DataFrame | None:
-        """The clean rows of the interrupted step, or else of the next batches; None if all are finished."""
+        """The clean rows of any interrupted batches and of up to ``max_batches`` more; None when done."""
         entries = self._ledger.read_if_present()
-        if interrupted := _batch_ids(entries.where(~F.col("is_finished"))):
-            return self._clean(interrupted)
+        interrupted = entries.where(~F.col("is_finished")).collect()
         waiting = self._messages.select("batch_id").distinct().join(entries, "batch_id", "left_anti")
-        batch_ids = _batch_ids(waiting.orderBy("batch_id").limit(max_batches))
+        new_ids = [row.batch_id for row in waiting.orderBy("batch_id").take(max_batches)]
+        batch_ids = [entry.batch_id for entry in interrupted] + new_ids
         if not batch_ids:
             return None
-        clean = self._clean(batch_ids)
-        self._ledger.overwrite(entries.unionByName(self._entries(batch_ids, clean)))
+
+        batches = self._messages.where(F.col("batch_id").isin(batch_ids))
+        clean = materialize(clean_messages(batches, self._rules))
+        # The interrupted write may or may not have landed, but its entries tell the size it leads to.
+        size = max(entry.stored_rows for entry in interrupted) if interrupted else self._store.row_count()
+        self._ledger.overwrite(entries.union(self._new_entries(new_ids, clean, size)))
         return clean
 
     def write(self, clean: DataFrame) -> None:
-        self._store.upsert(materialize(newest_batch_wins(clean)))
+        self._store.upsert(newest_batch_wins(clean))
 
     def finish(self) -> None:
         self._ledger.overwrite(self._ledger.read().withColumn("is_finished", F.lit(True)))
 
-    def _clean(self, batch_ids: list[int]) -> DataFrame:
-        return materialize(clean_messages(self._messages.where(F.col("batch_id").isin(batch_ids)), self._rules))
-
-    def _entries(self, batch_ids: list[int], clean: DataFrame) -> DataFrame:
-        """A key that is not stored yet is an insert of the first batch that has it."""
-        stored = self._store.read_if_present(self._store.partitions_of(clean))
-        new_keys = clean.groupBy(*TRACK_KEY).agg(F.min("batch_id").alias("batch_id")).join(stored, list(TRACK_KEY), "left_anti")
-        batches = clean.sparkSession.range(1).select(F.explode(F.lit(batch_ids).cast("array<bigint>")).alias("batch_id"))
+    def _new_entries(self, batch_ids: list[int], clean: DataFrame, size: int) -> DataFrame:
+        """A key that neither the store nor an interrupted batch has is an insert of its first batch."""
+        stored = self._store.read_if_present(self._store.partitions_of(clean)).select(*TRACK_KEY)
+        batch = F.when(F.col("batch_id").isin(batch_ids), F.col("batch_id"))
         tally = (
-            batches.withColumn("kind", F.lit("batch"))
-            .union(clean.select("batch_id", F.lit("clean")))
-            .union(new_keys.select("batch_id", F.lit("inserted")))
+            clean.select(*TRACK_KEY, batch.alias("batch_id"))
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumn("rank", F.row_number().over(Window.partitionBy(*TRACK_KEY).orderBy("batch_id")))
             .groupBy("batch_id")
-            .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in ("clean", "inserted")))
-        )
-        inserted = F.col("inserted_rows")
-        return tally.withColumns(
-            {
-                "replaced_rows": F.col("clean_rows") - inserted,
-                "stored_rows": self._store.row_count() + total_before("inserted_rows", [], ["batch_id"]) + inserted,
-                "is_finished": F.lit(False),
-            }
+            .agg(F.count("*"), F.count_if(F.col("rank") == 1))
         )
-
-
-def _batch_ids(step: DataFrame) -> list[int]:
-    """The ids of one step's batches, of which there are at most ``max_batches``."""
-    return [row.batch_id for row in step.select("batch_id").collect()]
+        counts = {batch_id: (rows, inserted) for batch_id, rows, inserted in tally.collect()}
+        entries = []
+        for batch_id in batch_ids:
+            rows, inserted = counts.get(batch_id, (0, 0))
+            size += inserted
+            entries.append((batch_id, rows, inserted, rows - inserted, size, False))
+        return few_rows(clean.sparkSession, entries, LEDGER_LAYOUT.schema)

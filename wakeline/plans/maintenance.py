@@ -16,6 +16,8 @@ from wakeline.scratch import materialize
 from wakeline.sources.track_store import TrackStore
 from wakeline.sources.versions import publishing
 
+KEEP_DAYS = 30
+
 log = logging.getLogger(__name__)
 
 
@@ -31,7 +33,9 @@ def recategorize_store(messages: DataFrame, store_path: str) -> DataFrame:
     return changes
 
 
-def thin_old_tracks(spark: SparkSession, store_path: str, keep_days: int = 30, bucket_seconds: int = 10 * MINUTE) -> list[str]:
+def thin_old_tracks(
+    spark: SparkSession, store_path: str, keep_days: int = KEEP_DAYS, bucket_seconds: int = 10 * MINUTE
+) -> list[str]:
     """Keep one report per vessel and bucket on dates over ``keep_days`` before the store's last date.
 
     Dates that an earlier run thinned, and that no load has touched since, are not read again. Returns
@@ -53,7 +57,9 @@ def thin_old_tracks(spark: SparkSession, store_path: str, keep_days: int = 30, b
     return dates
 
 
-def repair_tracks(unchecked: DataFrame, store_path: str, quarantine_path: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def repair_tracks(
+    unchecked: DataFrame, store_path: str, quarantine_path: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Write what can be saved of an unchecked table as a new store, audit it, and return its rows.
 
     The other rows are published as Parquet at ``quarantine_path``, each with its ``reason``.

@@ -34,7 +34,9 @@ def refresh_cell_sketches(spark: SparkSession, store_path: str, summary_path: st
     return _refresh(spark, store_path, Table(spark, summary_path, CELL_SKETCHES), daily_cell_sketches)
 
 
-def _refresh(spark: SparkSession, store_path: str, summary: Table, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _refresh(
+    spark: SparkSession, store_path: str, summary: Table, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Summarise afresh just the dates that were written since the store version the summary last saw.
 
     A refresh that was skipped or that failed is made up for by the next. A plain Parquet table has no

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.files import quick_listing
 from wakeline.queries.loads import copy_of_tracks
 from wakeline.scratch import scratch_folder
 from wakeline.sources.inputs import read_table
@@ -25,7 +26,8 @@ def stream_ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("file_id") <= archive.agg(F.percentile_approx("file_id", 0.5)).first()[0]
     for arrivals in (archive.where(is_early), archive.where(~is_early)):
         unpack_archive(arrivals, feed.folder, ".json")
-        ingest.ingest_folder(spark, feed, store_path).awaitTermination()
+        with quick_listing(spark):
+            ingest.ingest_folder(spark, feed, store_path).awaitTermination()
     return read_tracks(spark, store_path)
 
 

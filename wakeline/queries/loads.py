@@ -76,7 +76,9 @@ def load_verify_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     passed = F.lit(not outcome.failed_checks)
     figures = F.struct(
-        "average_speed_overall", F.size("density_grid").cast("bigint").alias("grid_cells"), F.size("traffic_trend").cast("bigint").alias("trend_buckets")
+        "average_speed_overall",
+        F.size("density_grid").cast("bigint").alias("grid_cells"),
+        F.size("traffic_trend").cast("bigint").alias("trend_buckets"),
     )
     counts = snapshot.agg(
         F.lit(outcome.total_rows).cast("bigint").alias("stored_rows"),

@@ -1,7 +1,12 @@
 """Parquet inputs, read with their declared schemas."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wakeline import schemas
 from wakeline.errors import MissingInputError
@@ -42,6 +47,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"STRUCT<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Bookkeeping rows as a DataFrame. Going through Arrow spares starting Python workers for them."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def source_file_name() -> Column:
     """On a file scan, the name of the row's file. Spark hands it over percent-encoded."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

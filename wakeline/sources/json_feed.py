@@ -1,29 +1,29 @@
 """JSON deliveries: files that hold one array of envelopes each, and logs with one envelope per line."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.files import SharedPath
 from wakeline.functions.envelopes import decode_array, decode_object, message_columns
 from wakeline.functions.text import matches
-from wakeline.operators.distribution import computed_once
+from wakeline.operators.distribution import computed_once, in_fewer_tasks
 from wakeline.operators.ordering import number_as_read
 from wakeline.schemas import MESSAGE_COLUMNS
-from wakeline.sources.inputs import require_input, source_file_name
+from wakeline.sources.inputs import few_rows, require_input, source_file_name
 
 QUARANTINE_SCHEMA = "file_name STRING, reason STRING"
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """``batch_id, file_name, body`` for a file or each file of a folder. Batches are ordered by name."""
-    return _as_batches(spark.read.text(require_input(spark, path), wholetext=True))
+    return in_fewer_tasks(as_batches(spark.read.format("binaryFile").load(require_input(spark, path))))
 
 
-def stream_json_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Like ``read_json_files``, as a stream of the files that arrive, ``max_files`` at a time."""
-    reader = spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
-    return _as_batches(reader.text(require_input(spark, folder), wholetext=True))
+def as_batches(files: DataFrame) -> DataFrame:
+    """``batch_id, file_name, body`` from a scan or stream of whole files."""
+    name = source_file_name()
+    body = F.col("content").cast("string")
+    return files.select(name.alias("batch_id"), name.alias("file_name"), body.alias("body"))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -58,8 +58,7 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, reason`` of the zero-length files, which never reach ``decode_files``."""
-    names = pa.array(SharedPath(spark, path).empty_files(), pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names})).withColumn("reason", F.lit("empty"))
+    return few_rows(spark, [(name, "empty") for name in SharedPath(spark, path).empty_files()], QUARANTINE_SCHEMA)
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -87,10 +86,5 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _as_batches(files: DataFrame) -> DataFrame:
-    name = source_file_name()
-    return files.select(name.alias("batch_id"), name.alias("file_name"), F.col("value").alias("body"))
-
-
 def _is_blank(text: Column) -> Column:
     return text.isNull() | matches(text, r"[ \t]*")

@@ -3,29 +3,29 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.errors import MissingTableError
-from wakeline.files import SharedPath
+from wakeline.errors import ConstraintError, MissingTableError
+from wakeline.files import SharedPath, quick_listing
 from wakeline.sources.inputs import no_rows
 from wakeline.sources.versions import WHOLE, VersionedFolder
 
 _PART = "part"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def unpartitioned() -> Column:
-    return F.lit(WHOLE)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its unique key, and the date or month, derived from the key, that partitions it."""
+    """A table's columns and unique key.
+
+    ``partition`` derives a date or month from the key. ``breaches`` describes and tests for rows that an
+    upsert must refuse.
+    """
 
     schema: str
     key: tuple[str, ...]
-    partition: Callable[[], Column] = unpartitioned
+    partition: Callable[[], Column] | None = None
+    breaches: Callable[[], Mapping[str, Column]] = dict
 
 
 class Table:
@@ -60,11 +60,14 @@ class Table:
     def partitions(self, changed_after: int = 0) -> list[str]:
         """The partitions that hold rows, or only those last written after a given version."""
         folders = self._folder.version.folders
-        return sorted(name for name, folder in folders.items() if self._folder.written_in(folder) > changed_after)
+        return sorted(name for name in folders if self._folder.written_in(folders[name]) > changed_after)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. Their number is bounded by the calendar."""
-        return sorted(row[0] for row in rows.select(self.layout.partition().cast("string")).distinct().collect())
+        if self.layout.partition is None:
+            return [WHOLE]
+        values = rows.select(self.layout.partition().alias(_PART)).distinct()
+        return sorted(str(row[_PART]) for row in values.select(F.col(_PART).cast("string")).collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table or of some partitions. Later writes do not affect the result."""
@@ -77,6 +80,9 @@ class Table:
         names = folders.keys() if partitions is None else folders.keys() & set(partitions)
         return self._scan([folders[name] for name in sorted(names)])
 
+    def row_count(self) -> int:
+        return self.read_if_present().count()
+
     def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Make ``rows`` the whole table."""
         self.replace(rows, self.partitions(), progress)
@@ -92,62 +98,62 @@ class Table:
 
         ``check`` sees the rows as written, before they take effect, and may raise to refuse them.
         """
-        self._write(self._spread(rows), partitions, progress, check)
+        written = self._write(self._spread(rows))
+        if check is not None:
+            check(self._scan(list(written.values())))
+        self._commit(written, partitions, progress)
 
     def upsert(self, rows: DataFrame) -> list[str]:
-        """Add rows with unique keys, each replacing a stored row with its key. Returns their partitions.
+        """Add rows, each replacing the stored row with its key, and return the partitions they went to.
 
-        ``rows`` is read more than once, so pass a scan or a materialised result.
+        Raises ``ConstraintError`` if they repeat a key or breach the layout's rules. ``rows`` is read more
+        than once, so an expensive result should be materialised first.
         """
-        touched = self._admit(rows)
-        if self.exists() and not touched:
-            return touched
-        if self._folder.version.folders.keys().isdisjoint(touched):
-            self._write(self._spread(rows), touched)
-            return touched
-        stored = self.read(touched).withColumn("_is_stored", F.lit(True))
-        both = stored.unionByName(rows.select(*self._empty.columns, F.lit(False).alias("_is_stored")))
-        # The shuffle that lays out the files also brings the two rows of a key together.
-        new_first = Window.partitionBy(_PART, *self.layout.key).orderBy("_is_stored")
-        merged = self._spread(both).withColumn("_rank", F.row_number().over(new_first)).where("_rank = 1")
-        self._write(merged, touched)
-        return touched
+        both = rows.select(*self._empty.columns, F.lit(True).alias("_is_new"))
+        if self.exists():
+            if not (touched := self.partitions_of(rows)):
+                return []
+            both = both.unionByName(self.read(touched).withColumn("_is_new", F.lit(False)))
+
+        # The shuffle that lays out the files also brings the rows of a key together, and the rules are
+        # checked on the way to disk.
+        new_first = Window.partitionBy(_PART, *self.layout.key).orderBy(F.desc("_is_new"))
+        breaches = {"rows that repeat a key": F.col("_rank") > 1, **self.layout.breaches()}
+        counts = (F.count_if(F.col("_is_new") & test).alias(name) for name, test in breaches.items())
+        found = Observation()
+        ranked = self._spread(both).withColumn("_rank", F.row_number().over(new_first))
+        written = self._write(ranked.observe(found, *counts).where("_rank = 1"))
+        if problems := [f"{count} {name}" for name, count in found.get.items() if count]:
+            raise ConstraintError(f"Refused to write to {self.path}: {', '.join(problems)}")
+        self._commit(written)
+        return sorted(written)
 
     def superseded(self) -> list[str]:
         return self._folder.superseded()
 
-    def _admit(self, rows: DataFrame) -> list[str]:
-        """The partitions of incoming rows. Tables with rules check them here, in the same pass."""
-        return self.partitions_of(rows)
-
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Even ranges of the key: a busy partition gets many files, and their key ranges do not overlap."""
+        if self.layout.partition is None:
+            return rows.repartition(*self.layout.key).withColumn(_PART, F.lit(WHOLE))
         return rows.withColumn(_PART, self.layout.partition()).repartitionByRange(_PART, *self.layout.key)
 
-    def _write(
-        self,
-        spread: DataFrame,
-        replaced: Collection[str],
-        progress: Mapping[str, int] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    def _write(self, spread: DataFrame) -> dict[str, str]:
+        """Write to a new folder, and return the subfolder of each partition."""
         folder = self._folder.new_folder()
         ordered = spread.sortWithinPartitions(_PART, *self.layout.key).select(*self._empty.columns, _PART)
         ordered.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         names = SharedPath(self.spark, f"{self.path}/{folder}").names()
-        written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
-        if check is not None:
-            check(self._scan(list(written.values())))
-        kept = {name: old for name, old in self._folder.version.folders.items() if name not in replaced}
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+
+    def _commit(
+        self, written: dict[str, str], dropped: Collection[str] = (), progress: Mapping[str, int] | None = None
+    ) -> None:
+        kept = {name: folder for name, folder in self._folder.version.folders.items() if name not in dropped}
         self._folder.commit(kept | written, progress)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty
-        # Spark would list the folders with one task each. One wave of tasks does it several times faster.
-        configured = self.spark.conf.get(_LISTING_TASKS)
-        self.spark.conf.set(_LISTING_TASKS, min(int(configured), self.spark.sparkContext.defaultParallelism))
-        try:
-            return self.spark.read.schema(self.layout.schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        finally:
-            self.spark.conf.set(_LISTING_TASKS, configured)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        with quick_listing(self.spark):
+            return self.spark.read.schema(self.layout.schema).parquet(*paths)

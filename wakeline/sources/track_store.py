@@ -1,27 +1,31 @@
 """The track table: one row per vessel and second, partitioned by UTC date and sorted by vessel."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.errors import ConstraintError, WriteConflictError
+from wakeline.errors import MissingTableError, WriteConflictError
 from wakeline.functions.clock import utc_date
 from wakeline.schemas import TRACK_KEY, TRACK_REQUIRED, TRACK_SCHEMA
 from wakeline.sources.table import Layout, Table
 from wakeline.sources.versions import VersionedFolder
 
-TRACK_LAYOUT = Layout(TRACK_SCHEMA, TRACK_KEY, lambda: utc_date("report_time"))
-
 _TIME_COLUMNS = ("report_time", "time_text", "timestamp")
 
 
+def _breaches() -> dict[str, Column]:
+    return {
+        **{f"rows without {name}": F.isnull(name) for name in TRACK_REQUIRED},
+        "times with a fraction of a second": F.unix_micros("report_time") % 1_000_000 != 0,
+    }
+
+
+TRACK_LAYOUT = Layout(TRACK_SCHEMA, TRACK_KEY, lambda: utc_date("report_time"), _breaches)
+
+
 class TrackStore(Table):
-    """A ``Table`` of tracks that refuses rows which break its rules.
+    """A ``Table`` of tracks, with no null in ``TRACK_REQUIRED``, whole seconds, and no key twice.
 
-    The rules are: no null in ``TRACK_REQUIRED``, times in whole seconds, and no key twice. The last two
-    limit a vessel to 86,400 rows a day, which is what lets the track operators work by vessel and day.
+    The last two rules limit a vessel to 86,400 rows a day, which the track operators rely on.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,22 +40,6 @@ class TrackStore(Table):
         store.upsert(tracks)
         return store
 
-    def row_count(self) -> int:
-        return self.read_if_present().count()
-
-    def _admit(self, rows: DataFrame) -> list[str]:
-        breaches = {
-            "rows with a null in a required column": F.count_if(reduce(or_, map(F.isnull, TRACK_REQUIRED))),
-            "times with a fraction of a second": F.count_if(F.unix_micros("report_time") % 1_000_000 != 0),
-            "rows that repeat a key": F.count("*") - F.count_distinct(*TRACK_KEY),
-        }
-        days = rows.groupBy(utc_date("report_time").alias("day")).agg(F.array(*breaches.values()).alias("counts"))
-        found = days.select(F.col("day").cast("string"), "counts").collect()
-        for index, breach in enumerate(breaches):
-            if count := sum(day.counts[index] for day in found):
-                raise ConstraintError(f"Refused to write to {self.path}: {count} {breach}")
-        return sorted(day.day for day in found)
-
 
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a ``TrackStore`` or of a plain Parquet track table. Raises ``MissingTableError``."""

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wakeline.scratch import materialize
 from wakeline.sources.inputs import require_input
 
+_WHOLE_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,10 +27,10 @@ class Feed:
     max_files: int | None = None
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if self.max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(require_input(spark, self.folder))
+        return self._stream(spark, "parquet", schema)
+
+    def whole_files(self, spark: SparkSession) -> DataFrame:
+        return self._stream(spark, "binaryFile", _WHOLE_FILE_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
@@ -43,3 +45,9 @@ class Feed:
         spark = stream.sparkSession
         writer = self.writer(stream).outputMode(mode)
         return writer.foreachBatch(lambda rows, epoch: apply(materialize(rows, spark), epoch)).start()
+
+    def _stream(self, spark: SparkSession, file_format: str, schema: str) -> DataFrame:
+        reader = spark.readStream.format(file_format).schema(schema)
+        if self.max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.load(require_input(spark, self.folder))

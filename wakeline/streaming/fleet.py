@@ -19,7 +19,9 @@ GRID = Layout(
 )
 
 
-def follow_active_vessels(spark: SparkSession, feed: Feed, table_path: str, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
+def follow_active_vessels(
+    spark: SparkSession, feed: Feed, table_path: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Keep a ``SNAPSHOT`` table from a feed of messages, remembering vessel types across batches.
 
     Of reports for the same second, the highest batch and then the lowest ``seq`` wins, as in a load.
@@ -38,7 +40,9 @@ def follow_active_vessels(spark: SparkSession, feed: Feed, table_path: str, rule
     return feed.start(changed, lambda rows, _epoch: Table(spark, table_path, SNAPSHOT).upsert(rows), "update")
 
 
-def follow_density_grid(spark: SparkSession, feed: Feed, table_path: str, degrees: int = GRID_DEGREES) -> StreamingQuery:
+def follow_density_grid(
+    spark: SparkSession, feed: Feed, table_path: str, degrees: int = GRID_DEGREES
+) -> StreamingQuery:
     """Keep a ``GRID`` table of vessels per cell and category from a feed of track rows.
 
     The grid is recounted from the vessels' state, so a vessel that moves leaves its old cell.

@@ -38,7 +38,9 @@ def classify_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     return judged.select("line_no", "outcome", text.alias("line_text"), *MESSAGE_COLUMNS, route.alias("route"))
 
 
-def route_lines(spark: SparkSession, feed: Feed, output_path: str, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
+def route_lines(
+    spark: SparkSession, feed: Feed, output_path: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Append a feed of ``line_no, line_text`` to the ``route=<name>`` folders under ``output_path``."""
     routed = classify_lines(feed.parquet(spark, LINE_SCHEMA), rules)
     return feed.writer(routed).partitionBy("route").format("parquet").start(output_path)
@@ -56,4 +58,6 @@ def count_outcomes(spark: SparkSession, routed: Feed, table_path: str) -> Stream
         .groupBy("outcome")
         .agg(F.count("*").alias("line_count"), F.max("line_no").alias("last_line_no"))
     )
-    return routed.start(counts, lambda rows, _epoch: Table(spark, table_path, OUTCOME_COUNTS).overwrite(rows), "complete")
+    return routed.start(
+        counts, lambda rows, _epoch: Table(spark, table_path, OUTCOME_COUNTS).overwrite(rows), "complete"
+    )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
+from wakeline.operators.distribution import in_fewer_tasks
 from wakeline.plans.ingest import upsert_batches
+from wakeline.scratch import materialize
 from wakeline.sources import json_feed
 from wakeline.sources.table import Layout, Table
 from wakeline.sources.track_store import TrackStore
@@ -16,16 +18,19 @@ def quarantined_files(spark: SparkSession, store_path: str) -> Table:
     return Table(spark, f"{store_path}/_quarantine", Layout(json_feed.QUARANTINE_SCHEMA, key=("file_name",)))
 
 
-def ingest_folder(spark: SparkSession, feed: Feed, store_path: str, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
+def ingest_folder(
+    spark: SparkSession, feed: Feed, store_path: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Upsert every arriving JSON array file as a batch of its own.
 
     Later arrivals win, and files that arrive together are ordered by name. Each is cleaned alone, so how
     many come at once does not matter, and repeating a micro-batch after a failure changes nothing.
     """
 
-    def load(decoded: DataFrame, _epoch: int) -> None:
+    def load(files: DataFrame, _epoch: int) -> None:
+        decoded = materialize(json_feed.decode_files(in_fewer_tasks(files)), spark)
         unreadable = json_feed.unreadable_files(decoded).union(json_feed.empty_files(spark, feed.folder))
         quarantined_files(spark, store_path).upsert(unreadable)
         upsert_batches(json_feed.file_messages(decoded), TrackStore(spark, store_path), rules)
 
-    return feed.start(json_feed.decode_files(json_feed.stream_json_files(spark, feed.folder, feed.max_files)), load)
+    return feed.writer(json_feed.as_batches(feed.whole_files(spark))).foreachBatch(load).start()

@@ -30,7 +30,9 @@ ALERTS = Layout(
 _SEEN_KEYS = Layout("mmsi BIGINT, report_time TIMESTAMP", TRACK_KEY, lambda: utc_date("report_time"))
 
 
-def follow_traffic_trend(spark: SparkSession, feed: Feed, table_path: str, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
+def follow_traffic_trend(
+    spark: SparkSession, feed: Feed, table_path: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Keep a ``TREND`` table from a feed of messages. A vessel and second counts once, however often sent."""
 
     def recount(keys: DataFrame, _epoch: int) -> None:
