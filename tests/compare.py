@@ -23,7 +23,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     result, expected = _in_order(result), _in_order(expected)
-    assert list(zip(result.column_names, result.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert list(zip(result.column_names, result.schema.types)) == list(
+        zip(expected.column_names, expected.schema.types)
+    )
     assert result.num_rows == expected.num_rows
     for name in result.column_names:
         ours, theirs = result[name], expected[name]
@@ -32,11 +34,15 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         elif not ours.equals(theirs):
             index = next(i for i, (a, b) in enumerate(zip(ours, theirs)) if a != b)
-            raise AssertionError(f"{name}: {result.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}")
+            raise AssertionError(
+                f"{name}: {result.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+            )
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    types = {field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
+    types = {
+        field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema
+    }
     exact_first = sorted(types, key=lambda name: pa.types.is_floating(types[name]))
     return table.cast(pa.schema(types)).sort_by([(name, "ascending") for name in exact_first])
