@@ -46,7 +46,7 @@ def test_each_fault_fails_its_own_check(spark, tmp_path, rows, failures):
 
 def test_the_audit_takes_a_store_and_another_box(spark, tmp_path):
     TrackStore.create(tracks_of(spark, [track(1, at())]), str(tmp_path))
-    assert audit_table(spark, str(tmp_path), Box(-10, 10, 50, 65)).failed_checks == ["bounds"]
+    assert audit_table(spark, str(tmp_path), Box(-10, 10, 50, 65)).failed_checks == {"bounds": 1}
 
 
 def test_repair_accounts_for_every_row(spark, tmp_path):

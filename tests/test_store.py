@@ -36,10 +36,11 @@ def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_dates(spark, stor
 @pytest.mark.parametrize(
     ("batch", "complaint"),
     [
-        ([track(9, at()), track(9, at(), lat=21.0)], "repeat a key"),
+        ([track(9, at()), track(9, at(), lat=21.0)], "a repeated key at {9,"),
         ([track(None, at())], "without mmsi"),
         ([track(9, None)], "without report_time"),
-        ([track(9, at(), category=None, lat=None)], "without ship_category, 1 rows without latitude"),
+        ([track(9, at(), category=None)], "without ship_category"),
+        ([track(9, at(), lat=None)], "without latitude"),
         ([track(9, at() + timedelta(milliseconds=1))], "fraction of a second"),
     ],
 )
@@ -94,6 +95,19 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert scratch.shared_root(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def new_folder() -> Path:
+        return Path(scratch.scratch_folder(spark).removeprefix("file:"))
+
+    before = new_folder()
+    with scratch.scratch_scope():
+        outer = new_folder()
+        with scratch.scratch_scope():
+            inner = new_folder()
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and not outer.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(conf={}, sparkContext=mock.Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(WakelineError, match=scratch.CHECKPOINT_SETTING):

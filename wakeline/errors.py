@@ -28,7 +28,8 @@ class WriteConflictError(WakelineError):
 class AuditFailedError(WakelineError):
     """A table failed the audit that a job requires it to pass."""
 
-    def __init__(self, path: str, failed_checks: list[str], total_rows: int):
-        super().__init__(f"The table at {path} failed these checks: {', '.join(failed_checks)}")
+    def __init__(self, path: str, failed_checks: dict[str, int], total_rows: int):
+        summary = ", ".join(f"{name} ({violations})" for name, violations in failed_checks.items())
+        super().__init__(f"The {total_rows} rows at {path} have these violations: {summary}")
         self.failed_checks = failed_checks
         self.total_rows = total_rows

@@ -2,6 +2,7 @@
 
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -77,13 +78,6 @@ class SharedPath:
         """Rename, unless the target exists. Tells whether it happened."""
         return not target.exists() and self._fs.rename(self._path, target._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and remove it when the application exits."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
     def _entries(self) -> list[tuple[str, bool]]:
         """Each visible entry's name, and whether it is an empty file. A file lists itself."""
         if not self.exists():
@@ -96,3 +90,17 @@ class SharedPath:
             statuses = self._fs.listStatus(self._path)
             entries = [(e.getPath().getName(), e.getLen() == 0 and e.isFile()) for e in statuses]
         return [(name, is_empty) for name, is_empty in entries if not name.startswith((".", "_"))]
+
+
+class TemporaryFolder(SharedPath):
+    """A folder that this run creates under a new name: the only thing that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/wakeline-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove it now instead of when the application exits."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

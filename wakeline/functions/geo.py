@@ -44,6 +44,12 @@ def distance_nm(start: str, end: str = "") -> Column:
     return F.when((north + east).isNotNull(), EARTH_RADIUS_NM * angle)
 
 
+def distance_at_most_nm(start: str, end: str = "") -> Column:
+    """An upper bound of ``distance_nm`` that needs no trigonometry."""
+    north, east = (F.abs(F.col(end + name) - F.col(start + name)) for name in ("latitude", "longitude"))
+    return (north + east) * math.ceil(math.radians(EARTH_RADIUS_NM))
+
+
 def cell_index(degrees: str, size: float) -> Column:
     """Number of the cell of ``size`` degrees holding a coordinate. A cell includes its lower edge."""
     return F.floor(F.col(degrees) / size).try_cast("int")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.functions.geo import distance_at_most_nm, distance_nm
+
 # The AIS codes for "not available". Real readings lie from 0 up to, not including, the second number.
 NOT_AVAILABLE = {"sog": 102.3, "cog": 360, "heading": 511}
 UPPER_LIMIT = {"sog": 102.3, "cog": 360, "heading": 360}
@@ -31,3 +33,8 @@ def knots(distance_nm: Column, seconds: Column) -> Column:
 def is_jump(distance_nm: Column, seconds: Column) -> Column:
     """Whether covering the distance in that time is physically impossible."""
     return distance_nm > F.greatest(F.lit(JUMP_NM), seconds * JUMP_KNOTS / 3600)
+
+
+def jumps_between(start: str, end: str, seconds: Column) -> Column:
+    """``is_jump`` for two positions named as in ``distance_nm``. A rough bound settles nearly all legs."""
+    return is_jump(distance_at_most_nm(start, end), seconds) & is_jump(distance_nm(start, end), seconds)

@@ -12,7 +12,7 @@ from wakeline.functions.geo import OPERATING_BOX, Box
 from wakeline.functions.telemetry import NOT_AVAILABLE, is_usable
 from wakeline.functions.text import digit_shape, matches
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, check_reports, drop_faulty
-from wakeline.operators.distribution import greatest_per_key
+from wakeline.operators.distribution import greatest_per_key, skew_join
 from wakeline.schemas import TRACK_COLUMNS, TRACK_KEY, TRACK_VALUES
 
 OVERALL = "overall"
@@ -123,7 +123,7 @@ def repaired_rows(table: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def unrepairable_rows(table: DataFrame, repaired: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows missing from ``repaired``, once each, with their fault or ``superseded`` as the ``reason``."""
-    dropped = table.join(repaired.select("row_id"), "row_id", "left_anti").distinct()
+    dropped = skew_join(table, repaired.select("row_id"), ["row_id"], "left_anti").distinct()
     return check_reports(dropped, rules).select(
         *table.columns, F.coalesce("fault", F.lit("superseded")).alias("reason")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, HOUR, MINUTE, period_number, plus_seconds, seconds_between
 from wakeline.functions.geo import cell_index, distance_nm
-from wakeline.functions.telemetry import is_jump, knots
+from wakeline.functions.telemetry import jumps_between, knots
 from wakeline.operators.distribution import greatest_per_key, skew_join
 from wakeline.operators.ordering import total_before
 from wakeline.operators.sequences import NEXT, PREVIOUS, with_neighbours
@@ -35,7 +35,7 @@ def with_arriving_leg(tracks: DataFrame, within: int | None = None) -> DataFrame
     measured = with_neighbours(tracks, [PREVIOUS], within).withColumns(
         {"duration_seconds": seconds_between("prev_time", "report_time"), "distance_nm": distance_nm("prev_")}
     )
-    return measured.withColumn("is_jump", is_jump(F.col("distance_nm"), F.col("duration_seconds")))
+    return measured.withColumn("is_jump", jumps_between("prev_", "", F.col("duration_seconds")))
 
 
 def sailed_legs(tracks: DataFrame, within: int = HOUR) -> DataFrame:
@@ -62,9 +62,9 @@ def track_legs(tracks: DataFrame) -> DataFrame:
 
 def position_spikes(tracks: DataFrame) -> DataFrame:
     """Single false positions: impossible to reach and to leave, though the track is fine without them."""
-    jumps_in = is_jump(distance_nm("prev_"), seconds_between("prev_time", "report_time"))
-    jumps_out = is_jump(distance_nm("next_"), seconds_between("report_time", "next_time"))
-    jumps_past = is_jump(distance_nm("prev_", "next_"), seconds_between("prev_time", "next_time"))
+    jumps_in = jumps_between("prev_", "", seconds_between("prev_time", "report_time"))
+    jumps_out = jumps_between("", "next_", seconds_between("report_time", "next_time"))
+    jumps_past = jumps_between("prev_", "next_", seconds_between("prev_time", "next_time"))
     return (
         with_neighbours(tracks, [PREVIOUS, NEXT])
         .where(jumps_in & jumps_out & ~jumps_past)

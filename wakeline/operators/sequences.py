@@ -27,9 +27,9 @@ def with_day(reports: DataFrame) -> DataFrame:
 
 def copy_across_midnight(tracks: DataFrame, sides: Sequence[int], within: int) -> DataFrame:
     """Each report under its own day, and under an adjacent day if it can be a neighbour there."""
-    shifts = [0, *(-side * within for side in sides)]
-    days = F.array_distinct(F.array(*(period_number(plus_seconds("report_time", shift), DAY) for shift in shifts)))
-    return tracks.withColumn("day", F.explode(days))
+    first = period_number(plus_seconds("report_time", -within if NEXT in sides else 0), DAY)
+    last = period_number(plus_seconds("report_time", within if PREVIOUS in sides else 0), DAY)
+    return tracks.withColumn("day", F.explode(F.sequence(first, last)))
 
 
 def with_neighbours(tracks: DataFrame, sides: Sequence[int], within: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def heatmap_cells(tracks: DataFrame, degrees: float = GRID_DEGREES, max_zoom: in
     """Reports and distinct vessels per cell, where each zoom level halves the cell of ``degrees``.
 
     ``intensity`` compares a cell's vessels with the busiest cell of its level. Reports are reduced to one
-    row per vessel and finest cell before the coarser levels are derived.
+    row per vessel and finest cell, and a vessel's coarser cells are derived from those without a shuffle.
     """
     finest = degrees / 2**max_zoom
     y, x = cell_index("latitude", finest).alias("y"), cell_index("longitude", finest).alias("x")
@@ -38,9 +38,13 @@ def heatmap_cells(tracks: DataFrame, degrees: float = GRID_DEGREES, max_zoom: in
         for zoom in range(max_zoom + 1)
     )
     cells = materialize(
-        visits.select("mmsi", "count", F.inline(F.array(*levels)))
+        visits.withColumn("coarsest", cell_id(F.shiftright("y", max_zoom), F.shiftright("x", max_zoom)))
+        .repartition("mmsi", "coarsest")
+        .select("*", F.inline(F.array(*levels)))
+        .groupBy("mmsi", "coarsest", "zoom", "cell_y", "cell_x")
+        .agg(F.sum("count").alias("count"))
         .groupBy("zoom", "cell_y", "cell_x")
-        .agg(F.sum("count").alias("report_count"), F.count_distinct("mmsi").alias("vessel_count"))
+        .agg(F.sum("count").alias("report_count"), F.count("*").alias("vessel_count"))
     )
     peak_per_zoom = F.broadcast(cells.groupBy("zoom").agg(F.max("vessel_count").alias("peak")))
     return cells.join(peak_per_zoom, "zoom").withColumn("intensity", F.col("vessel_count") / F.col("peak")).drop("peak")

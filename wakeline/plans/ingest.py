@@ -16,7 +16,7 @@ from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, flat_rows_
 from wakeline.operators.distribution import in_fewer_tasks
 from wakeline.operators.feed_quality import DROP_REASONS, cleaning_funnel, cleaning_report
 from wakeline.schemas import MESSAGE_COLUMNS
-from wakeline.scratch import materialize
+from wakeline.scratch import materialize, scratch_scope
 from wakeline.sources import json_feed
 from wakeline.sources.csv_reports import read_csv_files
 from wakeline.sources.track_store import TrackStore
@@ -42,6 +42,7 @@ class LoadReport:
     quarantine_path: str
 
 
+@scratch_scope()
 def upsert_batches(messages: DataFrame, store: TrackStore, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean decoded batches and apply them all to the store in one write."""
     store.upsert(materialize(rows_to_load(messages, rules)))
@@ -56,6 +57,7 @@ def ingest_messages(messages: DataFrame, store_path: str, rules: CleaningRules =
     return rows_stored
 
 
+@scratch_scope()
 def ingest_json_files(
     spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> LoadReport:
@@ -66,6 +68,7 @@ def ingest_json_files(
     return _load(rows_to_load(messages, rules), cleaning_report(messages, rules), unreadable, store_path)
 
 
+@scratch_scope()
 def ingest_json_lines(lines: DataFrame, store_path: str, rules: CleaningRules = DEFAULT_RULES) -> LoadReport:
     """Load a log of ``line_no, line_text`` as one batch. ``json_feed.read_log_lines`` reads one from files."""
     is_corrupt = F.col("line_kind") == "corrupt"
@@ -75,6 +78,7 @@ def ingest_json_lines(lines: DataFrame, store_path: str, rules: CleaningRules =
     return _load(rows_to_load(messages, rules), cleaning_report(messages, rules), corrupt, store_path)
 
 
+@scratch_scope()
 def ingest_csv_files(
     spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = CSV_RULES
 ) -> LoadReport:

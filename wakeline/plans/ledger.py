@@ -1,11 +1,13 @@
 """A load of many batches that can stop anywhere and be finished later."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages, newest_batch_wins
 from wakeline.schemas import TRACK_KEY
-from wakeline.scratch import materialize
+from wakeline.scratch import materialize, scratch_scope
 from wakeline.sources.inputs import few_rows
 from wakeline.sources.table import Layout, Table
 from wakeline.sources.track_store import TrackStore
@@ -17,6 +19,8 @@ LEDGER_LAYOUT = Layout(
 )
 BATCHES_PER_STEP = 100
 
+log = logging.getLogger(__name__)
+
 
 class LedgeredLoad:
     """Loads batches in steps, keeping a ledger of what each batch inserted and replaced.
@@ -36,11 +40,19 @@ class LedgeredLoad:
 
     def run(self, batches_per_step: int = BATCHES_PER_STEP) -> DataFrame:
         """Load every batch that is not finished yet, in ``batch_id`` order, and return the ledger."""
-        while (clean := self.begin(batches_per_step)) is not None:
-            self.write(clean)
-            self.finish()
+        while self.step(batches_per_step):
+            log.info("Finished a step of the load into %s", self._store.path)
         return self.finished()
 
+    @scratch_scope()
+    def step(self, max_batches: int) -> bool:
+        """Take one whole step. Tells whether there was anything to load."""
+        if (clean := self.begin(max_batches)) is None:
+            return False
+        self.write(clean)
+        self.finish()
+        return True
+
     def finished(self) -> DataFrame:
         return self._ledger.read_if_present().where("is_finished").drop("is_finished")
 

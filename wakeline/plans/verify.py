@@ -20,7 +20,7 @@ class AuditResult:
 
     path: str
     total_rows: int
-    failed_checks: list[str]
+    failed_checks: dict[str, int]
     checks: DataFrame
 
     @property
@@ -41,6 +41,6 @@ def audit_rows(table: DataFrame, path: str, box: Box = OPERATING_BOX) -> AuditRe
     """Audit rows already read from ``path``, so that a job can go on to use exactly what was audited."""
     checks = materialize(audit(table, box))
     outcomes = checks.collect()
-    failed = [row.check_name for row in outcomes if not row.passed and row.check_name != OVERALL]
+    failed = {row.check_name: row.violations for row in outcomes if not row.passed and row.check_name != OVERALL}
     log.info("Audited %d rows at %s; failed checks: %s", outcomes[0].total_rows, path, failed or "none")
     return AuditResult(path, outcomes[0].total_rows, failed, checks.drop("total_rows"))

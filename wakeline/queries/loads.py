@@ -56,10 +56,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store_path, ledger_path = copy_of_tracks(spark, data_dir).path, scratch_folder(spark)
 
     abandoned = LedgeredLoad(messages, store_path, ledger_path)
-    if (first := abandoned.begin(1)) is not None:
-        abandoned.write(first)
-        abandoned.finish()
-    if (second := abandoned.begin(1)) is not None:
+    abandoned.step(max_batches=1)
+    if (second := abandoned.begin(max_batches=1)) is not None:
         abandoned.write(second)
     return LedgeredLoad(messages, store_path, ledger_path).run()
 

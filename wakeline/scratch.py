@@ -1,15 +1,19 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.errors import WakelineError
-from wakeline.files import SharedPath
+from wakeline.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,12 +28,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared space. It lasts until the application exits."""
-    folder = SharedPath(spark, f"{shared_root(spark)}/wakeline-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """A new, empty folder in the shared space. It lasts until the application or a ``scratch_scope`` ends."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if (scope := _current_scope.get()) is not None:
+        scope.callback(folder.remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block or decorated function when it ends.
+
+    For steps that hand back no DataFrame, so that streams and long loads do not fill the shared space.
+    """
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, read through ``reader``.
 

@@ -1,9 +1,12 @@
 """A keyed Parquet table that is updated by rewriting only the partitions that change."""
 
+import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.errors import ConstraintError, MissingTableError
@@ -12,6 +15,7 @@ from wakeline.sources.inputs import no_rows
 from wakeline.sources.versions import WHOLE, VersionedFolder
 
 _PART = "part"
+_BREACH_MARK = "<breach>"
 
 
 @dataclass(frozen=True)
@@ -118,19 +122,28 @@ class Table:
         # The shuffle that lays out the files also brings the rows of a key together, and the rules are
         # checked on the way to disk.
         new_first = Window.partitionBy(_PART, *self.layout.key).orderBy(F.desc("_is_new"))
-        breaches = {"rows that repeat a key": F.col("_rank") > 1, **self.layout.breaches()}
-        counts = (F.count_if(F.col("_is_new") & test).alias(name) for name, test in breaches.items())
-        found = Observation()
         ranked = self._spread(both).withColumn("_rank", F.row_number().over(new_first))
-        written = self._write(ranked.observe(found, *counts).where("_rank = 1"))
-        if problems := [f"{count} {name}" for name, count in found.get.items() if count]:
-            raise ConstraintError(f"Refused to write to {self.path}: {', '.join(problems)}")
+        breach = self._first_breach()
+        is_kept = F.when(breach.isNull(), F.col("_rank") == 1).otherwise(F.raise_error(breach))
+        try:
+            written = self._write(ranked.where(is_kept))
+        except (PySparkException, Py4JJavaError) as error:
+            if found := re.search(f"{_BREACH_MARK}(.*?){_BREACH_MARK}", str(error)):
+                raise ConstraintError(f"Refused to write to {self.path}: {found[1]}") from None
+            raise
         self._commit(written)
         return sorted(written)
 
     def superseded(self) -> list[str]:
         return self._folder.superseded()
 
+    def _first_breach(self) -> Column:
+        """For an incoming row that breaks a rule, that rule and the row's key between marks; else null."""
+        tests = {"a repeated key": F.col("_rank") > 1, **self.layout.breaches()}
+        rule = F.coalesce(*(F.when(test, name) for name, test in tests.items()))
+        text = F.concat_ws(" at ", rule, F.struct(*self.layout.key).cast("string"))
+        return F.when(F.col("_is_new") & rule.isNotNull(), F.concat(F.lit(_BREACH_MARK), text, F.lit(_BREACH_MARK)))
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Even ranges of the key: a busy partition gets many files, and their key ranges do not overlap."""
         if self.layout.partition is None:

@@ -14,8 +14,8 @@ _TIME_COLUMNS = ("report_time", "time_text", "timestamp")
 
 def _breaches() -> dict[str, Column]:
     return {
-        **{f"rows without {name}": F.isnull(name) for name in TRACK_REQUIRED},
-        "times with a fraction of a second": F.unix_micros("report_time") % 1_000_000 != 0,
+        **{f"a row without {name}": F.isnull(name) for name in TRACK_REQUIRED},
+        "a time with a fraction of a second": F.unix_micros("report_time") % 1_000_000 != 0,
     }
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wakeline.scratch import materialize
+from wakeline.scratch import materialize, scratch_scope
 from wakeline.sources.inputs import require_input
 
 _WHOLE_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -42,9 +42,12 @@ class Feed:
         The rows are materialised first, so ``apply`` may read them often without repeating the decoding
         or the state update, and its joins get adaptive execution.
         """
-        spark = stream.sparkSession
-        writer = self.writer(stream).outputMode(mode)
-        return writer.foreachBatch(lambda rows, epoch: apply(materialize(rows, spark), epoch)).start()
+
+        @scratch_scope()
+        def handle(rows: DataFrame, epoch: int) -> None:
+            apply(materialize(rows, stream.sparkSession), epoch)
+
+        return self.writer(stream).outputMode(mode).foreachBatch(handle).start()
 
     def _stream(self, spark: SparkSession, file_format: str, schema: str) -> DataFrame:
         reader = spark.readStream.format(file_format).schema(schema)

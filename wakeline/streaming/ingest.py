@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wakeline.operators.distribution import in_fewer_tasks
 from wakeline.plans.ingest import upsert_batches
-from wakeline.scratch import materialize
+from wakeline.scratch import materialize, scratch_scope
 from wakeline.sources import json_feed
 from wakeline.sources.table import Layout, Table
 from wakeline.sources.track_store import TrackStore
@@ -27,6 +27,7 @@ def ingest_folder(
     many come at once does not matter, and repeating a micro-batch after a failure changes nothing.
     """
 
+    @scratch_scope()
     def load(files: DataFrame, _epoch: int) -> None:
         decoded = materialize(json_feed.decode_files(in_fewer_tasks(files)), spark)
         unreadable = json_feed.unreadable_files(decoded).union(json_feed.empty_files(spark, feed.folder))

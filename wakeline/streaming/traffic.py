@@ -13,15 +13,10 @@ from wakeline.operators.areas import area_alerts, in_areas, of_kind
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, valid_reports
 from wakeline.operators.statistics import TREND_MINUTES
 from wakeline.schemas import MESSAGE_SCHEMA, TRACK_KEY
-from wakeline.scratch import materialize
 from wakeline.sources.table import Layout, Table
 from wakeline.streaming.feeds import Feed
 
-TREND = Layout(
-    "bucket_start TIMESTAMP, report_count BIGINT, vessel_count BIGINT",
-    key=("bucket_start",),
-    partition=lambda: utc_date("bucket_start"),
-)
+TREND = Layout("bucket_start TIMESTAMP, report_count BIGINT, vessel_count BIGINT", key=("bucket_start",))
 ALERTS = Layout(
     "area_id BIGINT, mmsi BIGINT, report_date DATE, first_time TIMESTAMP, last_time TIMESTAMP",
     key=("area_id", "mmsi", "report_date"),
@@ -37,13 +32,13 @@ def follow_traffic_trend(
 
     def recount(keys: DataFrame, _epoch: int) -> None:
         seen = Table(spark, f"{table_path}/_seen", _SEEN_KEYS)
-        dates = seen.upsert(materialize(keys.distinct()))
+        dates = seen.upsert(keys.distinct())
         buckets = (
             seen.read(dates)
             .groupBy(period_start("report_time", TREND_MINUTES * MINUTE).alias("bucket_start"))
             .agg(F.count("*").alias("report_count"), F.count_distinct("mmsi").alias("vessel_count"))
         )
-        Table(spark, table_path, TREND).replace(buckets, dates)
+        Table(spark, table_path, TREND).upsert(buckets)
 
     return feed.start(valid_reports(feed.parquet(spark, MESSAGE_SCHEMA), rules).select(*TRACK_KEY), recount)
 
