@@ -94,6 +94,11 @@ def test_thinning_revisits_only_dates_that_aged_or_got_late_rows(spark, tmp_path
     assert rows_of(read_tracks(spark, path), "report_time") == [(time,) for time in sorted(kept)]
 
 
+def test_a_wrong_clock_does_not_thin_recent_history_if_the_date_is_given(spark, tmp_path):
+    TrackStore.create(tracks_of(spark, [track(1, at(days=day)) for day in (-40, 0, 4_000)]), str(tmp_path))
+    assert maintenance.thin_old_tracks(spark, str(tmp_path), as_of="2025-03-08") == ["2025-01-27"]
+
+
 def test_the_daily_summary_catches_up_by_reading_only_changed_dates(spark, tmp_path):
     rows = [track(1, at(days=day)) for day in (0, 1, 40)]
     store, summary_path = TrackStore.create(tracks_of(spark, rows), f"{tmp_path}/store"), f"{tmp_path}/summary"

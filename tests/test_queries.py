@@ -1,5 +1,7 @@
 """Every ready-made query against its DuckDB statement, on realistic, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -15,13 +17,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected comparisons, started side by side, since one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(name: str, tables: str) -> Future:
+        data_dir = request.getfixturevalue(tables)
+        return pool.submit(lambda: QUERIES[name](spark, data_dir).toArrow())
+
+    yield {(case["name"], case["tables"]): start(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
     assert expected.num_rows or tables != "awkward_data"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -134,7 +134,7 @@ def _recategorize(spark: SparkSession, args: Arguments) -> dict:
 
 def _thin(spark: SparkSession, args: Arguments) -> dict:
     """Cut old history to one report per vessel and 10 minutes."""
-    return {"dates_thinned": maintenance.thin_old_tracks(spark, args.store, args.keep_days)}
+    return {"dates_thinned": maintenance.thin_old_tracks(spark, args.store, args.keep_days, as_of=args.as_of)}
 
 
 def _repair(spark: SparkSession, args: Arguments) -> dict:
@@ -191,7 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     _cleaning_options(add(_run, "input", "store", "output"))
     add(_refresh_stats, "store", "summary")
     add(_recategorize, "input", "store")
-    add(_thin, "store").add_argument("--keep-days", type=int, default=maintenance.KEEP_DAYS)
+    thin = add(_thin, "store")
+    thin.add_argument("--keep-days", type=int, default=maintenance.KEEP_DAYS)
+    thin.add_argument("--as-of", metavar="DATE", help="count back from this date instead of the store's last")
     _cleaning_options(add(_repair, "input", "store", "quarantine"))
     add(_superseded, "path")
     query = add(_query)

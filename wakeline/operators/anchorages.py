@@ -10,6 +10,8 @@ Tao, "DBSCAN Revisited" (2015), space is cut into cubes so small that all points
 
 import itertools
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from wakeline.operators.distribution import computed_once, skew_join
 from wakeline.scratch import materialize
 
 LEAF_POINTS = 32
+MIN_RADIUS_NM = 0.01
 
 _STOP_KEY = ["mmsi", "start_time"]
 _SPLIT = 4
@@ -27,7 +30,6 @@ _SMALLEST_CELL_NM = 1e-13
 _CUBE_SPAN = 2**21
 # A point's neighbours lie at most two cubes away on each axis. Cube ids add up like the offsets do.
 _NEARBY = [(i * _CUBE_SPAN + j) * _CUBE_SPAN + k for i, j, k in itertools.product(range(-2, 3), repeat=3)]
-MIN_RADIUS_NM = 0.01
 
 
 def anchorage_clusters(
@@ -57,14 +59,13 @@ def anchorage_clusters(
     not_core = materialize(crowding.where(F.col("count") <= min_neighbours).select("centre.*"))
     core = points.join(not_core.select("stop"), "stop", "left_anti")
 
-    roots = component_roots(_cube_links(core, side, reach, leaf_points)).withColumnRenamed("node", "cube")
+    roots = _cube_roots(core, side, reach, leaf_points).withColumnRenamed("node", "cube")
     members = skew_join(core, roots, ["cube"])
     names = members.groupBy("root").agg(F.min("stop").alias("cluster"))
     clustered = materialize(skew_join(members, names, ["root"]))
 
-    borders = _neighbours(not_core, clustered, reach).groupBy(F.col("centre.stop").alias("stop")).agg(
-        F.min("cluster").alias("cluster")
-    )
+    touching = _neighbours(not_core, clustered, reach)
+    borders = touching.groupBy(F.col("centre.stop").alias("stop")).agg(F.min("cluster").alias("cluster"))
     fringe = not_core.join(borders, "stop", "left").select("stop", F.lit(False).alias("is_core"), "cluster")
     return fringe.union(clustered.select("stop", F.lit(True), "cluster")).select(
         "stop.*",
@@ -86,48 +87,53 @@ def _neighbours(centres: DataFrame, points: DataFrame, reach: float) -> DataFram
     return points.join(searches.hint("merge"), "cube").where(is_close)
 
 
-def _cube_links(core: DataFrame, side: float, reach: float, leaf_points: int) -> DataFrame:
-    """``a, b`` for each cube with itself and for each two cubes that hold points within reach.
+def _cube_roots(core: DataFrame, side: float, reach: float, leaf_points: int) -> DataFrame:
+    """The ``component_roots`` of the cubes, where two are linked if they hold points within reach.
 
-    A few points of each usually prove a link, and the bounding boxes usually rule one out. What stays in
-    doubt is split into smaller cells and tried again, until the cells are small enough to compare whole.
+    A few points of each usually prove a link, and the bounding boxes usually rule one out. A link that
+    stays in doubt only matters if its cubes are not connected in some other way.
     """
-    cells = materialize(_summarise(core.withColumn("cell", _cell(side)), ["cube", "cell"], leaf_points))
-    firsts = cells.select(
-        F.col("cube").alias("a"), F.col("summary").alias("first"), _offsets([o for o in _NEARBY if o >= 0])
+    cubes = materialize(_summarise(core.withColumnRenamed("cube", "parent"), side, leaf_points))
+    onward = _offsets([offset for offset in _NEARBY if offset >= 0])
+    pairs = (
+        cubes.select(F.col("parent").alias("a"), onward.alias("offset"))
+        .withColumn("b", F.col("a") + F.col("offset"))
+        .join(cubes.select(F.col("parent").alias("b")), "b", "left_semi")
+        .withColumns({"first_cell": F.col("a"), "second_cell": F.col("b")})
     )
-    seconds = cells.select(F.col("cube").alias("b"), F.col("summary").alias("second"))
-    pairs = firsts.withColumn("b", F.col("a") + F.col("col")).join(seconds, "b")
+    judged = materialize(_judge(pairs, cubes, reach))
+    proven, doubtful = judged.where("is_linked").select("a", "b"), judged.where("NOT is_linked")
+
+    roots = component_roots(proven)
+    for end in ("a", "b"):
+        doubtful = doubtful.join(roots.toDF(end, f"{end}_root"), end)
+    more = list(_links_by_splitting(doubtful.where("a_root != b_root"), core, side, reach, leaf_points))
+    return component_roots(reduce(DataFrame.union, more, proven)) if more else roots
 
-    links = None
-    while True:
-        judged = materialize(_judge(pairs, reach))
-        proven = judged.where("is_linked").select("a", "b")
-        links = proven if links is None else links.union(proven)
-        doubtful = judged.join(proven, ["a", "b"], "left_anti")
-        if side < _SMALLEST_CELL_NM or doubtful.isEmpty():
-            return links
 
+def _links_by_splitting(
+    doubtful: DataFrame, points: DataFrame, side: float, reach: float, leaf_points: int
+) -> Iterator[DataFrame]:
+    """Judge ever smaller cells of the doubtful pairs, until each pair is linked or has been compared whole."""
+    while side > _SMALLEST_CELL_NM and not doubtful.isEmpty():
         parents = doubtful.select(F.explode(F.array("first_cell", "second_cell")).alias("parent")).distinct()
-        core = materialize(
-            skew_join(core.select("point", _cell(side).alias("parent")), parents, ["parent"], "left_semi")
-        )
+        placed = points.select("point", _cell(side).alias("parent"))
+        points = materialize(skew_join(placed, parents, ["parent"], "left_semi"))
         side /= _SPLIT
-        cells = _summarise(core.withColumn("cell", _cell(side)), ["parent", "cell"], leaf_points)
-        pairs = doubtful
-        for end in ("first", "second"):
-            pairs = pairs.join(
-                cells.select(F.col("parent").alias(f"{end}_cell"), F.col("summary").alias(end)), f"{end}_cell"
-            )
+        judged = materialize(_judge(doubtful, _summarise(points, side, leaf_points), reach))
+        proven = judged.where("is_linked").select("a", "b")
+        yield proven
+        doubtful = judged.join(proven, ["a", "b"], "left_anti")
 
 
 def _cell(side: float) -> Column:
     return F.struct(*(F.floor(F.col("point")[axis] / side).alias(axis) for axis in AXES))
 
 
-def _summarise(points: DataFrame, keys: list[str], leaf_points: int) -> DataFrame:
-    """A ``summary`` per cell: its bounding box, some of its points, and whether those are all of them."""
-    distinct = points.select(*keys, "point").distinct()
+def _summarise(points: DataFrame, side: float, leaf_points: int) -> DataFrame:
+    """``parent, summary`` per cell: its bounding box, some of its points, and whether those are all."""
+    keys = ["parent", "cell"]
+    distinct = points.select("parent", "point").distinct().withColumn("cell", _cell(side))
     boxes = distinct.groupBy(*keys).agg(
         (F.count("*") <= leaf_points).alias("is_whole"),
         F.struct(*(F.min(F.col("point")[axis]).alias(axis) for axis in AXES)).alias("low"),
@@ -140,24 +146,26 @@ def _summarise(points: DataFrame, keys: list[str], leaf_points: int) -> DataFram
         .groupBy(*keys)
         .agg(F.collect_list("point").alias("points"))
     )
-    return boxes.join(witnesses, keys).select(
-        *keys, F.struct("cell", "low", "high", "points", "is_whole").alias("summary")
-    )
+    summary = F.struct("cell", "low", "high", "points", "is_whole")
+    return boxes.join(witnesses, keys).select("parent", summary.alias("summary"))
 
 
-def _judge(pairs: DataFrame, reach: float) -> DataFrame:
-    """The pairs of cell summaries that are linked or still might be."""
+def _judge(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
+    """Of the ``cells`` under each pair's ``first_cell`` and ``second_cell``, those that are or may be linked."""
+    for end in ("first", "second"):
+        pairs = pairs.join(cells.toDF(f"{end}_cell", end), f"{end}_cell")
     first, second = F.col("first"), F.col("second")
     gaps = [
         F.greatest(first["low"][axis] - second["high"][axis], second["low"][axis] - first["high"][axis], F.lit(0.0))
         for axis in AXES
     ]
-    is_linked = F.exists(
-        first["points"], lambda p: F.exists(second["points"], lambda q: squared_chord(p, q) <= reach**2)
-    )
+
+    def has_partner(point: Column) -> Column:
+        return F.exists(second["points"], lambda other: squared_chord(point, other) <= reach**2)
+
     return (
         pairs.where(sum(gap * gap for gap in gaps) <= reach**2)
-        .withColumn("is_linked", computed_once(is_linked))
+        .withColumn("is_linked", computed_once(F.exists(first["points"], has_partner)))
         .where(F.col("is_linked") | ~(first["is_whole"] & second["is_whole"]))
         .select("a", "b", "is_linked", first["cell"].alias("first_cell"), second["cell"].alias("second_cell"))
     )

@@ -90,14 +90,20 @@ def nearest_vessels(tracks: DataFrame, k: int = 3) -> DataFrame:
     side = F.pow(F.lit(2.0), "level")
     searches = _in_cubes_within(points.where("seat = 1"), F.col("radius"), side)
     levels_in_use = points.agg(F.collect_set("level")).scalar()
-    others = points.withColumn("levels", levels_in_use).withColumn("level", F.explode("levels")).select(
-        "level",
-        *(F.floor(F.col(axis) / side).alias(cube) for axis, cube in zip(AXES, CUBE)),
-        *(F.col(name).alias(f"neighbor_{name}") for name in ("mmsi", "latitude", "longitude")),
+    others = (
+        points.withColumn("levels", levels_in_use)
+        .withColumn("level", F.explode("levels"))
+        .select(
+            "level",
+            *(F.floor(F.col(axis) / side).alias(cube) for axis, cube in zip(AXES, CUBE)),
+            *(F.col(name).alias(f"neighbor_{name}") for name in ("mmsi", "latitude", "longitude")),
+            F.struct(*AXES).alias("neighbor"),
+        )
     )
     nearest_first = Window.partitionBy("latitude", "longitude").orderBy("distance_nm", "neighbor_mmsi")
     shortlists = (
         others.join(searches.hint("merge"), ["level", *CUBE])
+        .where(squared_chord(F.struct(*AXES), F.col("neighbor")) <= F.col("radius") * F.col("radius"))
         .withColumn("distance_nm", distance_nm("neighbor_"))
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= k + 1)

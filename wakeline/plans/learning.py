@@ -1,5 +1,8 @@
 """Training runs. Each publishes a score beside a naive baseline and returns its held-out predictions."""
 
+import json
+import logging
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +14,15 @@ from wakeline.models.evaluation import SCORE_SCHEMA, is_held_out
 from wakeline.operators.areas import port_trips
 from wakeline.operators.fleet import newest_time
 from wakeline.scratch import materialize
-from wakeline.sources.json_records import read_records, write_records
+from wakeline.sources.json_records import read_records
 from wakeline.sources.versions import published, publishing
 
+log = logging.getLogger(__name__)
+
 
 def read_score(spark: SparkSession, output_path: str) -> DataFrame:
     """``metric, cases, model, baseline`` of the last run published at the path."""
-    return read_records(spark, f"{published(spark, output_path)}/score", SCORE_SCHEMA)
+    return read_records(spark, f"{published(spark, output_path)}/score.json", SCORE_SCHEMA)
 
 
 def learn_categories(tracks: DataFrame, output_path: str) -> DataFrame:
@@ -28,7 +33,7 @@ def learn_categories(tracks: DataFrame, output_path: str) -> DataFrame:
     with publishing(tracks.sparkSession, output_path) as folder:
         if model is not None:
             model.save(f"{folder}/model")
-        write_records(category.evaluate(predictions), f"{folder}/score")
+        _report(category.evaluate(predictions), folder)
     return predictions
 
 
@@ -46,7 +51,7 @@ def learn_positions(tracks: DataFrame, output_path: str) -> DataFrame:
         position.train(cases.where(~is_held_out())).save(f"{folder}/model")
         model = position.PositionModel.load(tracks.sparkSession, f"{folder}/model")
         predictions = position.predict(cases.where(is_held_out()), model)
-        write_records(position.evaluate(predictions), f"{folder}/score")
+        _report(position.evaluate(predictions), folder)
     return predictions.select("mmsi", "report_time", "target_time", "predicted_latitude", "predicted_longitude")
 
 
@@ -58,7 +63,7 @@ def learn_next_ports(tracks: DataFrame, areas: DataFrame, output_path: str, test
     training = trips.where(F.col("arrive_time") <= F.col("cutoff"))
     predictions = materialize(next_port.predict(trips.where(F.col("depart_time") > F.col("cutoff")), training, areas))
     with publishing(tracks.sparkSession, output_path) as folder:
-        write_records(next_port.evaluate(predictions, training), f"{folder}/score")
+        _report(next_port.evaluate(predictions, training), folder)
     return predictions.select("mmsi", "depart_time", "from_area_id", "to_area_id", "predicted_area_id")
 
 
@@ -66,5 +71,11 @@ def backtest_traffic_forecast(tracks: DataFrame, output_path: str) -> DataFrame:
     """Forecast the table's last week from the weeks before it, beside what really happened."""
     week = forecast.forecast_week(tracks, backtest=True)
     with publishing(tracks.sparkSession, output_path) as folder:
-        write_records(forecast.evaluate(week), f"{folder}/score")
+        _report(forecast.evaluate(week), folder)
     return week.drop("week_ago")
+
+
+def _report(score: DataFrame, folder: str) -> None:
+    figures = json.dumps(score.first().asDict())
+    SharedPath(score.sparkSession, f"{folder}/score.json").create(figures)
+    log.info("Held-out score: %s", figures)

@@ -34,17 +34,22 @@ def recategorize_store(messages: DataFrame, store_path: str) -> DataFrame:
 
 
 def thin_old_tracks(
-    spark: SparkSession, store_path: str, keep_days: int = KEEP_DAYS, bucket_seconds: int = 10 * MINUTE
+    spark: SparkSession,
+    store_path: str,
+    keep_days: int = KEEP_DAYS,
+    bucket_seconds: int = 10 * MINUTE,
+    as_of: str | None = None,
 ) -> list[str]:
-    """Keep one report per vessel and bucket on dates over ``keep_days`` before the store's last date.
+    """Keep one report per vessel and bucket on dates over ``keep_days`` before the date ``as_of``.
 
+    That defaults to the store's last date, so pass it if the store may hold reports from a wrong clock.
     Dates that an earlier run thinned, and that no load has touched since, are not read again. Returns
     the dates that were rewritten.
     """
     store = TrackStore(spark, store_path)
     store.require_exists()
     day_of = {date: day_number(date) for date in store.partitions()}
-    cutoff = max(day_of.values(), default=0) - keep_days
+    cutoff = (max(day_of.values(), default=0) if as_of is None else day_number(as_of)) - keep_days
 
     version_mark, cutoff_mark = f"thinned_{bucket_seconds}s_version", f"thinned_{bucket_seconds}s_before_day"
     touched = set(store.partitions(changed_after=store.progress.get(version_mark, 0)))
