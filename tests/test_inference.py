@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.builders import at, miles, rows_of, track, tracks_of
+from wakeline.functions.clock import HOUR, seconds_between
+from wakeline.models.evaluation import is_held_out
 from wakeline.models.unusual import score_unusual_movement
 from wakeline.operators.legs import track_legs
 from wakeline.operators.routes import reconstruct_dark_routes
@@ -71,6 +75,25 @@ def test_a_hidden_stretch_is_rebuilt_along_the_lane_and_not_across_the_headland(
     ]
 
 
+def test_rebuilt_routes_beat_the_straight_line_on_hidden_stretches_of_real_tracks(spark, large_data):
+    tracks = read_table(spark, large_data, "tracks").withColumn("second", F.unix_seconds("report_time"))
+    is_hidden = is_held_out() & (F.col("second") % (12 * HOUR) > 2 * HOUR)
+    hidden = tracks.where(is_hidden).toPandas()
+    routes = reconstruct_dark_routes(tracks.where(~is_hidden)).withColumn("second", F.unix_seconds("estimated_time"))
+    made_dark = is_held_out() & (seconds_between("gap_start", "gap_end") <= 13 * HOUR) & (F.col("route_nm") > 20)
+
+    def errors(truth: pd.DataFrame, route: pd.DataFrame) -> list[float]:
+        guesses = zip(*(np.interp(truth.second, route.second, route[name]) for name in ("latitude", "longitude")))
+        return list(map(miles, zip(truth.latitude, truth.longitude), guesses))
+
+    along_lanes, straight = [], []
+    for (mmsi, _), route in routes.where(made_dark).orderBy("point_no").toPandas().groupby(["mmsi", "gap_start"]):
+        truth = hidden[(hidden.mmsi == mmsi) & hidden.second.between(route.second.min(), route.second.max())]
+        along_lanes += errors(truth, route)
+        straight += errors(truth, route.iloc[[0, -1]])
+    assert len(straight) > 1_000 and np.median(along_lanes) < 0.8 * np.median(straight)
+
+
 def test_planted_oddities_rank_first_for_the_right_reasons(spark):
     fleet = [row for mmsi in range(100, 130) for row in passage(mmsi)]
     # However often a vessel repeats something, that does not make it normal.

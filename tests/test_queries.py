@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from wakeline import scratch
 from wakeline.queries import dashboard_sql, feed_sql, live_sql, loads_sql, movement_sql, places_sql, quality_sql
 from wakeline.queries.catalog import all_queries
 
@@ -45,3 +46,11 @@ def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, awkward_da
     assert result.toArrow().num_rows > 0
     assert nothing.collect() == []
     assert nothing.dtypes == result.dtypes
+
+
+@pytest.mark.parametrize("name", ["ingest_csv_files", "stream_ingest_folder", "stream_density_grid"])
+def test_jobs_run_on_a_shared_file_system_that_is_not_mounted(spark, awkward_data, tmp_path, monkeypatch, name):
+    cluster = name.replace("_", "-")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{cluster}.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"viewfs://{cluster}/shared")
+    assert_same_rows(QUERIES[name](spark, awkward_data), run_sql(STATEMENTS[name], awkward_data))

@@ -1,13 +1,14 @@
 """Small metadata operations on whichever Hadoop file system a path names."""
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -39,6 +40,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def mounted(self) -> Path | None:
+        """The same place as an ordinary path, if it is on a mounted file system."""
+        scheme, _, location = str(self).partition(":")
+        return Path(location) if scheme == "file" else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -82,14 +88,12 @@ class SharedPath:
         """Each visible entry's name, and whether it is an empty file. A file lists itself."""
         if not self.exists():
             return []
-        scheme, _, location = str(self).partition(":")
-        if scheme == "file" and os.path.isdir(location):
-            # A mounted folder is listed directly, since the JVM bridge takes a millisecond per entry.
-            entries = [(e.name, e.is_file() and e.stat().st_size == 0) for e in os.scandir(location)]
-        else:
-            statuses = self._fs.listStatus(self._path)
-            entries = [(e.getPath().getName(), e.getLen() == 0 and e.isFile()) for e in statuses]
-        return [(name, is_empty) for name, is_empty in entries if not name.startswith((".", "_"))]
+        if (mounted := self.mounted()) is not None and mounted.is_dir():
+            # Listed directly, since the JVM bridge takes a millisecond per entry.
+            visible = (entry for entry in mounted.iterdir() if not entry.name.startswith(_HIDDEN))
+            return [(entry.name, entry.is_file() and entry.stat().st_size == 0) for entry in visible]
+        entries = ((e.getPath().getName(), e.getLen() == 0 and e.isFile()) for e in self._fs.listStatus(self._path))
+        return [(name, is_empty) for name, is_empty in entries if not name.startswith(_HIDDEN)]
 
 
 class TemporaryFolder(SharedPath):

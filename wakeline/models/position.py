@@ -7,7 +7,7 @@ drift seen on the vessel's own last leg, which is mostly sensor error, is expect
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, HOUR, period_number, plus_seconds, seconds_between
@@ -15,7 +15,8 @@ from wakeline.functions.geo import cell_of, distance_nm
 from wakeline.functions.telemetry import is_usable
 from wakeline.models.evaluation import score
 from wakeline.operators.distribution import skew_join
-from wakeline.operators.sequences import NEXT, PREVIOUS, copy_across_midnight
+from wakeline.operators.ordering import earlier_rows
+from wakeline.operators.sequences import NEXT, PREVIOUS, copy_across_midnight, neighbour_in_day
 
 MIN_HORIZON, MAX_HORIZON = HOUR, 2 * HOUR
 MIN_KNOTS = 1.0
@@ -52,21 +53,17 @@ def position_cases(tracks: DataFrame) -> DataFrame:
     The target is the vessel's first report one to two hours later. Each report is also filed as a question
     at the start of that hour, and one backward pass over the vessel-day answers all questions.
     """
-    day = Window.partitionBy("mmsi", "day")
-    fields = {"time": "report_time", "latitude": "latitude", "longitude": "longitude"}
-    previous = {f"prev_{name}": F.lag(source).over(day.orderBy("report_time")) for name, source in fields.items()}
-    last_leg = seconds_between("prev_time", "report_time")
-
     is_under_way = is_usable("sog") & (F.col("sog") >= MIN_KNOTS) & is_usable("cog")
     asks = is_under_way & (F.col("day") == period_number("report_time", DAY))
     is_question = F.col("is_question")
     filed_at = F.when(is_question, plus_seconds("report_time", MIN_HORIZON)).otherwise(F.col("report_time"))
-    backward = day.orderBy(filed_at.desc(), is_question).rowsBetween(Window.unboundedPreceding, 0)
-    answer = F.struct(*(F.col(source).alias(f"target_{name}") for name, source in fields.items()))
+    backward = earlier_rows(["mmsi", "day"], [filed_at.desc(), is_question])
+    fields = {"target_time": "report_time", "target_latitude": "latitude", "target_longitude": "longitude"}
+    answer = F.struct(*(F.col(source).alias(name) for name, source in fields.items()))
     return (
         copy_across_midnight(tracks, [PREVIOUS, NEXT], MAX_HORIZON)
-        .withColumns(previous)
-        .withColumn("last_drift", F.when(last_leg <= HOUR, _drift("prev_", "", last_leg)))
+        .withColumns(neighbour_in_day(PREVIOUS, within=HOUR))
+        .withColumn("last_drift", _drift("prev_", "", seconds_between("prev_time", "report_time")))
         .withColumn("is_question", F.explode(F.when(asks, F.lit([False, True])).otherwise(F.lit([False]))))
         .withColumn("target", F.last(F.when(~is_question, answer), ignorenulls=True).over(backward))
         .where(is_question & (seconds_between("report_time", "target.target_time") <= MAX_HORIZON))
@@ -116,7 +113,7 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     """The median error in nautical miles, beside that of assuming that vessels stay where they are."""
 
     def median_error(guess: str) -> Column:
-        return F.percentile_approx(distance_nm("target_", guess), 0.5)
+        return F.percentile_approx(distance_nm("target_", guess), 0.5, 1_000)
 
     return score(predictions, "median_error_nm", median_error("predicted_"), median_error(""))
 

@@ -1,13 +1,13 @@
 """Traffic in watched areas: boxes that may overlap, and that include their edges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, seconds_between, utc_date
+from wakeline.functions.clock import DAY, HOUR, period_number, seconds_between, utc_date
 from wakeline.functions.geo import cell_id
 from wakeline.functions.telemetry import known_speed
 from wakeline.operators.distribution import BROADCAST_ROWS, broadcast_if_small
-from wakeline.operators.sequences import NEXT, find_runs, with_day, with_neighbours
+from wakeline.operators.sequences import NEXT, PREVIOUS, find_runs, neighbour_in_day, with_day, with_neighbours
 
 EDGES = ("lat_min", "lat_max", "lon_min", "lon_max")
 
@@ -17,7 +17,7 @@ def of_kind(areas: DataFrame, kind: str) -> DataFrame:
 
 
 def in_areas(positions: DataFrame, areas: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Each position once per area that contains it, with that ``area_id``. Works on streams too.
+    """Each position once per area that contains it, with its ``area_id`` and ``EDGES``. Works on streams too.
 
     Areas are listed under the one-degree cells they touch, so a position is only tested against the few
     areas of its own cell.
@@ -31,8 +31,8 @@ def in_areas(positions: DataFrame, areas: DataFrame, broadcast_rows: int = BROAD
     return (
         positions.withColumn("_cell", cell_id(_degree("latitude", 90), _degree("longitude", 180)))
         .join(broadcast_if_small(cover, broadcast_rows), "_cell")
-        .where("latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max")
-        .drop("_cell", *EDGES)
+        .where(_is_inside())
+        .drop("_cell")
     )
 
 
@@ -55,12 +55,26 @@ def area_visits(tracks: DataFrame, areas: DataFrame, max_gap: int = 6 * HOUR) ->
 
     ``exit_time`` is the time of the report that ended the visit, if it came within ``max_gap`` seconds.
     """
-    inside = in_areas(with_neighbours(tracks, [NEXT], max_gap), areas)
-    # A report reaches only as far as the vessel's very next one, so that one must be in the area too.
+    in_day = Window.partitionBy("mmsi", "day").orderBy("report_time")
+    reports = (
+        with_neighbours(tracks, [NEXT], max_gap)
+        .withColumns(neighbour_in_day(PREVIOUS, max_gap))
+        .withColumn("place", F.row_number().over(in_day))
+    )
+
+    def stays(side: str) -> Column:
+        return period_number(f"{side}time", DAY).eqNullSafe(F.col("day")) & _is_inside(side)
+
+    # Only the reports that open or close a day's stay in an area go on. Their places in the day tell how
+    # many lay between them.
+    inside = in_areas(reports, areas).withColumns({"opens": ~stays("prev_"), "closes": ~stays("next_")})
     visits = find_runs(
-        inside, ["mmsi", "area_id"], reach=F.coalesce("next_time", "report_time"), lasts={
-            "exit_time": F.col("next_time")
-        }
+        inside.where("opens OR closes"),
+        ["mmsi", "area_id"],
+        # A closing report reaches only the vessel's very next one, which must then be in the area too.
+        reach=F.when(F.col("closes"), F.coalesce("next_time", "report_time")),
+        sums={"report_count": F.expr("if(closes, place, 0) - if(opens, place - 1, 0)")},
+        lasts={"exit_time": F.col("next_time")},
     )
     return visits.select(
         "area_id",
@@ -112,6 +126,10 @@ def area_alerts(hits: DataFrame) -> DataFrame:
     )
 
 
+def _is_inside(prefix: str = "") -> Column:
+    return F.expr(f"{prefix}latitude BETWEEN lat_min AND lat_max AND {prefix}longitude BETWEEN lon_min AND lon_max")
+
+
 def _degree(coordinate: str, limit: int) -> Column:
     """The whole degree of a coordinate. Values off the globe share the outermost cell."""
     return F.least(F.greatest(F.floor(coordinate), F.lit(-limit)), F.lit(limit))

@@ -15,7 +15,7 @@ from wakeline.scratch import materialize
 _BLOCK_BITS = (20, 22)
 
 
-def earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def earlier_rows(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """A frame of all rows of the group that come before the current one."""
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -42,16 +42,19 @@ def with_neighbours(tracks: DataFrame, sides: Sequence[int], within: int | None
         padded = copy_across_midnight(tracks, sides, within)
     else:
         padded = with_day(tracks).unionByName(_nearest_of_other_days(tracks, sides), allowMissingColumns=True)
+    columns = {name: value for side in sides for name, value in neighbour_in_day(side, within).items()}
+    return padded.withColumns(columns).where(F.col("day") == period_number("report_time", DAY))
+
 
+def neighbour_in_day(side: int, within: int | None = None) -> dict[str, Column]:
+    """One side's columns of ``with_neighbours``, from the rows filed under the same vessel and ``day``."""
     in_order = Window.partitionBy("mmsi", "day").orderBy("report_time")
-    columns = {}
-    for side in sides:
-        step = F.lag if side == PREVIOUS else F.lead
-        gap = F.abs(seconds_between("report_time", step("report_time").over(in_order)))
-        for name, source in _NEIGHBOUR_FIELDS.items():
-            value = step(source).over(in_order)
-            columns[_PREFIX[side] + name] = value if within is None else F.when(gap <= within, value)
-    return padded.withColumns(columns).where(F.col("day") == period_number("report_time", DAY))
+    step = F.lag if side == PREVIOUS else F.lead
+    values = {_PREFIX[side] + name: step(source).over(in_order) for name, source in _NEIGHBOUR_FIELDS.items()}
+    if within is None:
+        return values
+    is_near = F.abs(seconds_between("report_time", step("report_time").over(in_order))) <= within
+    return {name: F.when(is_near, value) for name, value in values.items()}
 
 
 def find_runs(
@@ -67,9 +70,9 @@ def find_runs(
     """Cut each key's reports, in time order, into longest runs, and return one row per run.
 
     A report continues a run if its ``state`` columns equal those of the report before and it comes no
-    later than that report's ``reach``, a time. Runs have ``start_time``, ``end_time``, ``report_count``,
-    the named ``sums``, ``firsts`` and ``lasts``, and ``following_time`` and ``following_<state>`` from
-    the key's next run.
+    later than that report's ``reach``: a time, or null for no limit. Runs have ``start_time``,
+    ``end_time``, ``report_count``, the named ``sums``, ``firsts`` and ``lasts``, and ``following_time`` and
+    ``following_<state>`` from the key's next run.
     """
     sums = {"report_count": F.lit(1), **(sums or {})}
     firsts = dict(firsts or {})

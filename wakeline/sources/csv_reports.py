@@ -44,17 +44,14 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 def write_reports_csv(reports: DataFrame, folder: str) -> None:
     """Write one subfolder per batch, whose files give the reports in ``seq`` order when read by name."""
-    records = reports.orderBy("batch_id", "seq").select(
-        *REPORT_FIELDS, F.col("time_text").alias("timestamp"), "batch_id"
-    )
+    in_order = reports.orderBy("batch_id", "seq")
+    records = in_order.select(*REPORT_FIELDS, F.col("time_text").alias("timestamp"), "batch_id")
     records.write.partitionBy("batch_id").options(**_RFC_4180, emptyValue="").csv(folder)
 
 
 def read_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     """What ``write_reports_csv`` wrote, with ``record_no`` counting from 1 in each batch."""
-    reader = spark.read.schema(f"{REPORT_SCHEMA}, batch_id BIGINT").options(
-        **_RFC_4180, multiLine=True, mode="FAILFAST"
-    )
-    records = reader.csv(folder).withColumn("file_name", source_file_name())
+    reader = spark.read.schema(f"{REPORT_SCHEMA}, batch_id BIGINT").options(**_RFC_4180, multiLine=True)
+    records = reader.csv(folder, mode="FAILFAST").withColumn("file_name", source_file_name())
     numbered = number_as_read(records, "record_no", block=["file_name"], group=["batch_id"])
     return numbered.select("batch_id", "record_no", *REPORT_FIELDS, F.col("timestamp").alias("time_text"))

@@ -1,13 +1,12 @@
 """Replaying archived tables as the files that once arrived, for backfills and recovery drills."""
 
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,44 +15,59 @@ from wakeline.files import SharedPath
 from wakeline.scratch import scratch_folder
 from wakeline.tasks import runs_in_tasks
 
-_MAX_STEM = 200
+_MAX_NAME_LENGTH = 200
 
 
-def unpack_archive(archive: DataFrame, folder: str, extension: str) -> int:
-    """Write each archived body as a file, from the executors. Returns the number of files.
+def unpack_archive(archive: DataFrame, folder: str, extension: str) -> None:
+    """Have the executors write each archived body as a file, which appears only when it is complete.
 
-    Names start with a number that makes them sort by ``file_id``. A file appears only when complete, and
-    a retried task writes the same files again.
+    Names start with a number that makes them sort by ``file_id``.
     """
+    order = F.lpad((F.col("file_id").cast("decimal(20, 0)") - F.lit(-(2**63))).cast("string"), 20, "0")
+    stem = F.regexp_replace(F.regexp_replace("file_name", r"\.\w+\z", ""), r"[^\w-]", "_")
+    name = F.concat(order, F.lit("-"), F.substring(stem, 1, _MAX_NAME_LENGTH), F.lit(extension))
+    files = archive.select(name.alias("name"), F.coalesce("body", F.lit("")).alias("body"))
+
     target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
-    written = archive.mapInArrow(partial(_write_bodies, str(target), extension), "files BIGINT")
-    return written.agg(F.sum("files")).first()[0] or 0
+    if (mounted := target.mounted()) is not None:
+        # Much quicker for many small files than Spark's writer, which needs a folder for each.
+        files.mapInArrow(partial(_write_bodies, mounted), "files BIGINT").write.format("noop").mode("append").save()
+        return
+    waiting = _waiting_room(archive)
+    files.write.partitionBy("name").text(str(waiting))
+    for subfolder in waiting.names():
+        (part,) = (waiting / subfolder).names()
+        _deliver(waiting / subfolder / part, target / subfolder.removeprefix("name="))
 
 
 def deliver_in_parts(rows: DataFrame, folder: str, parts: int) -> Iterator[None]:
     """Put ``rows`` into ``folder`` as Parquet files, in their stored order, pausing after each part."""
-    spark = rows.sparkSession
-    waiting, target = SharedPath(spark, scratch_folder(spark)) / "waiting", SharedPath(spark, folder)
+    waiting, target = _waiting_room(rows), SharedPath(rows.sparkSession, folder)
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(str(waiting))
     target.make_folder()
     names = waiting.names()
     for part in range(parts):
         for name in names[len(names) * part // parts : len(names) * (part + 1) // parts]:
-            if not (waiting / name).move_to(target / name):
-                raise WriteConflictError(f"Could not deliver {name} to {folder}")
+            _deliver(waiting / name, target / name)
         yield
 
 
+def _waiting_room(rows: DataFrame) -> SharedPath:
+    return SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession)) / "waiting"
+
+
+def _deliver(file: SharedPath, target: SharedPath) -> None:
+    if not file.move_to(target):
+        raise WriteConflictError(f"Could not deliver {target}")
+
+
 @runs_in_tasks
-def _write_bodies(folder: str, extension: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Hadoop and Arrow spell local and S3 addresses differently.
-    storage, base = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder.removeprefix("file:")))
+def _write_bodies(folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A retried task writes the same files again."""
     for batch in batches:
-        for file_id, file_name, body in zip(batch["file_id"], batch["file_name"], batch["body"]):
-            stem = re.sub(r"[^A-Za-z0-9_-]", "_", file_name.as_py().removesuffix(extension))[:_MAX_STEM]
-            draft = f"{base}/.{uuid.uuid4().hex}"
-            with storage.open_output_stream(draft) as stream:
-                stream.write(body.as_buffer() if body.is_valid else b"")
-            storage.move(draft, f"{base}/{file_id.as_py() + 2**63:020d}-{stem}{extension}")
+        for name, body in zip(batch["name"].to_pylist(), batch["body"]):
+            draft = folder / f".{uuid.uuid4().hex}"
+            draft.write_bytes(body.as_buffer())
+            draft.replace(folder / name)
         yield pa.record_batch({"files": [batch.num_rows]})
