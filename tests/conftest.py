@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests import awkward
-from wakeline.session import build_session
+from wakeline.session import build_session, temporary_setting
 
 
 @pytest.fixture(scope="session")
@@ -25,19 +26,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for one test."""
-    before = {}
-
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as undo:
+
+        def apply(settings: dict) -> None:
+            for key, value in settings.items():
+                undo.enter_context(temporary_setting(spark, key, value))
+
+        yield apply
 
 
 @pytest.fixture

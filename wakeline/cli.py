@@ -10,7 +10,6 @@ from dataclasses import asdict, astuple
 from pyspark.sql import SparkSession
 
 from wakeline import errors
-from wakeline.files import quick_listing
 from wakeline.functions.geo import OPERATING_BOX, Box
 from wakeline.functions.timestamps import RECEIVER_FORMATS
 from wakeline.operators.cleaning import CleaningRules
@@ -19,7 +18,7 @@ from wakeline.plans.ledger import LedgeredLoad
 from wakeline.plans.verify import audit_table
 from wakeline.queries.catalog import all_queries
 from wakeline.schemas import MESSAGE_SCHEMA, UNCHECKED_TRACK_SCHEMA
-from wakeline.session import build_session
+from wakeline.session import build_session, quick_listing
 from wakeline.sources.inputs import read_parquet
 from wakeline.sources.json_feed import read_log_lines
 from wakeline.sources.track_store import TrackStore, read_tracks

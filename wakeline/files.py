@@ -2,28 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _HIDDEN = (".", "_")
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def quick_listing(spark: SparkSession) -> Iterator[None]:
-    """While active, Spark lists many paths in one wave of tasks instead of with one task per path."""
-    configured = spark.conf.get(_LISTING_TASKS, None)
-    if configured is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
 
 
 class SharedPath:

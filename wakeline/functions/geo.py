@@ -79,6 +79,7 @@ def cell_indexes(cell: Column) -> tuple[Column, Column]:
 
 
 def cell_centre(y: Column, x: Column, size: float, prefix: str = "") -> dict[str, Column]:
+    """The ``latitude`` and ``longitude`` columns of a cell's centre."""
     return {f"{prefix}latitude": (y + 0.5) * size, f"{prefix}longitude": (x + 0.5) * size}
 
 

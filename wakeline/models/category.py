@@ -19,7 +19,7 @@ def vessel_profiles(tracks: DataFrame) -> DataFrame:
     votes = F.array(*(F.count_if(F.col("ship_category") == name) for name in NAMED_CATEGORIES))
     known = F.when(F.array_max(votes) > 0, _category_name(F.array_position(votes, F.array_max(votes)) - 1))
     # Sums of doubles vary in their last digits from run to run, and the forest should not.
-    features = (F.coalesce(F.round(feature.cast("double"), 5), F.lit(_UNKNOWN)) for feature in _movement_features())
+    features = (F.coalesce(F.round(feature.cast("double"), 9), F.lit(_UNKNOWN)) for feature in _movement_features())
     return tracks.groupBy("mmsi").agg(
         known.alias("known_category"), is_held_out().alias("is_held_out"), F.array(*features).alias("movement")
     )
@@ -53,6 +53,7 @@ def predict(profiles: DataFrame, model: RandomForestClassificationModel | None)
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
+    """Accuracy on the held-out vessels, beside that of always guessing the commonest category."""
     cases = predictions.where(F.col("is_held_out") & F.isnotnull("known_category"))
     return accuracy(cases, _training_vessels(predictions), "known_category", "predicted_category")
 

@@ -25,7 +25,7 @@ def with_previous_port(trips: DataFrame) -> DataFrame:
     marked = trips.withColumns(
         {"second": F.unix_seconds("depart_time"), "start": F.struct("depart_time", "from_area_id")}
     )
-    earlier = with_earlier_max(marked, ["mmsi"], "second", "start", "previous", bits=[17])
+    earlier = with_earlier_max(marked, ["mmsi"], "second", "start", "previous", bits=[16])
     return earlier.select(*trips.columns, F.col("previous.from_area_id").alias("came_from"))
 
 
@@ -34,15 +34,9 @@ def predict(departures: DataFrame, training: DataFrame, areas: DataFrame) -> Dat
     advised = departures
     for name, context in _CONTEXTS.items():
         advised = skew_join(advised, _favourites(training, context).withColumnRenamed("advice", name), context, "left")
-
-    went_back = F.count_if(F.col("to_area_id") == F.col("came_from")) / (F.count("came_from") + 1)
-    rates = training.groupBy("from_area_id", "mmsi").agg(F.when(F.count("came_from") > 0, went_back).alias("rate"))
-    advised = skew_join(
-        advised, rates.groupBy("from_area_id").agg(F.avg("rate").alias("rate")), ["from_area_id"], "left"
-    )
-    turning_back = F.when(
-        F.col("came_from") != F.col("from_area_id"), _advice(F.zeroifnull("rate"), F.col("came_from"))
-    )
+    advised = skew_join(advised, _return_rates(training), ["from_area_id"], "left")
+    came_from = F.col("came_from")
+    turning_back = F.when(came_from != F.col("from_area_id"), _advice(F.zeroifnull("rate"), came_from))
 
     best = F.greatest(*_CONTEXTS, turning_back)["port"]
     any_other = F.get(F.array_remove("popular", F.col("from_area_id")), 0)
@@ -52,6 +46,7 @@ def predict(departures: DataFrame, training: DataFrame, areas: DataFrame) -> Dat
 
 
 def evaluate(predictions: DataFrame, training: DataFrame) -> DataFrame:
+    """The share of right destinations, beside that of always guessing the commonest one."""
     return accuracy(predictions, training, "to_area_id", "predicted_area_id")
 
 
@@ -67,10 +62,16 @@ def _favourites(training: DataFrame, context: list[str]) -> DataFrame:
     return tally.groupBy(*context).agg(_advice(top["votes"] / (F.sum("votes") + 1), top["to_area_id"]).alias("advice"))
 
 
+def _return_rates(training: DataFrame) -> DataFrame:
+    """Per port, how often the average vessel leaves it for the port that it came from."""
+    went_back = F.count_if(F.col("to_area_id") == F.col("came_from")) / (F.count("*") + 1)
+    per_vessel = training.dropna(subset=["came_from"]).groupBy("from_area_id", "mmsi").agg(went_back.alias("rate"))
+    return per_vessel.groupBy("from_area_id").agg(F.round(F.avg("rate"), 9).alias("rate"))
+
+
 def _two_most_popular(training: DataFrame, areas: DataFrame) -> DataFrame:
     """Two ports are enough for one of them to differ from any origin."""
     arrivals = training.groupBy(F.col("to_area_id").alias("area_id")).count()
-    ports = of_kind(areas, "port").join(arrivals, "area_id", "left").select(
-        (-F.zeroifnull("count")).alias("order"), "area_id"
-    )
-    return ports.orderBy("order", "area_id").limit(2).agg(F.sort_array(F.collect_list(F.struct("*")))["area_id"])
+    ports = of_kind(areas, "port").join(arrivals, "area_id", "left")
+    top = ports.select((-F.zeroifnull("count")).alias("order"), "area_id").orderBy("order", "area_id").limit(2)
+    return top.agg(F.sort_array(F.collect_list(F.struct("*")))["area_id"])

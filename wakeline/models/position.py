@@ -72,12 +72,14 @@ def position_cases(tracks: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame) -> PositionModel:
+    """Learn the median drift of each situation, and by least squares how much of a steady drift persists."""
     outcomes = cases.withColumn("drift", _drift("", "target_", seconds_between("report_time", "target_time")))
     drift, last = F.col("drift"), F.col("last_drift")
 
-    # Each vessel has one say per situation, however often it reports. False positions are reined in.
-    limited = (F.avg(_clipped(drift[name], 2.0)).alias(name) for name in _DIRECTIONS)
-    typical = (F.percentile_approx(name, 0.5, 1_000).alias(name) for name in _DIRECTIONS)
+    # Each vessel has one say per situation, however often it reports. Clipping reins in false positions,
+    # and two decimals leave the exact median only 401 values to count.
+    limited = (F.round(F.avg(_clipped(drift[name], 2.0)), 2).alias(name) for name in _DIRECTIONS)
+    typical = (F.median(name).alias(name) for name in _DIRECTIONS)
     turns = (
         outcomes.groupBy(_situation().alias("situation"), "mmsi")
         .agg(*limited)

@@ -25,14 +25,14 @@ def score_unusual_movement(tracks: DataFrame, degrees: float = 0.25) -> DataFram
 
     A report is surprising if few other vessels of its category were ever in its cell (route) or, of those
     that were, few had its speed or its course. Norms count vessels, not reports, and leave out the vessel
-    being judged, so no sender can make its own behaviour normal. A score is the day's mean surprise in
+    being scored, so no sender can make its own behaviour normal. A score is the day's mean surprise in
     standard deviations above that of all vessel-days, or 0.
     """
     observations = materialize(_observations(tracks, degrees))
     aspects = observations.unpivot([*_VESSEL_DAY, "ship_category", "cell", "reports"], list(ASPECTS), "aspect", "value")
-    aspects = aspects.where(F.isnotnull("value")).withColumn(
-        "place", F.when(F.col("aspect") != "route", F.col("cell")).otherwise(0)
-    )
+    # Speed and course are compared within a cell, and the cell itself across the whole sea.
+    place = F.when(F.col("aspect") != "route", F.col("cell")).otherwise(0)
+    aspects = aspects.where(F.isnotnull("value")).withColumn("place", place)
 
     alike = aspects.groupBy(*_CONTEXT, "value").agg(F.count_distinct("mmsi").alias("alike"))
     peers = aspects.groupBy(*_CONTEXT).agg(F.count_distinct("mmsi").alias("peers"))
@@ -44,9 +44,8 @@ def score_unusual_movement(tracks: DataFrame, degrees: float = 0.25) -> DataFram
         return (F.sum(weight * F.col("surprise")) / F.sum(weight)).alias(aspect)
 
     report_count = F.sum(F.when(F.col("aspect") == "route", F.col("reports"))).alias("report_count")
-    days = skew_join(aspects, norms, [*_CONTEXT, "value"]).groupBy(*_VESSEL_DAY).agg(
-        report_count, *map(mean_surprise, ASPECTS)
-    )
+    surprises = skew_join(aspects, norms, [*_CONTEXT, "value"])
+    days = surprises.groupBy(*_VESSEL_DAY).agg(report_count, *map(mean_surprise, ASPECTS))
     return number_rows(_with_scores(materialize(days)), "unusual_rank", [F.desc("unusual_score"), *_VESSEL_DAY])
 
 

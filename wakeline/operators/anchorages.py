@@ -101,8 +101,8 @@ def _cube_roots(core: DataFrame, side: float, reach: float, leaf_points: int) ->
         .join(cubes.select(F.col("parent").alias("b")), "b", "left_semi")
         .withColumns({"first_cell": F.col("a"), "second_cell": F.col("b")})
     )
-    judged = materialize(_judge(pairs, cubes, reach))
-    proven, doubtful = judged.where("is_linked").select("a", "b"), judged.where("NOT is_linked")
+    compared = materialize(_compare(pairs, cubes, reach))
+    proven, doubtful = compared.where("is_linked").select("a", "b"), compared.where("NOT is_linked")
 
     roots = component_roots(proven)
     for end in ("a", "b"):
@@ -114,16 +114,16 @@ def _cube_roots(core: DataFrame, side: float, reach: float, leaf_points: int) ->
 def _links_by_splitting(
     doubtful: DataFrame, points: DataFrame, side: float, reach: float, leaf_points: int
 ) -> Iterator[DataFrame]:
-    """Judge ever smaller cells of the doubtful pairs, until each pair is linked or has been compared whole."""
+    """Compare ever smaller cells of the doubtful pairs, until each pair is linked or has been compared whole."""
     while side > _SMALLEST_CELL_NM and not doubtful.isEmpty():
         parents = doubtful.select(F.explode(F.array("first_cell", "second_cell")).alias("parent")).distinct()
         placed = points.select("point", _cell(side).alias("parent"))
         points = materialize(skew_join(placed, parents, ["parent"], "left_semi"))
         side /= _SPLIT
-        judged = materialize(_judge(doubtful, _summarise(points, side, leaf_points), reach))
-        proven = judged.where("is_linked").select("a", "b")
+        compared = materialize(_compare(doubtful, _summarise(points, side, leaf_points), reach))
+        proven = compared.where("is_linked").select("a", "b")
         yield proven
-        doubtful = judged.join(proven, ["a", "b"], "left_anti")
+        doubtful = compared.join(proven, ["a", "b"], "left_anti")
 
 
 def _cell(side: float) -> Column:
@@ -150,7 +150,7 @@ def _summarise(points: DataFrame, side: float, leaf_points: int) -> DataFrame:
     return boxes.join(witnesses, keys).select("parent", summary.alias("summary"))
 
 
-def _judge(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
+def _compare(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     """Of the ``cells`` under each pair's ``first_cell`` and ``second_cell``, those that are or may be linked."""
     for end in ("first", "second"):
         pairs = pairs.join(cells.toDF(f"{end}_cell", end), f"{end}_cell")

@@ -33,13 +33,13 @@ def audit(table: DataFrame, box: Box = OPERATING_BOX) -> DataFrame:
         .agg(
             F.count("*").alias("rows"),
             F.count_if(outside).alias("outside"),
-            F.count_if(_is_malformed(table)).alias("odd"),
+            F.count_if(_is_malformed(table)).alias("malformed"),
         )
         .agg(
             F.zeroifnull(F.sum("rows")).alias("total_rows"),
             (F.count("*") == 0).cast("bigint").alias("non_empty"),
             F.zeroifnull(F.sum("outside")).alias("bounds"),
-            F.zeroifnull(F.sum("odd")).alias("time_format"),
+            F.zeroifnull(F.sum("malformed")).alias("time_format"),
             F.count_if(~is_category(F.col("ship_category"))).alias("categories"),
         )
         .withColumn("unique_key", repeated.scalar())
@@ -54,6 +54,7 @@ def audit(table: DataFrame, box: Box = OPERATING_BOX) -> DataFrame:
 
 
 def with_time_text(table: DataFrame) -> DataFrame:
+    """The table with ``time_text``, written out from ``report_time`` if its times are typed."""
     return table if "time_text" in table.columns else table.withColumn("time_text", utc_text("report_time"))
 
 
@@ -71,9 +72,8 @@ def duplicate_keys(table: DataFrame) -> DataFrame:
 
 def malformed_timestamps(table: DataFrame, examples: int = 5) -> DataFrame:
     """For each wrong shape of time text, its number of rows and its first examples by ``row_id``."""
-    malformed = table.where(_is_malformed(table)).select(
-        "row_id", "time_text", digit_shape(F.col("time_text")).alias("time_shape")
-    )
+    shape = digit_shape(F.col("time_text"))
+    malformed = table.where(_is_malformed(table)).select("row_id", "time_text", shape.alias("time_shape"))
     sizes = malformed.groupBy(F.col("time_shape").alias("shape")).agg(F.count("*").alias("shape_rows"))
     # Spark applies the rank limit in every task before the shuffle, so a common shape sends few rows.
     rank = F.row_number().over(Window.partitionBy("time_shape").orderBy("row_id"))
@@ -116,17 +116,15 @@ def telemetry_quality(tracks: DataFrame) -> DataFrame:
 def repaired_rows(table: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Valid track rows, with their ``row_id``, saved from an unchecked table. A key's latest write wins."""
     valid = drop_faulty(table, rules).select("row_id", *TRACK_COLUMNS)
-    return greatest_per_key(valid, TRACK_KEY, "row_id").withColumn(
-        "ship_category", tidy_category(F.col("ship_category"))
-    )
+    latest = greatest_per_key(valid, TRACK_KEY, "row_id")
+    return latest.withColumn("ship_category", tidy_category(F.col("ship_category")))
 
 
 def unrepairable_rows(table: DataFrame, repaired: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows missing from ``repaired``, once each, with their fault or ``superseded`` as the ``reason``."""
     dropped = skew_join(table, repaired.select("row_id"), ["row_id"], "left_anti").distinct()
-    return check_reports(dropped, rules).select(
-        *table.columns, F.coalesce("fault", F.lit("superseded")).alias("reason")
-    )
+    reason = F.coalesce("fault", F.lit("superseded"))
+    return check_reports(dropped, rules).select(*table.columns, reason.alias("reason"))
 
 
 def shared_keys(ours: DataFrame, theirs: DataFrame) -> DataFrame:

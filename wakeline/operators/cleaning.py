@@ -45,6 +45,7 @@ def is_usable_static() -> Column:
 
 
 def stated_type() -> Column:
+    """A static message's ship type, as JSON text."""
     return F.col("message.ship_static_data.ship_type")
 
 
@@ -138,6 +139,7 @@ def first_per_second(valid: DataFrame) -> DataFrame:
 
 
 def categorize(reports: DataFrame) -> DataFrame:
+    """Add ``ship_category`` from ``ship_type_code``."""
     return reports.withColumn("ship_category", category_of(F.col("ship_type_code")))
 
 

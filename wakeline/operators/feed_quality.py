@@ -1,11 +1,14 @@
-"""What cleaning drops from the raw feed and why, and how well the feed behaves."""
+"""What cleaning drops from the raw feed and why, and how well the feed behaves.
+
+Lateness and ambiguous dates look across batches, so for them ``seq`` must be unique in the whole feed.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import DAY, HOUR, seconds_between
+from wakeline.functions.clock import DAY, HOUR, seconds_between, utc_text
 from wakeline.functions.geo import distance_nm
 from wakeline.functions.timestamps import RECEIVER_FORMATS, TimeFormat, day_first_reading
 from wakeline.operators.cleaning import (
@@ -88,6 +91,16 @@ def resolve_ambiguous_dates(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_resolved_dates(messages: DataFrame) -> DataFrame:
+    """The messages with each ambiguous date spelled out as ``resolve_ambiguous_dates`` reads it.
+
+    Loading these instead keeps a feed that mixes both date orders from scattering reports over wrong months.
+    """
+    resolved = materialize(resolve_ambiguous_dates(messages).select("seq", utc_text("resolved_time").alias("resolved")))
+    meta_data = F.col("meta_data").withField("time_utc", F.coalesce("resolved", "meta_data.time_utc"))
+    return messages.join(resolved, "seq", "left").withColumn("meta_data", meta_data).select(*messages.columns)
+
+
 def feed_lateness(messages: DataFrame) -> DataFrame:
     """Per batch, how many valid reports arrived after a newer one of their vessel, and by how much.
 
@@ -240,9 +253,3 @@ def _variants(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*REPORT_KEY, *REPORT_VALUES).agg(
         F.min("seq").alias("first_seq"), F.count("*").alias("copy_count")
     )
-
-
-def _rivals(valid: DataFrame) -> DataFrame:
-    """The valid reports that share their key with another, with the ``kept_seq`` of the first."""
-    keys = valid.groupBy(*REPORT_KEY).agg(F.min("seq").alias("kept_seq"), F.count("*").alias("rivals"))
-    return skew_join(valid, keys.where(F.col("rivals") > 1).drop("rivals"), REPORT_KEY)

@@ -59,6 +59,7 @@ def search_vessels(latest: DataFrame, texts: Sequence[str]) -> DataFrame:
 
 
 def exclude_categories(latest: DataFrame, hidden: Sequence[str]) -> DataFrame:
+    """The rows whose category is not exactly one of ``hidden``."""
     return latest.where(~F.col("ship_category").isin(list(hidden)))
 
 
@@ -104,6 +105,7 @@ def last_seen(tracks: DataFrame) -> DataFrame:
 
 
 def for_vessel(tracks: DataFrame, mmsi: int) -> DataFrame:
+    """One vessel's rows. Store files are sorted by id, so the scan skips most of their row groups."""
     return tracks.where(F.col("mmsi") == mmsi)
 
 

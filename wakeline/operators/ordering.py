@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wakeline.scratch import materialize
 
-# How a 64-bit position is cut into blocks and blocks of blocks. No level has more than 2**22 entries.
-_BLOCK_BITS = (20, 22)
+# How a 64-bit position is cut into blocks and blocks of blocks. None has more than 65,536 entries.
+_BLOCK_BITS = (16, 16, 16)
 
 
 def earlier_rows(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -21,6 +21,7 @@ def earlier_rows(group: Sequence[str], order: Sequence[Column | str]) -> WindowS
 
 
 def total_before(amount: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    """The sum of ``amount`` over the ``earlier_rows``. For summary rows and other bounded groups."""
     return F.coalesce(F.sum(amount).over(earlier_rows(group, order)), F.lit(0))
 
 

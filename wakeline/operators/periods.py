@@ -80,22 +80,21 @@ def vessel_stops(
     with_speed = tracks.where(known_speed().isNotNull()).withColumn("is_still", F.col("sog") <= STILL_KNOTS)
     runs = find_runs(with_speed, reach=plus_seconds("report_time", max_gap), state=["is_still"])
     is_stop = F.col("is_still") & (seconds_between("start_time", "end_time") >= min_duration)
-    stops = materialize(runs.where(is_stop).select(*_STOP))
+    days = F.sequence(period_number("start_time", DAY), period_number("end_time", DAY))
+    stop_days = materialize(runs.where(is_stop).select(*_STOP, F.explode(days).alias("day")))
 
     still, is_long = with_speed.where("is_still"), F.col("report_count") > in_task_rows
     located = (
-        _reports_during(stops.where(~is_long), still)
+        _reports_during(stop_days.where(~is_long), still)
         .groupBy(*_STOP)
         .agg(F.median("latitude").alias("latitude"), F.median("longitude").alias("longitude"))
     )
-    if stops.where(is_long).isEmpty():
+    if stop_days.where(is_long).isEmpty():
         return located
-    long_reports = _reports_during(stops.where(is_long), still)
+    long_reports = _reports_during(stop_days.where(is_long), still)
     return located.unionByName(medians(long_reports, _STOP, ["latitude", "longitude"], "report_count", "report_time"))
 
 
-def _reports_during(stops: DataFrame, reports: DataFrame) -> DataFrame:
+def _reports_during(stop_days: DataFrame, reports: DataFrame) -> DataFrame:
     """Each stop with its reports. Joining by vessel-day bounds both sides of every key."""
-    days = F.sequence(period_number("start_time", DAY), period_number("end_time", DAY))
-    joined = with_day(reports).join(stops.withColumn("day", F.explode(days)), ["mmsi", "day"])
-    return joined.where(F.col("report_time").between(F.col("start_time"), F.col("end_time")))
+    return with_day(reports).join(stop_days, ["mmsi", "day"]).where("report_time BETWEEN start_time AND end_time")

@@ -7,7 +7,7 @@ from wakeline.functions.clock import HOUR, plus_seconds
 from wakeline.functions.geo import cell_centre, cell_id, cell_indexes, cell_of, distance_nm
 from wakeline.functions.telemetry import is_jump
 from wakeline.operators.areas import EDGES, in_areas, of_kind
-from wakeline.operators.distribution import skew_join
+from wakeline.operators.distribution import broadcast_if_small, skew_join
 from wakeline.operators.legs import LANE_CELL_DEGREES, cell_moves, silences
 from wakeline.operators.paths import BROADCAST_LINKS, shortest_paths
 from wakeline.scratch import materialize
@@ -35,7 +35,7 @@ def sailing_distances(tracks: DataFrame, areas: DataFrame, broadcast_links: int
     )
     return (
         shortest_paths(links, searches, broadcast_links)
-        .join(port_nodes, "node")
+        .join(broadcast_if_small(port_nodes), "node")
         .where(F.col("search") < F.col("area_id"))
         .groupBy(F.col("search").alias("area_a"), F.col("area_id").alias("area_b"))
         .agg(F.min("cost").alias("distance_nm"))
@@ -74,7 +74,7 @@ def reconstruct_dark_routes(
     paths = shortest_paths(links, searches, broadcast_links).where(F.size("path") > 2)
     waypoints = (
         paths.select("search", "node", F.posexplode(F.slice("path", 2, F.size("path") - 2)).alias("step", "cell"))
-        .join(places, "cell")
+        .join(broadcast_if_small(places), "cell")
         .groupBy("search", "node")
         .agg(F.sort_array(F.collect_list(F.struct("step", _place().alias("place"))))["place"].alias("via"))
     )

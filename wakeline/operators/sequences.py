@@ -22,6 +22,7 @@ _NEIGHBOUR_FIELDS = {"time": "report_time", "latitude": "latitude", "longitude":
 
 
 def with_day(reports: DataFrame) -> DataFrame:
+    """Add ``day``, the UTC day since 1970. An existing one is kept, along with its partitioning."""
     return reports if "day" in reports.columns else reports.withColumn("day", period_number("report_time", DAY))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.categories import has_type, type_code
+from wakeline.functions.timestamps import RECEIVER_FORMATS
 from wakeline.operators import cleaning, feed_quality
 from wakeline.operators.distribution import on_all_cores
 from wakeline.plans import inspection, publish
@@ -73,6 +74,12 @@ def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_messages(_messages(spark, data_dir))
 
 
+def clean_recovered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch as track rows, after settling ambiguous dates and accepting the extra time formats."""
+    messages = feed_quality.with_resolved_dates(_messages(spark, data_dir))
+    return cleaning.clean_messages(messages, cleaning.CleaningRules(extra_formats=RECEIVER_FORMATS))
+
+
 def carry_vessel_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch as track rows, with vessel types remembered from earlier batches."""
     return inspection.clean_remembering_types(_messages(spark, data_dir), scratch_folder(spark))

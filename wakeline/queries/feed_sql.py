@@ -1,6 +1,6 @@
 """DuckDB statements of the raw feed queries."""
 
-from wakeline.queries.shared_sql import CLEANED, FILE_MESSAGES, distance, seconds, type_code
+from wakeline.queries.shared_sql import CLEANED, FILE_MESSAGES, IN_BOX, TRACK_COLUMNS, distance, seconds, type_code
 
 _OUTCOMES = f"""{CLEANED},
 outcomes AS (
@@ -67,6 +67,14 @@ FROM valid GROUP BY ALL"""
 
 CLEAN_MESSAGES = f"{CLEANED} SELECT * FROM clean"
 
+CLEAN_RECOVERED_MESSAGES = f"""{CLEANED},
+retimed AS (
+    SELECT reports.* REPLACE (coalesce(resolved_time, reports.report_time, recovered.report_time) AS report_time)
+    FROM reports LEFT JOIN ({RESOLVE_AMBIGUOUS_DATES}) resolved USING (seq)
+    LEFT JOIN ({RECOVER_TIMESTAMPS}) recovered USING (seq))
+SELECT batch_id, {TRACK_COLUMNS} FROM retimed WHERE mmsi IS NOT NULL AND report_time IS NOT NULL AND {IN_BOX}
+QUALIFY seq = min(seq) OVER (PARTITION BY batch_id, mmsi, report_time)"""
+
 CARRY_VESSEL_TYPES = f"""{CLEANED}
 SELECT c.* REPLACE (coalesce(t.ship_category, 'Other') AS ship_category), t.batch_id AS type_batch_id
 FROM clean c ASOF LEFT JOIN types t ON c.mmsi = t.mmsi AND c.batch_id >= t.batch_id"""

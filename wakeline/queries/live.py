@@ -8,9 +8,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.files import quick_listing
 from wakeline.queries.loads import copy_of_tracks
 from wakeline.scratch import scratch_folder
+from wakeline.session import quick_listing
 from wakeline.sources.inputs import read_table
 from wakeline.sources.replay import deliver_in_parts, unpack_archive
 from wakeline.sources.table import Table

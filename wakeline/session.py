@@ -1,6 +1,7 @@
-"""The Spark session used by the command line. The library itself works in any session."""
+"""Session settings. The command line starts its session here, but the library works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -24,3 +27,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """While active, Spark lists many paths in one wave of tasks, not one task each, unless told otherwise."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        return nullcontext()
+    return temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)

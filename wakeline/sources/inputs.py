@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
 
 
 def require_input(spark: SparkSession, path: str) -> str:
+    """``path``, if it exists. Raises ``MissingInputError``."""
     if not SharedPath(spark, path).exists():
         raise MissingInputError(f"No input at {path}")
     return path

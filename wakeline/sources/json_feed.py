@@ -48,6 +48,7 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 
 def file_messages(decoded: DataFrame) -> DataFrame:
+    """The messages in the output of ``decode_files``."""
     return decoded.where(F.isnotnull("seq")).select(*MESSAGE_COLUMNS)
 
 

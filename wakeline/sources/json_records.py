@@ -13,4 +13,5 @@ def write_records(rows: DataFrame, folder: str) -> None:
 
 
 def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read published records back. A record that does not fit the schema is an error."""
     return spark.read.schema(schema).json(folder, mode="FAILFAST")

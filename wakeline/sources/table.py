@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.errors import ConstraintError, MissingTableError
-from wakeline.files import SharedPath, quick_listing
+from wakeline.files import SharedPath
+from wakeline.session import quick_listing
 from wakeline.sources.inputs import no_rows
 from wakeline.sources.versions import WHOLE, VersionedFolder
 

@@ -1,5 +1,6 @@
 """Where a streaming job reads from, where it keeps its progress, and how often it runs."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.scratch import materialize, scratch_scope
+from wakeline.session import temporary_setting
 from wakeline.sources.inputs import require_input
 
 _WHOLE_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -19,12 +23,16 @@ class Feed:
     Without an ``interval`` such as ``"1 minute"``, the job handles what has arrived and stops. Started
     again with the same ``progress_path`` and outputs, it carries on where it left off. No job uses a
     watermark, because no report is ever too late.
+
+    A job's first start fixes its number of ``state_partitions``, by default one per core. Each is saved
+    with every micro-batch, so the large number that suits batch shuffles would be wasteful.
     """
 
     folder: str
     progress_path: str
     interval: str | None = None
     max_files: int | None = None
+    state_partitions: int | None = None
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
         return self._stream(spark, "parquet", schema)
@@ -40,14 +48,19 @@ class Feed:
         """Call ``apply(rows, epoch)`` for each micro-batch. After a failure it sees the same batch again.
 
         The rows are materialised first, so ``apply`` may read them often without repeating the decoding
-        or the state update, and its joins get adaptive execution.
+        or the state update, and it works with the session's own shuffle settings and adaptive execution.
         """
+        spark = stream.sparkSession
 
         @scratch_scope()
         def handle(rows: DataFrame, epoch: int) -> None:
-            apply(materialize(rows, stream.sparkSession), epoch)
+            apply(materialize(rows, spark), epoch)
 
-        return self.writer(stream).outputMode(mode).foreachBatch(handle).start()
+        writer = self.writer(stream).outputMode(mode).foreachBatch(handle)
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        # A query copies the session's settings as it starts.
+        with _starting, temporary_setting(spark, "spark.sql.shuffle.partitions", partitions):
+            return writer.start()
 
     def _stream(self, spark: SparkSession, file_format: str, schema: str) -> DataFrame:
         reader = spark.readStream.format(file_format).schema(schema)

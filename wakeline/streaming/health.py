@@ -34,8 +34,8 @@ def classify_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         .otherwise(DEAD_LETTER)
     )
     text = F.when(route == DEAD_LETTER, F.col("line_text"))
-    judged = check_reports(with_report_fields(decode_lines(lines)), rules).withColumn("outcome", outcome)
-    return judged.select("line_no", "outcome", text.alias("line_text"), *MESSAGE_COLUMNS, route.alias("route"))
+    checked = check_reports(with_report_fields(decode_lines(lines)), rules).withColumn("outcome", outcome)
+    return checked.select("line_no", "outcome", text.alias("line_text"), *MESSAGE_COLUMNS, route.alias("route"))
 
 
 def route_lines(
