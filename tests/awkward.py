@@ -18,7 +18,10 @@ from pyspark.sql.types import StructType
 from tests.builders import at, envelope, position, static, static_envelope, track
 from wakeline.sources.inputs import TABLE_SCHEMAS
 
-NAMES = [None, "", "  ", "ORCA", "ORCA @ @", " ORCA", "orca", "ÉLAN", "Ｍ77", "🚢 X", 'A, "B" \\', "@@", "#1", "N" * 3000]
+NAMES = [
+    *(None, "", "  ", "@@", "ORCA", "ORCA @ @", " ORCA", "\tORCA", "orca", "N" * 3000),
+    *("ÉLAN", "Ｍ77", "ΟΔΟΣ", "🚢 X", 'A, "B" \\', '""', "#1", "NULL", "a\x00b", "\r", "end\n"),
+]
 TYPES = ["30", "70", "79.9", "89", "0", "-3", "8e1", '"74"', '" +84 "', '"70.9"', "[70]", "true", "null", "3000000000"]
 TIMES = [
     "2025-03-09T05:30:00Z",
@@ -34,7 +37,9 @@ TIMES = [
     "03/13/2025 10:00:00",
     "2025-03-08",
     "1969-12-31 23:59:59.5",
-    "2031-01-01T00:00:00",
+    "1582-10-10 00:00:00",
+    "9999-12-31 23:59:59",
+    "2025-03-09T05:00:00-00:30",
     "0",
 ]
 BAD_TIMES = [
@@ -46,6 +51,10 @@ BAD_TIMES = [
     "1741498200.5",
     "2025-02-30 10:00:00",
     "31/31/2025 10:00:00",
+    "0/5/2025 1:00:00",
+    "2025-03-09T24:00:00Z",
+    "9223372037",
+    "9999999999999",
     "09.03.2025 05:30:00",
     "30.02.2025 05:30:00",
     "2025-03-09 05:30:00.1 +0000 UTC",

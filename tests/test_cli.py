@@ -2,16 +2,24 @@
 
 import json
 
-from tests.builders import envelope
+import pytest
+
+from tests.builders import at, envelope, messages_of, position, static, track, tracks_of
 from wakeline import errors
 from wakeline.cli import EXIT_CODES, main
+from wakeline.sources.inputs import table_path
 
 
-def test_load_audit_and_publish(spark, tmp_path, capsys):
-    def run(*arguments: str) -> dict:
+@pytest.fixture
+def run(spark, capsys):
+    def outcome(*arguments: str) -> dict:
         assert main(arguments) == 0
         return json.loads(capsys.readouterr().out)
 
+    return outcome
+
+
+def test_load_audit_and_publish(spark, tmp_path, run):
     store, feed = f"{tmp_path}/store", tmp_path / "feed.json"
     feed.write_text(json.dumps([envelope(1, "02/07/2026 12:00:00"), envelope(2, "1782993600000", lat=40.0)]))
     wide_box = ("--box", "0", "50", "0", "90")
@@ -28,6 +36,25 @@ def test_load_audit_and_publish(spark, tmp_path, capsys):
     assert main(["ingest-csv", f"{tmp_path}/none", store]) == EXIT_CODES[errors.MissingInputError]
 
 
+def test_import_load_and_tidy_a_store(spark, tmp_path, run):
+    old, feed, store = (f"{tmp_path}/{name}" for name in ("old", "feed", "store"))
+    tracks_of(spark, [track(1, at(days=-90), category="Other")]).write.parquet(old)
+    messages_of(spark, [static(1, 1, "80"), position(2, 1, at().isoformat())]).write.parquet(feed)
+
+    assert run("import-tracks", old, store) == {"rows_stored": 1}
+    assert run("ingest-batches", feed, store, f"{tmp_path}/ledger") == {"finished_batches": 1}
+    assert run("recategorize", feed, store) == {"rows_changed": 1}
+    assert run("thin", store, "--as-of", "2025-03-08") == {"dates_thinned": ["2024-12-08"]}
+    assert run("refresh-stats", store, f"{tmp_path}/summary") == {"summary_rows": 2}
+    assert len(run("superseded", store)["superseded"]) == 2
+    assert spark.read.json(run("history", store, f"{tmp_path}/tracks")["published"]).count() == 2
+
+
+def test_a_repaired_table_passes_the_audit(small_data, tmp_path, run):
+    stored = run("repair", table_path(small_data, "unchecked_tracks"), f"{tmp_path}/store", f"{tmp_path}/rejects")
+    assert run("audit", f"{tmp_path}/store") == {"passed": True, "total_rows": stored["rows_stored"]}
+
+
 def test_a_query_runs_by_name(spark, small_data, tmp_path):
     assert main(["query", "fleet_summary", small_data, f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 1

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, run_sql
 from wakeline.functions.clock import HOUR, period_start
 from wakeline.functions.geo import cell_corner
 from wakeline.models import behavior, forecast, position
+from wakeline.models.category import vessel_profiles
 from wakeline.models.evaluation import is_held_out
 from wakeline.plans import learning
 from wakeline.queries import places, places_sql
@@ -42,6 +43,22 @@ def test_every_vessel_gets_a_category_with_little_or_nothing_to_learn_from(spark
     assert rows_of(predictions, "predicted_category") == [(expected,)] * 2
 
 
+def test_known_categories_and_speed_profiles_match_their_definitions(spark, awkward_data):
+    known = """
+        WITH votes AS (
+            SELECT mmsi, ship_category, count(*) AS reports FROM tracks
+            WHERE ship_category IN ('Cargo', 'Fishing', 'Tanker') GROUP BY ALL)
+        SELECT mmsi, first(ship_category ORDER BY reports DESC, ship_category) AS known_category,
+            mmsi % 5 = 0 AS is_held_out
+        FROM (SELECT DISTINCT mmsi FROM tracks) LEFT JOIN votes USING (mmsi) GROUP BY mmsi"""
+    speeds = """
+        SELECT mmsi, avg(sog) AS avg_speed, stddev_pop(sog) AS speed_stddev, avg((sog <= 0.5)::INT) AS stopped_share
+        FROM tracks WHERE sog < 102.3 GROUP BY mmsi HAVING count(*) >= 10"""
+    awkward = read_table(spark, awkward_data, "tracks")
+    assert_same_rows(vessel_profiles(awkward).drop("movement"), run_sql(known, awkward_data))
+    assert_same_rows(behavior.speed_profiles(awkward), run_sql(speeds, awkward_data))
+
+
 def test_position_cases_pair_each_report_with_the_first_an_hour_later(spark, awkward_data):
     statement = f"""
         WITH {STORED}
@@ -64,6 +81,15 @@ def test_positions_beat_standing_still_and_plain_dead_reckoning(spark, tracks, t
     assert score.model < position.evaluate(untrained).first().model
 
 
+def test_predicted_positions_do_not_depend_on_what_held_out_vessels_do_later(spark, tracks, tmp_path):
+    is_later = F.col("report_time") > at()
+    shifted = F.when(is_held_out() & is_later, F.col("latitude") - 1).otherwise(F.col("latitude"))
+    original = learning.learn_positions(tracks, f"{tmp_path}/a")
+    altered = learning.learn_positions(tracks.withColumn("latitude", shifted), f"{tmp_path}/b")
+    assert not original.where(~is_later & (F.col("target_time") > at())).isEmpty()
+    assert_same_rows(altered.where(~is_later), original.where(~is_later))
+
+
 def test_next_ports_beat_the_commonest_guess(spark, tracks, large_data, tmp_path):
     predictions = learning.learn_next_ports(tracks, read_table(spark, large_data, "watch_areas"), str(tmp_path))
     score = learning.read_score(spark, str(tmp_path)).first()

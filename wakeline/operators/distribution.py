@@ -28,7 +28,7 @@ def has_at_most(rows: DataFrame, limit: int) -> bool:
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Count ``rows`` and mark them for a broadcast join if they are few, else for a shuffled one.
 
-    For joins with an exploded table, whose size Spark underestimates.
+    For joins in which Spark's own estimate is far off, as it is after an explode or an aggregate.
     """
     return F.broadcast(rows) if has_at_most(rows, limit) else rows.hint("merge")
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, HOUR, MINUTE, period_number, plus_seconds, seconds_between
-from wakeline.functions.geo import cell_index, distance_nm
+from wakeline.functions.geo import cell_index, cell_of, distance_nm
 from wakeline.functions.telemetry import jumps_between, knots
 from wakeline.operators.distribution import greatest_per_key, skew_join
 from wakeline.operators.ordering import total_before
 from wakeline.operators.sequences import NEXT, PREVIOUS, with_neighbours
 
 LANE_CELL_DEGREES = 0.25
+SAILED_SECONDS = HOUR
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,14 @@ def with_arriving_leg(tracks: DataFrame, within: int | None = None) -> DataFrame
     return measured.withColumn("is_jump", jumps_between("prev_", "", F.col("duration_seconds")))
 
 
-def sailed_legs(tracks: DataFrame, within: int = HOUR) -> DataFrame:
-    """The legs short and slow enough to be taken as really sailed."""
-    return with_arriving_leg(tracks, within).where(~F.col("is_jump"))
+def is_sailed() -> Column:
+    """Whether a leg is brief and slow enough to be taken as the vessel's real path."""
+    return (F.col("duration_seconds") <= SAILED_SECONDS) & ~F.col("is_jump")
+
+
+def is_move(degrees: float = LANE_CELL_DEGREES) -> Column:
+    """Whether a leg was sailed from one map cell into another."""
+    return (cell_of(degrees, "prev_") != cell_of(degrees)) & is_sailed()
 
 
 def track_legs(tracks: DataFrame) -> DataFrame:
@@ -89,10 +95,10 @@ def shared_mmsi_suspects(tracks: DataFrame, min_jumps: int = 5, min_percent: flo
     )
 
 
-def silences(tracks: DataFrame, longer_than: int = HOUR) -> DataFrame:
+def silences(legs: DataFrame, longer_than: int) -> DataFrame:
     """The legs that last longer than a number of seconds, from ``gap_start`` to ``gap_end``."""
     names = {"prev_time": "gap_start", "report_time": "gap_end", "duration_seconds": "gap_seconds"}
-    return with_arriving_leg(tracks).where(F.col("duration_seconds") > longer_than).withColumnsRenamed(names)
+    return legs.where(F.col("duration_seconds") > longer_than).withColumnsRenamed(names)
 
 
 def reporting_gaps(tracks: DataFrame, longer_than: int = HOUR) -> DataFrame:
@@ -100,7 +106,7 @@ def reporting_gaps(tracks: DataFrame, longer_than: int = HOUR) -> DataFrame:
 
     That number is a difference of two running totals, which spares a join on a time range.
     """
-    gaps = silences(tracks, longer_than).select(
+    gaps = silences(with_arriving_leg(tracks), longer_than).select(
         "mmsi",
         "gap_start",
         "gap_end",
@@ -124,8 +130,8 @@ def strait_crossings(tracks: DataFrame, gate: Gate = STRAIT_GATE) -> DataFrame:
     was_west, is_west = F.col("prev_longitude") < gate.longitude, F.col("longitude") < gate.longitude
     share = F.try_divide(gate.longitude - F.col("prev_longitude"), F.col("longitude") - F.col("prev_longitude"))
     return (
-        sailed_legs(tracks)
-        .where(was_west != is_west)
+        with_arriving_leg(tracks, SAILED_SECONDS)
+        .where((was_west != is_west) & is_sailed())
         .select(
             "mmsi",
             F.col("prev_time").alias("before_time"),
@@ -138,20 +144,13 @@ def strait_crossings(tracks: DataFrame, gate: Gate = STRAIT_GATE) -> DataFrame:
     )
 
 
-def cell_moves(tracks: DataFrame, degrees: float = LANE_CELL_DEGREES) -> DataFrame:
-    """``mmsi, from_y, from_x, to_y, to_x`` of each sailed leg that ends in another cell than it starts in."""
-    cells = {"from_y": "prev_latitude", "from_x": "prev_longitude", "to_y": "latitude", "to_x": "longitude"}
-    moves = sailed_legs(tracks).select(
-        "mmsi", *(cell_index(source, degrees).alias(name) for name, source in cells.items())
-    )
-    return moves.where("from_y != to_y OR from_x != to_x")
-
-
 def cell_transitions(tracks: DataFrame, degrees: float = LANE_CELL_DEGREES) -> DataFrame:
     """The directed network of moves between map cells."""
+    cells = {"from_y": "prev_latitude", "from_x": "prev_longitude", "to_y": "latitude", "to_x": "longitude"}
     return (
-        cell_moves(tracks, degrees)
-        .groupBy("from_y", "from_x", "to_y", "to_x")
+        with_arriving_leg(tracks, SAILED_SECONDS)
+        .where(is_move(degrees))
+        .groupBy(*(cell_index(source, degrees).alias(name) for name, source in cells.items()))
         .agg(F.count("*").alias("move_count"), F.count_distinct("mmsi").alias("vessel_count"))
     )
 

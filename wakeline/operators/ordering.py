@@ -4,11 +4,12 @@ Each splits a group into blocks, works inside the blocks in parallel, and passes
 block across them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wakeline.operators.distribution import broadcast_if_small
 from wakeline.scratch import materialize
 
 # How a 64-bit position is cut into blocks and blocks of blocks. None has more than 65,536 entries.
@@ -30,17 +31,14 @@ def number_as_read(rows: DataFrame, name: str, block: Sequence[str], group: Sequ
 
     A block must lie unbroken in one partition, as a file split does. Group and block are never null.
     """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    blocks = placed.groupBy(*group, *block).agg(F.count("*").alias("size"), F.min("_place").alias("start"))
-    shifts = blocks.select(*group, *block, (total_before("size", group, block) - F.col("start")).alias("_shift"))
-    numbered = placed.join(shifts, [*group, *block]).withColumn(name, F.col("_place") + F.col("_shift") + 1)
-    return numbered.select(name, *rows.columns)
+    return _number(rows, name, block, group, broadcast_if_small)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1 in ``order``, by a distributed sort."""
     ranked = rows.orderBy(*group, *order).withColumn("_range", F.spark_partition_id())
-    return number_as_read(ranked, name, ["_range"], group).drop("_range")
+    # Without groups there is one block per shuffle partition, so their number needs no check.
+    return _number(ranked, name, ["_range"], group, broadcast_if_small if group else F.broadcast).drop("_range")
 
 
 def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], size: str, tie: str) -> DataFrame:
@@ -77,3 +75,14 @@ def with_earlier_max(
         .where(F.isnotnull(position))
         .drop(block)
     )
+
+
+def _number(
+    rows: DataFrame, name: str, block: Sequence[str], group: Sequence[str], send: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give rows consecutive ids within their blocks, then ``send`` each block the shift that it needs."""
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    blocks = placed.groupBy(*group, *block).agg(F.count("*").alias("size"), F.min("_place").alias("start"))
+    shifts = blocks.select(*group, *block, (total_before("size", group, block) - F.col("start")).alias("_shift"))
+    numbered = placed.join(send(shifts), [*group, *block]).withColumn(name, F.col("_place") + F.col("_shift") + 1)
+    return numbered.select(name, *rows.columns)

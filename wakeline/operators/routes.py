@@ -8,7 +8,7 @@ from wakeline.functions.geo import cell_centre, cell_id, cell_indexes, cell_of,
 from wakeline.functions.telemetry import is_jump
 from wakeline.operators.areas import EDGES, in_areas, of_kind
 from wakeline.operators.distribution import broadcast_if_small, skew_join
-from wakeline.operators.legs import LANE_CELL_DEGREES, cell_moves, silences
+from wakeline.operators.legs import LANE_CELL_DEGREES, SAILED_SECONDS, is_move, silences, with_arriving_leg
 from wakeline.operators.paths import BROADCAST_LINKS, shortest_paths
 from wakeline.scratch import materialize
 
@@ -19,7 +19,8 @@ _GAP = ["mmsi", "gap_start", "gap_end"]
 
 def sailing_distances(tracks: DataFrame, areas: DataFrame, broadcast_links: int = BROADCAST_LINKS) -> DataFrame:
     """The shortest distance between each two ports over observed moves, from cell centre to cell centre."""
-    links = _cell_links(tracks).select("a", "b").distinct().withColumns(_centre("a", "a_") | _centre("b", "b_"))
+    moves = _cell_links(with_arriving_leg(tracks, SAILED_SECONDS))
+    links = moves.select("a", "b").distinct().withColumns(_centre("a", "a_") | _centre("b", "b_"))
     links = materialize(links.select("a", "b", distance_nm("a_", "b_").alias("cost")))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumns(_centre("node"))
 
@@ -57,18 +58,18 @@ def reconstruct_dark_routes(
     close, no lanes connect them, or the lanes are too slow or over ``max_detour`` times as long.
     ``estimated_time`` assumes a steady speed.
     """
-    gaps = materialize(
-        silences(tracks, longer_than).select(
-            *_GAP,
-            "gap_seconds",
-            "distance_nm",
-            _place("prev_").alias("origin"),
-            _place().alias("destination"),
-            cell_of(LANE_CELL_DEGREES, "prev_").alias("search"),
-            cell_of(LANE_CELL_DEGREES).alias("node"),
-        )
+    positions = tracks.select("mmsi", "report_time", "latitude", "longitude")
+    legs = materialize(with_arriving_leg(positions).where((F.col("duration_seconds") > longer_than) | is_move()))
+    gaps = silences(legs, longer_than).select(
+        *_GAP,
+        "gap_seconds",
+        "distance_nm",
+        _place("prev_").alias("origin"),
+        _place().alias("destination"),
+        cell_of(LANE_CELL_DEGREES, "prev_").alias("search"),
+        cell_of(LANE_CELL_DEGREES).alias("node"),
     )
-    places, links = _lane_network(tracks, min_vessels)
+    places, links = _lane_network(tracks, legs, min_vessels)
     # All silences between the same two cells share one path, and all from one cell share one search.
     searches = gaps.groupBy("search").agg(F.array("search").alias("sources"), F.collect_set("node").alias("targets"))
     paths = shortest_paths(links, searches, broadcast_links).where(F.size("path") > 2)
@@ -89,19 +90,19 @@ def _centre(cell: str, prefix: str = "") -> dict[str, Column]:
     return cell_centre(*cell_indexes(F.col(cell)), LANE_CELL_DEGREES, prefix)
 
 
-def _cell_links(tracks: DataFrame) -> DataFrame:
+def _cell_links(legs: DataFrame) -> DataFrame:
     """``mmsi, a, b`` for each move between cells, without its direction."""
-    start, end = cell_id(F.col("from_y"), F.col("from_x")), cell_id(F.col("to_y"), F.col("to_x"))
-    return cell_moves(tracks).select("mmsi", F.least(start, end).alias("a"), F.greatest(start, end).alias("b"))
+    start, end = cell_of(LANE_CELL_DEGREES, "prev_"), cell_of(LANE_CELL_DEGREES)
+    return legs.where(is_move()).select("mmsi", F.least(start, end).alias("a"), F.greatest(start, end).alias("b"))
 
 
-def _lane_network(tracks: DataFrame, min_vessels: int) -> tuple[DataFrame, DataFrame]:
+def _lane_network(tracks: DataFrame, legs: DataFrame, min_vessels: int) -> tuple[DataFrame, DataFrame]:
     """Each cell's typical position, and the links between cells with a cost that falls with their use.
 
     Every lane cell is also linked to the cells around it at the off-lane cost. That lets a route join a
     lane from nearby and bridge small holes.
     """
-    usage = _cell_links(tracks).groupBy("a", "b").agg(F.count_distinct("mmsi").alias("vessels"))
+    usage = _cell_links(legs).groupBy("a", "b").agg(F.count_distinct("mmsi").alias("vessels"))
     lanes = materialize(usage.where(F.col("vessels") >= min_vessels))
     y, x = cell_indexes(F.col("lane_cell"))
     around = F.array(*(cell_id(y + north, x + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
