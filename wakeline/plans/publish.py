@@ -13,6 +13,7 @@ from wakeline.operators.statistics import DOCUMENT_SCHEMA, statistics_document
 from wakeline.plans.ingest import upsert_batches
 from wakeline.plans.verify import AuditResult, audit_rows
 from wakeline.schemas import MESSAGE_SCHEMA
+from wakeline.scratch import materialize
 from wakeline.sources.csv_reports import read_reports_csv, write_reports_csv
 from wakeline.sources.inputs import read_parquet
 from wakeline.sources.json_records import read_records, write_records
@@ -41,12 +42,13 @@ def publish_vessel_history(spark: SparkSession, store_path: str, output_path: st
 
     Raises ``VesselNotFoundError`` for a vessel without rows and ``MissingTableError`` without a table.
     """
-    tracks = read_tracks(spark, store_path)
-    if not fleet.vessel_exists(tracks, mmsi):
+    reports = fleet.for_vessel(read_tracks(spark, store_path), mmsi)
+    track = materialize(reports.select("mmsi", *fleet.HISTORY_COLUMNS).hint("rebalance", "report_time"))
+    if not fleet.vessel_exists(track, mmsi):
         raise VesselNotFoundError(f"No reports of vessel {mmsi} in {store_path}")
     with publishing(spark, output_path) as folder:
-        write_records(fleet.for_vessel(tracks, mmsi).select(*fleet.HISTORY_COLUMNS).orderBy("report_time"), folder)
-    return fleet.vessel_history(tracks, mmsi)
+        write_records(track.drop("mmsi").orderBy("report_time"), folder)
+    return fleet.vessel_history(track, mmsi)
 
 
 def publish_fleet_stats(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
