@@ -115,6 +115,9 @@ def _tracks(chance: random.Random) -> list[tuple]:
             cog, heading = chance.choice([None, 0.0, 45.0, 360.0, 409.5]), chance.choice([None, -1, 0, 360, 511])
             rows.append(track(mmsi, at(second), latitude, longitude, sog, category, name, cog, heading))
             second += chance.choice(steps)
+    # A raft across the date line in which only neighbours meet. The last vessel leaves one bucket too soon.
+    for mmsi, longitude, buckets in [(903, 179.996, 3), (901, 179.999, 3), (902, -179.998, 3), (900, -179.995, 2)]:
+        rows += [track(mmsi, at(bucket * 600), 5.0, longitude + mmsi % 7 * 1e-5) for bucket in range(buckets)]
     chance.shuffle(rows)
     return rows
 

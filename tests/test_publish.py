@@ -30,7 +30,7 @@ def test_the_snapshot_is_listed_in_byte_order_with_its_nulls(spark, awkward_data
     ]
     assert order == sorted(order)
     positions = {row.mmsi: row.list_position for row in listed.collect()}
-    assert [positions[record["mmsi"]] for record in records] == list(range(1, 46))
+    assert [positions[record["mmsi"]] for record in records] == list(range(1, 50))
     fields = ("mmsi", "ship_name", "ship_category", "latitude", "longitude", "sog", "cog", "heading", "timestamp")
     assert {tuple(record) for record in records} == {fields}
 

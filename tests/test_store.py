@@ -65,6 +65,13 @@ def test_a_write_that_fails_in_a_task_or_before_its_commit_loses_nothing(spark,
     assert rows_of(read_tracks(spark, store.path), "sog") == [(1.0,), (1.0,), (10.0,), (10.0,)]
 
 
+def test_rows_of_other_numeric_types_are_stored_in_the_declared_ones(spark, store):
+    other_types = {"mmsi": "int", "sog": "decimal(5, 1)", "heading": "bigint"}
+    batch = tracks_of(spark, [track(3, at())])
+    store.upsert(batch.withColumns({name: F.col(name).cast(kind) for name, kind in other_types.items()}))
+    assert set(rows_of(store.read())) == {*ROWS, track(3, at())}
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = TrackStore(spark, store.path)
     store.upsert(tracks_of(spark, [track(3, at())]))

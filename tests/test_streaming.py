@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.builders import at, envelope, rows_of, static_envelope, track, tracks_of
 from tests.compare import assert_same_rows, run_sql
+from wakeline.errors import WriteConflictError
 from wakeline.queries import live_sql
 from wakeline.schemas import LINE_SCHEMA
 from wakeline.sources.inputs import few_rows, read_table
@@ -68,6 +69,8 @@ def test_a_late_report_merges_sessions_and_newer_traffic_closes_them(spark, tmp_
     assert table.partitions() == ["2025-03-08"]
     sessions.add_reports(table, tracks_of(spark, [track(2, at(days=5))]), epoch=2)
     assert rows_of(table.read(), "mmsi", "is_open") == [(1, False), (2, True)]
+    with pytest.raises(WriteConflictError, match="another progress folder"):
+        sessions.add_reports(table, tracks_of(spark, [track(3, at())]), epoch=0)
 
 
 def test_a_watched_folder_loads_each_file_once_and_lists_the_broken_ones(spark, tmp_path):

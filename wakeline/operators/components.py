@@ -48,9 +48,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     # Rebalancing sizes the tasks and splits the links of a hub over several of them.
-    found = both_ways.hint("rebalance", "a").mapInArrow(
-        partial(_merge_share, seed), "node BIGINT, root BIGINT, rank BIGINT"
-    )
+    shares = both_ways.hint("rebalance", "a")
+    found = shares.mapInArrow(partial(_merge_share, seed), "node BIGINT, root BIGINT, rank BIGINT")
     return found.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
 
 

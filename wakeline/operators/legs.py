@@ -9,8 +9,8 @@ from wakeline.functions.clock import DAY, HOUR, MINUTE, period_number, plus_seco
 from wakeline.functions.geo import cell_index, cell_of, distance_nm
 from wakeline.functions.telemetry import jumps_between, knots
 from wakeline.operators.distribution import greatest_per_key, skew_join
-from wakeline.operators.ordering import total_before
-from wakeline.operators.sequences import NEXT, PREVIOUS, with_neighbours
+from wakeline.operators.ordering import total_before, with_offsets
+from wakeline.operators.sequences import NEXT, PREVIOUS, with_day, with_neighbours
 
 LANE_CELL_DEGREES = 0.25
 SAILED_SECONDS = HOUR
@@ -197,9 +197,7 @@ def _along_leg(coordinate: str, share: Column) -> Column:
 
 def _reports_so_far(tracks: DataFrame) -> DataFrame:
     """Per distinct ``report_time``, the ``count`` of reports at it and the number ``before`` it."""
-    seconds = tracks.groupBy("report_time").count().withColumn("day", period_number("report_time", DAY))
-    # The one unpartitioned window sees a single row per calendar day.
-    days = seconds.groupBy("day").agg(F.sum("count").alias("count"))
-    earlier_days = days.select("day", total_before("count", [], ["day"]).alias("earlier_days"))
-    before = F.col("earlier_days") + total_before("count", ["day"], ["report_time"])
-    return seconds.join(earlier_days, "day").select("report_time", "count", before.alias("before"))
+    seconds = with_day(tracks.groupBy("report_time").count())
+    days = with_offsets(with_day(tracks).groupBy("day").count(), ["day"]).drop("count")
+    before = F.col("offset") + total_before("count", ["day"], ["report_time"])
+    return seconds.join(days, "day").select("report_time", "count", before.alias("before"))

@@ -4,8 +4,9 @@ Each splits a group into blocks, works inside the blocks in parallel, and passes
 block across them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,19 +27,34 @@ def total_before(amount: str, group: Sequence[str], order: Sequence[str]) -> Col
     return F.coalesce(F.sum(amount).over(earlier_rows(group, order)), F.lit(0))
 
 
+def with_offsets(blocks: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Add to each block's ``count`` the ``offset``: the rows in its group's earlier blocks. Ready to join.
+
+    Without groups, blocks must be few by nature: one per task, file split or calendar day.
+    """
+    if group:
+        return broadcast_if_small(blocks.withColumn("offset", total_before("count", group, order)))
+    sizes = blocks.toArrow().sort_by([(name, "ascending") for name in order])
+    offsets = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    return F.broadcast(blocks.sparkSession.createDataFrame(sizes.append_column("offset", offsets)))
+
+
 def number_as_read(rows: DataFrame, name: str, block: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1, by ``block`` and then in the order in which they are read.
 
     A block must lie unbroken in one partition, as a file split does. Group and block are never null.
     """
-    return _number(rows, name, block, group, broadcast_if_small)
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    blocks = placed.groupBy(*group, *block).agg(F.count("*").alias("count"), F.min("_place").alias("start"))
+    shifts = with_offsets(blocks, block, group).select(*group, *block, F.expr("offset - start + 1").alias("_shift"))
+    numbered = placed.join(shifts, [*group, *block])
+    return numbered.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1 in ``order``, by a distributed sort."""
     ranked = rows.orderBy(*group, *order).withColumn("_range", F.spark_partition_id())
-    # Without groups there is one block per shuffle partition, so their number needs no check.
-    return _number(ranked, name, ["_range"], group, broadcast_if_small if group else F.broadcast).drop("_range")
+    return number_as_read(ranked, name, ["_range"], group).drop("_range")
 
 
 def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], size: str, tie: str) -> DataFrame:
@@ -75,14 +91,3 @@ def with_earlier_max(
         .where(F.isnotnull(position))
         .drop(block)
     )
-
-
-def _number(
-    rows: DataFrame, name: str, block: Sequence[str], group: Sequence[str], send: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Give rows consecutive ids within their blocks, then ``send`` each block the shift that it needs."""
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    blocks = placed.groupBy(*group, *block).agg(F.count("*").alias("size"), F.min("_place").alias("start"))
-    shifts = blocks.select(*group, *block, (total_before("size", group, block) - F.col("start")).alias("_shift"))
-    numbered = placed.join(send(shifts), [*group, *block]).withColumn(name, F.col("_place") + F.col("_shift") + 1)
-    return numbered.select(name, *rows.columns)

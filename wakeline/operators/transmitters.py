@@ -67,9 +67,8 @@ def _link(pieces: DataFrame, group: list[str], start: tuple[str, ...], end: tupl
     def link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches, group):
             fixes = (np.column_stack([rows[name].to_numpy() for name in names]) for names in (start, end))
-            track, is_steady = _assign_tracks(
-                _Pieces(*fixes, rows["reports"].to_numpy(), rows["steady"].to_numpy()), starts
-            )
+            stretches = _Pieces(*fixes, rows["reports"].to_numpy(), rows["steady"].to_numpy())
+            track, is_steady = _assign_tracks(stretches, starts)
             yield from rows.append_column("track", [track]).append_column("joins_steadily", [is_steady]).to_batches()
 
     ordered = pieces.repartition(*group).sortWithinPartitions(*group, start[0])
@@ -87,6 +86,7 @@ class _Pieces:
 
 
 def _assign_tracks(pieces: _Pieces, group_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A group in which every piece can follow the one before is a single track, and needs no loop."""
     count = len(pieces.reports)
     _, seconds, follows = _legs(np.roll(pieces.end, 1, axis=0), pieces.start)
     is_steady = follows & (seconds <= STEADY_SECONDS)

@@ -39,7 +39,10 @@ class LedgeredLoad:
         self._ledger = Table(messages.sparkSession, ledger_path, LEDGER_LAYOUT)
 
     def run(self, batches_per_step: int = BATCHES_PER_STEP) -> DataFrame:
-        """Load every batch that is not finished yet, in ``batch_id`` order, and return the ledger."""
+        """Load every batch that is not finished yet, in ``batch_id`` order, and return the ledger.
+
+        A batch that only turns up after higher ones were finished is loaded after them, and so wins.
+        """
         while self.step(batches_per_step):
             log.info("Finished a step of the load into %s", self._store.path)
         return self.finished()

@@ -44,7 +44,7 @@ def _refresh(
     """
     store = TrackStore(spark, store_path)
     seen, progress = summary.progress.get("store_version", 0), {"store_version": store.version}
-    if not seen:
+    if not 0 < seen <= store.version:
         summary.overwrite(summarise(read_tracks(spark, store_path)), progress)
     elif dates := store.partitions(changed_after=seen):
         months = {date.rpartition("-")[0] for date in dates}

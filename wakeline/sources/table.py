@@ -34,7 +34,10 @@ class Layout:
 
 
 class Table:
-    """Partitions are named by their value as text. A write takes effect wholly or not at all."""
+    """A write takes effect wholly or not at all, and its columns are converted to the layout's types.
+
+    Partitions are named by their value as text.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -103,7 +106,7 @@ class Table:
 
         ``check`` sees the rows as written, before they take effect, and may raise to refuse them.
         """
-        written = self._write(self._spread(rows))
+        written = self._write(self._spread(rows.to(self._empty.schema)))
         if check is not None:
             check(self._scan(list(written.values())))
         self._commit(written, partitions, progress)
@@ -114,7 +117,7 @@ class Table:
         Raises ``ConstraintError`` if they repeat a key or breach the layout's rules. ``rows`` is read more
         than once, so an expensive result should be materialised first.
         """
-        both = rows.select(*self._empty.columns, F.lit(True).alias("_is_new"))
+        both = rows.to(self._empty.schema).withColumn("_is_new", F.lit(True))
         if self.exists():
             if not (touched := self.partitions_of(rows)):
                 return []

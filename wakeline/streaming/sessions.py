@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.errors import WriteConflictError
 from wakeline.functions.clock import DAY, HOUR, day_number, period_start, seconds_between, utc_date
 from wakeline.operators.ordering import earlier_rows
 from wakeline.operators.periods import contact_sessions
@@ -40,8 +41,11 @@ def add_reports(table: Table, reports: DataFrame, epoch: int, max_gap: int = HOU
 
     Counts add up, so the table records the epoch with its rows and a repeated epoch is skipped.
     """
+    last_epoch = table.progress.get("epoch", -1)
+    if epoch < last_epoch:
+        raise WriteConflictError(f"{table.path} is at epoch {last_epoch}; it was built with another progress folder")
     oldest, newest = reports.agg(F.unix_seconds(F.min("report_time")), F.unix_seconds(F.max("report_time"))).first()
-    if oldest is None or epoch <= table.progress.get("epoch", -1):
+    if oldest is None or epoch == last_epoch:
         return
     newest_before = table.progress.get("newest_second", oldest)
     newest = max(newest, newest_before)
