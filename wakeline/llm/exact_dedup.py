@@ -88,7 +88,8 @@ def _merge_neighbours(bucket_bytes: int, batches: Iterable[pa.RecordBatch]) -> I
         for rows in bounded_slices(batch["size"].to_numpy(), bucket_bytes, _FEWEST_RECORDS):
             records = pa.table(batch[rows])
             doc_ids, leaders, copies = _settle(records).columns
-            text = pc.if_else(pc.equal(doc_ids, leaders), records["text"], None)
+            is_follower = doc_ids.to_numpy() != leaders.to_numpy()
+            text = records["text"].take(pa.array(np.arange(len(records)), mask=is_follower))
             spilled = {"doc_id": doc_ids, "leader": leaders, "copies": copies}
             yield from pa.table(spilled | {"hash": records["hash"], "size": records["size"], "text": text}).to_batches()
 
