@@ -52,12 +52,6 @@ class _FenwickMaximum:
         return best
 
 
-def chain_score(chain: Sequence[Match]) -> float:
-    matched = sum(match.length for match in chain)
-    extent = chain[-1].start + chain[-1].source_start + 2 * chain[-1].length - chain[0].start - chain[0].source_start
-    return matched - GAP_COST * (extent - 2 * matched)
-
-
 def best_chains(matches: Sequence[Match]) -> list[list[Match]]:
     """Split matches into chains that advance in both sequences, the best chain first.
 

@@ -39,7 +39,8 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The ``identified`` documents whose ``doc_id`` is not among the ``dropped``, with all their columns."""
-    return identified(docs).join(broadcast_if_small(dropped.select("doc_id")), "doc_id", "left_anti")
+    kept = identified(docs).join(broadcast_if_small(dropped.select("doc_id")), "doc_id", "left_anti")
+    return kept.select(*docs.columns)
 
 
 def bucket_count(spark: SparkSession, total: float, per_bucket: float) -> int:
