@@ -1,10 +1,12 @@
 """Separating transmitters that send under one vessel id.
 
 Each report joins the nearest track that it can have come from, or opens a new one. That is sequential, so
-it is done twice on bounded groups: over the reports of each vessel-day, and then over each vessel's few
-tracks per day.
+it is done on bounded groups: first over the reports of each vessel-day, and then in a tree over ever longer
+blocks of days. A block hands on one piece per track, so however long the history of a much-shared id, no
+task holds more than a few pieces for each of its senders.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,18 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR
+from wakeline.functions.clock import DAY, HOUR, period_number
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.functions.telemetry import JUMP_KNOTS, JUMP_NM
-from wakeline.operators.sequences import with_day
 from wakeline.scratch import materialize
 from wakeline.tasks import runs_in_tasks, whole_groups
 
 # A possible leg of at most this many seconds is good evidence that both ends have the same sender.
 STEADY_SECONDS = HOUR
 
+# The days in a block at each level of the tree. The last level holds all time.
+_BLOCK_DAYS = (4, 32, 512, None)
+
 _FIX = ("second", "latitude", "longitude")
 _START, _END = tuple(f"start_{name}" for name in _FIX), tuple(f"end_{name}" for name in _FIX)
+_GROUP = ["mmsi", "block"]
+_TRACK = [*_GROUP, "track"]
+_LABELS = ["track_no", "track_reports", "is_stray"]
 
 
 def split_shared_mmsi(tracks: DataFrame) -> DataFrame:
@@ -34,50 +41,63 @@ def split_shared_mmsi(tracks: DataFrame) -> DataFrame:
     the track's size. ``is_stray`` marks further tracks that consist of scattered false positions, so the
     tracks that are not stray are the id's transmitters.
     """
-    fixes = with_day(tracks.select("mmsi", "report_time", "latitude", "longitude")).withColumns(
-        {"second": F.unix_seconds("report_time"), "reports": F.lit(1), "steady": F.lit(0)}
+    fixes = tracks.select("mmsi", "report_time", "latitude", "longitude").withColumns(
+        {
+            "block": period_number("report_time", DAY),
+            "second": F.unix_seconds("report_time"),
+            "reports": F.lit(1),
+            "steady": F.lit(0),
+        }
     )
-    daily = materialize(_link(fixes, ["mmsi", "day"], _FIX, _FIX).withColumnRenamed("track", "day_track"))
-    pieces = daily.groupBy("mmsi", "day", "day_track").agg(
-        F.count("*").alias("reports"),
-        F.count_if("joins_steadily").alias("steady"),
-        *(F.min_by(source, "second").alias(name) for name, source in zip(_START, _FIX)),
-        *(F.max_by(source, "second").alias(name) for name, source in zip(_END, _FIX)),
+    daily = materialize(_link(fixes, _FIX, _FIX))
+    pieces, levels = _tracks_as_pieces(daily, _FIX, _FIX), []
+    for days in _BLOCK_DAYS:
+        block = F.col("inner_block") - F.pmod("inner_block", F.lit(days)) if days else F.lit(0)
+        inner = pieces.withColumnsRenamed({"block": "inner_block", "track": "inner_track"})
+        levels.append(materialize(_link(inner.withColumn("block", block), _START, _END)))
+        pieces = _tracks_as_pieces(levels[-1], _START, _END)
+
+    track_no = F.row_number().over(Window.partitionBy("mmsi").orderBy(F.desc("reports"), "track"))
+    is_stray = (track_no > 1) & (F.col("steady") * 2 <= F.col("reports"))
+    labels = pieces.select(*_TRACK, track_no, "reports", is_stray).toDF(*_TRACK, *_LABELS)
+    for level in reversed(levels):
+        labels = level.join(labels, _TRACK).select("mmsi", "inner_block", "inner_track", *_LABELS).toDF(*labels.columns)
+    return daily.join(labels, _TRACK).select("mmsi", "report_time", "latitude", "longitude", *_LABELS)
+
+
+def _tracks_as_pieces(linked: DataFrame, start: tuple[str, ...], end: tuple[str, ...]) -> DataFrame:
+    return linked.groupBy(*_TRACK).agg(
+        F.sum("reports").alias("reports"),
+        (F.sum("steady") + F.count_if("joins_steadily")).alias("steady"),
+        *(F.min_by(source, start[0]).alias(name) for name, source in zip(_START, start)),
+        *(F.max_by(source, end[0]).alias(name) for name, source in zip(_END, end)),
     )
 
-    track = Window.partitionBy("mmsi", "track")
-    largest_first = Window.partitionBy("mmsi").orderBy(F.desc("track_reports"), "track")
-    steady_legs = F.sum(F.col("steady") + F.col("joins_steadily").cast("int")).over(track)
-    numbered = (
-        _link(pieces, ["mmsi"], _START, _END)
-        .withColumns({"track_reports": F.sum("reports").over(track), "steady_legs": steady_legs})
-        .withColumn("track_no", F.dense_rank().over(largest_first))
-    )
-    is_stray = (F.col("track_no") > 1) & (F.col("steady_legs") * 2 <= F.col("track_reports"))
-    labels = numbered.select("mmsi", "day", "day_track", "track_no", "track_reports", is_stray.alias("is_stray"))
-    return daily.join(labels, ["mmsi", "day", "day_track"]).select(
-        "mmsi", "report_time", "latitude", "longitude", "track_no", "track_reports", "is_stray"
-    )
 
-
-def _link(pieces: DataFrame, group: list[str], start: tuple[str, ...], end: tuple[str, ...]) -> DataFrame:
-    """Add each piece's ``track`` within its group, and whether it ``joins_steadily`` to the piece before."""
+def _link(pieces: DataFrame, start: tuple[str, ...], end: tuple[str, ...]) -> DataFrame:
+    """Add each piece's ``track`` within its id and block, and whether it ``joins_steadily`` to the piece before."""
 
     @runs_in_tasks
     def link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in whole_groups(batches, group):
-            fixes = (np.column_stack([rows[name].to_numpy() for name in names]) for names in (start, end))
+        for rows, starts in whole_groups(batches, _GROUP):
+            fixes = (_as_fixes(*(rows[name].to_numpy() for name in names)) for names in (start, end))
             stretches = _Pieces(*fixes, rows["reports"].to_numpy(), rows["steady"].to_numpy())
             track, is_steady = _assign_tracks(stretches, starts)
             yield from rows.append_column("track", [track]).append_column("joins_steadily", [is_steady]).to_batches()
 
-    ordered = pieces.repartition(*group).sortWithinPartitions(*group, start[0])
+    ordered = pieces.repartition(*_GROUP).sortWithinPartitions(*_GROUP, start[0])
     return ordered.mapInArrow(link_groups, f"{ordered.schema.toDDL()}, track BIGINT, joins_steadily BOOLEAN")
 
 
+def _as_fixes(seconds: np.ndarray, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
+    """Rows of the second and of the position as a unit vector, so that nearness is a dot product."""
+    north, east = np.radians(latitudes), np.radians(longitudes)
+    return np.column_stack([seconds, np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+
 @dataclass(frozen=True)
 class _Pieces:
-    """Stretches of track in order of their start. A fix is a row of second, latitude and longitude."""
+    """Stretches of track in order of their start, with the fixes at their ends."""
 
     start: np.ndarray
     end: np.ndarray
@@ -101,30 +121,42 @@ def _assign_tracks(pieces: _Pieces, group_starts: np.ndarray) -> tuple[np.ndarra
 
 def _untangle(pieces: _Pieces, first: int, stop: int, track: np.ndarray, is_steady: np.ndarray) -> None:
     """Fill in ``track`` and ``is_steady`` for one group, taking each steady chain of pieces as a whole."""
-    chain_starts = first + np.flatnonzero(~is_steady[first:stop])
-    heads, credit, opened = np.empty((len(chain_starts), 3)), np.zeros(len(chain_starts)), 0
-    for start, end in zip(chain_starts, np.append(chain_starts[1:], stop)):
-        # Credit is positive where most reports came by a steady leg, and negative for scattered ones.
-        own_credit = 2 * (pieces.steady[start:end].sum() + end - start - 1) - pieces.reports[start:end].sum()
-        distance, seconds, is_possible = _legs(heads[:opened], pieces.start[start])
-        candidates = is_possible & ((seconds <= STEADY_SECONDS) | (credit[:opened] >= 0))
-        if not candidates.any():
-            # Scattered reports gather in few tracks, which a real sender does not take over from afar.
-            candidates = is_possible & ((own_credit < 0) | (np.arange(opened) == track[start - 1]))
-        if candidates.any():
-            chosen = np.where(candidates, distance, np.inf).argmin()
-            is_steady[start] = seconds[chosen] <= STEADY_SECONDS
-        else:
+    chain_starts = np.flatnonzero(~is_steady[first:stop])
+    # Credit is positive where most reports came by a steady leg, and negative for scattered ones.
+    own_credits = np.add.reduceat(2 * (pieces.steady[first:stop] + 1) - pieces.reports[first:stop], chain_starts) - 2
+    bounds = [*(first + chain_starts).tolist(), stop]
+    heads, credit, opened = np.empty((len(chain_starts), 4), order="F"), np.zeros(len(chain_starts)), 0
+    for start, end, own_credit in zip(bounds, bounds[1:], own_credits.tolist()):
+        fix = pieces.start[start]
+        chosen = _choose_track(heads[:opened], credit[:opened], fix, own_credit < 0, track[start - 1])
+        if chosen is None:
             chosen, opened = opened, opened + 1
+        elif fix[0] - heads[chosen, 0] <= STEADY_SECONDS:
+            is_steady[start], own_credit = True, own_credit + 2
         track[start:end], heads[chosen] = chosen, pieces.end[end - 1]
-        credit[chosen] += own_credit + 2 * is_steady[start]
+        credit[chosen] += own_credit
+
+
+def _choose_track(heads: np.ndarray, credit: np.ndarray, fix: np.ndarray, is_scattered: bool, last: int) -> int | None:
+    """The nearest track that can go on to ``fix``. That is nearly always the nearest of all, and close by."""
+    if not len(heads):
+        return None
+    nearest = (heads[:, 1:] @ fix[1:]).argmax()
+    (then, *there), (now, *here) = heads[nearest].tolist(), fix.tolist()
+    miles = 2 * EARTH_RADIUS_NM * math.asin(min(math.dist(there, here) / 2, 1))
+    if 0 < now - then <= STEADY_SECONDS and miles <= max(JUMP_NM, (now - then) * JUMP_KNOTS / HOUR):
+        return nearest
+
+    distance, seconds, is_possible = _legs(heads, fix)
+    candidates = is_possible & ((seconds <= STEADY_SECONDS) | (credit >= 0))
+    if not candidates.any():
+        # Scattered reports gather in few tracks, which a real sender does not take over from afar.
+        candidates = is_possible & (is_scattered | (np.arange(len(heads)) == last))
+    return np.where(candidates, distance, np.inf).argmin() if candidates.any() else None
 
 
 def _legs(origin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distance and duration from fix to fix, and whether the leg goes forward in time without a jump."""
-    seconds = target[..., 0] - origin[..., 0]
-    lat_a, lat_b = np.radians(origin[..., 1]), np.radians(target[..., 1])
-    east = np.radians(target[..., 2] - origin[..., 2])
-    haversine = np.sin((lat_b - lat_a) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin(east / 2) ** 2
-    distance = 2 * EARTH_RADIUS_NM * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+    seconds, x, y, z = (target - origin).T
+    distance = 2 * EARTH_RADIUS_NM * np.arcsin(np.minimum(np.sqrt(x * x + y * y + z * z) / 2, 1))
     return distance, seconds, (seconds > 0) & (distance <= np.maximum(JUMP_NM, seconds * JUMP_KNOTS / HOUR))
