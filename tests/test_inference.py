@@ -10,11 +10,13 @@ from tests.builders import at, miles, rows_of, track, tracks_of
 from wakeline.functions.clock import HOUR, seconds_between
 from wakeline.models.evaluation import is_held_out
 from wakeline.models.unusual import score_unusual_movement
+from wakeline.operators import transmitters
 from wakeline.operators.legs import track_legs
+from wakeline.operators.paths import shortest_paths
 from wakeline.operators.routes import reconstruct_dark_routes
 from wakeline.operators.transmitters import split_shared_mmsi
 from wakeline.scratch import materialize
-from wakeline.sources.inputs import read_table
+from wakeline.sources.inputs import few_rows, read_table
 
 STEPS = 120
 
@@ -57,6 +59,53 @@ def test_split_tracks_keep_every_report_and_hold_no_jump(spark, awkward_data, ma
     assert rows_of(split.where("track_no > 1").select("mmsi").distinct()) == rows_of(with_jumps)
 
 
+def test_two_thousand_senders_on_one_id_spread_over_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    senders, days, levels = 2_000, 60, []
+    monkeypatch.setattr(transmitters, "materialize", lambda rows: levels.append(materialize(rows)) or levels[-1])
+    # Each sender lies at its own spot of a grid and is heard twice a day, within the hour.
+    tracks = spark.range(senders * days * 2).selectExpr(
+        "0L AS mmsi",
+        f"timestamp_seconds(id DIV {2 * senders} * 86400 + id % {2 * senders}) AS report_time",
+        "12D + id % 50 * 0.3 AS latitude",
+        f"50D + id % {senders} DIV 50 * 0.3 AS longitude",
+    )
+    split = materialize(split_shared_mmsi(tracks))
+    spots = split.groupBy("track_no").agg(F.count("*").alias("reports"), F.count_distinct("latitude", "longitude"))
+    assert rows_of(spots) == [(number + 1, 2 * days, 1) for number in range(senders)]
+    largest_groups = [level.groupBy("block").count().agg(F.max("count")).first()[0] for level in levels]
+    assert max(largest_groups) <= 8 * senders
+    assert all(len(level.inputFiles()) >= 6 for level in levels[:2])
+
+
+def test_both_path_searches_break_ties_alike(spark):
+    chance = random.Random(5)
+    grid = [(n, n + step, chance.choice([0.0, 0.1, 0.2, 0.3])) for n in range(9) for step in (1, 3)]
+    diamond = [(21, 22, 2.0), (22, 24, 1.0), (21, 23, 1.0), (23, 24, 2.0)]
+    links = few_rows(spark, grid + diamond, "a BIGINT, b BIGINT, cost DOUBLE")
+    searches = [(n, [n, 5], list(range(12))) for n in range(12)] + [(21, [21], [24])]
+    searches = few_rows(spark, searches, "search BIGINT, sources ARRAY<BIGINT>, targets ARRAY<BIGINT>")
+    in_tasks, by_joins = (sorted(map(tuple, shortest_paths(links, searches, limit).collect())) for limit in (100, 0))
+    assert in_tasks == by_joins
+    assert in_tasks[-1] == (21, 24, 3.0, [21, 22, 24])
+
+
+def test_month_long_and_impossible_silences_are_kept_and_flagged(spark):
+    fleet = [row for mmsi in range(1, 5) for row in passage(mmsi)]
+    # The lane is about 230 miles long, and its ends lie 164 miles apart.
+    silences = {7: at(hours=23), 8: at(days=30), 9: at(hours=3)}
+    ends = [row for m, end in silences.items() for row in (track(m, at(), *on_lane(0)), track(m, end, *on_lane(STEPS)))]
+    routes = materialize(reconstruct_dark_routes(tracks_of(spark, fleet + ends)))
+    verdicts = rows_of(routes.select("mmsi", "method", "timing", F.round("implied_knots")).distinct())
+    assert verdicts == [(7, "lanes", "steady", 10), (8, "lanes", "slack", 0), (9, "direct", "impossible", 55)]
+
+    times = rows_of(routes, "mmsi", "point_no", "earliest_time", "estimated_time", "latest_time")
+    assert all(early <= guess <= late for mmsi, _, early, guess, late in times if mmsi != 8)
+    first, *between, last = (row[2:] for row in times if row[0] == 8)
+    assert (set(first), set(last)) == ({at()}, {at(days=30)})
+    assert between and all(early < at(hours=8) and not guess and late > at(days=29) for early, guess, late in between)
+
+
 def test_a_hidden_stretch_is_rebuilt_along_the_lane_and_not_across_the_headland(spark):
     fleet = [row for mmsi in range(1, 5) for row in passage(mmsi)]
     dark = passage(9, [*range(10), *range(110, STEPS)])

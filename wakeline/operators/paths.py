@@ -17,6 +17,9 @@ from wakeline.tasks import runs_in_tasks
 # 48 bytes per link once broadcast.
 BROADCAST_LINKS = 2_000_000
 
+# Costs are rounded to multiples of this, so that their sums are exact and ties are ties in any order.
+_COST_STEP = 2.0**-36
+
 _PATH_SCHEMA = "search BIGINT, node BIGINT, cost DOUBLE, path ARRAY<BIGINT>"
 _PATH_FIELDS = pa.schema(
     {"search": pa.int64(), "node": pa.int64(), "cost": pa.float64(), "path": pa.list_(pa.int64())}
@@ -30,8 +33,12 @@ def shortest_paths(links: DataFrame, searches: DataFrame, broadcast_links: int =
     being arrays of nodes. Both are read more than once. A network of cells grows with the sea area, not
     with the reports, so it normally passes the size check and goes to every task, which then runs its
     share of the searches. A larger one stays a table and is explored by joins.
+
+    Both give the same paths: of equally cheap ones, that with the fewest links, and then that which has
+    the lower node where they first differ, seen from the target.
     """
-    arcs = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "next"), F.col("cost").alias("step"))
+    step = F.rint(F.col("cost") / _COST_STEP) * _COST_STEP
+    arcs = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "next"), step.alias("step"))
     if not has_at_most(links, broadcast_links):
         return _relax(arcs, searches)
     context = links.sparkSession.sparkContext
@@ -50,7 +57,8 @@ def _relax(arcs: DataFrame, searches: DataFrame) -> DataFrame:
             "search", "next", F.col("cost") + F.col("step"), F.array_append("path", F.col("next")), "is_new"
         )
         known = best.withColumn("is_new", F.lit(False))
-        best = materialize(least_per_key(known.union(extended), key, F.struct("cost", "is_new", "path")))
+        preference = F.struct("cost", F.size("path"), F.reverse("path"), "is_new")
+        best = materialize(least_per_key(known.union(extended), key, preference))
     wanted = searches.select("search", F.explode("targets").alias("node"))
     return best.join(wanted.hint("merge"), key, "left_semi").drop("is_new")
 
@@ -74,19 +82,21 @@ def _run_searches(network: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _dijkstra(arcs_from, sources: list[int], targets: set[int]) -> Iterator[dict]:
-    costs, came_from = dict.fromkeys(sources, 0.0), {}
-    queue = sorted((0.0, node) for node in costs)
+    best = {node: (0.0, 0, node) for node in sources}
+    queue = sorted((0.0, 0, node) for node in best)
     while queue and targets:
-        cost, node = heapq.heappop(queue)
-        if cost > costs[node]:
+        cost, hops, node = heapq.heappop(queue)
+        if (cost, hops) > best[node][:2]:
             continue
         if node in targets:
             targets.remove(node)
             path = [node]
-            while path[-1] in came_from:
-                path.append(came_from[path[-1]])
+            for _ in range(hops):
+                path.append(best[path[-1]][2])
             yield {"node": node, "cost": cost, "path": path[::-1]}
         for other, step in arcs_from(node):
-            if cost + step < costs.get(other, np.inf):
-                costs[other], came_from[other] = cost + step, node
-                heapq.heappush(queue, (cost + step, other))
+            known, offer = best.get(other, (np.inf,)), (cost + step, hops + 1, node)
+            if offer < known:
+                best[other] = offer
+                if offer[:2] != known[:2]:
+                    heapq.heappush(queue, (*offer[:2], other))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, plus_seconds
 from wakeline.functions.geo import cell_centre, cell_id, cell_indexes, cell_of, distance_nm
-from wakeline.functions.telemetry import is_jump
+from wakeline.functions.telemetry import is_jump, knots
 from wakeline.operators.areas import EDGES, in_areas, of_kind
 from wakeline.operators.distribution import broadcast_if_small, skew_join
 from wakeline.operators.legs import LANE_CELL_DEGREES, SAILED_SECONDS, is_move, silences, with_arriving_leg
@@ -14,6 +14,10 @@ from wakeline.scratch import materialize
 
 # A mile off any lane costs as much as this many miles on a very busy one.
 _OFF_LANE_COST = 2.0
+
+# Nobody sails more slowly than the first speed, and few vessels are faster than the second.
+STEERAGE_KNOTS, FULL_KNOTS = 1.5, 30.0
+
 _GAP = ["mmsi", "gap_start", "gap_end"]
 
 
@@ -56,7 +60,11 @@ def reconstruct_dark_routes(
     over lanes: moves between cells that at least ``min_vessels`` made, so never the vessel's own alone.
     ``method`` is then ``lanes``. It is ``direct``, with no waypoints between the ends, if the ends are
     close, no lanes connect them, or the lanes are too slow or over ``max_detour`` times as long.
-    ``estimated_time`` assumes a steady speed.
+
+    Every silence is kept, and ``timing`` tells what its ``implied_knots`` allow. If ``steady``, waypoints
+    have an ``estimated_time`` at that speed. With ``slack`` the vessel must have lain still or gone elsewhere,
+    so they have none. Either way they were passed between ``earliest_time`` and ``latest_time``, given
+    ``FULL_KNOTS``. If ``impossible``, no vessel can have made both reports.
     """
     positions = tracks.select("mmsi", "report_time", "latitude", "longitude")
     legs = materialize(with_arriving_leg(positions).where((F.col("duration_seconds") > longer_than) | is_move()))
@@ -136,7 +144,15 @@ def _timed_waypoints(routes: DataFrame, max_detour: float) -> DataFrame:
     length, direct = F.col("lanes_nm"), F.col("distance_nm")
     follows_lanes = F.col("has_via") & (length <= direct * max_detour) & ~is_jump(length, F.col("gap_seconds"))
     is_first, is_last = F.col("index") == 0, F.col("index") == F.col("last_index")
-    share = F.when(is_last, 1.0).otherwise(F.zeroifnull(F.try_divide("sailed_nm", length)))
+    share = F.zeroifnull(F.try_divide("sailed_nm", length))
+    route_nm, seconds = F.when(follows_lanes, length).otherwise(direct), F.col("gap_seconds")
+    has_slack = knots(route_nm, seconds) < STEERAGE_KNOTS
+    at_full_speed = F.least(route_nm / FULL_KNOTS * HOUR, seconds)
+
+    def time_after(elapsed: Column) -> Column:
+        known = F.when(is_first, 0).when(is_last, seconds)
+        return plus_seconds("gap_start", F.coalesce(known, F.round(elapsed)).cast("bigint"))
+
     return (
         routes.withColumn("has_via", F.isnotnull("via"))
         .select(*_GAP, "gap_seconds", direct, "has_via", F.posexplode(points).alias("index", "place"))
@@ -154,10 +170,14 @@ def _timed_waypoints(routes: DataFrame, max_detour: float) -> DataFrame:
         .select(
             *_GAP,
             F.row_number().over(route).alias("point_no"),
-            plus_seconds("gap_start", (share * F.col("gap_seconds")).cast("bigint")).alias("estimated_time"),
+            time_after(F.when(~has_slack, share * seconds)).alias("estimated_time"),
+            time_after(share * at_full_speed).alias("earliest_time"),
+            time_after(seconds - (1 - share) * at_full_speed).alias("latest_time"),
             "latitude",
             "longitude",
             F.when(follows_lanes, "lanes").otherwise("direct").alias("method"),
-            F.when(follows_lanes, length).otherwise(direct).alias("route_nm"),
+            route_nm.alias("route_nm"),
+            knots(route_nm, seconds).alias("implied_knots"),
+            F.when(is_jump(direct, seconds), "impossible").when(has_slack, "slack").otherwise("steady").alias("timing"),
         )
     )
