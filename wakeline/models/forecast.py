@@ -1,15 +1,16 @@
 """A week of hourly report counts per map cell, as a learned blend of simple forecasts.
 
-The weights are fitted by least squares on the weeks before, each forecast from its own past only.
+The weights are fitted by least squares on all the weeks before, each forecast from its own past only.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, period_number
+from wakeline.functions.clock import HOUR, day_number, period_number
 from wakeline.functions.geo import cell_corner
 from wakeline.models.evaluation import score
+from wakeline.operators.ordering import total_before
 from wakeline.operators.statistics import GRID_DEGREES
 from wakeline.scratch import materialize
 
@@ -20,25 +21,32 @@ _PRIOR_WEIGHTS = {"mean": 0.7, "last_week_mean": 0.1, "same_hour": 0.2, "same_we
 _PRIOR_STRENGTH = 0.01
 _CELL = ["lat_min", "lon_min"]
 
+# A date with less than this share of a typical date's reports is put down to wrong clocks.
+_STRAY_SHARE = 0.1
 
-def forecast_week(tracks: DataFrame, backtest: bool, degrees: int = GRID_DEGREES, training_weeks: int = 6) -> DataFrame:
-    """``forecast_count`` per cell and ``hour_start`` of one week, learned only from reports before it.
 
-    The week follows the table's last UTC date or, with ``backtest``, ends with it. ``actual_count`` and
-    ``week_ago`` are there for comparison. Cells without an earlier report are absent.
+def forecast_week(
+    tracks: DataFrame, backtest: bool, degrees: int = GRID_DEGREES, as_of: str | None = None
+) -> DataFrame:
+    """``forecast_count`` per cell and ``hour_start`` of one week, learned from all reports before it.
+
+    The week follows the UTC date ``as_of`` or, with ``backtest``, ends with it. By default that is the
+    table's last date for a backtest, and otherwise the last one with more than stray reports.
+    ``actual_count`` and ``week_ago`` are there for comparison. Cells without an earlier report are absent.
     """
     hourly = materialize(
         tracks.groupBy(*cell_corner(degrees), period_number("report_time", HOUR).alias("hour")).count()
     )
-    first_hour, last_hour = hourly.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
-    start = (last_hour // 24 + 1) * 24 - (WEEK_HOURS if backtest else 0)
+    daily = dict(hourly.groupBy(F.floor(F.col("hour") / 24)).sum("count").collect()) or {0: 0}
+    last_day = day_number(as_of) if as_of else max(daily) if backtest else _last_busy_day(daily)
+    first_day = last_day + 1 - (7 if backtest else 0)
 
-    forecasts = materialize(_simple_forecasts(hourly, first_hour, start, training_weeks))
-    weights = _fit_weights(forecasts.where(F.col("start").between(first_hour + WEEK_HOURS, start - 1)))
+    forecasts = materialize(_simple_forecasts(hourly, [day - first_day for day in daily], 24 * first_day))
+    weights = _fit_weights(forecasts.where("week < 0 AND weeks_of_history >= 1"))
     blend = sum(F.col(name) * weight for name, weight in weights.items())
-    return forecasts.where(F.col("start") == start).select(
+    return forecasts.where("week = 0").select(
         *_CELL,
-        F.timestamp_seconds((F.col("start") + F.col("slot")) * HOUR).alias("hour_start"),
+        F.timestamp_seconds((24 * first_day + F.col("slot")) * HOUR).alias("hour_start"),
         "actual_count",
         F.greatest(blend, F.lit(0.0)).alias("forecast_count"),
         "week_ago",
@@ -54,28 +62,43 @@ def evaluate(forecast: DataFrame) -> DataFrame:
     return score(forecast, "rmse", error("forecast_count"), error("week_ago"))
 
 
-def _simple_forecasts(hourly: DataFrame, first_hour: int, start: int, training_weeks: int) -> DataFrame:
-    """Per week ``start``, cell and hour ``slot``: the actual count and each forecast from before that week."""
-    starts = F.array(*(F.lit(start - back * WEEK_HOURS).cast("bigint") for back in range(training_weeks + 1)))
-    offset = F.col("hour") - F.col("start")
-    weeks_of_history = F.greatest(F.col("start") - first_hour, F.lit(24)) / WEEK_HOURS
-
-    def total(where: Column) -> Column:
-        return F.sum(F.when(where, F.col("count")).otherwise(0))
-
-    seen = hourly.withColumn("start", F.explode(starts)).where(offset < WEEK_HOURS)
-    known_cells = seen.where(offset < 0).select("start", *_CELL).distinct()
-    every_hour = known_cells.withColumn("hour", F.explode(F.sequence("start", F.col("start") + WEEK_HOURS - 1)))
-    slots = (
-        seen.unionByName(every_hour.withColumn("count", F.lit(0)))
-        .groupBy("start", *_CELL, F.pmod(offset, WEEK_HOURS).alias("slot"))
-        .agg(
-            total(offset >= 0).alias("actual_count"),
-            total(offset.between(-WEEK_HOURS, -1)).alias("week_ago"),
-            (total(offset < 0) / weeks_of_history).alias("same_weekday_hour"),
-        )
+def _last_busy_day(daily: dict[int, int]) -> int:
+    """A typical date is that of the median report, so it is not moved by any number of nearly empty dates."""
+    sizes = np.sort(list(daily.values()))
+    typical = sizes[np.searchsorted(sizes.cumsum(), sizes.sum() / 2)]
+    return max(day for day, size in daily.items() if size >= _STRAY_SHARE * typical)
+
+
+def _simple_forecasts(hourly: DataFrame, days: list[int], first_hour: int) -> DataFrame:
+    """Per ``week``, cell and hour ``slot``: the actual count and each forecast from before that week.
+
+    Weeks and the table's ``days`` count from ``first_hour``. Weeks in which nobody was heard are no history,
+    so a report from a clock that is decades off adds one week and not thousands.
+    """
+    weeks = sorted({day // 7 for day in days if day < 0} | {0})
+    missed_at_first = min(days) % 7 / 7
+    offset = F.col("hour") - first_hour
+    week_and_slot = F.floor(offset / WEEK_HOURS).alias("week"), F.pmod(offset, WEEK_HOURS).alias("slot")
+    seen = hourly.select(*_CELL, *week_and_slot, "count").where("week <= 0")
+    every_slot = (
+        seen.groupBy(*_CELL)
+        .agg(F.min("week").alias("first_week"))
+        .withColumn("week", F.explode(F.lit(weeks)))
+        .where("week > first_week")
+        .select(*_CELL, "week", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))), F.lit(0))
+    )
+    slots = seen.union(every_slot).groupBy(*_CELL, "week", "slot").agg(F.sum("count").alias("actual_count"))
+
+    history = F.array_position(F.lit(weeks), F.col("week")) - 1 - missed_at_first
+    week_before = Window.partitionBy(*_CELL, "slot").orderBy("week").rangeBetween(-1, -1)
+    slots = slots.withColumns(
+        {
+            "weeks_of_history": history,
+            "week_ago": F.zeroifnull(F.sum("actual_count").over(week_before)),
+            "same_weekday_hour": F.try_divide(total_before("actual_count", [*_CELL, "slot"], ["week"]), history),
+        }
     )
-    week = Window.partitionBy("start", *_CELL)
+    week = Window.partitionBy("week", *_CELL)
     hour_of_day = week.orderBy(F.col("slot") % 24).rangeBetween(0, 0)
     means = {
         "mean": F.avg("same_weekday_hour").over(week),
