@@ -4,10 +4,13 @@ import json
 
 import pytest
 
-from tests.builders import at, envelope, messages_of, position, static, track, tracks_of
+from tests.builders import at, envelope, messages_of, position, rows_of, static, track, tracks_of
 from wakeline import errors
 from wakeline.cli import EXIT_CODES, main
 from wakeline.sources.inputs import table_path
+from wakeline.sources.table import Table
+from wakeline.sources.track_store import TrackStore, read_tracks
+from wakeline.streaming.changes import CHANGES
 
 
 @pytest.fixture
@@ -26,7 +29,9 @@ def test_load_audit_and_publish(spark, tmp_path, run):
 
     report = run("ingest-json", str(feed), store, "--day-first", "--time-format", "epoch_millis", *wide_box)
     assert report["rows_stored"] == 2
-    assert run("audit", store, *wide_box) == {"passed": True, "total_rows": 2}
+    verdict = run("audit", store, *wide_box)
+    assert [(row["mmsi"], row["time"]) for row in verdict.pop("sample")] == [(n, "2026-07-02 12:00:00") for n in (1, 2)]
+    assert verdict == {"passed": True, "total_rows": 2, "failed_checks": {}}
     snapshot = spark.read.json(run("snapshot", store, f"{tmp_path}/ships", "--category", "OTHER")["published"])
     assert [row.timestamp for row in snapshot.collect()] == ["2026-07-02 12:00:00"] * 2
 
@@ -52,7 +57,53 @@ def test_import_load_and_tidy_a_store(spark, tmp_path, run):
 
 def test_a_repaired_table_passes_the_audit(small_data, tmp_path, run):
     stored = run("repair", table_path(small_data, "unchecked_tracks"), f"{tmp_path}/store", f"{tmp_path}/rejects")
-    assert run("audit", f"{tmp_path}/store") == {"passed": True, "total_rows": stored["rows_stored"]}
+    verdict = run("audit", f"{tmp_path}/store")
+    assert (verdict["passed"], verdict["total_rows"]) == (True, stored["rows_stored"])
+
+
+def test_a_failed_audit_shows_its_evidence(spark, tmp_path, capsys):
+    rows = tracks_of(spark, [track(1, at(), category="tanker"), track(2, at(), category="tanker"), track(3, None)])
+    rows.write.parquet(f"{tmp_path}/table")
+    assert main(["audit", f"{tmp_path}/table"]) == EXIT_CODES[errors.AuditFailedError]
+    verdict = json.loads(capsys.readouterr().out)
+    assert verdict["failed_checks"] == {"time_format": 1, "categories": 1}
+    assert verdict["bad_category"] == [{"value": "tanker", "rows": 2}]
+    assert verdict["bad_time"] == [{"value": None, "rows": 1}]
+    assert [row["mmsi"] for row in verdict["sample"]] == [1, 2, 3]
+
+
+def test_loads_remember_types_and_report_what_they_drop(spark, tmp_path, run):
+    first, second, store, types = (f"{tmp_path}/{name}" for name in ("first", "second", "store", "types"))
+    messages_of(spark, [static(1, 1, "80"), position(2, 1, "junk")]).write.parquet(first)
+    messages_of(spark, [position(seq, 1, at().isoformat(), batch=2) for seq in (3, 4)]).write.parquet(second)
+
+    assert run("ingest-messages", first, store, "--types", types)["dropped"]["bad_timestamp"] == 1
+    whole_run = run("run", second, store, f"{tmp_path}/out", "--types", types)
+    assert (whole_run["dropped"]["exact_duplicate"], whole_run["loaded_by_category"]) == (1, {"Tanker": 1})
+    reports = spark.read.json(run("reports", store, f"{tmp_path}/reports")["published"])
+    columns = ("load_id", "message_count", "bad_timestamp", "exact_duplicate", "tanker_count", "stored_rows")
+    assert rows_of(reports, *columns) == [(1, 2, 1, 0, 0, 0), (2, 2, 0, 1, 1, 1)]
+
+
+def test_misdated_rows_are_taken_back_and_a_follower_sees_it(spark, tmp_path, run):
+    feed, store = f"{tmp_path}/feed", f"{tmp_path}/store"
+    TrackStore.create(tracks_of(spark, [track(1, at(), sog=1.0)]), store)
+    # Read month first, both land on 8 March, and the first overwrites the stored row.
+    messages_of(spark, [position(n, n, "03/08/2025 00:00:00", sog=2.0) for n in (1, 2)]).write.parquet(feed)
+    run("ingest-messages", feed, store)
+
+    correction = ("reprocess", feed, store, "--since-version", "1", "--day-first")
+    assert run(*correction) == {"changed": 1, "removed": 1, "added": 2}
+    assert run(*correction) == {}
+    august = at(days=148)
+    stored = rows_of(read_tracks(spark, store), "mmsi", "report_time", "sog")
+    assert stored == [(1, at(), 1), (1, august, 2), (2, august, 2)]
+
+    run("follow", store, f"{tmp_path}/changes", f"{tmp_path}/progress")
+    received = rows_of(Table(spark, f"{tmp_path}/changes", CHANGES).read(), "store_version", "change_type")
+    assert [kind for version, kind in received if version == 3] == ["after", "before", "delete", "insert", "insert"]
+    recent = run("history", store, f"{tmp_path}/recent", "--first-date", "2025-08-03")
+    assert spark.read.json(recent["published"]).count() == 2
 
 
 def test_a_query_runs_by_name(spark, small_data, tmp_path):

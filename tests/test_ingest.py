@@ -1,8 +1,6 @@
 """Loading real files. The broken files here are made up for the tests."""
 
 import json
-from dataclasses import asdict
-from pathlib import Path
 
 import pytest
 
@@ -17,7 +15,7 @@ from wakeline.sources.versions import published
 NOON = "2026-07-02T12:00:00Z"
 
 
-def test_json_files_load_in_name_order_and_broken_ones_are_quarantined(spark, tmp_path):
+def test_json_files_load_in_delivery_order_and_broken_ones_are_quarantined(spark, tmp_path):
     landing, store = tmp_path / "in box", f"{tmp_path}/store"
     landing.mkdir()
     files = {
@@ -38,8 +36,14 @@ def test_json_files_load_in_name_order_and_broken_ones_are_quarantined(spark, tm
     assert {rule: count for rule, count in report.dropped.items() if count} == {"bad_timestamp": 1, "superseded": 1}
     quarantine = rows_of(spark.read.parquet(report.quarantine_path))
     assert quarantine == [("2 +é%.json", "unreadable"), ("3.json", "empty"), ("5.json", "unreadable")]
-    saved = Path(published(spark, f"{store}/_loads").removeprefix("file:"), "report.json")
-    assert json.loads(saved.read_text()) == asdict(report)
+    columns = "file_name is_readable message_count bad_timestamp tanker_count other_count stored_rows".split()
+    each_file = [
+        ("1.json", True, 4, 1, 1, 1, 2),
+        ("2 +é%.json", False, 0, 0, 0, 0, 2),
+        ("4.json", True, 1, 0, 0, 1, 2),
+        ("5.json", False, 0, 0, 0, 0, 2),
+    ]
+    assert rows_of(ingest.read_load_reports(spark, store), *columns) == sorted(each_file * 2)
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_json_files, ingest.ingest_csv_files])
@@ -98,5 +102,5 @@ def test_csv_records_need_nine_fields_and_dates_are_day_first(spark, tmp_path):
     stored = rows_of(read_tracks(spark, f"{tmp_path}/store"), "mmsi", "ship_name", "ship_category", "sog")
     assert stored == [(1, ' A, "B" ', "Other", None), (4, None, "Tanker", 1.0)]
     assert TrackStore(spark, f"{tmp_path}/store").partitions() == ["2026-07-02"]
-    rejected = rows_of(spark.read.parquet(report.quarantine_path))
+    rejected = rows_of(spark.read.parquet(report.quarantine_path), "file_name", "rejected_text")
     assert [(name, text.split(",")[1]) for name, text in rejected] == [("day.csv", "SHORT"), ("day.csv", "LONG")]

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from tests.builders import at, messages_of, position, rows_of, static, track, tracks_of
+from wakeline.plans.ingest import read_load_reports
 from wakeline.plans.ledger import LedgeredLoad
 from wakeline.sources.track_store import TrackStore, read_tracks
 from wakeline.sources.versions import VersionedFolder
@@ -42,3 +43,5 @@ def test_a_stopped_load_is_completed_from_written_state(spark, tmp_path, commits
     assert rows_of(load().run()) == LEDGER
     assert rows_of(read_tracks(spark, store_path), "mmsi", "sog") == [(1, 1.0), (2, 3.0), (3, 5.0), (4, 5.0), (9, 10.0)]
     assert load().begin(1) is None
+    reported = rows_of(read_load_reports(spark, store_path), "load_id", "kept_count", "stored_rows")
+    assert reported == [(batch_id, rows, size) for batch_id, rows, _, _, size in LEDGER]

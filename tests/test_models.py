@@ -1,5 +1,7 @@
 """Models and estimates: good enough on held-out data, and blind to what they must not see."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +134,45 @@ def test_the_forecast_covers_exactly_the_cells_seen_before_the_week(spark):
     assert rows_of(week, "lat_min", "hour_start") == [(20, at(days=14, hours=hour)) for hour in range(168)]
 
 
+def test_a_weekly_pattern_is_forecast_at_its_hours_despite_wrong_clocks(spark):
+    daily = [track(mmsi, at(days=day, hours=12)) for day in range(70) for mmsi in range(20)]
+    regatta = [track(mmsi, at(days=day, hours=9)) for day in range(2, 70, 7) for mmsi in range(100, 150)]
+    tracks = tracks_of(spark, [*daily, *regatta, track(1, at(days=400)), track(1, at(days=-20_000))])
+    week = dict(rows_of(forecast.forecast_week(tracks, backtest=False), "hour_start", "forecast_count"))
+    assert list(week) == [at(days=70, hours=hour) for hour in range(168)]
+    assert week.pop(at(days=72, hours=9)) == pytest.approx(50, rel=0.1)
+    assert [week.pop(at(days=day, hours=12)) for day in range(70, 77)] == pytest.approx([20] * 7, rel=0.1)
+    assert max(week.values()) < 1
+    earlier = forecast.forecast_week(tracks, backtest=False, as_of="2025-04-01")
+    assert rows_of(earlier, "hour_start")[0] == (at(days=25),)
+
+
+def test_the_blend_is_fitted_on_every_week_of_history(spark):
+    tracks = tracks_of(spark, [track(1, at(days=day)) for day in range(7 * 30)])
+    with mock.patch.object(forecast, "_fit_weights", side_effect=forecast._fit_weights) as fit:
+        forecast.forecast_week(tracks, backtest=False)
+    assert rows_of(fit.call_args.args[0].select("week").distinct()) == [(week,) for week in range(-29, 0)]
+
+
+def test_arrival_times_beat_the_median_pace_and_use_no_later_report(spark, tracks, large_data, tmp_path):
+    areas = read_table(spark, large_data, "watch_areas")
+    predictions = learning.learn_arrival_times(tracks, areas, f"{tmp_path}/a")
+    score = learning.read_score(spark, f"{tmp_path}/a").first()
+    assert score.cases >= 500 and score.model <= 0.7 * score.baseline
+    assert predictions.where("predicted_hours BETWEEN 0 AND 1000").count() == score.cases
+    cases = f"""
+        WITH {STORED} SELECT mmsi, report_time, to_area_id, epoch(arrive_time - report_time) / 3600 AS actual_hours
+        FROM stored JOIN ({places_sql.PORT_TRIPS}) USING (mmsi)
+        WHERE depart_time > (SELECT max(report_time) FROM stored) - INTERVAL 30 DAY
+            AND report_time >= depart_time AND report_time < arrive_time"""
+    assert_same_rows(predictions.drop("predicted_hours"), run_sql(cases, large_data))
+
+    is_later = F.unix_seconds("report_time") > predictions.agg(F.avg(F.unix_seconds("report_time"))).first()[0]
+    hurried = tracks.withColumn("sog", F.when(is_later, 25.0).otherwise(F.col("sog")))
+    again = learning.learn_arrival_times(hurried, areas, f"{tmp_path}/b")
+    assert_same_rows(again.where(~is_later), predictions.where(~is_later))
+
+
 def test_behaviour_clusters_are_tight_and_settled(tracks):
     vessels = behavior.cluster_vessel_behavior(tracks).toPandas()
     features = vessels[list(behavior.FEATURES)]

@@ -1,16 +1,18 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
 import re
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from wakeline.operators import cleaning, feed_quality, fleet, legs, periods, statistics
-from wakeline.operators.ordering import number_rows, with_earlier_max
+from wakeline.operators.ordering import number_rows, with_earlier_max, with_offsets
 from wakeline.queries import dashboard, feed, movement, places
 from wakeline.scratch import materialize
 from wakeline.sources.inputs import read_table
+from wakeline.sources.json_records import write_records
 from wakeline.sources.track_store import TrackStore
 
 HOT_ROWS = 60_000
@@ -92,6 +94,32 @@ def test_one_busy_date_is_written_by_many_tasks(one_vessel, many_tasks, tmp_path
     assert len(store.partitions()) == 1 and len(store.read().inputFiles()) == 8
 
 
+def test_a_small_upsert_does_not_shuffle_the_stored_rows(one_vessel, many_tasks, tmp_path):
+    store = TrackStore.create(one_vessel.limit(500), str(tmp_path))
+    with mock.patch.object(TrackStore, "_write", autospec=True, side_effect=TrackStore._write) as write:
+        store.upsert(materialize(one_vessel.limit(2)))
+    plan = write.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    new_rows, stored_rows = plan.split("BroadcastHashJoin")
+    assert new_rows.count(" Exchange") == 1 and " Exchange" not in stored_rows and "LeftAnti" in stored_rows
+    assert store.row_count() == 500
+
+
+@pytest.mark.parametrize("collect_at_most", [3, 100])
+def test_offsets_are_the_same_when_there_are_too_many_blocks_to_collect(spark, collect_at_most):
+    blocks = with_offsets(spark.range(100).selectExpr("id", "id AS count"), ["id"], collect_at_most=collect_at_most)
+    assert sorted(map(tuple, blocks.collect())) == [(n, n, sum(range(n))) for n in range(100)]
+
+
+def test_ordered_files_are_written_by_so_few_tasks_that_their_names_sort(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 250_000})
+    tasks = []
+    with mock.patch.object(DataFrameWriter, "json") as write:
+        write.side_effect = lambda *_, **__: tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        write_records(spark.range(1), "unused")
+    assert len(str(tasks[0] - 1)) == 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "250000"
+
+
 def test_numbers_and_running_maxima_carry_across_blocks(spark, many_tasks):
     rows = spark.range(-5_000, 5_000).selectExpr("0 AS sender", "id * id * id * 1000 AS seq", "id AS value")
     carried = with_earlier_max(rows, ["sender"], "seq", "value", "before")

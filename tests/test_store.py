@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.builders import at, rows_of, track, tracks_of
 from wakeline import scratch
 from wakeline.errors import ConstraintError, MissingTableError, WakelineError, WriteConflictError
+from wakeline.sources import table
+from wakeline.sources.journal import Journal
 from wakeline.sources.track_store import TrackStore, read_tracks
 from wakeline.sources.versions import VersionedFolder
 
@@ -21,7 +23,9 @@ def store(spark, tmp_path):
     return TrackStore.create(tracks_of(spark, ROWS), f"{tmp_path}/store")
 
 
-def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_dates(spark, store):
+@pytest.mark.parametrize("broadcast_rows", [table.BROADCAST_ROWS, 0])
+def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_dates(spark, store, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(table, "BROADCAST_ROWS", broadcast_rows)
     before, batch = store.read(), [track(1, at(days=1), sog=None, category="Other"), track(3, at(days=-400))]
     assert store.upsert(tracks_of(spark, batch)) == ["2024-02-02", "2025-03-09"]
 
@@ -72,6 +76,25 @@ def test_rows_of_other_numeric_types_are_stored_in_the_declared_ones(spark, stor
     assert set(rows_of(store.read())) == {*ROWS, track(3, at())}
 
 
+def test_a_date_range_lists_only_its_own_folders(spark, store, tmp_path):
+    one_day = read_tracks(spark, store.path, "2025-03-09", "2025-03-09")
+    assert {Path(file).parent.name for file in one_day.inputFiles()} == {"part=2025-03-09"}
+    store.read().write.parquet(f"{tmp_path}/plain")
+    for path in (store.path, f"{tmp_path}/plain"):
+        assert rows_of(read_tracks(spark, path, first_date="2025-03-09")) == ROWS[1:]
+        assert rows_of(read_tracks(spark, path, last_date="2025-03-09")) == ROWS[:3]
+
+
+def test_a_journal_keeps_the_newest_row_of_a_key_and_folds_its_entries(spark, tmp_path):
+    layout = table.Layout("id BIGINT, step INT", ("id",), lambda: F.col("id") % 2)
+    journal = Journal(spark, str(tmp_path), layout, max_entries=2)
+    for step, ids in enumerate([(0, 4), (2, 3), (4, 5), (2, 3)]):
+        journal.append(spark.range(*ids).withColumn("step", F.lit(step)))
+    assert rows_of(journal.read()) == [(0, 0), (1, 0), (2, 3), (3, 0), (4, 2)]
+    assert rows_of(journal.appended(["0"])) == [(0, 0), (2, 1), (2, 3), (4, 2)]
+    assert rows_of(journal.look_up(spark.range(2, 4))) == [(2, 3), (3, 0)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = TrackStore(spark, store.path)
     store.upsert(tracks_of(spark, [track(3, at())]))

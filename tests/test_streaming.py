@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.builders import at, envelope, rows_of, static_envelope, track, tracks_of
 from tests.compare import assert_same_rows, run_sql
 from wakeline.errors import WriteConflictError
+from wakeline.plans.ingest import quarantined_files, read_load_reports
 from wakeline.queries import live_sql
 from wakeline.schemas import LINE_SCHEMA
 from wakeline.sources.inputs import few_rows, read_table
+from wakeline.sources.journal import Journal
 from wakeline.sources.table import Table
 from wakeline.sources.track_store import TrackStore, read_tracks
 from wakeline.streaming import fleet, health, ingest, sessions, traffic
@@ -57,7 +59,8 @@ def test_shuffled_arrivals_and_a_repeated_batch_change_nothing(
     with crashing_after_epoch(1), pytest.raises(StreamingQueryException, match="power cut"):
         job(spark, feed, *areas, path).awaitTermination()
     job(spark, feed, *areas, path).awaitTermination()
-    assert_same_rows(Table(spark, path, layout).read(), run_sql(statement, awkward_data))
+    kind = Journal if layout in (fleet.SNAPSHOT, traffic.TREND) else Table
+    assert_same_rows(kind(spark, path, layout).read(), run_sql(statement, awkward_data))
 
 
 def test_a_late_report_merges_sessions_and_newer_traffic_closes_them(spark, tmp_path):
@@ -92,7 +95,9 @@ def test_a_watched_folder_loads_each_file_once_and_lists_the_broken_ones(spark,
 
     stored = rows_of(read_tracks(spark, store), "mmsi", "ship_category", "sog")
     assert stored == [(1, "Cargo", 9.0), (2, "Other", 2.0), (3, "Other", 3.0)]
-    assert rows_of(ingest.quarantined_files(spark, store).read()) == [("c.json", "empty"), ("d.json", "unreadable")]
+    assert rows_of(quarantined_files(spark, store)) == [("c.json", "empty"), ("d.json", "unreadable")]
+    reported = rows_of(read_load_reports(spark, store), "file_name", "stored_rows")
+    assert reported == [("a.json", 1), ("b.json", 2), ("c.json", 2), ("d.json", 2), ("e.json", 3)]
 
 
 def test_lines_are_routed_once_across_a_restart(spark, tmp_path):

@@ -5,26 +5,31 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, astuple
+from dataclasses import asdict, astuple, replace
 
 from pyspark.sql import SparkSession
 
 from wakeline import errors
 from wakeline.functions.geo import OPERATING_BOX, Box
 from wakeline.functions.timestamps import RECEIVER_FORMATS
+from wakeline.models.forecast import forecast_week
 from wakeline.operators.cleaning import CleaningRules
 from wakeline.plans import ingest, maintenance, publish, summaries
 from wakeline.plans.ledger import LedgeredLoad
 from wakeline.plans.verify import audit_table
 from wakeline.queries.catalog import all_queries
-from wakeline.schemas import MESSAGE_SCHEMA, UNCHECKED_TRACK_SCHEMA
+from wakeline.schemas import LOAD_KEY, MESSAGE_SCHEMA, UNCHECKED_TRACK_SCHEMA
 from wakeline.session import build_session, quick_listing
 from wakeline.sources.inputs import read_parquet
 from wakeline.sources.json_feed import read_log_lines
+from wakeline.sources.json_records import write_records
 from wakeline.sources.track_store import TrackStore, read_tracks
-from wakeline.sources.versions import VersionedFolder, published
+from wakeline.sources.versions import VersionedFolder, published, publishing
+from wakeline.streaming.changes import record_changes
 from wakeline.streaming.feeds import Feed
+from wakeline.streaming.fleet import follow_density_grid
 from wakeline.streaming.ingest import ingest_folder
+from wakeline.streaming.sessions import follow_contact_sessions
 
 EXIT_CODES = {
     errors.AuditFailedError: 3,
@@ -34,6 +39,7 @@ EXIT_CODES = {
 }
 
 _EXTRA_FORMATS = {extra.name: extra for extra in RECEIVER_FORMATS}
+_LIVE_VIEWS = {"changes": record_changes, "grid": follow_density_grid, "sessions": follow_contact_sessions}
 
 Arguments = argparse.Namespace
 
@@ -49,23 +55,31 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(json.dumps(args.command(spark, args), indent=1))
     except errors.WakelineError as error:
         print(error, file=sys.stderr)
+        if isinstance(error, errors.AuditFailedError):
+            print(json.dumps(_verdict(error.total_rows, error.failed_checks, error.examples), indent=1))
         return EXIT_CODES.get(type(error), 1)
     return 0
 
 
 def _ingest_json(spark: SparkSession, args: Arguments) -> dict:
     """Load JSON array files of envelopes."""
-    return asdict(ingest.ingest_json_files(spark, args.input, args.store, _rules(args)))
+    return asdict(ingest.ingest_json_files(spark, args.input, args.store, _rules(args), args.by_name))
 
 
 def _ingest_lines(spark: SparkSession, args: Arguments) -> dict:
     """Load a JSON Lines log as one batch."""
-    return asdict(ingest.ingest_json_lines(read_log_lines(spark, args.input), args.store, _rules(args)))
+    return asdict(ingest.ingest_json_lines(read_log_lines(spark, args.input, args.by_name), args.store, _rules(args)))
 
 
 def _ingest_csv(spark: SparkSession, args: Arguments) -> dict:
     """Load CSV files of flat reports."""
-    return asdict(ingest.ingest_csv_files(spark, args.input, args.store, _rules(args)))
+    return asdict(ingest.ingest_csv_files(spark, args.input, args.store, _rules(args), args.by_name))
+
+
+def _ingest_messages(spark: SparkSession, args: Arguments) -> dict:
+    """Load a Parquet table of decoded batches in one write."""
+    messages = read_parquet(spark, args.input, MESSAGE_SCHEMA)
+    return asdict(ingest.ingest_messages(messages, args.store, _rules(args), args.types))
 
 
 def _ingest_batches(spark: SparkSession, args: Arguments) -> dict:
@@ -86,11 +100,28 @@ def _watch(spark: SparkSession, args: Arguments) -> dict:
     return {"rows_stored": TrackStore(spark, args.store).row_count()}
 
 
+def _reports(spark: SparkSession, args: Arguments) -> dict:
+    """Publish the report of every batch and file that was loaded into a store."""
+    with publishing(spark, args.output) as folder:
+        write_records(ingest.read_load_reports(spark, args.store).orderBy("source", *LOAD_KEY), folder)
+    return {"published": folder}
+
+
+def _follow(spark: SparkSession, args: Arguments) -> dict:
+    """Keep a live table in step with the changes of a store."""
+    _LIVE_VIEWS[args.view](spark, Feed(args.store, args.progress, args.interval), args.table).awaitTermination()
+    return {"table": args.table}
+
+
 def _audit(spark: SparkSession, args: Arguments) -> dict:
-    """Check a track table, and fail if it breaks a rule."""
+    """Check a track table, show the evidence, and fail if it breaks a rule."""
     result = audit_table(spark, args.table, Box(*args.box))
     result.require_pass()
-    return {"passed": True, "total_rows": result.total_rows}
+    return _verdict(result.total_rows, result.failed_checks, result.examples())
+
+
+def _verdict(total_rows: int, failed_checks: dict[str, int], examples: dict[str, list[dict]]) -> dict:
+    return {"passed": not failed_checks, "total_rows": total_rows, "failed_checks": failed_checks, **examples}
 
 
 def _snapshot(spark: SparkSession, args: Arguments) -> dict:
@@ -102,9 +133,9 @@ def _snapshot(spark: SparkSession, args: Arguments) -> dict:
 def _history(spark: SparkSession, args: Arguments) -> dict:
     """Publish one vessel's track, or all tracks."""
     if args.mmsi is None:
-        publish.export_track_histories(spark, args.store, args.output)
+        publish.export_track_histories(spark, args.store, args.output, args.first_date, args.last_date)
     else:
-        publish.publish_vessel_history(spark, args.store, args.output, args.mmsi)
+        publish.publish_vessel_history(spark, args.store, args.output, args.mmsi, args.first_date, args.last_date)
     return {"published": published(spark, args.output)}
 
 
@@ -116,8 +147,8 @@ def _stats(spark: SparkSession, args: Arguments) -> dict:
 
 def _run(spark: SparkSession, args: Arguments) -> dict:
     """Load decoded batches, audit the store, and publish snapshot and statistics."""
-    result = publish.load_verify_publish(spark, args.input, args.store, args.output, _rules(args))
-    return {"rows_stored": result.total_rows, "published": published(spark, f"{args.output}/dashboard")}
+    report, _ = publish.load_verify_publish(spark, args.input, args.store, args.output, _rules(args), args.types)
+    return {**asdict(report), "published": published(spark, f"{args.output}/dashboard")}
 
 
 def _refresh_stats(spark: SparkSession, args: Arguments) -> dict:
@@ -131,6 +162,23 @@ def _recategorize(spark: SparkSession, args: Arguments) -> dict:
     return {"rows_changed": maintenance.recategorize_store(messages, args.store).count()}
 
 
+def _reprocess(spark: SparkSession, args: Arguments) -> dict:
+    """Correct batches that were loaded with day and month the other way round."""
+    messages, intended = read_parquet(spark, args.input, MESSAGE_SCHEMA), _rules(args)
+    before_loads = TrackStore(spark, args.store, args.since_version).read_if_present()
+    used = replace(intended, day_first=not intended.day_first)
+    changes = maintenance.reprocess_store(before_loads, messages, args.store, used, intended)
+    return dict(changes.groupBy("change_type").count().collect())
+
+
+def _forecast(spark: SparkSession, args: Arguments) -> dict:
+    """Publish next week's expected reports per cell and hour, as Parquet."""
+    week = forecast_week(read_tracks(spark, args.store), backtest=False, as_of=args.as_of)
+    with publishing(spark, args.output) as folder:
+        week.drop("actual_count", "week_ago").write.parquet(folder)
+    return {"published": folder}
+
+
 def _thin(spark: SparkSession, args: Arguments) -> dict:
     """Cut old history to one report per vessel and 10 minutes."""
     return {"dates_thinned": maintenance.thin_old_tracks(spark, args.store, args.keep_days, as_of=args.as_of)}
@@ -172,22 +220,36 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    _cleaning_options(add(_ingest_json, "input", "store"))
-    _cleaning_options(add(_ingest_lines, "input", "store"))
-    _cleaning_options(add(_ingest_csv, "input", "store"), day_first=True)
+    for loader in (_ingest_json, _ingest_lines, _ingest_csv):
+        files = add(loader, "input", "store")
+        files.add_argument("--by-name", action="store_true", help="order files by name instead of modification time")
+        _cleaning_options(files, day_first=loader is _ingest_csv)
+    for batches in (add(_ingest_messages, "input", "store"), add(_run, "input", "store", "output")):
+        batches.add_argument("--types", metavar="TABLE", help="remember vessel types between loads in this table")
+        _cleaning_options(batches)
     _cleaning_options(add(_ingest_batches, "input", "store", "ledger"))
     add(_import_tracks, "input", "store")
     watch = add(_watch, "folder", "store", "progress")
-    watch.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    follow = add(_follow, "store", "table", "progress")
+    follow.add_argument("--view", choices=_LIVE_VIEWS, default="changes")
+    for stream in (watch, follow):
+        stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
     watch.add_argument("--max-files", type=int, help="files per micro-batch")
     _cleaning_options(watch)
+    add(_reports, "store", "output")
     _box_option(add(_audit, "table"))
     snapshot = add(_snapshot, "store", "output")
     snapshot.add_argument("--category")
     snapshot.add_argument("--mmsi", type=int)
-    add(_history, "store", "output").add_argument("--mmsi", type=int)
+    history = add(_history, "store", "output")
+    history.add_argument("--mmsi", type=int)
+    history.add_argument("--first-date", metavar="DATE")
+    history.add_argument("--last-date", metavar="DATE")
     add(_stats, "store", "output")
-    _cleaning_options(add(_run, "input", "store", "output"))
+    add(_forecast, "store", "output").add_argument("--as-of", metavar="DATE", help="the day before the week")
+    reprocess = add(_reprocess, "input", "store")
+    reprocess.add_argument("--since-version", type=int, required=True, help="the store's version before these batches")
+    _cleaning_options(reprocess)
     add(_refresh_stats, "store", "summary")
     add(_recategorize, "input", "store")
     thin = add(_thin, "store")

@@ -26,10 +26,11 @@ class WriteConflictError(WakelineError):
 
 
 class AuditFailedError(WakelineError):
-    """A table failed the audit that a job requires it to pass."""
+    """A table failed the audit that a job requires it to pass. ``examples`` shows what is wrong."""
 
-    def __init__(self, path: str, failed_checks: dict[str, int], total_rows: int):
+    def __init__(self, path: str, failed_checks: dict[str, int], total_rows: int, examples: dict[str, list[dict]]):
         summary = ", ".join(f"{name} ({violations})" for name, violations in failed_checks.items())
         super().__init__(f"The {total_rows} rows at {path} have these violations: {summary}")
         self.failed_checks = failed_checks
         self.total_rows = total_rows
+        self.examples = examples

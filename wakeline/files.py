@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +22,6 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
-    def mounted(self) -> Path | None:
-        """The same place as an ordinary path, if it is on a mounted file system."""
-        scheme, _, location = str(self).partition(":")
-        return Path(location) if scheme == "file" else None
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -35,19 +29,24 @@ class SharedPath:
         self._fs.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """Sorted names of the folder's entries, hidden ones left out; none if it does not exist."""
-        return sorted(name for name, _ in self._entries())
-
-    def empty_files(self) -> list[str]:
-        """Sorted names of the zero-length files here, which Spark's readers pass over in silence."""
-        return sorted(name for name, is_empty in self._entries() if is_empty)
+        """Sorted names of the folder's visible entries; none if it does not exist. A file lists itself."""
+        paths = self._joined(self._fs.listStatus(self._path), "\0") if self.exists() else ""
+        names = (path.rpartition("/")[2] for path in paths.split("\0") if path)
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest entry name that matches a glob pattern, found without fetching all the others."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
-        entries = self._fs.globStatus(SharedPath(self._spark, f"{folder}/{pattern}")._path)
+        entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def find_below(self, pattern: str, separator: str) -> str:
+        """The joined paths of the entries at any depth whose names match. The file system does the search."""
+        found, parents = [], ""
+        while self._glob(f"{parents}*"):
+            found.append(self._joined(self._glob(parents + pattern), separator))
+            parents += "*/"
+        return separator.join(filter(None, found))
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -67,16 +66,15 @@ class SharedPath:
         """Rename, unless the target exists. Tells whether it happened."""
         return not target.exists() and self._fs.rename(self._path, target._path)
 
-    def _entries(self) -> list[tuple[str, bool]]:
-        """Each visible entry's name, and whether it is an empty file. A file lists itself."""
-        if not self.exists():
-            return []
-        if (mounted := self.mounted()) is not None and mounted.is_dir():
-            # Listed directly, since the JVM bridge takes a millisecond per entry.
-            visible = (entry for entry in mounted.iterdir() if not entry.name.startswith(_HIDDEN))
-            return [(entry.name, entry.is_file() and entry.stat().st_size == 0) for entry in visible]
-        entries = ((e.getPath().getName(), e.getLen() == 0 and e.isFile()) for e in self._fs.listStatus(self._path))
-        return [(name, is_empty) for name, is_empty in entries if not name.startswith(_HIDDEN)]
+    def _glob(self, pattern: str):
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+        return self._fs.globStatus(SharedPath(self._spark, f"{folder}/{pattern}")._path)
+
+    def _joined(self, entries, separator: str) -> str:
+        """The entries' paths as one text, since the JVM bridge takes a millisecond per call."""
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        return jvm.scala.Predef.genericWrapArray(paths).mkString(separator)
 
 
 class TemporaryFolder(SharedPath):

@@ -12,8 +12,8 @@ from wakeline.operators.sequences import NEXT, PREVIOUS, find_runs, neighbour_in
 EDGES = ("lat_min", "lat_max", "lon_min", "lon_max")
 
 
-def of_kind(areas: DataFrame, kind: str) -> DataFrame:
-    return areas.where(F.col("area_kind") == kind)
+def of_kind(areas: DataFrame, *kinds: str) -> DataFrame:
+    return areas.where(F.col("area_kind").isin(*kinds))
 
 
 def in_areas(positions: DataFrame, areas: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -87,6 +87,42 @@ def area_visits(tracks: DataFrame, areas: DataFrame, max_gap: int = 6 * HOUR) ->
     )
 
 
+def daily_occupancy(visits: DataFrame) -> DataFrame:
+    """From ``area_visits``, per area and UTC date: vessels, arrivals, the most at once and when, and their hours.
+
+    A vessel is present from its first report to its last, both included. Comings and goings are netted per
+    second before they are summed up, so even the busiest port has at most 86,401 rows a day in a window.
+    """
+    first, last, midnight = F.unix_seconds("first_time"), F.unix_seconds("last_time"), F.col("day") * DAY
+    days = F.explode(F.sequence(period_number("first_time", DAY), period_number("last_time", DAY)))
+    comes, goes = F.greatest(first, midnight), F.least(last + 1, midnight + DAY)
+    first_of_vessel = F.row_number().over(Window.partitionBy("area_id", "day", "mmsi").orderBy("first_time")) == 1
+    stays = visits.withColumn("day", days).withColumn("is_new_vessel", first_of_vessel)
+
+    events = stays.select("*", F.stack(F.lit(2), comes, F.lit(1), goes, F.lit(-1)).alias("second", "step"))
+    is_coming = F.col("step") == 1
+    seconds = events.groupBy("area_id", "day", "second").agg(
+        F.sum("step").alias("step"),
+        F.count_if(is_coming & F.col("is_new_vessel")).alias("vessels"),
+        F.count_if(is_coming & (first >= midnight)).alias("arrivals"),
+        F.sum(F.when(is_coming, F.least(last, midnight + DAY) - comes)).alias("stayed"),
+    )
+    present = F.sum("step").over(Window.partitionBy("area_id", "day").orderBy("second"))
+    return (
+        seconds.withColumn("present", present)
+        .groupBy("area_id", "day")
+        .agg(
+            F.date_from_unix_date(F.col("day").cast("int")).alias("report_date"),
+            F.sum("vessels").alias("vessel_count"),
+            F.sum("arrivals").alias("arrival_count"),
+            F.max("present").alias("peak_vessels"),
+            F.timestamp_seconds(F.min_by("second", F.struct(-F.col("present"), "second"))).alias("peak_time"),
+            (F.sum("stayed") / HOUR).alias("vessel_hours"),
+        )
+        .drop("day")
+    )
+
+
 def port_calls(tracks: DataFrame, areas: DataFrame) -> DataFrame:
     """Runs of a vessel's in-port reports at one port, as by ``find_runs``. The lowest id wins an overlap."""
     in_port = with_day(in_areas(tracks, of_kind(areas, "port"))).repartition("mmsi", "day")

@@ -3,6 +3,8 @@
 Tables may hold their times as text in ``time_text`` or typed in ``report_time``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,17 @@ from wakeline.functions.telemetry import NOT_AVAILABLE, is_usable
 from wakeline.functions.text import digit_shape, matches
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, check_reports, drop_faulty
 from wakeline.operators.distribution import greatest_per_key, skew_join
+from wakeline.operators.ordering import number_rows
 from wakeline.schemas import TRACK_COLUMNS, TRACK_KEY, TRACK_VALUES
+from wakeline.sources.inputs import no_rows
 
 OVERALL = "overall"
 
+EVIDENCE_SCHEMA = """
+    section STRING, item_no BIGINT, item STRING, item_count BIGINT,
+    mmsi BIGINT, ship_name STRING, ship_category STRING, latitude DOUBLE, longitude DOUBLE
+"""
+
 _STORED_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
@@ -53,6 +62,38 @@ def audit(table: DataFrame, box: Box = OPERATING_BOX) -> DataFrame:
     )
 
 
+def evidence(table: DataFrame, checks: DataFrame, examples: int = 5) -> DataFrame:
+    """The ``checks`` of an ``audit`` and what a reader needs to follow them up, as rows of ``EVIDENCE_SCHEMA``.
+
+    The sections are ``check``, ``bad_time`` (the least malformed times), ``bad_category`` (all of them) and
+    ``sample`` (the first rows by key). ``item_count`` is the violations, the rows with that value, or for a
+    sample the rows of the table. Everything is numbered in ascending order, nulls last.
+    """
+    item = F.asc_nulls_last("item")
+
+    def first(rows: DataFrame, *order: str) -> DataFrame:
+        ascending = [F.asc_nulls_last(name) for name in order]
+        number = F.row_number().over(Window.partitionBy("section").orderBy(*ascending))
+        return rows.orderBy(*ascending).limit(examples).withColumn("item_no", number)
+
+    def counted(section: str, rows: DataFrame, value: str) -> DataFrame:
+        values = rows.groupBy(F.lit(section).alias("section"), F.col(value).alias("item"))
+        return values.agg(F.count("*").alias("item_count"))
+
+    verdicts = checks.selectExpr("'check' AS section", "check_name AS item", "violations AS item_count")
+    others = ("ship_name", "ship_category", "latitude", "longitude")
+    rows = with_time_text(table).selectExpr("'sample' AS section", "mmsi", "time_text AS item", *others)
+    miscategorised = table.where(~is_category(F.col("ship_category")))
+    sections = (
+        verdicts.withColumn("item_no", F.row_number().over(Window.partitionBy("section").orderBy(item))),
+        first(counted("bad_time", with_time_text(table.where(_is_malformed(table))), "time_text"), "item"),
+        number_rows(counted("bad_category", miscategorised, "ship_category"), "item_no", [item]),
+        first(rows, "mmsi", "item", *others).withColumn("item_count", table.agg(F.count("*")).scalar()),
+    )
+    blank = no_rows(table.sparkSession, EVIDENCE_SCHEMA)
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sections, blank)
+
+
 def with_time_text(table: DataFrame) -> DataFrame:
     """The table with ``time_text``, written out from ``report_time`` if its times are typed."""
     return table if "time_text" in table.columns else table.withColumn("time_text", utc_text("report_time"))

@@ -156,14 +156,14 @@ def newest_batch_wins(clean: DataFrame) -> DataFrame:
 
 def rows_to_load(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """``newest_batch_wins(clean_messages(messages))``, with one shuffle less."""
-    winners = _winners(valid_reports(messages, rules))
+    winners = greatest_per_key(valid_reports(messages, rules), TRACK_KEY, F.struct("batch_id", F.bitwise_not("seq")))
     return categorize(with_type_code(winners, vessel_types(messages))).select(*TRACK_COLUMNS)
 
 
-def flat_rows_to_load(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Like ``rows_to_load``, for reports that are already flat and carry their own type code."""
+def clean_flat_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Like ``clean_messages``, for reports that are already flat and carry their own type code."""
     valid = drop_faulty(reports, rules).select("seq", *REPORT_KEY, *REPORT_VALUES, "ship_type_code")
-    return categorize(_winners(valid)).select(*TRACK_COLUMNS)
+    return categorize(first_per_second(valid)).select("batch_id", *TRACK_COLUMNS)
 
 
 def type_history(messages: DataFrame, known_types: DataFrame | None = None) -> DataFrame:
@@ -199,8 +199,3 @@ def clean_with_carried_types(
     )
     typed = skew_join(first_per_second(valid_reports(messages, rules)), in_force, ["batch_id", "mmsi"], "left")
     return categorize(typed).select("batch_id", *TRACK_COLUMNS, "type_batch_id")
-
-
-def _winners(valid: DataFrame) -> DataFrame:
-    """Per vessel and second, the first report of the newest batch."""
-    return greatest_per_key(valid, TRACK_KEY, F.struct("batch_id", F.bitwise_not("seq")))

@@ -16,6 +16,8 @@ from wakeline.scratch import materialize
 # How a 64-bit position is cut into blocks and blocks of blocks. None has more than 65,536 entries.
 _BLOCK_BITS = (16, 16, 16)
 
+COLLECTED_BLOCKS = 100_000
+
 
 def earlier_rows(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """A frame of all rows of the group that come before the current one."""
@@ -27,16 +29,24 @@ def total_before(amount: str, group: Sequence[str], order: Sequence[str]) -> Col
     return F.coalesce(F.sum(amount).over(earlier_rows(group, order)), F.lit(0))
 
 
-def with_offsets(blocks: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+def with_offsets(
+    blocks: DataFrame, order: Sequence[str], group: Sequence[str] = (), collect_at_most: int = COLLECTED_BLOCKS
+) -> DataFrame:
     """Add to each block's ``count`` the ``offset``: the rows in its group's earlier blocks. Ready to join.
 
-    Without groups, blocks must be few by nature: one per task, file split or calendar day.
+    Without groups, few blocks are summed up here and broadcast. More are summed up in ranges on the cluster.
     """
     if group:
         return broadcast_if_small(blocks.withColumn("offset", total_before("count", group, order)))
-    sizes = blocks.toArrow().sort_by([(name, "ascending") for name in order])
-    offsets = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
-    return F.broadcast(blocks.sparkSession.createDataFrame(sizes.append_column("offset", offsets)))
+    sizes = blocks.limit(collect_at_most + 1).toArrow().sort_by([(name, "ascending") for name in order])
+    if len(sizes) <= collect_at_most:
+        offsets = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+        return F.broadcast(blocks.sparkSession.createDataFrame(sizes.append_column("offset", offsets)))
+    tasks = min(collect_at_most, blocks.sparkSession.sparkContext.defaultParallelism)
+    ranged = materialize(blocks.repartitionByRange(tasks, *order).withColumn("_span", F.spark_partition_id()))
+    totals = with_offsets(ranged.groupBy("_span").agg(F.sum("count").alias("count")), ["_span"]).drop("count")
+    offset = F.col("offset") + total_before("count", ["_span"], order)
+    return ranged.join(totals, "_span").select(*blocks.columns, offset.alias("offset"))
 
 
 def number_as_read(rows: DataFrame, name: str, block: Sequence[str], group: Sequence[str] = ()) -> DataFrame:

@@ -1,35 +1,51 @@
 """Loading deliveries into the track table.
 
 Inside a batch the first valid report of a vessel and second wins. Across batches the newest wins, and any
-batch replaces a stored row, however late it comes. Loading the same input again changes nothing.
+batch replaces a stored row, however late it comes. Loading the same input again changes no row.
+
+Every load writes a report with a row per batch or file. Rows, report and quarantine take effect together.
 """
 
-import json
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wakeline.files import SharedPath
-from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, flat_rows_to_load, rows_to_load
-from wakeline.operators.distribution import in_fewer_tasks
+from wakeline.functions.categories import OTHER
+from wakeline.operators import cleaning
+from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
+from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.feed_quality import DROP_REASONS, cleaning_funnel, cleaning_report
-from wakeline.schemas import MESSAGE_COLUMNS
+from wakeline.operators.ordering import with_offsets
+from wakeline.plans.inspection import KNOWN_TYPES
+from wakeline.schemas import LOAD_KEY, MESSAGE_COLUMNS, TRACK_KEY
 from wakeline.scratch import materialize, scratch_scope
-from wakeline.sources import json_feed
+from wakeline.sources import deliveries, json_feed
 from wakeline.sources.csv_reports import read_csv_files
-from wakeline.sources.track_store import TrackStore
-from wakeline.sources.versions import publishing
+from wakeline.sources.table import Table
+from wakeline.sources.track_store import Load, TrackStore
 
 CSV_RULES = CleaningRules(day_first=True)
 
+REPORTS, QUARANTINE = "reports", "quarantine"
+
+_FUNNEL = ("message_count", "position_count", *DROP_REASONS, "kept_count")
+_BY_CATEGORY = {category: f"{category.lower()}_count" for category in ("Cargo", "Tanker", "Fishing", OTHER)}
+_COUNTS = (*_FUNNEL, *_BY_CATEGORY.values())
+_REPORT_SCHEMA = ", ".join(
+    ["source STRING, load_id BIGINT, file_name STRING, is_readable BOOLEAN"]
+    + [f"{name} BIGINT" for name in (*_COUNTS, "stored_rows")]
+)
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did.
+    """What a load did in all. ``read_load_reports`` has the figures of each batch and file.
 
     ``dropped`` counts reports by cleaning rule, and as ``superseded`` those that a later batch of the same
     load replaced. ``quarantine_path`` is a Parquet table of the input that could not be read.
@@ -39,76 +55,165 @@ class LoadReport:
     dropped: dict[str, int]
     loaded_by_category: dict[str, int]
     rows_stored: int
-    quarantine_path: str
+    quarantine_path: str | None
 
 
-@scratch_scope()
-def upsert_batches(messages: DataFrame, store: TrackStore, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Clean decoded batches and apply them all to the store in one write."""
-    store.upsert(materialize(rows_to_load(messages, rules)))
+def read_load_reports(spark: SparkSession, store_path: str) -> DataFrame:
+    """One row for every batch and file that was loaded: its funnel, its categories, and the store's size after it."""
+    return TrackStore(spark, store_path).attachments(REPORTS, _REPORT_SCHEMA)
+
 
+def quarantined_files(spark: SparkSession, store_path: str) -> DataFrame:
+    """``file_name, reason`` of the files that any load into the store could not read."""
+    listed = TrackStore(spark, store_path).attachments(QUARANTINE, json_feed.QUARANTINE_SCHEMA)
+    return listed.where(F.isnotnull("reason")).distinct()
 
-def ingest_messages(messages: DataFrame, store_path: str, rules: CleaningRules = DEFAULT_RULES) -> int:
-    """Load decoded batches, creating the store if need be. Returns the number of rows it then holds."""
-    store = TrackStore(messages.sparkSession, store_path)
-    upsert_batches(messages, store, rules)
+
+def upsert_batches(messages: DataFrame, store: TrackStore, rules: CleaningRules = DEFAULT_RULES) -> int:
+    """Apply decoded batches in one write, without a report. Returns the number of rows then stored."""
+    store.finish_load(store.begin_load(_keyed_by_load(cleaning.clean_messages(messages, rules))))
     rows_stored = store.row_count()
     log.info("%s now holds %d rows", store.path, rows_stored)
     return rows_stored
 
 
 @scratch_scope()
+def ingest_messages(
+    messages: DataFrame, store_path: str, rules: CleaningRules = DEFAULT_RULES, types_path: str | None = None
+) -> LoadReport:
+    """Load decoded batches, creating the store if need be.
+
+    With ``types_path``, vessels keep their types from earlier batches and from that ``KNOWN_TYPES`` table,
+    which is brought up to date once the load has succeeded.
+    """
+    store, funnel = TrackStore(messages.sparkSession, store_path), cleaning_report(messages, rules)
+    if types_path is None:
+        return _summary(store, load_and_report(store, cleaning.clean_messages(messages, rules), funnel))
+    known = Table(messages.sparkSession, types_path, KNOWN_TYPES)
+    history = materialize(cleaning.type_history(messages, known.read_if_present()))
+    load = load_and_report(store, cleaning.clean_with_carried_types(messages, history, rules), funnel)
+    known.overwrite(cleaning.latest_types(history))
+    return _summary(store, load)
+
+
 def ingest_json_files(
-    spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = DEFAULT_RULES, by_name: bool = False
 ) -> LoadReport:
-    """Load a JSON array file, or a folder of them in name order. An unreadable file stops no other."""
-    decoded = materialize(json_feed.decode_files(json_feed.read_json_files(spark, input_path)))
-    messages = json_feed.file_messages(decoded)
-    unreadable = json_feed.unreadable_files(decoded).union(json_feed.empty_files(spark, input_path))
-    return _load(rows_to_load(messages, rules), cleaning_report(messages, rules), unreadable, store_path)
+    """Load JSON array files as ``deliveries.read_deliveries`` finds them. An unreadable file stops no other."""
+    files, store = deliveries.read_deliveries(spark, input_path, by_name), TrackStore(spark, store_path)
+    skipped = None if deliveries.is_archive(input_path) else deliveries.passed_over(spark, input_path)
+    return _summary(store, load_json_files(store, files, rules, skipped))
 
 
 @scratch_scope()
 def ingest_json_lines(lines: DataFrame, store_path: str, rules: CleaningRules = DEFAULT_RULES) -> LoadReport:
     """Load a log of ``line_no, line_text`` as one batch. ``json_feed.read_log_lines`` reads one from files."""
-    is_corrupt = F.col("line_kind") == "corrupt"
+    is_corrupt, store = F.col("line_kind") == "corrupt", TrackStore(lines.sparkSession, store_path)
     decoded = materialize(json_feed.decode_lines(lines).withColumn("line_text", F.when(is_corrupt, F.col("line_text"))))
     messages = decoded.where(F.col("line_kind") == "envelope").select(*MESSAGE_COLUMNS)
     corrupt = decoded.where(is_corrupt).select("line_no", "line_text")
-    return _load(rows_to_load(messages, rules), cleaning_report(messages, rules), corrupt, store_path)
+    clean = cleaning.clean_messages(messages, rules)
+    return _summary(store, load_and_report(store, clean, cleaning_report(messages, rules), corrupt))
 
 
 @scratch_scope()
 def ingest_csv_files(
-    spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = CSV_RULES
+    spark: SparkSession, input_path: str, store_path: str, rules: CleaningRules = CSV_RULES, by_name: bool = False
 ) -> LoadReport:
-    """Load a CSV file of flat reports, or a folder of them in name order. Dates are day first by default."""
-    records = materialize(in_fewer_tasks(read_csv_files(spark, input_path)))
+    """Load CSV files of flat reports, found and ordered like JSON files. Dates are day first by default."""
+    records, store = materialize(read_csv_files(spark, input_path, by_name)), TrackStore(spark, store_path)
     is_report = F.isnull("rejected_text")
-    rejected = records.where(~is_report).select(F.col("batch_id").alias("file_name"), "rejected_text")
-    rows = flat_rows_to_load(records.where(is_report), rules)
-    return _load(rows, cleaning_funnel(records, is_report, rules), rejected, store_path)
-
-
-def _load(rows: DataFrame, funnel: DataFrame, unreadable: DataFrame, store_path: str) -> LoadReport:
-    """Upsert the rows, and keep the quarantine and the report under ``<store>/_loads``."""
-    spark = rows.sparkSession
-    store = TrackStore(spark, store_path)
-    rows = materialize(rows)
-    store.upsert(rows)
-
-    counters = ("message_count", "kept_count", *DROP_REASONS)
-    messages_read, kept, *dropped = funnel.agg(*(F.zeroifnull(F.sum(name)) for name in counters)).first()
-    loaded = dict(sorted(rows.groupBy("ship_category").count().collect()))
-    with publishing(spark, f"{store_path}/_loads") as folder:
-        report = LoadReport(
-            messages_read=messages_read,
-            dropped={**dict(zip(DROP_REASONS, dropped)), "superseded": kept - sum(loaded.values())},
-            loaded_by_category=loaded,
-            rows_stored=store.row_count(),
-            quarantine_path=f"{folder}/quarantine",
+    rejected = records.where(~is_report).select("batch_id.file_name", "rejected_text")
+    if not deliveries.is_archive(input_path):
+        rejected = rejected.unionByName(deliveries.hidden_files(spark, input_path), allowMissingColumns=True)
+    clean = cleaning.clean_flat_reports(records.where(is_report), rules)
+    return _summary(store, load_and_report(store, clean, cleaning_funnel(records, is_report, rules), rejected))
+
+
+@scratch_scope()
+def load_json_files(
+    store: TrackStore,
+    files: DataFrame,
+    rules: CleaningRules,
+    skipped: DataFrame | None = None,
+    progress: Mapping[str, int] | None = None,
+) -> Load:
+    """Load rows of ``file_id, file_name, body``. The ``skipped`` files join the unreadable ones in the quarantine."""
+    decoded = materialize(json_feed.decode_files(files.withColumn("batch_id", deliveries.file_batch())), store.spark)
+    messages, unreadable = json_feed.file_messages(decoded), json_feed.unreadable_files(decoded)
+    without_messages = decoded.where(F.isnull("seq")).select("batch_id", "is_readable")
+    funnel = cleaning_report(messages, rules).unionByName(without_messages, allowMissingColumns=True)
+    quarantine = unreadable if skipped is None else unreadable.union(skipped)
+    return load_and_report(store, cleaning.clean_messages(messages, rules), funnel, quarantine, progress)
+
+
+@scratch_scope()
+def load_and_report(
+    store: TrackStore,
+    clean: DataFrame,
+    funnel: DataFrame,
+    quarantine: DataFrame | None = None,
+    progress: Mapping[str, int] | None = None,
+) -> Load:
+    """Upsert clean batches, together with their report, their quarantine and the caller's ``progress``."""
+    load = store.begin_load(_keyed_by_load(clean))
+    _report(store, load.batches, _keyed_by_load(funnel)).write.parquet(load.attachment(REPORTS))
+    if quarantine is not None:
+        quarantine.write.parquet(load.attachment(QUARANTINE))
+    store.finish_load(load, progress)
+    return load
+
+
+def _keyed_by_load(rows: DataFrame) -> DataFrame:
+    """``LOAD_KEY`` in place of ``batch_id``, which is a number or a ``deliveries.file_batch``."""
+    if isinstance(rows.schema["batch_id"].dataType, StructType):
+        return rows.select("batch_id.*", "*").drop("batch_id")
+    return rows.withColumnRenamed("batch_id", "load_id").withColumn("file_name", F.lit(None).cast("string"))
+
+
+def _report(store: TrackStore, batches: DataFrame, funnel: DataFrame) -> DataFrame:
+    """A key that the store lacks makes it grow with the first batch that has it."""
+    stored = store.read_if_present(store.partitions_of(batches) if store.exists() else []).select(*TRACK_KEY)
+    held = stored.join(broadcast_if_small(batches.select(*TRACK_KEY)), list(TRACK_KEY), "left_semi")
+    firsts = (
+        batches.select(*TRACK_KEY, *LOAD_KEY)
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(*TRACK_KEY)
+        .agg(F.min(F.struct(*LOAD_KEY)).alias("first"))
+    )
+    inserts = firsts.select("first.*", F.lit(1).alias("count")).where(F.isnotnull("load_id"))
+    categories = batches.select(
+        *LOAD_KEY, *((F.col("ship_category") == kind).cast("int").alias(name) for kind, name in _BY_CATEGORY.items())
+    )
+    is_readable = F.bool_and("is_readable") if "is_readable" in funnel.columns else F.lit(None)
+    loads = (
+        funnel.unionByName(categories, allowMissingColumns=True)
+        .unionByName(inserts, allowMissingColumns=True)
+        .groupBy(*LOAD_KEY)
+        .agg(
+            F.coalesce(is_readable, F.lit(True)).alias("is_readable"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in (*_COUNTS, "count")),
         )
-        unreadable.write.parquet(report.quarantine_path)
-        SharedPath(spark, f"{folder}/report.json").create(json.dumps(asdict(report), indent=1))
-    log.info("Loaded into %s: %s", store.path, report)
-    return report
+    )
+    source = F.when(F.isnull("file_name"), "batch").otherwise("file")
+    stored_rows = store.row_count() + F.col("offset") + F.col("count")
+    return with_offsets(loads, LOAD_KEY).select(
+        source.alias("source"), *LOAD_KEY, "is_readable", *_COUNTS, stored_rows.alias("stored_rows")
+    )
+
+
+def _summary(store: TrackStore, load: Load) -> LoadReport:
+    report = store.spark.read.schema(_REPORT_SCHEMA).parquet(load.attachment(REPORTS))
+    totals = (F.zeroifnull(F.sum(name)) for name in ("message_count", "kept_count", *DROP_REASONS))
+    rows_stored, messages_read, kept, *dropped = report.agg(F.max("stored_rows"), *totals).first()
+    winners = load.batches.groupBy(*TRACK_KEY).agg(F.max_by("ship_category", F.struct(*LOAD_KEY)).alias("category"))
+    loaded = dict(sorted(winners.groupBy("category").count().collect()))
+    summary = LoadReport(
+        messages_read=messages_read,
+        dropped={**dict(zip(DROP_REASONS, dropped)), "superseded": kept - sum(loaded.values())},
+        loaded_by_category=loaded,
+        rows_stored=store.row_count() if rows_stored is None else rows_stored,
+        quarantine_path=load.attachment(QUARANTINE) if load.has(QUARANTINE) else None,
+    )
+    log.info("Loaded into %s: %s", store.path, summary)
+    return summary

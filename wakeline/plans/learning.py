@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.files import SharedPath
 from wakeline.functions.clock import DAY, plus_seconds
-from wakeline.models import category, forecast, next_port, position
+from wakeline.models import arrival, category, forecast, next_port, position
 from wakeline.models.evaluation import SCORE_SCHEMA, is_held_out
 from wakeline.operators.areas import port_trips
 from wakeline.operators.fleet import newest_time
@@ -67,6 +67,18 @@ def learn_next_ports(tracks: DataFrame, areas: DataFrame, output_path: str, test
     return predictions.select("mmsi", "depart_time", "from_area_id", "to_area_id", "predicted_area_id")
 
 
+def learn_arrival_times(tracks: DataFrame, areas: DataFrame, output_path: str, test_days: int = 30) -> DataFrame:
+    """Learn from trips that ended before the last ``test_days``, and predict along those that began in them."""
+    cutoff = plus_seconds(newest_time(tracks), -test_days * DAY)
+    trips = materialize(port_trips(tracks, areas).withColumn("cutoff", cutoff))
+    cases = materialize(arrival.arrival_cases(tracks, areas, trips))
+    training = cases.where(F.col("arrive_time") <= F.col("cutoff"))
+    predictions = materialize(arrival.predict(cases.where(F.col("depart_time") > F.col("cutoff")), training))
+    with publishing(tracks.sparkSession, output_path) as folder:
+        _report(arrival.evaluate(predictions, training), folder)
+    return predictions.select("mmsi", "report_time", "to_area_id", "actual_hours", "predicted_hours")
+
+
 def backtest_traffic_forecast(tracks: DataFrame, output_path: str) -> DataFrame:
     """Forecast the table's last week from the weeks before it, beside what really happened."""
     week = forecast.forecast_week(tracks, backtest=True)

@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages, newest_batch_wins
+from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages
+from wakeline.operators.feed_quality import cleaning_report
+from wakeline.plans.ingest import load_and_report
 from wakeline.schemas import TRACK_KEY
 from wakeline.scratch import materialize, scratch_scope
 from wakeline.sources.inputs import few_rows
@@ -26,10 +28,9 @@ class LedgeredLoad:
     """Loads batches in steps, keeping a ledger of what each batch inserted and replaced.
 
     A step has three parts. ``begin`` counts against the untouched store and saves the counts as unfinished
-    entries, ``write`` upserts, and ``finish`` marks the entries finished. After a stop, a new instance
-    finds the unfinished entries and repeats only the upsert, which is harmless. It never counts them
-    again, so rows of the interrupted attempt cannot turn inserts into replacements. Only the entries of
-    the current step, one per batch, are ever collected.
+    entries, ``write`` upserts, and ``finish`` marks the entries finished. The store notes with its rows which
+    version of the ledger they belong to, so after a stop a new instance knows whether the write landed, and
+    no batch is counted or reported twice. Only the entries of the current step are ever collected.
     """
 
     def __init__(self, messages: DataFrame, store_path: str, ledger_path: str, rules: CleaningRules = DEFAULT_RULES):
@@ -37,6 +38,8 @@ class LedgeredLoad:
         self._rules = rules
         self._store = TrackStore(messages.sparkSession, store_path)
         self._ledger = Table(messages.sparkSession, ledger_path, LEDGER_LAYOUT)
+        self._mark = f"version of ledger {self._ledger.path}"
+        self._begun: DataFrame | None = None
 
     def run(self, batches_per_step: int = BATCHES_PER_STEP) -> DataFrame:
         """Load every batch that is not finished yet, in ``batch_id`` order, and return the ledger.
@@ -61,6 +64,8 @@ class LedgeredLoad:
 
     def begin(self, max_batches: int) -> DataFrame | None:
         """The clean rows of any interrupted batches and of up to ``max_batches`` more; None when done."""
+        if self._store.progress.get(self._mark) == self._ledger.version:
+            self.finish()
         entries = self._ledger.read_if_present()
         interrupted = entries.where(~F.col("is_finished")).collect()
         waiting = self._messages.select("batch_id").distinct().join(entries, "batch_id", "left_anti")
@@ -69,15 +74,15 @@ class LedgeredLoad:
         if not batch_ids:
             return None
 
-        batches = self._messages.where(F.col("batch_id").isin(batch_ids))
-        clean = materialize(clean_messages(batches, self._rules))
-        # The interrupted write may or may not have landed, but its entries tell the size it leads to.
+        self._begun = self._messages.where(F.col("batch_id").isin(batch_ids))
+        clean = materialize(clean_messages(self._begun, self._rules))
         size = max(entry.stored_rows for entry in interrupted) if interrupted else self._store.row_count()
         self._ledger.overwrite(entries.union(self._new_entries(new_ids, clean, size)))
         return clean
 
     def write(self, clean: DataFrame) -> None:
-        self._store.upsert(newest_batch_wins(clean))
+        funnel = cleaning_report(self._begun, self._rules)
+        load_and_report(self._store, clean, funnel, progress={self._mark: self._ledger.version})
 
     def finish(self) -> None:
         self._ledger.overwrite(self._ledger.read().withColumn("is_finished", F.lit(True)))

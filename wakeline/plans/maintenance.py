@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from wakeline.errors import ConstraintError
 from wakeline.functions.clock import MINUTE, day_number
 from wakeline.operators import audit, upkeep
-from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, vessel_types
+from wakeline.operators.changes import AFTER, BEFORE, DELETE, INSERT, differences
+from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, rows_to_load, vessel_types
+from wakeline.operators.distribution import broadcast_if_small
 from wakeline.plans.verify import audit_rows
-from wakeline.schemas import TRACK_KEY
+from wakeline.schemas import TRACK_COLUMNS, TRACK_KEY
 from wakeline.scratch import materialize
 from wakeline.sources.track_store import TrackStore
 from wakeline.sources.versions import publishing
@@ -33,6 +35,36 @@ def recategorize_store(messages: DataFrame, store_path: str) -> DataFrame:
     return changes
 
 
+def reprocess_store(
+    before_loads: DataFrame, messages: DataFrame, store_path: str, used: CleaningRules, intended: CleaningRules
+) -> DataFrame:
+    """Make a store what it would be had ``messages`` been loaded under the ``intended`` rules.
+
+    ``before_loads`` is the table as it was before, such as an earlier version of the store, and ``messages``
+    are all batches loaded since. Only keys on which the two sets of rules disagree are touched, in one write.
+    Returns the rows that were ``removed``, ``added`` or ``changed``; none if the store was already right.
+    """
+    store, key = TrackStore(messages.sparkSession, store_path), list(TRACK_KEY)
+    disputed = differences(rows_to_load(messages, used), rows_to_load(messages, intended))
+    disputed = materialize(disputed.where(F.col("change_type") != BEFORE))
+    is_withdrawn = F.col("change_type") == DELETE
+    restored = before_loads.join(disputed.where(is_withdrawn), key, "left_semi")
+    right = disputed.where(~is_withdrawn).select(*TRACK_COLUMNS).unionByName(restored)
+    disputed_dates, disputed_keys = store.partitions_of(disputed), broadcast_if_small(disputed.select(key))
+
+    def disputed_rows() -> DataFrame:
+        return store.read(disputed_dates).join(disputed_keys, key, "left_semi")
+
+    wrong = disputed_rows()
+    due = materialize(differences(wrong, right))
+    if dates := store.partitions_of(due):
+        others = store.read(dates).join(broadcast_if_small(due.select(key)), key, "left_anti")
+        arriving = due.where(F.col("change_type").isin(INSERT, AFTER)).drop("change_type")
+        store.replace(others.unionByName(arriving), dates)
+    done = differences(wrong, disputed_rows()).where(F.col("change_type") != BEFORE)
+    return done.replace({DELETE: "removed", INSERT: "added", AFTER: "changed"}, subset="change_type")
+
+
 def thin_old_tracks(
     spark: SparkSession,
     store_path: str,

@@ -10,7 +10,7 @@ from wakeline.errors import VesselNotFoundError
 from wakeline.operators import fleet, traffic
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, position_reports
 from wakeline.operators.statistics import DOCUMENT_SCHEMA, statistics_document
-from wakeline.plans.ingest import upsert_batches
+from wakeline.plans.ingest import LoadReport, ingest_messages
 from wakeline.plans.verify import AuditResult, audit_rows
 from wakeline.schemas import MESSAGE_SCHEMA
 from wakeline.scratch import materialize
@@ -37,12 +37,19 @@ def publish_active_vessels(
     return listed
 
 
-def publish_vessel_history(spark: SparkSession, store_path: str, output_path: str, mmsi: int) -> DataFrame:
+def publish_vessel_history(
+    spark: SparkSession,
+    store_path: str,
+    output_path: str,
+    mmsi: int,
+    first_date: str | None = None,
+    last_date: str | None = None,
+) -> DataFrame:
     """Publish one vessel's track as JSON records in time order, and return it with its points numbered.
 
     Raises ``VesselNotFoundError`` for a vessel without rows and ``MissingTableError`` without a table.
     """
-    reports = fleet.for_vessel(read_tracks(spark, store_path), mmsi)
+    reports = fleet.for_vessel(read_tracks(spark, store_path, first_date, last_date), mmsi)
     track = materialize(reports.select("mmsi", *fleet.HISTORY_COLUMNS).hint("rebalance", "report_time"))
     if not fleet.vessel_exists(track, mmsi):
         raise VesselNotFoundError(f"No reports of vessel {mmsi} in {store_path}")
@@ -59,9 +66,11 @@ def publish_fleet_stats(spark: SparkSession, store_path: str, output_path: str)
     return read_records(spark, folder, DOCUMENT_SCHEMA)
 
 
-def export_track_histories(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
+def export_track_histories(
+    spark: SparkSession, store_path: str, output_path: str, first_date: str | None = None, last_date: str | None = None
+) -> DataFrame:
     """Publish all tracks as JSON records, in order of vessel and time across the files. Returns them read back."""
-    histories = fleet.track_histories(read_tracks(spark, store_path))
+    histories = fleet.track_histories(read_tracks(spark, store_path, first_date, last_date))
     with publishing(spark, output_path) as folder:
         write_records(histories, folder)
     return read_records(spark, folder, f"mmsi BIGINT, point_no BIGINT, {HISTORY_RECORD}")
@@ -83,27 +92,32 @@ def publish_heatmap(spark: SparkSession, store_path: str, output_path: str) -> D
 
 
 def load_verify_publish(
-    spark: SparkSession, input_path: str, store_path: str, output_path: str, rules: CleaningRules = DEFAULT_RULES
-) -> AuditResult:
+    spark: SparkSession,
+    input_path: str,
+    store_path: str,
+    output_path: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    types_path: str | None = None,
+) -> tuple[LoadReport, AuditResult]:
     """The whole run: load a Parquet table of messages, audit the store, then publish the dashboard.
 
     The check results always go to ``<output>/audit``. Snapshot and statistics go to ``<output>/dashboard``
     together, and only if the audit passes; otherwise ``AuditFailedError`` is raised and the previous
     dashboard stays as it was.
     """
-    store = TrackStore(spark, store_path)
-    upsert_batches(read_parquet(spark, input_path, MESSAGE_SCHEMA), store, rules)
+    report = ingest_messages(read_parquet(spark, input_path, MESSAGE_SCHEMA), store_path, rules, types_path)
 
+    store = TrackStore(spark, store_path)
     tracks = store.read()
     result = audit_rows(tracks, store.path, rules.box)
     with publishing(spark, f"{output_path}/audit") as folder:
-        write_records(result.checks, folder)
+        write_records(result.checks.coalesce(1), folder)
     result.require_pass()
 
     with publishing(spark, f"{output_path}/dashboard") as folder:
         write_records(fleet.snapshot(tracks).orderBy(*fleet.LIST_ORDER), f"{folder}/snapshot")
         write_records(statistics_document(tracks), f"{folder}/statistics")
-    return result
+    return report, result
 
 
 def read_dashboard(spark: SparkSession, output_path: str) -> tuple[DataFrame, DataFrame]:

@@ -37,7 +37,7 @@ def refresh_cell_sketches(spark: SparkSession, store_path: str, summary_path: st
 def _refresh(
     spark: SparkSession, store_path: str, summary: Table, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Summarise afresh just the dates that were written since the store version the summary last saw.
+    """Summarise afresh just the dates that changed since the store version the summary last saw.
 
     A refresh that was skipped or that failed is made up for by the next. A plain Parquet table has no
     versions, so it is summarised whole.
@@ -46,7 +46,7 @@ def _refresh(
     seen, progress = summary.progress.get("store_version", 0), {"store_version": store.version}
     if not 0 < seen <= store.version:
         summary.overwrite(summarise(read_tracks(spark, store_path)), progress)
-    elif dates := store.partitions(changed_after=seen):
+    elif dates := store.partitions_changed_since(seen):
         months = {date.rpartition("-")[0] for date in dates}
         unchanged = summary.read(months).where(~F.col("report_date").cast("string").isin(dates))
         summary.replace(unchanged.unionByName(summarise(store.read(dates))), months, progress)

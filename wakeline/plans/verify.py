@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.errors import AuditFailedError
 from wakeline.functions.geo import OPERATING_BOX, Box
-from wakeline.operators.audit import OVERALL, audit
-from wakeline.scratch import materialize
+from wakeline.operators.audit import OVERALL, audit, evidence
+from wakeline.sources.inputs import few_rows
 from wakeline.sources.track_store import read_any_tracks
 
 log = logging.getLogger(__name__)
@@ -22,14 +22,29 @@ class AuditResult:
     total_rows: int
     failed_checks: dict[str, int]
     checks: DataFrame
+    table: DataFrame
 
     @property
     def passed(self) -> bool:
         return not self.failed_checks
 
+    def evidence(self) -> DataFrame:
+        """The checks, with example bad times, all bad categories and sample rows of the audited table."""
+        return evidence(self.table, self.checks)
+
+    def examples(self, per_section: int = 20) -> dict[str, list[dict]]:
+        """The first entries of each section of the ``evidence``, for a log or a terminal."""
+        shown = self.evidence().where(f"section != 'check' AND item_no <= {per_section}")
+        sections: dict[str, list[dict]] = {}
+        for row in sorted(shown.collect(), key=lambda row: (row.section, row.item_no)):
+            sample = {"time": row.item, **dict(list(row.asDict().items())[4:])}
+            entry = sample if row.section == "sample" else {"value": row.item, "rows": row.item_count}
+            sections.setdefault(row.section, []).append(entry)
+        return sections
+
     def require_pass(self) -> None:
         if not self.passed:
-            raise AuditFailedError(self.path, self.failed_checks, self.total_rows)
+            raise AuditFailedError(self.path, self.failed_checks, self.total_rows, self.examples())
 
 
 def audit_table(spark: SparkSession, path: str, box: Box = OPERATING_BOX) -> AuditResult:
@@ -39,8 +54,8 @@ def audit_table(spark: SparkSession, path: str, box: Box = OPERATING_BOX) -> Aud
 
 def audit_rows(table: DataFrame, path: str, box: Box = OPERATING_BOX) -> AuditResult:
     """Audit rows already read from ``path``, so that a job can go on to use exactly what was audited."""
-    checks = materialize(audit(table, box))
-    outcomes = checks.collect()
+    outcomes = audit(table, box).collect()
+    checks = few_rows(table.sparkSession, outcomes, "check_name STRING, violations BIGINT, passed BOOLEAN")
     failed = {row.check_name: row.violations for row in outcomes if not row.passed and row.check_name != OVERALL}
     log.info("Audited %d rows at %s; failed checks: %s", outcomes[0].total_rows, path, failed or "none")
-    return AuditResult(path, outcomes[0].total_rows, failed, checks.drop("total_rows"))
+    return AuditResult(path, outcomes[0].total_rows, failed, checks, table)

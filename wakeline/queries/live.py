@@ -8,41 +8,59 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.plans.ingest import ingest_messages, read_load_reports, upsert_batches
 from wakeline.queries.loads import copy_of_tracks
+from wakeline.schemas import TRACK_KEY
 from wakeline.scratch import scratch_folder
-from wakeline.session import quick_listing
-from wakeline.sources.inputs import read_table
-from wakeline.sources.replay import deliver_in_parts, unpack_archive
+from wakeline.sources.inputs import read_table, table_path
+from wakeline.sources.journal import Journal
+from wakeline.sources.replay import deliver_in_halves, halves
 from wakeline.sources.table import Table
-from wakeline.sources.track_store import read_tracks
-from wakeline.streaming import fleet, health, ingest, sessions, traffic
+from wakeline.sources.track_store import TrackStore, read_tracks
+from wakeline.streaming import changes, fleet, health, ingest, sessions, traffic
 from wakeline.streaming.feeds import Feed
 
+# When the track table is replayed, one early report in this many comes late, with the second part.
+_LATE_EVERY = 100
+
 
 def stream_ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track table after the archived JSON files have arrived in a watched folder."""
-    archive, store_path = read_table(spark, data_dir, "json_files"), copy_of_tracks(spark, data_dir).path
-    feed = Feed(scratch_folder(spark), scratch_folder(spark))
-    is_early = F.col("file_id") <= archive.agg(F.percentile_approx("file_id", 0.5)).first()[0]
-    for arrivals in (archive.where(is_early), archive.where(~is_early)):
-        unpack_archive(arrivals, feed.folder, ".json")
-        with quick_listing(spark):
-            ingest.ingest_folder(spark, feed, store_path).awaitTermination()
+    store_path = copy_of_tracks(spark, data_dir).path
+    _watch_files(spark, data_dir, store_path)
     return read_tracks(spark, store_path)
 
 
+def report_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's report of every waiting batch and of every JSON file that arrived after them."""
+    store_path = copy_of_tracks(spark, data_dir).path
+    ingest_messages(read_table(spark, data_dir, "ais_messages"), store_path)
+    _watch_files(spark, data_dir, store_path)
+    return read_load_reports(spark, store_path)
+
+
+def stream_track_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that a follower of the store receives: its first rows, then what each batch did."""
+    store, path = copy_of_tracks(spark, data_dir), scratch_folder(spark)
+    feed = Feed(store.path, scratch_folder(spark))
+    for batches in halves(read_table(spark, data_dir, "ais_messages"), "batch_id"):
+        upsert_batches(batches, store)
+        changes.record_changes(spark, feed, path).awaitTermination()
+    return Table(spark, path, changes.CHANGES).read().drop("store_version", "file_name")
+
+
 def stream_active_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's latest position and type in the raw feed."""
     path = scratch_folder(spark)
-    for feed in _replay(spark, data_dir, "ais_messages"):
+    for feed in _replay(spark, data_dir, "ais_messages", "seq"):
         fleet.follow_active_vessels(spark, feed, path).awaitTermination()
-    return Table(spark, path, fleet.SNAPSHOT).read_if_present()
+    return Journal(spark, path, fleet.SNAPSHOT).read()
 
 
 def stream_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vessels per cell and category, once all reports have arrived."""
+    """Vessels per cell and category, once all reports have reached the store."""
     path = scratch_folder(spark)
-    for feed in _replay(spark, data_dir, "tracks"):
+    for feed in _growing_store(spark, data_dir):
         fleet.follow_density_grid(spark, feed, path).awaitTermination()
     return Table(spark, path, fleet.GRID).read_if_present()
 
@@ -50,15 +68,15 @@ def stream_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports and vessels per 10 minutes of the raw feed."""
     path = scratch_folder(spark)
-    for feed in _replay(spark, data_dir, "ais_messages"):
+    for feed in _replay(spark, data_dir, "ais_messages", "seq"):
         traffic.follow_traffic_trend(spark, feed, path).awaitTermination()
-    return Table(spark, path, traffic.TREND).read_if_present()
+    return Journal(spark, path, traffic.TREND).read()
 
 
 def stream_area_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessels that the raw feed places in restricted areas, per area and day."""
     path, areas = scratch_folder(spark), read_table(spark, data_dir, "watch_areas")
-    for feed in _replay(spark, data_dir, "ais_messages"):
+    for feed in _replay(spark, data_dir, "ais_messages", "seq"):
         traffic.follow_area_alerts(spark, feed, areas, path).awaitTermination()
     return Table(spark, path, traffic.ALERTS).read_if_present()
 
@@ -66,7 +84,7 @@ def stream_area_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of contact with a vessel, and whether it is still open."""
     path = scratch_folder(spark)
-    for feed in _replay(spark, data_dir, "tracks"):
+    for feed in _growing_store(spark, data_dir):
         sessions.follow_contact_sessions(spark, feed, path).awaitTermination()
     return Table(spark, path, sessions.SESSIONS).read_if_present()
 
@@ -74,14 +92,29 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the receiver's log, counted by outcome."""
     path, routed = scratch_folder(spark), Feed(scratch_folder(spark), scratch_folder(spark))
-    for feed in _replay(spark, data_dir, "json_lines"):
+    for feed in _replay(spark, data_dir, "json_lines", "line_no"):
         health.route_lines(spark, feed, routed.folder).awaitTermination()
         health.count_outcomes(spark, routed, path).awaitTermination()
     return Table(spark, path, health.OUTCOME_COUNTS).read_if_present()
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> Iterator[Feed]:
+def _watch_files(spark: SparkSession, data_dir: str, store_path: str) -> None:
+    for feed in _replay(spark, data_dir, "json_files", "file_id"):
+        ingest.ingest_folder(spark, feed, store_path).awaitTermination()
+
+
+def _replay(spark: SparkSession, data_dir: str, name: str, order: str) -> Iterator[Feed]:
     """Yield the same feed each time that more of the table has arrived in it."""
+    feed = Feed(table_path(scratch_folder(spark), name), scratch_folder(spark))
+    for _ in deliver_in_halves(read_table(spark, data_dir, name), order, feed.folder):
+        yield feed
+
+
+def _growing_store(spark: SparkSession, data_dir: str) -> Iterator[Feed]:
+    """Yield a feed of the same track store each time that more of the track table has been loaded into it."""
     feed = Feed(scratch_folder(spark), scratch_folder(spark))
-    for _ in deliver_in_parts(read_table(spark, data_dir, name), feed.folder, parts=2):
+    early, later = halves(read_table(spark, data_dir, "tracks"), "unix_seconds(report_time)")
+    is_late = F.xxhash64(*TRACK_KEY) % _LATE_EVERY == 0
+    for rows in (early.where(~is_late), later.union(early.where(is_late))):
+        TrackStore(spark, feed.folder).upsert(rows)
         yield feed

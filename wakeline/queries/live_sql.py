@@ -11,10 +11,61 @@ from wakeline.queries.shared_sql import (
     LEGS,
     LINE_MESSAGES,
     STORED,
+    STORED_MESSAGES,
+    TRACK_COLUMNS,
     UPDATED,
     seconds,
 )
 
+
+def _outcomes(messages: str) -> str:
+    """Every message with what became of it, which is null unless it is a position report."""
+    return f"""WITH {messages}, {CLEANING}
+    SELECT batch_id AS load_id, seq, mmsi, report_time, ship_category,
+        CASE WHEN reports.seq IS NULL OR fault IS NOT NULL THEN fault
+            WHEN seq = min(seq) OVER (PARTITION BY batch_id, fault, mmsi, report_time) THEN 'kept'
+            WHEN seq = min(seq) OVER (PARTITION BY batch_id, fault, mmsi, report_time, reports.ship_name, latitude,
+                longitude, reports.sog, reports.cog, reports.heading) THEN 'key_collision'
+            ELSE 'exact_duplicate' END AS outcome
+    FROM messages LEFT JOIN reports USING (batch_id, seq)"""
+
+
+_REASONS = ("bad_timestamp", "missing_coordinate", "outside_box", "missing_mmsi", "exact_duplicate", "key_collision")
+_TALLIES = {reason: f"outcome = '{reason}'" for reason in _REASONS} | {"kept_count": "outcome = 'kept'"}
+_TALLIES |= {
+    f"{category.lower()}_count": f"outcome = 'kept' AND ship_category = '{category}'"
+    for category in ("Cargo", "Tanker", "Fishing", "Other")
+}
+
+REPORT_LOADS = f"""
+WITH {STORED},
+loads AS (
+    SELECT DISTINCT 'batch' AS source, batch_id AS load_id, NULL AS file_name, true AS is_readable FROM ais_messages
+    UNION ALL SELECT 'file', file_id, file_name, CASE WHEN body IS NULL OR NOT json_valid(body) THEN false
+        ELSE json_type(body) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(body, '$[*]')) END
+    FROM json_files),
+outcomes AS (
+    SELECT 'batch' AS source, * FROM ({_outcomes(STORED_MESSAGES)})
+    UNION ALL SELECT 'file', * FROM ({_outcomes(FILE_MESSAGES)})),
+marked AS (
+    SELECT outcomes.*, outcome = 'kept' AND stored.mmsi IS NULL
+        AND row_number() OVER (PARTITION BY outcome, mmsi, report_time ORDER BY source, load_id) = 1 AS is_new
+    FROM outcomes LEFT JOIN stored USING (mmsi, report_time))
+SELECT source, load_id, file_name, is_readable, count(seq) AS message_count, count(outcome) AS position_count,
+    {", ".join(f"count(*) FILTER ({test}) AS {name}" for name, test in _TALLIES.items())},
+    ((SELECT count(*) FROM stored) + sum(count(*) FILTER (is_new)) OVER (ORDER BY source, load_id))::BIGINT
+        AS stored_rows
+FROM loads LEFT JOIN marked USING (source, load_id) GROUP BY source, load_id, file_name, is_readable"""
+
+STREAM_TRACK_CHANGES = f"""{CLEANED}, {STORED},
+history AS (
+    SELECT *, row_number() OVER versions AS place, lead(batch_id) OVER versions AS replaced_by
+    FROM (FROM clean UNION ALL SELECT NULL, * FROM stored)
+    WINDOW versions AS (PARTITION BY mmsi, report_time ORDER BY batch_id NULLS FIRST))
+SELECT batch_id, CASE WHEN batch_id IS NULL THEN 'initial' WHEN place = 1 THEN 'insert' ELSE 'after' END AS change_type,
+    {TRACK_COLUMNS} FROM history
+UNION ALL SELECT replaced_by, 'before', {TRACK_COLUMNS} FROM history WHERE replaced_by IS NOT NULL"""
+
 STREAM_INGEST_FOLDER = f"WITH {FILE_MESSAGES}, {CLEANING}, {UPDATED} SELECT * FROM updated"
 
 STREAM_ACTIVE_VESSELS = f"""{CLEANED},

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wakeline.errors import AuditFailedError
 from wakeline.operators.audit import repaired_rows
+from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wakeline.operators.distribution import on_all_cores
 from wakeline.operators.statistics import DOCUMENT_SCHEMA
 from wakeline.plans import ingest, maintenance, publish, summaries
 from wakeline.plans.ledger import LedgeredLoad
 from wakeline.scratch import materialize, scratch_folder
 from wakeline.sources.inputs import no_rows, read_table, table_path
-from wakeline.sources.replay import unpack_archive
 from wakeline.sources.track_store import TrackStore, read_tracks
 
 
@@ -22,9 +22,8 @@ def copy_of_tracks(spark: SparkSession, data_dir: str) -> TrackStore:
 
 def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store, loaded from the archived JSON files."""
-    landing, store_path = scratch_folder(spark), scratch_folder(spark)
-    unpack_archive(read_table(spark, data_dir, "json_files"), landing, ".json")
-    ingest.ingest_json_files(spark, landing, store_path)
+    store_path = scratch_folder(spark)
+    ingest.ingest_json_files(spark, table_path(data_dir, "json_files"), store_path)
     return read_tracks(spark, store_path)
 
 
@@ -37,17 +36,24 @@ def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store, loaded from the archived CSV files."""
-    landing, store_path = scratch_folder(spark), scratch_folder(spark)
-    unpack_archive(read_table(spark, data_dir, "csv_files"), landing, ".csv")
-    ingest.ingest_csv_files(spark, landing, store_path)
+    store_path = scratch_folder(spark)
+    ingest.ingest_csv_files(spark, table_path(data_dir, "csv_files"), store_path)
     return read_tracks(spark, store_path)
 
 
 def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track table after loading the waiting batches into it."""
-    store_path = copy_of_tracks(spark, data_dir).path
-    ingest.ingest_messages(read_table(spark, data_dir, "ais_messages"), store_path)
-    return read_tracks(spark, store_path)
+    store = copy_of_tracks(spark, data_dir)
+    ingest.upsert_batches(read_table(spark, data_dir, "ais_messages"), store)
+    return store.read()
+
+
+def reprocess_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes when batches that were loaded with dates month first are corrected to day first."""
+    messages, store = read_table(spark, data_dir, "ais_messages"), copy_of_tracks(spark, data_dir)
+    ingest.upsert_batches(messages, store)
+    before_loads, day_first = read_table(spark, data_dir, "tracks"), CleaningRules(day_first=True)
+    return maintenance.reprocess_store(before_loads, messages, store.path, DEFAULT_RULES, day_first)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def load_verify_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row about a whole run. The figures of the published dashboard are null if the audit failed."""
     store_path, output_path = copy_of_tracks(spark, data_dir).path, scratch_folder(spark)
     try:
-        outcome = publish.load_verify_publish(spark, table_path(data_dir, "ais_messages"), store_path, output_path)
+        _, outcome = publish.load_verify_publish(spark, table_path(data_dir, "ais_messages"), store_path, output_path)
         snapshot, document = publish.read_dashboard(spark, output_path)
     except AuditFailedError as failure:
         outcome = failure

@@ -10,9 +10,11 @@ from wakeline.queries.shared_sql import (
     LINE_MESSAGES,
     LOADED,
     STORED,
+    STORED_MESSAGES,
     TRACK_COLUMNS,
     UPDATED,
     category,
+    cleaning,
     parsed_time,
 )
 
@@ -63,6 +65,14 @@ SELECT * FROM loaded"""
 
 UPSERT_BATCHES = f"{CLEANED}, {UPDATED} SELECT * FROM updated"
 
+REPROCESS_STORE = f"""
+WITH wrong AS MATERIALIZED ({UPSERT_BATCHES}),
+corrected AS MATERIALIZED (WITH {STORED_MESSAGES}, {cleaning(day_first=True)}, {UPDATED} SELECT * FROM updated)
+SELECT 'removed' AS change_type, wrong.* FROM wrong ANTI JOIN corrected USING (mmsi, report_time)
+UNION ALL SELECT 'added', corrected.* FROM corrected ANTI JOIN wrong USING (mmsi, report_time)
+UNION ALL SELECT 'changed', fresh.*
+FROM (FROM corrected EXCEPT FROM wrong) fresh SEMI JOIN wrong USING (mmsi, report_time)"""
+
 RESUME_INTERRUPTED_LOAD = f"""{CLEANED}, {STORED},
 fates AS (
     SELECT batch_id, stored.mmsi IS NULL

@@ -18,6 +18,12 @@ def area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.area_visits(_tracks(spark, data_dir), _areas(spark, data_dir))
 
 
+def port_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How crowded each port and anchorage gets per day."""
+    berths = areas.of_kind(_areas(spark, data_dir), "port", "anchorage")
+    return areas.daily_occupancy(areas.area_visits(_tracks(spark, data_dir), berths))
+
+
 def port_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every voyage of up to 72 hours from one port to another."""
     return areas.port_trips(_tracks(spark, data_dir), _areas(spark, data_dir))

@@ -34,6 +34,22 @@ SELECT area_id, mmsi, min(report_time) AS first_time, max(report_time) AS last_t
         AS exit_time
 FROM numbered GROUP BY area_id, mmsi, run"""
 
+PORT_CONGESTION = f"""
+WITH stays AS MATERIALIZED (
+    SELECT *, greatest(first_time, midnight) AS comes
+    FROM (
+        SELECT *, unnest(generate_series(first_time::DATE::TIMESTAMP, last_time, INTERVAL 1 DAY)) AS midnight
+        FROM ({AREA_VISITS}) JOIN watch_areas USING (area_id) WHERE area_kind IN ('port', 'anchorage'))),
+crowds AS (
+    SELECT *, (SELECT count(*) FROM stays other WHERE other.area_id = stays.area_id AND other.midnight = stays.midnight
+        AND stays.comes BETWEEN other.first_time AND other.last_time) AS present
+    FROM stays)
+SELECT area_id, midnight::DATE AS report_date, count(DISTINCT mmsi) AS vessel_count,
+    count(*) FILTER (comes = first_time) AS arrival_count, max(present) AS peak_vessels,
+    first(comes ORDER BY present DESC, comes) AS peak_time,
+    sum({seconds("comes", "least(last_time, midnight + INTERVAL 1 DAY)")}) / 3600 AS vessel_hours
+FROM crowds GROUP BY area_id, midnight"""
+
 PORT_TRIPS = f"""
 WITH {STORED},
 in_port AS (

@@ -24,13 +24,19 @@ def predict_next_port(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.learn_next_ports(_tracks(spark, data_dir), areas, scratch_folder(spark))
 
 
+def predict_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted and the true hours to port at every report of the trips of the last 30 days."""
+    areas = read_table(spark, data_dir, "watch_areas")
+    return learning.learn_arrival_times(_tracks(spark, data_dir), areas, scratch_folder(spark))
+
+
 def forecast_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's hourly reports per cell, as forecast from the weeks before and as counted."""
     return learning.backtest_traffic_forecast(_tracks(spark, data_dir), scratch_folder(spark))
 
 
 def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected hourly reports per cell for the week after the table's last date."""
+    """Expected hourly reports per cell for the week after the table's last date with real traffic."""
     return forecast.forecast_week(_tracks(spark, data_dir), backtest=False).drop("actual_count", "week_ago")
 
 

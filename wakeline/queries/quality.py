@@ -1,6 +1,7 @@
 """Queries that audit stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators import audit
 from wakeline.plans.verify import audit_table
@@ -17,6 +18,15 @@ def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_table(spark, table_path(data_dir, "tracks")).checks
 
 
+def audit_with_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For both track tables, the checks together with bad times, bad categories and sample rows."""
+    ours, theirs = (
+        audit_table(spark, table_path(data_dir, name)).evidence().select(F.lit(name).alias("table_name"), "*")
+        for name in ("tracks", "unchecked_tracks")
+    )
+    return ours.union(theirs)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the unchecked table holds more than once."""
     return audit.duplicate_keys(read_table(spark, data_dir, "unchecked_tracks"))

@@ -22,9 +22,27 @@ WHERE check_name IN ('non_empty', 'overall') OR EXISTS (FROM audited)"""
 
 AUDIT_TRACKS = f"WITH audited AS (FROM unchecked_tracks), {_CHECKS}"
 
-AUDIT_STORE = f"""
-WITH {STORED}, audited AS (SELECT *, strftime(report_time, '%Y-%m-%d %H:%M:%S') AS time_text FROM stored),
-{_CHECKS}"""
+_TRACKS_AS_TEXT = f"WITH {STORED} SELECT *, strftime(report_time, '%Y-%m-%d %H:%M:%S') AS time_text FROM stored"
+
+AUDIT_STORE = f"WITH audited AS ({_TRACKS_AS_TEXT}), {_CHECKS}"
+
+_EVIDENCE = f"""
+listed(section, item, item_count) AS (
+    SELECT 'check', check_name, violations FROM (WITH {_CHECKS})
+    UNION ALL SELECT 'bad_time', time_text, count(*) FROM audited WHERE {_IS_MALFORMED} GROUP BY time_text
+    UNION ALL SELECT 'bad_category', ship_category, count(*) FROM audited
+        WHERE NOT {_IS_ALLOWED} GROUP BY ship_category)
+SELECT section, row_number() OVER (PARTITION BY section ORDER BY item) AS item_no, item, item_count
+FROM listed QUALIFY section <> 'bad_time' OR item_no <= 5
+UNION ALL BY NAME
+SELECT 'sample' AS section, time_text AS item, count(*) OVER () AS item_count,
+    row_number() OVER (ORDER BY mmsi, time_text, ship_name, ship_category, latitude, longitude) AS item_no,
+    mmsi, ship_name, ship_category, latitude, longitude
+FROM audited QUALIFY item_no <= 5"""
+
+AUDIT_WITH_EVIDENCE = f"""
+SELECT 'tracks' AS table_name, * FROM (WITH audited AS ({_TRACKS_AS_TEXT}), {_EVIDENCE})
+UNION ALL SELECT 'unchecked_tracks', * FROM (WITH audited AS (FROM unchecked_tracks), {_EVIDENCE})"""
 
 DUPLICATE_KEYS = """
 SELECT mmsi, time_text, count(*) AS row_count,

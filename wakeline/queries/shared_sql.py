@@ -105,8 +105,10 @@ lines AS MATERIALIZED (
 messages AS MATERIALIZED (
     SELECT 0 AS batch_id, line_no AS seq, {_ENVELOPE_FIELDS} FROM lines WHERE envelope IS NOT NULL)"""
 
-# The steps from `messages` to `clean`.
-CLEANING = f"""
+
+def cleaning(day_first: bool = False) -> str:
+    """The steps from ``messages`` to ``clean``."""
+    return f"""
 types AS (
     SELECT batch_id, meta_mmsi AS mmsi, seq AS source_seq, {type_code("ship_type")} AS ship_type_code,
         {category("ship_type_code")} AS ship_category
@@ -118,7 +120,8 @@ flat AS (
         {_unless_nan("coalesce(nullif(meta_latitude, 0), body_latitude)")} AS latitude,
         {_unless_nan("coalesce(nullif(meta_longitude, 0), body_longitude)")} AS longitude,
         {_unless_nan("sog")} AS sog, {_unless_nan("cog")} AS cog, heading, time_utc AS time_text,
-        {parsed_time("time_utc")} AS report_time, {parsed_time("time_utc", day_first=True)} AS day_first_time
+        {parsed_time("time_utc", day_first)} AS report_time,
+        {parsed_time("time_utc", day_first=True)} AS day_first_time
     FROM messages WHERE message_type = 'PositionReport'),
 reports AS MATERIALIZED (
     SELECT flat.*, ship_type_code, coalesce(ship_category, 'Other') AS ship_category,
@@ -132,6 +135,8 @@ clean AS (
     SELECT batch_id, {TRACK_COLUMNS} FROM valid
     QUALIFY seq = min(seq) OVER (PARTITION BY batch_id, mmsi, report_time))"""
 
+
+CLEANING = cleaning()
 CLEANED = f"WITH {STORED_MESSAGES}, {CLEANING}"
 
 # The track table with its times as plain UTC, whatever the connection's zone.

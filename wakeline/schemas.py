@@ -9,6 +9,9 @@ TRACK_VALUES = ("ship_name", "ship_category", "latitude", "longitude", "sog", "c
 TRACK_COLUMNS = ("mmsi", *TRACK_VALUES, "report_time")
 TRACK_REQUIRED = ("mmsi", "ship_category", "latitude", "longitude", "report_time")
 
+# What names a batch or a delivered file within a load, and orders them.
+LOAD_KEY = ("load_id", "file_name")
+
 # A track table from a system without constraints, with times as text.
 UNCHECKED_TRACK_SCHEMA = """
     row_id BIGINT, mmsi BIGINT, ship_name STRING, ship_category STRING, latitude DOUBLE, longitude DOUBLE,

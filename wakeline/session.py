@@ -1,7 +1,7 @@
 """Session settings. The command line starts its session here, but the library works in any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,10 @@ SETTINGS = {
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Spark pads the numbers of part files to five digits, so more files would not sort by name.
+_MOST_ORDERED_FILES = 100_000
+_SHUFFLE_TASKS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -48,3 +52,13 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager:
     if spark.conf.get(_LISTING_TASKS, None) is not None:
         return nullcontext()
     return temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def files_in_name_order(spark: SparkSession) -> Iterator[None]:
+    """While active, a sorted result is written by so few tasks that its files' names sort like its rows."""
+    with ExitStack() as undo:
+        for key in _SHUFFLE_TASKS:
+            if int(spark.conf.get(key, None) or 0) > _MOST_ORDERED_FILES:
+                undo.enter_context(temporary_setting(spark, key, _MOST_ORDERED_FILES))
+        yield

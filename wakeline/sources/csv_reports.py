@@ -1,12 +1,15 @@
 """Flat reports as CSV: UTF-8, a header line, and quoting by RFC 4180."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import to_finite, to_integer
+from wakeline.operators.distribution import computed_once, in_fewer_tasks
 from wakeline.operators.ordering import number_as_read
 from wakeline.schemas import REPORT_FIELDS, REPORT_SCHEMA
-from wakeline.sources.inputs import require_input, source_file_name
+from wakeline.session import files_in_name_order
+from wakeline.sources import deliveries
+from wakeline.sources.inputs import require_input
 
 # Spark's defaults would trim names and escape quotes with a backslash.
 _RFC_4180 = {
@@ -17,41 +20,74 @@ _RFC_4180 = {
     "lineSep": "\n",
 }
 
+_FIELDS = (*REPORT_FIELDS, "timestamp")
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of delivered files as flat reports. A file is a batch, and batches are ordered by name.
+# One field of a record. The quantifiers never step back, so long fields cost neither time nor stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+
+
+def read_csv_files(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
+    """The records of delivered or archived files as flat reports, with a ``deliveries.file_batch`` per file.
 
     ``rejected_text`` is set for records without exactly nine fields. Empty fields, and numbers that are
     not written as such, are null. Spark only counts fields while it reads all columns, so materialise
     the result before selecting from it.
     """
-    as_text = ", ".join(f"{name} STRING" for name in (*REPORT_FIELDS, "timestamp", "rejected_text"))
-    reader = spark.read.schema(as_text).options(**_RFC_4180, multiLine=True, columnNameOfCorruptRecord="rejected_text")
-    # Splitting at LF alone keeps line breaks inside quotes intact, but leaves a CRLF's CR in the last field.
-    time_text = F.regexp_replace("timestamp", r"\r\z", "")
-    return reader.csv(require_input(spark, path)).select(
-        F.monotonically_increasing_id().alias("seq"),
-        source_file_name().alias("batch_id"),
+    if deliveries.is_archive(path):
+        records = _split_bodies(deliveries.read_deliveries(spark, path))
+    else:
+        records = in_fewer_tasks(_scan_records(spark, path, by_name))
+    return records.select(
+        F.col("seq").cast("bigint"),
+        deliveries.file_batch(),
         to_integer(F.col("mmsi"), "bigint").alias("mmsi"),
         F.nullif("ship_name", F.lit("")).alias("ship_name"),
         to_integer(F.col("ship_type_code")).alias("ship_type_code"),
         *(to_finite(F.col(name)).alias(name) for name in ("latitude", "longitude", "sog", "cog")),
         to_integer(F.col("heading")).alias("heading"),
-        F.nullif(time_text, F.lit("")).alias("time_text"),
+        F.nullif("timestamp", F.lit("")).alias("time_text"),
         "rejected_text",
     )
 
 
+def _scan_records(spark: SparkSession, path: str, by_name: bool) -> DataFrame:
+    as_text = ", ".join(f"{name} STRING" for name in (*_FIELDS, "rejected_text"))
+    reader = spark.read.schema(as_text).options(**_RFC_4180, multiLine=True, columnNameOfCorruptRecord="rejected_text")
+    records = reader.csv(require_input(spark, path), recursiveFileLookup=True).select(
+        "*", F.monotonically_increasing_id().alias("seq"), *deliveries.file_identity(spark, path, by_name)
+    )
+    # Splitting at LF alone keeps line breaks inside quotes intact, but leaves a CRLF's CR in the last field.
+    return records.withColumn("timestamp", F.regexp_replace("timestamp", r"\r\z", ""))
+
+
+def _split_bodies(files: DataFrame) -> DataFrame:
+    """The same columns as ``_scan_records``, from files that are held as rows."""
+    lines = F.regexp_extract_all("body", F.lit(rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"), 0)
+    records = files.select("file_id", "file_name", F.posexplode(lines).alias("seq", "record")).where("seq > 0")
+    fields = computed_once(F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1))
+
+    def unquoted(index: int) -> Column:
+        field = F.get("fields", index)
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+    return records.withColumn("fields", fields).withColumns(
+        {name: unquoted(index) for index, name in enumerate(_FIELDS)}
+        | {"rejected_text": F.when(F.size("fields") != len(_FIELDS), F.col("record"))}
+    )
+
+
 def write_reports_csv(reports: DataFrame, folder: str) -> None:
     """Write one subfolder per batch, whose files give the reports in ``seq`` order when read by name."""
     in_order = reports.orderBy("batch_id", "seq")
     records = in_order.select(*REPORT_FIELDS, F.col("time_text").alias("timestamp"), "batch_id")
-    records.write.partitionBy("batch_id").options(**_RFC_4180, emptyValue="").csv(folder)
+    with files_in_name_order(reports.sparkSession):
+        records.write.partitionBy("batch_id").options(**_RFC_4180, emptyValue="").csv(folder)
 
 
 def read_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     """What ``write_reports_csv`` wrote, with ``record_no`` counting from 1 in each batch."""
     reader = spark.read.schema(f"{REPORT_SCHEMA}, batch_id BIGINT").options(**_RFC_4180, multiLine=True)
-    records = reader.csv(folder, mode="FAILFAST").withColumn("file_name", source_file_name())
+    records = reader.csv(folder, mode="FAILFAST").withColumn("file_name", F.col("_metadata.file_name"))
     numbered = number_as_read(records, "record_no", block=["file_name"], group=["batch_id"])
     return numbered.select("batch_id", "record_no", *REPORT_FIELDS, F.col("timestamp").alias("time_text"))

@@ -55,6 +55,6 @@ def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def source_file_name() -> Column:
-    """On a file scan, the name of the row's file. Spark hands it over percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def uri_decoded(path: str) -> Column:
+    """A column of file paths or names, which Spark hands over percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -3,36 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.files import SharedPath
 from wakeline.functions.envelopes import decode_array, decode_object, message_columns
 from wakeline.functions.text import matches
-from wakeline.operators.distribution import computed_once, in_fewer_tasks
+from wakeline.operators.distribution import computed_once
 from wakeline.operators.ordering import number_as_read
 from wakeline.schemas import MESSAGE_COLUMNS
-from wakeline.sources.inputs import few_rows, require_input, source_file_name
+from wakeline.sources.deliveries import file_identity
+from wakeline.sources.inputs import require_input
 
 QUARANTINE_SCHEMA = "file_name STRING, reason STRING"
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """``batch_id, file_name, body`` for a file or each file of a folder. Batches are ordered by name."""
-    return in_fewer_tasks(as_batches(spark.read.format("binaryFile").load(require_input(spark, path))))
-
-
-def as_batches(files: DataFrame) -> DataFrame:
-    """``batch_id, file_name, body`` from a scan or stream of whole files."""
-    name = source_file_name()
-    body = F.col("content").cast("string")
-    return files.select(name.alias("batch_id"), name.alias("file_name"), body.alias("body"))
-
-
 def decode_files(files: DataFrame) -> DataFrame:
-    """One message per array element, with its index as ``seq``, plus ``file_name`` and ``is_readable``.
+    """One message per array element, with its index as ``seq``, plus ``file_name, is_readable, is_empty``.
 
     A file without messages keeps one row with a null ``seq``. A file is unreadable unless it is exactly
     one well-formed JSON array of objects.
     """
-    decoded = files.select("batch_id", "file_name", computed_once(decode_array(F.col("body"))).alias("envelopes"))
+    is_empty, envelopes = F.col("body").eqNullSafe(""), computed_once(decode_array(F.col("body")))
+    decoded = files.select("batch_id", "file_name", is_empty.alias("is_empty"), envelopes.alias("envelopes"))
     is_readable = F.isnotnull("envelopes") & ~F.exists("envelopes", F.isnull)
     return (
         decoded.withColumn("is_readable", is_readable)
@@ -40,6 +29,7 @@ def decode_files(files: DataFrame) -> DataFrame:
         .select(
             "file_name",
             "is_readable",
+            "is_empty",
             F.col("index").cast("bigint").alias("seq"),
             "batch_id",
             *message_columns(F.col("envelope")),
@@ -54,20 +44,16 @@ def file_messages(decoded: DataFrame) -> DataFrame:
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
     """``file_name, reason`` of the files that ``decode_files`` could not read."""
-    return decoded.where(~F.col("is_readable")).select("file_name", F.lit("unreadable").alias("reason"))
-
-
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, reason`` of the zero-length files, which never reach ``decode_files``."""
-    return few_rows(spark, [(name, "empty") for name in SharedPath(spark, path).empty_files()], QUARANTINE_SCHEMA)
+    reason = F.when(F.col("is_empty"), "empty").otherwise("unreadable")
+    return decoded.where(~F.col("is_readable")).select("file_name", reason.alias("reason"))
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line_text`` of a text log, numbered through its files in name order. Large files split."""
-    lines = spark.read.text(require_input(spark, path)).select(
-        F.col("value").alias("line_text"), source_file_name().alias("file_name"), "_metadata.file_block_start"
+def read_log_lines(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
+    """``line_no, line_text`` of a text log, numbered through its files in delivery order. Large files split."""
+    lines = spark.read.text(require_input(spark, path), recursiveFileLookup=True).select(
+        F.col("value").alias("line_text"), *file_identity(spark, path, by_name), "_metadata.file_block_start"
     )
-    return number_as_read(lines, "line_no", ["file_name", "file_block_start"]).select("line_no", "line_text")
+    return number_as_read(lines, "line_no", ["file_id", "file_name", "file_block_start"]).select("line_no", "line_text")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import utc_text
+from wakeline.session import files_in_name_order
 
 
 def write_records(rows: DataFrame, folder: str) -> None:
     """Write every field, null or not. ``report_time`` is published as the text field ``timestamp``."""
     fields = (utc_text(name).alias("timestamp") if name == "report_time" else F.col(name) for name in rows.columns)
-    rows.select(*fields).write.json(folder, ignoreNullFields=False)
+    with files_in_name_order(rows.sparkSession):
+        rows.select(*fields).write.json(folder, ignoreNullFields=False)
 
 
 def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -1,73 +1,19 @@
-"""Replaying archived tables as the files that once arrived, for backfills and recovery drills."""
+"""Replaying an archived table in two deliveries, for recovery drills."""
 
-import math
-import uuid
 from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.errors import WriteConflictError
-from wakeline.files import SharedPath
-from wakeline.scratch import scratch_folder
-from wakeline.tasks import runs_in_tasks
 
-_MAX_NAME_LENGTH = 200
+def halves(rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """The rows up to about the middle of an expression that is never null, and the rows after it."""
+    is_early = F.expr(order) <= rows.agg(F.percentile_approx(F.expr(order), 0.5)).first()[0]
+    return rows.where(is_early), rows.where(~is_early)
 
 
-def unpack_archive(archive: DataFrame, folder: str, extension: str) -> None:
-    """Have the executors write each archived body as a file, which appears only when it is complete.
-
-    Names start with a number that makes them sort by ``file_id``.
-    """
-    order = F.lpad((F.col("file_id").cast("decimal(20, 0)") - F.lit(-(2**63))).cast("string"), 20, "0")
-    stem = F.regexp_replace(F.regexp_replace("file_name", r"\.\w+\z", ""), r"[^\w-]", "_")
-    name = F.concat(order, F.lit("-"), F.substring(stem, 1, _MAX_NAME_LENGTH), F.lit(extension))
-    files = archive.select(name.alias("name"), F.coalesce("body", F.lit("")).alias("body"))
-
-    target = SharedPath(archive.sparkSession, folder)
-    target.make_folder()
-    if (mounted := target.mounted()) is not None:
-        # Much quicker for many small files than Spark's writer, which needs a folder for each.
-        files.mapInArrow(partial(_write_bodies, mounted), "files BIGINT").write.format("noop").mode("append").save()
-        return
-    waiting = _waiting_room(archive)
-    files.write.partitionBy("name").text(str(waiting))
-    for subfolder in waiting.names():
-        (part,) = (waiting / subfolder).names()
-        _deliver(waiting / subfolder / part, target / subfolder.removeprefix("name="))
-
-
-def deliver_in_parts(rows: DataFrame, folder: str, parts: int) -> Iterator[None]:
-    """Put ``rows`` into ``folder`` as Parquet files, in their stored order, pausing after each part."""
-    waiting, target = _waiting_room(rows), SharedPath(rows.sparkSession, folder)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(str(waiting))
-    target.make_folder()
-    names = waiting.names()
-    for part in range(parts):
-        for name in names[len(names) * part // parts : len(names) * (part + 1) // parts]:
-            _deliver(waiting / name, target / name)
+def deliver_in_halves(rows: DataFrame, order: str, folder: str) -> Iterator[None]:
+    """Add each of the ``halves`` to ``folder`` as Parquet files, pausing after it."""
+    for half in halves(rows, order):
+        half.write.mode("append").parquet(folder)
         yield
-
-
-def _waiting_room(rows: DataFrame) -> SharedPath:
-    return SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession)) / "waiting"
-
-
-def _deliver(file: SharedPath, target: SharedPath) -> None:
-    if not file.move_to(target):
-        raise WriteConflictError(f"Could not deliver {target}")
-
-
-@runs_in_tasks
-def _write_bodies(folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A retried task writes the same files again."""
-    for batch in batches:
-        for name, body in zip(batch["name"].to_pylist(), batch["body"]):
-            draft = folder / f".{uuid.uuid4().hex}"
-            draft.write_bytes(body.as_buffer())
-            draft.replace(folder / name)
-        yield pa.record_batch({"files": [batch.num_rows]})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.errors import ConstraintError, MissingTableError
 from wakeline.files import SharedPath
+from wakeline.operators.distribution import BROADCAST_ROWS
 from wakeline.session import quick_listing
 from wakeline.sources.inputs import no_rows
 from wakeline.sources.versions import WHOLE, VersionedFolder
@@ -36,13 +37,13 @@ class Layout:
 class Table:
     """A write takes effect wholly or not at all, and its columns are converted to the layout's types.
 
-    Partitions are named by their value as text.
+    Partitions are named by their value as text. An earlier ``version`` can be read while its folders exist.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, version: int | None = None):
         self.spark = spark
         self.layout = layout
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, path, version)
         self._empty = no_rows(spark, layout.schema)
 
     @property
@@ -70,12 +71,14 @@ class Table:
         folders = self._folder.version.folders
         return sorted(name for name in folders if self._folder.written_in(folders[name]) > changed_after)
 
+    def partitions_changed_since(self, version: int) -> list[str]:
+        """The partitions that were written or dropped after a given version."""
+        then = VersionedFolder(self.spark, self.path, version).version.folders
+        return sorted({name for name, _ in then.items() ^ self._folder.version.folders.items()})
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. Their number is bounded by the calendar."""
-        if self.layout.partition is None:
-            return [WHOLE]
-        values = rows.select(self.layout.partition().alias(_PART)).distinct()
-        return sorted(str(row[_PART]) for row in values.select(F.col(_PART).cast("string")).collect())
+        return [WHOLE] if self.layout.partition is None else sorted(self._count_by_partition(rows))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table or of some partitions. Later writes do not affect the result."""
@@ -109,7 +112,8 @@ class Table:
         written = self._write(self._spread(rows.to(self._empty.schema)))
         if check is not None:
             check(self._scan(list(written.values())))
-        self._commit(written, partitions, progress)
+        kept = {name: folder for name, folder in self._folder.version.folders.items() if name not in partitions}
+        self._folder.commit(kept | written, progress)
 
     def upsert(self, rows: DataFrame) -> list[str]:
         """Add rows, each replacing the stored row with its key, and return the partitions they went to.
@@ -117,42 +121,62 @@ class Table:
         Raises ``ConstraintError`` if they repeat a key or breach the layout's rules. ``rows`` is read more
         than once, so an expensive result should be materialised first.
         """
-        both = rows.to(self._empty.schema).withColumn("_is_new", F.lit(True))
-        if self.exists():
-            if not (touched := self.partitions_of(rows)):
-                return []
-            both = both.unionByName(self.read(touched).withColumn("_is_new", F.lit(False)))
-
-        # The shuffle that lays out the files also brings the rows of a key together, and the rules are
-        # checked on the way to disk.
-        new_first = Window.partitionBy(_PART, *self.layout.key).orderBy(F.desc("_is_new"))
-        ranked = self._spread(both).withColumn("_rank", F.row_number().over(new_first))
+        return self._upsert(rows.to(self._empty.schema).withColumn("_batch", F.lit(0)))
+
+    def superseded(self) -> list[str]:
+        return self._folder.superseded()
+
+    def _upsert(
+        self, rows: DataFrame, progress: Mapping[str, int] | None = None, attachment: str | None = None
+    ) -> list[str]:
+        """A key may occur once per ``_batch``, and the highest wins.
+
+        If the new keys are few enough to broadcast, the stored rows are copied without a shuffle. Otherwise
+        both go through the one shuffle that lays out the files, which also brings a key's rows together.
+        """
+        sizes = self._count_by_partition(rows) if self.exists() else {}
+        if self.exists() and not (sizes or progress or attachment):
+            return []
+        key, stored = list(self.layout.key), self.read_if_present(sizes)
+        contenders, survivors = rows.withColumn("_is_new", F.lit(True)), self._empty
+        if sum(sizes.values()) > BROADCAST_ROWS:
+            contenders = contenders.unionByName(stored.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
+        elif sizes:
+            survivors = stored.join(F.broadcast(rows.select(key)), key, "left_anti")
+
+        newest_first = Window.partitionBy(_PART, *key).orderBy(F.desc("_is_new"), F.desc("_batch"))
+        ranks = {"_rank": F.row_number().over(newest_first), "_shared_rank": F.rank().over(newest_first)}
         breach = self._first_breach()
         is_kept = F.when(breach.isNull(), F.col("_rank") == 1).otherwise(F.raise_error(breach))
+        winners = self._spread(contenders).withColumns(ranks).where(is_kept).select(*self._empty.columns, _PART)
         try:
-            written = self._write(ranked.where(is_kept))
+            written = self._write(winners.unionByName(self._with_partition(survivors)))
         except (PySparkException, Py4JJavaError) as error:
             if found := re.search(f"{_BREACH_MARK}(.*?){_BREACH_MARK}", str(error)):
                 raise ConstraintError(f"Refused to write to {self.path}: {found[1]}") from None
             raise
-        self._commit(written)
+        self._folder.commit({**self._folder.version.folders, **written}, progress, attachment)
         return sorted(written)
 
-    def superseded(self) -> list[str]:
-        return self._folder.superseded()
-
     def _first_breach(self) -> Column:
         """For an incoming row that breaks a rule, that rule and the row's key between marks; else null."""
-        tests = {"a repeated key": F.col("_rank") > 1, **self.layout.breaches()}
+        tests = {"a repeated key": F.col("_rank") > F.col("_shared_rank"), **self.layout.breaches()}
         rule = F.coalesce(*(F.when(test, name) for name, test in tests.items()))
         text = F.concat_ws(" at ", rule, F.struct(*self.layout.key).cast("string"))
         return F.when(F.col("_is_new") & rule.isNotNull(), F.concat(F.lit(_BREACH_MARK), text, F.lit(_BREACH_MARK)))
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.lit(WHOLE) if self.layout.partition is None else self.layout.partition())
+
+    def _count_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        counts = self._with_partition(rows).groupBy(_PART).count()
+        return dict(counts.select(F.col(_PART).cast("string"), "count").collect())
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Even ranges of the key: a busy partition gets many files, and their key ranges do not overlap."""
         if self.layout.partition is None:
-            return rows.repartition(*self.layout.key).withColumn(_PART, F.lit(WHOLE))
-        return rows.withColumn(_PART, self.layout.partition()).repartitionByRange(_PART, *self.layout.key)
+            return self._with_partition(rows.repartition(*self.layout.key))
+        return self._with_partition(rows).repartitionByRange(_PART, *self.layout.key)
 
     def _write(self, spread: DataFrame) -> dict[str, str]:
         """Write to a new folder, and return the subfolder of each partition."""
@@ -162,12 +186,6 @@ class Table:
         names = SharedPath(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 
-    def _commit(
-        self, written: dict[str, str], dropped: Collection[str] = (), progress: Mapping[str, int] | None = None
-    ) -> None:
-        kept = {name: folder for name, folder in self._folder.version.folders.items() if name not in dropped}
-        self._folder.commit(kept | written, progress)
-
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty

@@ -1,14 +1,25 @@
 """The track table: one row per vessel and second, partitioned by UTC date and sorted by vessel."""
 
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.errors import MissingTableError, WriteConflictError
-from wakeline.functions.clock import utc_date
-from wakeline.schemas import TRACK_KEY, TRACK_REQUIRED, TRACK_SCHEMA
+from wakeline.files import SharedPath
+from wakeline.functions.clock import DAY, day_number, utc_date
+from wakeline.operators.changes import INITIAL, batch_changes, differences
+from wakeline.schemas import LOAD_KEY, TRACK_KEY, TRACK_REQUIRED, TRACK_SCHEMA
+from wakeline.sources.inputs import no_rows
 from wakeline.sources.table import Layout, Table
-from wakeline.sources.versions import VersionedFolder
+from wakeline.sources.versions import LOG_FOLDER, VersionedFolder
+
+CHANGE_SCHEMA = f"store_version BIGINT, batch_id BIGINT, file_name STRING, change_type STRING, {TRACK_SCHEMA}"
+CHANGE_ORDER = ("store_version", "batch_id", "file_name")
 
+_BATCHES, _BATCH_SCHEMA = "batches", f"load_id BIGINT, file_name STRING, {TRACK_SCHEMA}"
 _TIME_COLUMNS = ("report_time", "time_text", "timestamp")
 
 
@@ -22,14 +33,34 @@ def _breaches() -> dict[str, Column]:
 TRACK_LAYOUT = Layout(TRACK_SCHEMA, TRACK_KEY, lambda: utc_date("report_time"), _breaches)
 
 
+@dataclass(frozen=True)
+class Load:
+    """Clean batches that lie beside a store. They and their attachments count once the load is finished."""
+
+    spark: SparkSession
+    store_path: str
+    name: str
+
+    @property
+    def batches(self) -> DataFrame:
+        return self.spark.read.schema(_BATCH_SCHEMA).parquet(self.attachment(_BATCHES))
+
+    def attachment(self, kind: str) -> str:
+        """The folder for this load's Parquet table of that kind, such as its report."""
+        return f"{self.store_path}/{kind}/load={self.name}"
+
+    def has(self, kind: str) -> bool:
+        return SharedPath(self.spark, self.attachment(kind)).exists()
+
+
 class TrackStore(Table):
     """A ``Table`` of tracks, with no null in ``TRACK_REQUIRED``, whole seconds, and no key twice.
 
     The last two rules limit a vessel to 86,400 rows a day, which the track operators rely on.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, TRACK_LAYOUT)
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        super().__init__(spark, path, TRACK_LAYOUT, version)
 
     @classmethod
     def create(cls, tracks: DataFrame, path: str) -> "TrackStore":
@@ -40,12 +71,62 @@ class TrackStore(Table):
         store.upsert(tracks)
         return store
 
-
-def read_tracks(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a ``TrackStore`` or of a plain Parquet track table. Raises ``MissingTableError``."""
-    if VersionedFolder(spark, path).holds_foreign_data():
-        return spark.read.schema(TRACK_SCHEMA).parquet(path)
-    return TrackStore(spark, path).read()
+    def begin_load(self, batches: DataFrame) -> Load:
+        """Write down track rows with their ``LOAD_KEY``. The store stays as it is until ``finish_load``."""
+        load = Load(self.spark, self.path, self._folder.new_folder().rpartition("/")[2])
+        batches.to(no_rows(self.spark, _BATCH_SCHEMA).schema).write.parquet(load.attachment(_BATCHES))
+        return load
+
+    def finish_load(self, load: Load, progress: Mapping[str, int] | None = None) -> None:
+        """Upsert the batches in one write, with the result of applying them one by one."""
+        self._upsert(load.batches.withColumn("_batch", F.struct(*LOAD_KEY)).drop(*LOAD_KEY), progress, load.name)
+
+    def attachments(self, kind: str, schema: str) -> DataFrame:
+        """The tables of that kind of all finished loads, as one."""
+        self.require_exists()
+        if not SharedPath(self.spark, f"{self.path}/{kind}").exists():
+            return no_rows(self.spark, schema)
+        written = self.spark.read.schema(f"{schema}, load STRING").parquet(f"{self.path}/{kind}")
+        finished = self.spark.read.schema("attachment STRING").json(f"{self.path}/{LOG_FOLDER}/*.json", multiLine=True)
+        return written.join(finished, F.col("load") == F.col("attachment"), "left_semi").drop("load")
+
+    def last_changes(self) -> DataFrame:
+        """What led from the version before to this one, as rows of ``CHANGE_SCHEMA``.
+
+        They are worked out when asked for, so writers pay nothing for them, but the superseded folders must
+        stay until every follower has passed. Only the changes of loads have a ``batch_id``.
+        """
+        earlier = TrackStore(self.spark, self.path, self.version - 1)
+        if name := self._folder.version.attachment:
+            stored = earlier.read_if_present(self.partitions(changed_after=earlier.version))
+            changes = batch_changes(Load(self.spark, self.path, name).batches, stored)
+        elif earlier.exists():
+            dates = self.partitions_changed_since(earlier.version)
+            changes = differences(earlier.read(dates), self.read(dates))
+        else:
+            changes = self.read().withColumn("change_type", F.lit(INITIAL))
+        changes = changes.withColumnRenamed("load_id", "batch_id").withColumn("store_version", F.lit(self.version))
+        return no_rows(self.spark, CHANGE_SCHEMA).unionByName(changes, allowMissingColumns=True)
+
+
+def read_tracks(
+    spark: SparkSession, path: str, first_date: str | None = None, last_date: str | None = None
+) -> DataFrame:
+    """The rows of a ``TrackStore`` or of a plain Parquet track table. Raises ``MissingTableError``.
+
+    With UTC dates, which are included, the store's other dates are not even listed.
+    """
+    if not VersionedFolder(spark, path).holds_foreign_data():
+        store = TrackStore(spark, path)
+        first = -math.inf if first_date is None else day_number(first_date)
+        last = math.inf if last_date is None else day_number(last_date)
+        return store.read([date for date in store.partitions() if first <= day_number(date) <= last])
+    tracks = spark.read.schema(TRACK_SCHEMA).parquet(path)
+    if first_date is not None:
+        tracks = tracks.where(F.col("report_time") >= F.timestamp_seconds(F.lit(day_number(first_date) * DAY)))
+    if last_date is not None:
+        tracks = tracks.where(F.col("report_time") < F.timestamp_seconds(F.lit((day_number(last_date) + 1) * DAY)))
+    return tracks
 
 
 def read_any_tracks(spark: SparkSession, path: str) -> DataFrame:

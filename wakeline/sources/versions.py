@@ -23,26 +23,31 @@ from wakeline.errors import MissingTableError, WriteConflictError
 from wakeline.files import SharedPath
 
 WHOLE = "all"
+LOG_FOLDER = "_versions"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folder that holds each part of an output, and how far its writer had got. Number 0 is nothing."""
+    """The folder that holds each part of an output, and how far its writer had got. Number 0 is nothing.
+
+    ``attachment`` names side tables that were written with this version and count only because of it.
+    """
 
     number: int = 0
     folders: Mapping[str, str] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    attachment: str | None = None
 
 
 class VersionedFolder:
-    """A handle on the version that was current when it was opened, or that it last wrote itself."""
+    """A handle on a given version, else on the one that was current when it was opened or that it last wrote."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, number: int | None = None):
         self._root = SharedPath(spark, path)
-        self._log = self._root / "_versions"
+        self._log = self._root / LOG_FOLDER
         self.path = str(self._root)
-        newest = self._log.last_name("*.json")
-        self.version = Version(**json.loads((self._log / newest).read_text())) if newest else Version()
+        file = self._log.last_name("*.json") if number is None else number and f"{number:010d}.json"
+        self.version = Version(**json.loads((self._log / file).read_text())) if file else Version()
 
     def holds_foreign_data(self) -> bool:
         """Whether something that was not written through this class lies at the path."""
@@ -60,8 +65,11 @@ class VersionedFolder:
         """The number of the version that a folder was written for."""
         return int(folder.removeprefix("data/").partition("-")[0])
 
-    def commit(self, folders: Mapping[str, str], progress: Mapping[str, int] | None = None) -> None:
-        version = Version(self.version.number + 1, dict(folders), {**self.version.progress, **(progress or {})})
+    def commit(
+        self, folders: Mapping[str, str], progress: Mapping[str, int] | None = None, attachment: str | None = None
+    ) -> None:
+        progress = {**self.version.progress, **(progress or {})}
+        version = Version(self.version.number + 1, dict(folders), progress, attachment)
         draft = self._log / f"_draft-{uuid.uuid4().hex}"
         draft.create(json.dumps(asdict(version), indent=1, sort_keys=True))
         if not draft.move_to(self._log / f"{version.number:010d}.json"):

@@ -1,17 +1,25 @@
 """Where a streaming job reads from, where it keeps its progress, and how often it runs."""
 
+import json
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.errors import WriteConflictError
+from wakeline.files import SharedPath
 from wakeline.scratch import materialize, scratch_scope
 from wakeline.session import temporary_setting
-from wakeline.sources.inputs import require_input
+from wakeline.sources import deliveries
+from wakeline.sources.inputs import require_input, uri_decoded
+from wakeline.sources.journal import Journal
+from wakeline.sources.table import Table
 
-_WHOLE_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# By default Spark ignores a file that is a week older than the newest, and moving a file keeps its age.
+_ANY_AGE = "3650000d"
 
 _starting = threading.Lock()
 
@@ -22,7 +30,7 @@ class Feed:
 
     Without an ``interval`` such as ``"1 minute"``, the job handles what has arrived and stops. Started
     again with the same ``progress_path`` and outputs, it carries on where it left off. No job uses a
-    watermark, because no report is ever too late.
+    watermark, because no report is ever too late, and no file is too old.
 
     A job's first start fixes its number of ``state_partitions``, by default one per core. Each is saved
     with every micro-batch, so the large number that suits batch shuffles would be wasteful.
@@ -38,7 +46,27 @@ class Feed:
         return self._stream(spark, "parquet", schema)
 
     def whole_files(self, spark: SparkSession) -> DataFrame:
-        return self._stream(spark, "binaryFile", _WHOLE_FILE_SCHEMA)
+        """``file_id, file_name, body`` of the files that arrive in the folder or in its subfolders."""
+        files = self._stream(spark, "binaryFile", deliveries.WHOLE_FILE_SCHEMA, recursiveFileLookup=True)
+        return deliveries.as_deliveries(files, self.folder)
+
+    def job_id(self, spark: SparkSession) -> str:
+        """What Spark named the job at its first start. Restarts keep it, and a new progress folder does not."""
+        return json.loads(SharedPath(spark, f"{self.progress_path}/metadata").read_text())["id"]
+
+    def files_taken(self, spark: SparkSession, epoch: int) -> DataFrame:
+        """``file_id, file_name`` of a micro-batch's files, as the job's progress lists them."""
+
+        def last_listing(batch: int) -> int:
+            offsets = SharedPath(spark, f"{self.progress_path}/offsets/{batch}")
+            return json.loads(offsets.read_text().splitlines()[-1])["logOffset"] if batch >= 0 else -1
+
+        listings = list(range(last_listing(epoch - 1) + 1, last_listing(epoch) + 1))
+        names = ",".join(f"{number},{number}.compact" for number in listings)
+        reader = spark.read.schema("path STRING, timestamp BIGINT, batchId BIGINT")
+        taken = reader.json(f"{self.progress_path}/sources/0/{{{names}}}").where(F.col("batchId").isin(listings))
+        name = deliveries.name_below(spark, self.folder, uri_decoded("path"))
+        return taken.select(F.col("timestamp").alias("file_id"), name)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
@@ -62,8 +90,16 @@ class Feed:
         with _starting, temporary_setting(spark, "spark.sql.shuffle.partitions", partitions):
             return writer.start()
 
-    def _stream(self, spark: SparkSession, file_format: str, schema: str) -> DataFrame:
-        reader = spark.readStream.format(file_format).schema(schema)
+    def _stream(self, spark: SparkSession, file_format: str, schema: str, **options: bool) -> DataFrame:
+        reader = spark.readStream.format(file_format).schema(schema).options(maxFileAge=_ANY_AGE, **options)
         if self.max_files is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.load(require_input(spark, self.folder))
+
+
+def is_applied(table: Table | Journal, epoch: int) -> bool:
+    """Whether a table that saves the ``epoch`` with its rows already holds this micro-batch."""
+    last_epoch = table.progress.get("epoch", -1)
+    if epoch < last_epoch:
+        raise WriteConflictError(f"{table.path} is at epoch {last_epoch}; it was built with another progress folder")
+    return epoch == last_epoch

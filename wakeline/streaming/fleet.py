@@ -1,4 +1,4 @@
-"""The live fleet. Spark's state store holds one row per vessel, which only a newer report displaces."""
+"""The live fleet. Only a newer report displaces a vessel's row, and only changed vessels are written."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,22 +7,33 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.functions.categories import category_of, type_code
 from wakeline.functions.geo import cell_corner
 from wakeline.operators import cleaning
+from wakeline.operators.changes import BEFORE
 from wakeline.operators.cleaning import DEFAULT_RULES, REPORT_VALUES, CleaningRules
+from wakeline.operators.distribution import greatest_per_key
 from wakeline.operators.statistics import GRID_DEGREES
 from wakeline.schemas import MESSAGE_SCHEMA, TRACK_SCHEMA
+from wakeline.scratch import materialize
+from wakeline.sources.journal import Journal
 from wakeline.sources.table import Layout, Table
-from wakeline.streaming.feeds import Feed
+from wakeline.sources.track_store import CHANGE_ORDER
+from wakeline.streaming.changes import TrackUpdate, follow_tracks
+from wakeline.streaming.feeds import Feed, is_applied
 
 SNAPSHOT = Layout(TRACK_SCHEMA, key=("mmsi",))
 GRID = Layout(
     "lat_min INT, lon_min INT, ship_category STRING, vessel_count BIGINT", key=("lat_min", "lon_min", "ship_category")
 )
 
+# Where each vessel is counted. The place is null for one whose reports were all removed.
+_PLACES = Layout(
+    "mmsi BIGINT, place STRUCT<report_time: TIMESTAMP, lat_min: INT, lon_min: INT, ship_category: STRING>", ("mmsi",)
+)
+
 
 def follow_active_vessels(
     spark: SparkSession, feed: Feed, table_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep a ``SNAPSHOT`` table from a feed of messages, remembering vessel types across batches.
+    """Keep a ``Journal`` of the ``SNAPSHOT`` from a feed of messages, remembering vessel types across batches.
 
     Of reports for the same second, the highest batch and then the lowest ``seq`` wins, as in a load.
     """
@@ -37,20 +48,41 @@ def follow_active_vessels(
         .where(F.isnotnull("report"))
         .select("mmsi", "report.*", category_of(F.col("statement.code")).alias("ship_category"))
     )
-    return feed.start(changed, lambda rows, _epoch: Table(spark, table_path, SNAPSHOT).upsert(rows), "update")
+    return feed.start(changed, lambda rows, _epoch: Journal(spark, table_path, SNAPSHOT).append(rows), "update")
 
 
 def follow_density_grid(
     spark: SparkSession, feed: Feed, table_path: str, degrees: int = GRID_DEGREES
 ) -> StreamingQuery:
-    """Keep a ``GRID`` table of vessels per cell and category from a feed of track rows.
+    """Keep a ``GRID`` table of vessels per cell and category, following a track store or a folder of track rows.
 
-    The grid is recounted from the vessels' state, so a vessel that moves leaves its old cell.
+    A vessel that moves takes one from its old cell and adds one to its new one. The grid is written before
+    the vessels' places, so a repeated micro-batch finds the same moves.
     """
-    place = F.struct("report_time", *cell_corner(degrees), "ship_category")
-    vessels = feed.parquet(spark, TRACK_SCHEMA).groupBy("mmsi").agg(F.max(place).alias("place")).select("place.*")
 
-    def recount(places: DataFrame, _epoch: int) -> None:
-        Table(spark, table_path, GRID).overwrite(places.groupBy(*GRID.key).agg(F.count("*").alias("vessel_count")))
+    def apply(update: TrackUpdate) -> None:
+        grid, places = Table(spark, table_path, GRID), Journal(spark, f"{table_path}/_places", _PLACES)
+        if is_applied(places, update.epoch):
+            return
+        moves, progress = materialize(_moves(update, places, degrees)), {"epoch": update.epoch}
+        if not is_applied(grid, update.epoch):
+            steps = moves.select(F.stack(F.lit(2), "old", F.lit(-1), "place", F.lit(1)).alias("place", "vessel_count"))
+            steps = steps.where(F.isnotnull("place")).select("place.*", "vessel_count").drop("report_time")
+            cells = grid.read_if_present().unionByName(steps).groupBy(*GRID.key)
+            grid.overwrite(cells.agg(F.sum("vessel_count").alias("vessel_count")).where("vessel_count > 0"), progress)
+        places.append(moves, progress)
+
+    return follow_tracks(spark, feed, apply)
+
 
-    return feed.start(vessels.drop("report_time"), recount, "complete")
+def _moves(update: TrackUpdate, places: Journal, degrees: int) -> DataFrame:
+    """``mmsi, old, place`` of the vessels whose latest report the update adds, corrects or removes."""
+    place = F.struct("report_time", *cell_corner(degrees), "ship_category").alias("place")
+    if update.removes_rows():
+        latest = update.store.read().groupBy("mmsi").agg(F.max(place).alias("place"))
+        return latest.join(places.read().toDF("mmsi", "old"), "mmsi", "full").where("NOT old <=> place")
+    arrivals = update.changes.where(F.col("change_type") != BEFORE).select("mmsi", place, *CHANGE_ORDER)
+    latest = greatest_per_key(arrivals, ["mmsi"], F.struct("place.report_time", *CHANGE_ORDER)).select("mmsi", "place")
+    latest = materialize(latest)
+    known = places.look_up(latest).toDF("mmsi", "old")
+    return latest.join(known, "mmsi", "left").where("old IS NULL OR place.report_time >= old.report_time")

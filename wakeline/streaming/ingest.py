@@ -1,37 +1,40 @@
 """Loading JSON files into the track table as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
-from wakeline.operators.distribution import in_fewer_tasks
-from wakeline.plans.ingest import upsert_batches
-from wakeline.scratch import materialize, scratch_scope
-from wakeline.sources import json_feed
-from wakeline.sources.table import Layout, Table
+from wakeline.operators.distribution import in_fewer_tasks, on_all_cores
+from wakeline.plans.ingest import load_json_files
+from wakeline.schemas import ARCHIVE_SCHEMA
+from wakeline.sources import deliveries
 from wakeline.sources.track_store import TrackStore
 from wakeline.streaming.feeds import Feed
 
 
-def quarantined_files(spark: SparkSession, store_path: str) -> Table:
-    """The files that ``ingest_folder`` could not read."""
-    return Table(spark, f"{store_path}/_quarantine", Layout(json_feed.QUARANTINE_SCHEMA, key=("file_name",)))
-
-
 def ingest_folder(
     spark: SparkSession, feed: Feed, store_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Upsert every arriving JSON array file as a batch of its own.
+    """Load every JSON array file that arrives in a folder, or in a growing archive, as a batch of its own.
 
-    Later arrivals win, and files that arrive together are ordered by name. Each is cleaned alone, so how
-    many come at once does not matter, and repeating a micro-batch after a failure changes nothing.
+    Files are named and ordered as in ``sources.deliveries``, and each is cleaned alone, so how many come at
+    once does not matter. The store records each micro-batch with its rows and its report, so one that is
+    repeated after a failure is skipped.
     """
-
-    @scratch_scope()
-    def load(files: DataFrame, _epoch: int) -> None:
-        decoded = materialize(json_feed.decode_files(in_fewer_tasks(files)), spark)
-        unreadable = json_feed.unreadable_files(decoded).union(json_feed.empty_files(spark, feed.folder))
-        quarantined_files(spark, store_path).upsert(unreadable)
-        upsert_batches(json_feed.file_messages(decoded), TrackStore(spark, store_path), rules)
-
-    return feed.writer(json_feed.as_batches(feed.whole_files(spark))).foreachBatch(load).start()
+    is_archive = deliveries.is_archive(feed.folder)
+
+    def load(files: DataFrame, epoch: int) -> None:
+        store, mark = TrackStore(spark, store_path), f"epoch of stream {feed.job_id(spark)}"
+        if store.progress.get(mark) == epoch:
+            return
+        if is_archive:
+            load_json_files(store, on_all_cores(files, "file_id"), rules, progress={mark: epoch})
+            return
+        # A file without a byte gives no row, but it is on the list of what the micro-batch took.
+        empty = feed.files_taken(spark, epoch).join(files, "file_name", "left_anti").withColumn("body", F.lit(""))
+        hidden = deliveries.hidden_files(spark, feed.folder)
+        load_json_files(store, empty.unionByName(in_fewer_tasks(files)), rules, hidden, {mark: epoch})
+
+    files = feed.parquet(spark, ARCHIVE_SCHEMA) if is_archive else feed.whole_files(spark)
+    return feed.writer(files).foreachBatch(load).start()

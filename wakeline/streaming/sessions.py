@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.errors import WriteConflictError
-from wakeline.functions.clock import DAY, HOUR, day_number, period_start, seconds_between, utc_date
+from wakeline.functions.clock import DAY, HOUR, day_number, seconds_between, utc_date
+from wakeline.operators.changes import INITIAL, INSERT
+from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.ordering import earlier_rows
 from wakeline.operators.periods import contact_sessions
-from wakeline.schemas import TRACK_KEY, TRACK_SCHEMA
+from wakeline.schemas import TRACK_KEY
 from wakeline.scratch import materialize
 from wakeline.sources.table import Layout, Table
-from wakeline.streaming.feeds import Feed
+from wakeline.streaming.changes import TrackUpdate, follow_tracks
+from wakeline.streaming.feeds import Feed, is_applied
 
 SESSIONS = Layout(
     "mmsi BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, report_count BIGINT, is_open BOOLEAN",
@@ -23,48 +25,65 @@ SESSIONS = Layout(
     partition=lambda: utc_date("end_time"),
 )
 
+_BEFORE_ALL_TIME = -(2**62)
+
 
 def follow_contact_sessions(spark: SparkSession, feed: Feed, table_path: str, max_gap: int = HOUR) -> StreamingQuery:
-    """Keep a ``SESSIONS`` table from a feed of track rows.
+    """Keep a ``SESSIONS`` table, following a track store or a folder of track rows.
 
     A session is open while it ends at most ``max_gap`` seconds before the newest report of any vessel.
     """
 
-    def apply(reports: DataFrame, epoch: int) -> None:
-        add_reports(Table(spark, table_path, SESSIONS), reports, epoch, max_gap)
+    def apply(update: TrackUpdate) -> None:
+        table = Table(spark, table_path, SESSIONS)
+        if update.removes_rows():
+            _rebuild(table, update.store.read(), update.epoch, max_gap)
+        else:
+            # A correction keeps its vessel and second, so it changes no session.
+            new_keys = update.changes.where(F.col("change_type").isin(INITIAL, INSERT)).select(*TRACK_KEY)
+            add_reports(table, new_keys, update.epoch, max_gap)
 
-    return feed.start(feed.parquet(spark, TRACK_SCHEMA).select(*TRACK_KEY), apply)
+    return follow_tracks(spark, feed, apply)
 
 
 def add_reports(table: Table, reports: DataFrame, epoch: int, max_gap: int = HOUR) -> None:
-    """Merge one micro-batch into the table, rewriting only the dates on which a session changes.
+    """Merge one micro-batch with the stored sessions that it can reach, and close those that it outdates.
 
-    Counts add up, so the table records the epoch with its rows and a repeated epoch is skipped.
+    Only dates on which a session changes are rewritten. Counts add up, so a repeated epoch is skipped.
     """
-    last_epoch = table.progress.get("epoch", -1)
-    if epoch < last_epoch:
-        raise WriteConflictError(f"{table.path} is at epoch {last_epoch}; it was built with another progress folder")
     oldest, newest = reports.agg(F.unix_seconds(F.min("report_time")), F.unix_seconds(F.max("report_time"))).first()
-    if oldest is None or epoch == last_epoch:
+    if is_applied(table, epoch) or oldest is None:
         return
     newest_before = table.progress.get("newest_second", oldest)
     newest = max(newest, newest_before)
+    is_open, key = F.unix_seconds("end_time") >= newest - max_gap, list(SESSIONS.key)
+
+    def ending_from(second: int) -> DataFrame:
+        return table.read_if_present([date for date in table.partitions() if day_number(date) >= second // DAY])
+
+    heard = reports.groupBy("mmsi").agg(F.min("report_time").alias("first"), F.max("report_time").alias("last"))
+    is_near = (seconds_between("end_time", "first") <= max_gap) & (seconds_between("last", "start_time") <= max_gap)
+    reached = ending_from(oldest - max_gap).join(broadcast_if_small(heard), "mmsi").where(is_near)
+    reached = materialize(reached.drop("first", "last", "is_open"))
+    merged = materialize(_merge(reached.unionByName(contact_sessions(reports, max_gap)), max_gap))
+
+    closing = ending_from(newest_before - max_gap).where(F.col("is_open") & ~is_open)
+    dates = table.partitions_of(reached.select(key).union(merged.select(key)).union(closing.select(key)))
+    others = table.read_if_present(dates).join(broadcast_if_small(reached.select(key)), key, "left_anti")
+    sessions = others.drop("is_open").unionByName(merged).withColumn("is_open", is_open)
+    table.replace(sessions, dates, {"epoch": epoch, "newest_second": newest})
 
-    # A session that ended before this day can neither meet a new report nor still be open.
-    first_day = (min(oldest, newest_before) - max_gap) // DAY
-    reachable = table.read_if_present([date for date in table.partitions() if day_number(date) >= first_day])
-    pieces = reachable.unionByName(contact_sessions(reports, max_gap), allowMissingColumns=True)
-    is_open = F.unix_seconds("end_time") >= newest - max_gap
-    merged = materialize(_merge(pieces, max_gap).withColumn("is_open", is_open))
 
-    changed = merged.where(F.col("has_news") | (F.col("was_open") != F.col("is_open")))
-    dates = table.partitions_of(changed.select(F.explode("old_ends").alias("end_time")))
-    rewritten = merged.where(SESSIONS.partition().cast("string").isin(dates))
-    table.replace(rewritten, dates, {"epoch": epoch, "newest_second": newest})
+def _rebuild(table: Table, tracks: DataFrame, epoch: int, max_gap: int) -> None:
+    if not is_applied(table, epoch):
+        newest = tracks.agg(F.coalesce(F.unix_seconds(F.max("report_time")), F.lit(_BEFORE_ALL_TIME))).first()[0]
+        is_open = F.unix_seconds("end_time") >= newest - max_gap
+        sessions = contact_sessions(tracks, max_gap).withColumn("is_open", is_open)
+        table.overwrite(sessions, {"epoch": epoch, "newest_second": newest})
 
 
 def _merge(pieces: DataFrame, max_gap: int) -> DataFrame:
-    """Join sessions that overlap or nearly touch. New ones are those with a null ``is_open``.
+    """Join stored and new sessions that overlap or nearly touch.
 
     On either side sessions lie over ``max_gap`` apart, which bounds a vessel's window by the calendar.
     """
@@ -77,8 +96,6 @@ def _merge(pieces: DataFrame, max_gap: int) -> DataFrame:
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum("report_count").alias("report_count"),
-            F.bool_or(F.isnull("is_open")).alias("has_news"),
-            F.bool_or("is_open").alias("was_open"),
-            F.collect_set(period_start("end_time", DAY)).alias("old_ends"),
         )
+        .drop("session")
     )

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.functions.clock import MINUTE, period_start, utc_date
 from wakeline.operators.areas import area_alerts, in_areas, of_kind
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, valid_reports
+from wakeline.operators.distribution import broadcast_if_small
 from wakeline.operators.statistics import TREND_MINUTES
 from wakeline.schemas import MESSAGE_SCHEMA, TRACK_KEY
+from wakeline.scratch import materialize
+from wakeline.sources.journal import Journal
 from wakeline.sources.table import Layout, Table
 from wakeline.streaming.feeds import Feed
 
@@ -28,17 +31,30 @@ _SEEN_KEYS = Layout("mmsi BIGINT, report_time TIMESTAMP", TRACK_KEY, lambda: utc
 def follow_traffic_trend(
     spark: SparkSession, feed: Feed, table_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep a ``TREND`` table from a feed of messages. A vessel and second counts once, however often sent."""
+    """Keep a ``Journal`` of the ``TREND`` from a feed of messages. A vessel and second counts once.
+
+    Only keys that were never seen are written, and only their buckets are counted again. The counts are
+    written first, so a repeated micro-batch finds the same keys.
+    """
+    bucket = period_start("report_time", TREND_MINUTES * MINUTE)
+
+    def in_buckets_of(wanted: DataFrame, keys: DataFrame) -> DataFrame:
+        buckets = wanted.select(bucket.alias("bucket_start")).distinct()
+        return keys.join(broadcast_if_small(buckets), bucket == F.col("bucket_start"), "left_semi")
 
     def recount(keys: DataFrame, _epoch: int) -> None:
-        seen = Table(spark, f"{table_path}/_seen", _SEEN_KEYS)
-        dates = seen.upsert(keys.distinct())
-        buckets = (
-            seen.read(dates)
-            .groupBy(period_start("report_time", TREND_MINUTES * MINUTE).alias("bucket_start"))
+        seen = Journal(spark, f"{table_path}/_seen", _SEEN_KEYS)
+        earlier = seen.appended(seen.partitions_of(keys))
+        repeated = earlier.join(broadcast_if_small(keys), list(TRACK_KEY), "left_semi")
+        unseen = materialize(keys.distinct().join(repeated, list(TRACK_KEY), "left_anti"))
+        counts = (
+            in_buckets_of(unseen, earlier)
+            .union(unseen)
+            .groupBy(bucket.alias("bucket_start"))
             .agg(F.count("*").alias("report_count"), F.count_distinct("mmsi").alias("vessel_count"))
         )
-        Table(spark, table_path, TREND).upsert(buckets)
+        Journal(spark, table_path, TREND).append(counts)
+        seen.append(unseen)
 
     return feed.start(valid_reports(feed.parquet(spark, MESSAGE_SCHEMA), rules).select(*TRACK_KEY), recount)
 
