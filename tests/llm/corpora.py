@@ -25,10 +25,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = (
-    *("size", "count", "key", "row", "rank", "hash", "bucket", "group", "label", "site", "region", "part", "offset"),
-    *("length", "start", "kept", "quality", "spans", "chains", "repeats", "copies", "seed", "speaker", "col", "_spread"),
-)
+CLASHING_COLUMNS = """
+    size count key row rank hash bucket group label site region part offset length start kept quality spans chains
+    repeats copies seed speaker col _spread
+""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]] | dict) -> DataFrame:

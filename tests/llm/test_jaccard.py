@@ -74,7 +74,8 @@ def test_query_matches_brute_force(spark, small_data):
 @pytest.mark.parametrize(("similarity", "block_documents"), [(Similarity(3, 90), 4), (Similarity(), 16)])
 def test_groups_that_span_many_blocks_match_brute_force(spark, many_tasks, similarity, block_documents):
     texts = crowded_corpus()
-    assert by_id(near_duplicate_groups(documents(spark, texts), similarity, block_documents)) == brute_force(texts, similarity)
+    groups = near_duplicate_groups(documents(spark, texts), similarity, block_documents)
+    assert by_id(groups) == brute_force(texts, similarity)
 
 
 def test_pairs_are_all_links_between_representatives_and_the_threshold_is_inclusive(spark):

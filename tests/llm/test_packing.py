@@ -86,7 +86,7 @@ def test_sequences_hold_every_row_whole(spark, many_tasks, tokenizer, encode, mo
 
 
 def test_packing_again_gives_the_same_places(spark):
-    pieces = spark.range(200).selectExpr("id AS doc_id", "0 AS piece", "id % 7 + 1 AS length", "'x' AS rank", "1 AS row")
+    pieces = spark.range(200).selectExpr("id AS doc_id", "0 AS piece", "id % 7 + 1 AS length", "1 AS rank", "1 AS row")
     packed = packing.pack_pieces(pieces, capacity=10)
     assert_same_rows(packing.pack_pieces(packed.repartition(5), capacity=10), packed)
 

@@ -63,7 +63,7 @@ def test_values_change_within_their_format(value, kind):
 
 @pytest.mark.parametrize(
     "text",
-    ["4111 1111 1111 1112", "GB83WEST12345698765432", "666-05-1120", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "v4.0, 3."],
+    ["4111 1111 1111 1112", "GB83WEST12345698765432", "666-05-1120", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "4.0, 3."],
 )
 def test_invalid_values_stay(text):
     assert rewrite_text(text, Feistel(KEY)) == (text, [])
@@ -80,7 +80,7 @@ def test_check_digits_stay_right_and_spellings_stay_linked():
 
 
 @settings(max_examples=200, deadline=None)
-@given(day=st.dates(date(1900, 1, 1), date(2099, 12, 31)), address=st.ip_addresses(v=4), number=st.integers(0, 10**16 - 1))
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)), st.ip_addresses(v=4), st.integers(0, 10**16 - 1))
 def test_any_date_address_and_number_round_trips(day, address, number):
     text = f'{day} {day:%m/%d/%Y} {address} {day:%d/%m/%Y} {number:016} token = "{number:040x}"'
     iso, american, moved, *_ = pseudonym(text).split()

@@ -59,7 +59,7 @@ def test_query_matches_brute_force(spark, small_data):
 def test_fifty_bytes_are_a_repeat_but_not_fewer_nor_across_or_within_documents(spark):
     fifty = "".join(map(chr, range(65, 115)))
     texts = {1: fifty[:25], 2: fifty[25:], 3: f"{fifty} {fifty}", 4: f"({fifty[1:]})", 5: f"<{fifty}{fifty}>", 6: fifty}
-    kept = {doc_id: row["kept_bytes"].decode() for doc_id, row in by_id(remove_repeated_strings(documents(spark, texts))).items()}
+    kept = {row.doc_id: row.kept_bytes.decode() for row in remove_repeated_strings(documents(spark, texts)).collect()}
     assert kept == texts | {5: "<>", 6: ""}
 
 

@@ -35,7 +35,7 @@ def test_pre_tokens_and_ids_are_those_of_the_library(bpe, encode, texts):
 
 
 @pytest.mark.parametrize("broadcast", [0, 200])
-def test_counts_are_those_of_the_library_whatever_is_broadcast(spark, many_tasks, tokenizer, encode, small_data, broadcast):
+def test_counts_match_the_library_whatever_is_broadcast(spark, many_tasks, tokenizer, encode, small_data, broadcast):
     texts = dict(enumerate([*ODD_TEXTS, *stored_texts(small_data).values()]))
     counts = count_tokens(with_clashing_columns(documents(spark, texts)), tokenizer, broadcast)
     assert by_id(counts) == {

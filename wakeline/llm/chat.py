@@ -36,17 +36,18 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
     """
     known = F.when(F.col(speaker).rlike(r"\S"), F.col(speaker).cast("string")).otherwise(UNKNOWN_SPEAKER)
     harmless = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
-    turns = turns.where(F.isnotnull("conv_id")).select("conv_id", "turn", known.alias("speaker"), harmless.alias("text"))
+    turns = turns.select("conv_id", "turn", known.alias("speaker"), harmless.alias("text")).dropna(subset="conv_id")
 
     ordered = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
     parts = _with_parts(turns, turns_per_part).groupBy("conv_id", "part").agg(ordered.alias("turns"))
     views = parts.withColumn("perspective", F.explode(F.array_except("turns.speaker", F.array(F.lit(SYSTEM)))))
+    lines = F.transform("messages", lambda message: F.concat(message["header"], message["body"], F.lit("\n")))
     rendered = views.withColumn("messages", F.transform("turns", _message)).select(
         "conv_id",
         "part",
         "perspective",
         F.size("messages").alias("n_turns"),
-        F.array_join(F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n"))), "").alias("text"),
+        F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("messages")).alias("loss_spans"),
     )
     loss_chars = F.aggregate("loss_spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])

@@ -53,8 +53,8 @@ class InvertedIndex:
         rest = required - int(weights[:n_long].sum())
         for number, overlap in merge_skip(short, weights[n_long:].tolist(), rest, next_wanted):
             probes = lists[:n_long] * self.size + number
-            is_listed = self._by_list_and_set.take(np.searchsorted(self._by_list_and_set, probes), mode="clip") == probes
-            overlap += int(weights[:n_long][is_listed].sum())
+            found = self._by_list_and_set.take(np.searchsorted(self._by_list_and_set, probes), mode="clip")
+            overlap += int(weights[:n_long][found == probes].sum())
             if overlap >= required:
                 yield number, overlap
 

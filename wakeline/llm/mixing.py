@@ -82,7 +82,7 @@ def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its size, ``target``, whole ``epochs``, and the ``last_draw`` that is taken once more."""
     sources = materialize(_weighted(sized.groupBy("key").agg(F.sum("size").alias("source_size")), recipe.weights))
     target = F.least(F.col("weight") * _water_level(sources, recipe), F.col("source_size") * recipe.max_epochs)
-    quotas = sources.select("key", "source_size", target.cast("double").alias("target"), F.lit(recipe.seed).alias("seed"))
+    quotas = sources.select("key", "source_size", target.alias("target"), F.lit(recipe.seed).alias("seed"))
     quotas = quotas.withColumn("epochs", F.floor(F.zeroifnull(F.try_divide("target", "source_size"))))
 
     shortfall = F.col("target") - F.col("epochs") * F.col("source_size")

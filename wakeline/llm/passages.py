@@ -54,7 +54,8 @@ class PassageRules:
     min_seeded_words: int = 16
 
     def __post_init__(self):
-        if not 1 <= self.seed_words <= self.seed_window or not self.min_seeded_words <= self.min_words <= self.certain_words:
+        seeds_fit = 1 <= self.seed_words <= self.seed_window and self.min_words <= self.certain_words
+        if not seeds_fit or self.min_seeded_words > self.min_words:
             raise ValueError("Seeds must fit into their windows, and a passage must hold the seeded words")
 
     def seed_shapes(self) -> tuple[tuple[int, int], tuple[int, int]]:
@@ -93,7 +94,8 @@ def _chains_with_sources(docs: DataFrame, rules: PassageRules) -> DataFrame:
     # A much-copied source is cut once per distinct excerpt, and the join that hands these out can be split.
     key = ["source_id", "excerpt_start", "excerpt_words"]
     wanted = chains.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set(F.struct(*key)).alias("wanted"))
-    sources = docs.join(wanted, "doc_id").select(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words"), "wanted")
+    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+    sources = docs.join(wanted, "doc_id").select(words.alias("words"), "wanted")
     excerpt = F.array_join(F.slice("words", F.col("excerpt_start") + 1, F.col("excerpt_words")), " ")
     excerpts = sources.select("words", F.inline("wanted")).select(*key, excerpt.cast("binary").alias("excerpt"))
     chain_with_source = F.struct("source_id", "matches", "excerpt_start", "excerpt")
@@ -171,7 +173,8 @@ def _passages(text: str, chains: list[dict], rules: PassageRules) -> list[tuple[
         matches = [Match(match["start"], match["source_start"] - shift, match["length"]) for match in chain["matches"]]
         for passage in _bridge_gaps(align_chain(words, chain["excerpt"].split(), matches, rules.max_gap), rules):
             if passage.end - passage.start >= rules.min_words and passage.identity() >= rules.min_identity:
-                placed = passage._replace(source_start=passage.source_start + shift, source_end=passage.source_end + shift)
+                start, end, source_start, source_end, edits = passage
+                placed = Alignment(start, end, source_start + shift, source_end + shift, edits)
                 found.append((placed, chain["source_id"]))
     passages = []
     for passage, source_id in sorted(found, key=lambda item: (item[0].start, -item[0].end, item[0].edits, item[::-1])):

@@ -141,6 +141,9 @@ def _number(shape: str) -> re.Pattern:
     return re.compile(rf"(?<![0-9A-Za-z])(?<![0-9][-./])(?P<value>{shape})(?![0-9A-Za-z]|[-./][0-9])", re.ASCII)
 
 
+_INTERNATIONAL_PHONE = r"\+\d{1,3}[-. ]?(?:\(\d{1,4}\) ?|\d{1,4}[-. ]?)\d{3,4}[-. ]?\d{3,5}"
+_AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}"
+
 # Where the candidates of several formats overlap, the first valid one in this order counts.
 FORMATS = {
     "secret": Format(
@@ -151,16 +154,11 @@ FORMATS = {
         re.compile(r"(?<![\w%+-])(?P<value>\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![A-Za-z])"), _email
     ),
     "iban": Format(_number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
-    "phone": Format(
-        _number(r"\+\d{1,3}[-. ]?(?:\(\d{1,4}\) ?|\d{1,4}[-. ]?)\d{3,4}[-. ]?\d{3,5}|(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}"),
-        _phone,
-    ),
+    "phone": Format(_number(f"{_INTERNATIONAL_PHONE}|{_AMERICAN_PHONE}"), _phone),
     "card": Format(_number(r"\d{13,19}|\d{4}(?:[- ]\d{4}){3}|\d{4}[- ]\d{6}[- ]\d{5}"), _card),
     "account": Format(_number(r"\d{16}"), _account),
     "ssn": Format(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    "date": Format(
-        _number(r"(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d|(?:\d\d/\d\d/|\d\d\.\d\d\.)(?:19|20)\d\d"), _date
-    ),
+    "date": Format(_number(r"(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d|(?:\d\d/\d\d/|\d\d\.\d\d\.)(?:19|20)\d\d"), _date),
     "day_first_date": Format(_number(r"(?:1[3-9]|2\d|3[01])/\d\d/(?:19|20)\d\d"), _day_first_date),
 }

@@ -62,7 +62,8 @@ def match_fingerprints(
         )
         .select("bucket", "key", "first.*", "last_doc", "occurrences")
     )
-    answers = materialize(cells.groupBy("cell_bucket").cogroup(crowds.groupBy("bucket")).applyInArrow(_answer, _ANSWERS))
+    by_bucket = cells.groupBy("cell_bucket").cogroup(crowds.groupBy("bucket"))
+    answers = materialize(by_bucket.applyInArrow(_answer, _ANSWERS))
 
     for_crowds = answers.where("key IS NOT NULL").drop("doc_id", "position")
     shared = skew_join(crowded, for_crowds, ["bucket", "key"]).select(*_RESULT)

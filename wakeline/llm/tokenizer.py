@@ -114,6 +114,6 @@ class ByteLevelBpe:
         classes = self._classes.take(characters)
         unknown = np.unique(characters[classes < 0])
         for code in unknown.tolist():
-            joined = (c for c, like in _CLASS_EXAMPLES.items() if len(self._cutter.pre_tokenize_str(like + chr(code))) == 1)
-            self._classes[code] = next(joined, _OTHER)
+            cuts = {kind: self._cutter.pre_tokenize_str(like + chr(code)) for kind, like in _CLASS_EXAMPLES.items()}
+            self._classes[code] = next((kind for kind, parts in cuts.items() if len(parts) == 1), _OTHER)
         return self._classes.take(characters) if len(unknown) else classes
