@@ -95,8 +95,10 @@ def align_chain(words: Sequence, source: Sequence, chain: Sequence[Match], max_g
         if passed >= length:
             continue
         start, source_start = start + passed, source_start + passed
-        back, source_back, edits = _extend(words[reached:start][::-1], source[source_reached:source_start][::-1])
-        ahead, source_ahead, more_edits = _extend(words[start:], source[source_start:])
+        backwards = range(start - 1, reached - 1, -1), range(source_start - 1, source_reached - 1, -1)
+        forwards = range(start, len(words)), range(source_start, len(source))
+        back, source_back, edits = _extend(words, source, *backwards)
+        ahead, source_ahead, more_edits = _extend(words, source, *forwards)
         if not back + ahead:
             continue
         if pieces:
@@ -118,17 +120,17 @@ def edit_distance(first: Sequence, second: Sequence) -> int:
     return row[-1]
 
 
-def _extend(first: Sequence, second: Sequence) -> tuple[int, int, int]:
-    """The lengths and edits of the best-scoring pair of prefixes, by furthest-reaching diagonals."""
+def _extend(words: Sequence, source: Sequence, path: range, source_path: range) -> tuple[int, int, int]:
+    """How far the best alignment follows each path of positions, and its edits, by furthest-reaching diagonals."""
     best_score, best = 0, (0, 0, 0)
     front, edits = {0: 0}, 0
     while front:
         reach: dict[int, int] = {}
         for diagonal, place in front.items():
-            limit = min(len(first), len(second) - diagonal)
+            limit = min(len(path), len(source_path) - diagonal)
             if place > limit:
                 continue
-            while place < limit and first[place] == second[place + diagonal]:
+            while place < limit and words[path[place]] == source[source_path[place + diagonal]]:
                 place += 1
             score = place + diagonal / 2 - (_EDIT_COST + 1) * edits
             if score > best_score:
