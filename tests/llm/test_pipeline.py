@@ -1,7 +1,8 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpora import edited, prose, with_clashing_columns
+from tests.llm.corpora import edited, prose, stored_texts, with_clashing_columns
+from wakeline.llm.__main__ import QUERIES, main
 from wakeline.scratch import materialize
 from wakeline.sources.inputs import few_rows
 
@@ -27,12 +28,18 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, encode):
     assert [mix[doc_id] for doc_id in range(3)] == [3, 3, 3] and mix.total() == 30 and len(mix) == 24
     tokens = Counter()
     for piece in docs.collect():
-        tokens[piece.doc_id] += piece.length
+        tokens[piece.doc_id] += len(piece.ids) // 4
     assert tokens == {doc_id: repeats * (len(encode(texts[doc_id])) + 1) for doc_id, repeats in mix.items()}
 
 
 def test_a_corpus_without_a_good_document_gives_no_sequences(spark, tmp_path):
     few_rows(spark, [("en", 1, "too short", "a", 9)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert packed.collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, small_data, tmp_path):
+    assert len(QUERIES) == 10
+    main(["quality_rules", small_data, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(stored_texts(small_data))

@@ -20,6 +20,7 @@ from wakeline.llm.texts import text_slices
 from wakeline.llm.tokenizer import ByteLevelBpe, TokenizerFile
 from wakeline.operators.ordering import number_rows
 from wakeline.scratch import materialize
+from wakeline.session import temporary_setting
 from wakeline.sources.inputs import few_rows
 
 CAPACITY = 1024
@@ -45,27 +46,36 @@ def cut_into_pieces(
     return id_and_text(docs).mapInArrow(partial(_cut, tokenizer, capacity, end_id), _PIECES)
 
 
-@checkpointed
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id, piece, length``, or replace these two.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length are dealt in the order
     of their ids, so reruns agree. No pieces give no rows, and a length outside 1 to ``capacity`` raises
-    ``ValueError``. Only the histogram of lengths is collected, and only the plan made from it is broadcast.
+    ``ValueError``. Token ids and other columns are written once and shuffled once.
     """
-    stored = materialize(pieces.select("length", F.struct("*").dropFields("sequence_id", "offset").alias("row")))
+    row = F.struct("*").dropFields("sequence_id", "offset")
+    # The default codec has no entropy coding, which is what shrinks token ids.
+    with temporary_setting(pieces.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        stored = materialize(pieces.select(F.monotonically_increasing_id().alias("handle"), row.alias("row")))
+    places = _places(stored.select("handle", "row.doc_id", "row.piece", "row.length"), capacity)
+    return stored.join(places, "handle").select("row.*", "sequence_id", "offset")
+
+
+@checkpointed
+def _places(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Only the histogram of lengths is collected, and only the plan made from it is broadcast."""
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(fitting_length).count().collect())
+    histogram = dict(pieces.groupBy(fitting_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} tokens")
     columns = ", ".join(f"{name} BIGINT" for name in Placement._fields)
     plan = few_rows(pieces.sparkSession, plan_packing(histogram, capacity), columns)
 
-    ranked = number_rows(stored, "rank", ["row.doc_id", "row.piece"], group=["length"])
+    ranked = number_rows(pieces, "rank", ["doc_id", "piece", "handle"], group=["length"])
     place = F.col("rank") - 1 - F.col("first_rank")
     placed = ranked.join(F.broadcast(plan), "length").withColumn("place", place).where("place >= 0 AND place < items")
     return placed.selectExpr(
-        "row.*", "first_bin + place DIV per_bin AS sequence_id", "first_offset + place % per_bin * length AS offset"
+        "handle", "first_bin + place DIV per_bin AS sequence_id", "first_offset + place % per_bin * length AS offset"
     )
 
 

@@ -28,13 +28,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return packing_layout(read_documents(spark, data_dir))
+    return packing.pack_pieces(checksummed_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces, with a checksum in place of their token ids."""
-    pieces = packing.cut_into_pieces(docs, TokenizerFile.read())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents under the default tokenizer, with a checksum beside their token ids."""
+    return packing.cut_into_pieces(docs, TokenizerFile.read()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
