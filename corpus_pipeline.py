@@ -6,7 +6,7 @@ return the columns of ``docs``, extra ones included, and an empty table stays em
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.llm import exact_dedup, jaccard, mixing, quality, queries
+from wakeline.llm import exact_dedup, jaccard, mixing, packing, quality, queries
 from wakeline.scratch import materialize
 
 
@@ -31,8 +31,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeated rows included, in a sequence of 1,024 tokens."""
-    return queries.packing_layout(docs)
+    """Give the token ids of every row, repeated rows included, their places in sequences of 1,024 tokens."""
+    return packing.pack_pieces(queries.checksummed_pieces(docs))
 
 
 STAGES = [
