@@ -27,6 +27,7 @@ def brute_force(text: str | None) -> dict:
     repeat_words = len({i + k for i, gram in enumerate(grams(3)) if threes[gram] > 1 for k in range(3)})
     base_failed = len(words) < 50 or 100 * repeat_words > 50 * len(words)
     line_coverage = sum(len(word) for line in later_lines for word in words_of(line)) / max(chars, 1)
+    shares = [(line_coverage, 0.2), *((coverage(n), most) for n, most in NGRAM_LIMITS)]
     return {
         "n_words": len(words),
         "word_chars": chars,
@@ -34,7 +35,7 @@ def brute_force(text: str | None) -> dict:
         "n_dup_lines": len(later_lines),
         "n_repeat_words": repeat_words,
         "base_failed": base_failed,
-        "kept": not base_failed and line_coverage <= 0.2 and all(coverage(n) <= most for n, most in NGRAM_LIMITS),
+        "kept": not base_failed and all(share <= most or round(share * chars) <= 160 for share, most in shares),
         "line_coverage": line_coverage,
     } | {f"ngram_{n}_coverage": coverage(n) for n, _ in NGRAM_LIMITS}
 
@@ -56,9 +57,12 @@ def test_base_measures_match_sql(spark, small_data):
     [
         (prose(1, 49), True, False),
         (prose(1, 50), False, True),
-        (prose(1, 91) + prose(1, 9), False, True),
-        (prose(1, 75) + prose(1, 25), False, False),
-        (prose(1, 74) + prose(1, 26), True, False),
+        (prose(1, 910) + prose(1, 90), False, True),
+        (prose(1, 880) + prose(1, 120), False, False),
+        (prose(1, 750) + prose(1, 250), False, False),
+        (prose(1, 749) + prose(1, 251), True, False),
+        (["h" * 160 + "\n", *prose(1, 50), "\n" + "h" * 160], False, True),
+        (["h" * 161 + "\n", *prose(1, 50), "\n" + "h" * 161], False, False),
         (prose(1, 70) + ["\nsubscribe", *(f"\n{word}\nsubscribe" for word in prose(2, 25)), ""], False, False),
     ],
 )

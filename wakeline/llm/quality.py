@@ -26,12 +26,16 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a kept text observes. ``max_ngram_coverage`` pairs n-gram lengths with shares."""
+    """The limits that a kept text observes. ``max_ngram_coverage`` pairs n-gram lengths with shares.
+
+    Up to ``free_chars`` repeated characters exceed no share, so a short text may repeat its header as a footer.
+    """
 
     min_words: int = 50
     max_repeat_words_percent: int = 50
     max_line_coverage: float = 0.20
     max_ngram_coverage: tuple[tuple[int, float], ...] = NGRAM_LIMITS
+    free_chars: int = 160
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -88,11 +92,12 @@ def _measure(texts: Texts, rules: QualityRules) -> pa.StructArray:
 
     line_starts, line_ends = _repeated_lines(texts, words)
     shares = {"line_coverage": coverage(line_starts, line_ends)}
-    kept = ~base_failed & (shares["line_coverage"] <= rules.max_line_coverage)
+    free_share = rules.free_chars / np.maximum(word_chars, 1)
+    kept = ~base_failed & (shares["line_coverage"] <= np.maximum(rules.max_line_coverage, free_share))
     for n, limit in rules.max_ngram_coverage:
         starts, occurred_before = repeats[n]
         shares[f"ngram_{n}_coverage"] = share = coverage(starts[occurred_before], starts[occurred_before] + n)
-        kept &= share <= limit
+        kept &= share <= np.maximum(limit, free_share)
 
     symbols = np.flatnonzero(np.isin(np.arange(256), list(SYMBOLS))[texts.data])
     measures = {
