@@ -16,10 +16,11 @@ from wakeline.llm.pseudonyms import pseudonymize, restore, rewrite_text
 
 KEY = b"a key for tests"
 
+PLANTED = r"[\w.]+@\w+|\b\d{16}\b|\d+\.\d+\.\d+\.\d+|555-\d{4}|[0-9a-fA-F]{40}|AKIA\w{16}"
+
 EXAMPLES = {
     "4111 1111 1111 1111": "card",
     "378282246310005": "card",
-    "4111111111111112": "account",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "078-05-1120": "ssn",
@@ -39,6 +40,11 @@ def pseudonym(text: str, key: bytes = KEY) -> str:
     return rewrite_text(text, Feistel(key))[0]
 
 
+def passes_luhn(card: str) -> bool:
+    """For numbers with an even count of digits."""
+    return sum(map(int, card[1::2] + "".join(str(2 * int(digit)) for digit in card[::2]))) % 10 == 0
+
+
 def shape(text: str) -> str:
     return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
 
@@ -63,15 +69,21 @@ def test_values_change_within_their_format(value, kind):
 
 @pytest.mark.parametrize(
     "text",
-    ["4111 1111 1111 1112", "GB83WEST12345698765432", "666-05-1120", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "4.0, 3."],
+    ["4111111111111112", "GB83WEST12345698765432", "666-05-1120", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "4.0, 3."],
 )
 def test_invalid_values_stay(text):
     assert rewrite_text(text, Feistel(KEY)) == (text, [])
 
 
+@pytest.mark.parametrize(("label", "value"), [("AKIA", "IOSFODNNEXAMPLES"), ("api_key: ", "0123abcdEXAMPLEsecret")])
+def test_credentials_change_but_keep_their_label(spark, label, value):
+    (row,) = pseudonymize(documents(spark, [(1, label + value)]), KEY).collect()
+    assert row.text.startswith(label) and value not in row.text and shape(row.text) == shape(label + value)
+
+
 def test_check_digits_stay_right_and_spellings_stay_linked():
     card = pseudonym("4111111111111111")
-    assert sum(map(int, card[1::2] + "".join(str(2 * int(digit)) for digit in card[::2]))) % 10 == 0
+    assert passes_luhn(card)
     assert pseudonym("4111-1111-1111-1111").replace("-", "") == card
     iban = pseudonym("DE89370400440532013000")
     assert int(f"{iban[4:]}1314{iban[2:4]}") % 97 == 1
@@ -103,9 +115,10 @@ def test_query_hides_all_personal_data_and_leaves_the_rest(spark, configure, sma
     configure({queries.PSEUDONYM_KEY_SETTING: KEY.decode()})
     texts, found = stored_texts(small_data), 0
     for row in queries.pii_pseudonyms(spark, small_data).collect():
-        values = re.findall(r"[\w.]+@\w+|\d{16}|\d+\.\d+\.\d+\.\d+|555-\d{4}|[0-9a-fA-F]{40}", texts[row.doc_id])
+        candidates = re.findall(PLANTED, texts[row.doc_id])
+        values = [value for value in candidates if not value.isdigit() or passes_luhn(value)]
         found += len(values)
         assert row.text == pseudonym(texts[row.doc_id])
         assert row.n_replaced == len(values)
-        assert not any(value in row.text for value in values)
+        assert all((value in row.text) != (value in values) for value in candidates)
     assert found

@@ -50,20 +50,17 @@ def _permute_characters(value: str, cipher: Feistel, tweak: str, alphabets: tupl
     return "".join(cipher.permute_fields(value, choices, tweak))
 
 
-def luhn_residue(digits: str) -> int:
-    """0 for a number with a right Luhn check digit."""
-    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10
-
-
-def _account(value: str, cipher: Feistel) -> str:
-    """The leading digit and the Luhn residue stay, so right check digits stay right and wrong ones wrong."""
-    digits = _digits(value)
-    body = digits[0] + _permute_characters(digits[1:-1], cipher, f"account {digits[0]} {luhn_residue(digits)}")
-    return _respell(value, "[0-9]", body + str((luhn_residue(digits) - luhn_residue(body + "0")) % 10))
+def _luhn_check_digit(body: str) -> str:
+    return str(-sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(body), 1)) % 10)
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
-    return _account(value, cipher) if luhn_residue(_digits(value)) == 0 else None
+    """The leading digit, which names the industry, stays."""
+    digits = _digits(value)
+    if digits[-1] != _luhn_check_digit(digits[:-1]):
+        return None
+    body = digits[0] + _permute_characters(digits[1:-1], cipher, f"card {digits[0]}")
+    return _respell(value, "[0-9]", body + _luhn_check_digit(body))
 
 
 def _iban_check_digits(country: str, account: str) -> str:
@@ -150,13 +147,13 @@ FORMATS = {
         re.compile(r"""(?i)(?:token|secret|password|key)["']?\s?[=:]\s?["']?(?P<value>[\w-]{16,512})\b""", re.ASCII),
         _secret,
     ),
+    "access_key": Format(re.compile(r"\bAKIA(?P<value>[0-9A-Z]{16})\b"), _secret),
     "email": Format(
         re.compile(r"(?<![\w%+-])(?P<value>\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![A-Za-z])"), _email
     ),
     "iban": Format(_number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     "phone": Format(_number(f"{_INTERNATIONAL_PHONE}|{_AMERICAN_PHONE}"), _phone),
     "card": Format(_number(r"\d{13,19}|\d{4}(?:[- ]\d{4}){3}|\d{4}[- ]\d{6}[- ]\d{5}"), _card),
-    "account": Format(_number(r"\d{16}"), _account),
     "ssn": Format(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "date": Format(_number(r"(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d|(?:\d\d/\d\d/|\d\d\.\d\d\.)(?:19|20)\d\d"), _date),

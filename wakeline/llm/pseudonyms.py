@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from wakeline.llm.feistel import Feistel
 from wakeline.llm.personal_formats import FORMATS
 
-# No format matches a line without one of these characters.
-_HINT = "[0-9@=:]"
+# No format matches a text in which this does not occur.
+_HINT = "[0-9@=:]|AKIA"
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -27,9 +27,8 @@ _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
     """Rewrite ``text`` and add ``pii_spans``: each value's ``kind`` and character range, from 0, end excluded.
 
-    Texts keep their length and punctuation. Candidates that fail their check stay, such as 30 February.
-    The kind ``account`` is the exception: it takes any sixteen digits in a row, since a mistyped card
-    number gives away nearly as much as a right one.
+    Texts keep their length and punctuation. Candidates that fail their check stay, such as 30 February or
+    a card number with a wrong check digit.
 
     Every row is rewritten alone, so null ids and repeated rows pass through. A null text stays null and
     has no spans. Other columns are kept, except that one named ``pii_spans`` is replaced.
