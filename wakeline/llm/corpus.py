@@ -12,6 +12,7 @@ from wakeline.scratch import materialize, scratch_folder, scratch_scope
 from wakeline.session import temporary_setting
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Buckets are hashed to tasks, which is even only if each task gets several.
 _BUCKETS_PER_TASK = 4
@@ -53,14 +54,19 @@ def checkpointed(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run a step at once and keep only its result, as a table in the shared scratch space.
 
     The step's own intermediate tables and shuffle files are freed as soon as they have served, so a chain
-    of steps needs the disk of its largest step. The first argument must be a DataFrame.
+    of steps needs the disk of its largest step. Texts reach Python in small batches, since both sides hold
+    copies of a batch outside the heap. The first argument must be a DataFrame.
     """
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
         path = f"{scratch_folder(spark)}/rows"
-        with scratch_scope(), temporary_setting(spark, _FREE_SHUFFLES, True):
+        with (
+            scratch_scope(),
+            temporary_setting(spark, _FREE_SHUFFLES, True),
+            temporary_setting(spark, _ARROW_BATCH_BYTES, "8m"),
+        ):
             result = step(rows, *args, **options)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)

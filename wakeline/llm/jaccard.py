@@ -31,6 +31,7 @@ BLOCK_DOCUMENTS = 128
 # A longer document counts as several when blocks are sized.
 _SHINGLES_PER_DOCUMENT = 2048
 
+_DIGESTS = "doc_id BIGINT, n_shingles BIGINT, digest BINARY"
 _LINKS = "a BIGINT, b BIGINT, overlap BIGINT, jaccard DOUBLE"
 
 
@@ -107,17 +108,17 @@ def _sets_and_members(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
     """Every document's set size and representative, and the candidate groups with their members' shingles."""
     docs = id_and_text(identified(docs))
     width = similarity.shingle_words
-    digests = materialize(docs.mapInArrow(partial(_digest_sets, width), "doc_id BIGINT, n_shingles BIGINT, digest BINARY"))
+    digests = materialize(docs.mapInArrow(partial(_digest_sets, width), _DIGESTS))
     firsts = digests.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     sets = skew_join(digests, firsts, ["digest"], "left")
     sets = materialize(sets.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative_id")))
 
     representatives = sets.where("doc_id = representative_id").select("doc_id", "n_shingles")
     grouping = partial(_candidate_groups, representatives, similarity)
-    groups = match_fingerprints(docs, partial(_shingle_postings, width), 1 / 6, grouping)
-    candidates = docs.join(broadcast_if_small(groups.select("doc_id")), "doc_id", "left_semi")
+    groups = broadcast_if_small(match_fingerprints(docs, partial(_shingle_postings, width), 1 / 6, grouping))
+    candidates = docs.join(groups, "doc_id", "left_semi")
     shingles = candidates.mapInArrow(partial(_pack_sets, width), "doc_id BIGINT, shingles BINARY")
-    return sets, materialize(groups.join(shingles, "doc_id"))
+    return sets, materialize(shingles.join(groups, "doc_id"))
 
 
 def _candidate_groups(representatives: DataFrame, similarity: Similarity, shared: DataFrame) -> DataFrame:
@@ -127,10 +128,17 @@ def _candidate_groups(representatives: DataFrame, similarity: Similarity, shared
     in both by the rest of their overlap. So a document enters a group for a shingle only if enough others
     follow it. Shingles that first occur in the same document have the same group, which keeps groups few.
     """
-    kinds = shared.groupBy("doc_id", "occurrences", "first_doc").count().join(representatives, "doc_id")
+
+    def is_enough(shingles: Column) -> Column:
+        return 100 * shingles >= similarity.min_percent * F.col("n_shingles")
+
+    # Most documents have too many shingles of their own to link at all.
+    hopeful = shared.groupBy("doc_id").count().join(representatives, "doc_id").where(is_enough(F.col("count")))
+    hopeful = broadcast_if_small(materialize(hopeful.drop("count")))
+    kinds = shared.join(hopeful, "doc_id").groupBy("doc_id", "n_shingles", "occurrences", "first_doc").count()
     from_here = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("occurrences"), F.desc("first_doc")))
-    prefixes = kinds.withColumn("in_prefix", 100 * from_here >= similarity.min_percent * F.col("n_shingles"))
-    members = materialize(prefixes.where("in_prefix").selectExpr("first_doc AS group", "doc_id", "n_shingles").distinct())
+    prefixes = kinds.withColumn("in_prefix", is_enough(from_here)).where("in_prefix")
+    members = materialize(prefixes.selectExpr("first_doc AS group", "doc_id", "n_shingles").distinct())
     return skew_join(members, members.groupBy("group").count().where("count > 1"), ["group"], "left_semi")
 
 
