@@ -14,12 +14,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import GOLDEN, as_binary, merge_spans, minimizers, offsets_of, owners, runs, window_fits
+from wakeline.llm.arrays import (
+    GOLDEN,
+    as_binary,
+    merge_spans,
+    minimizers,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    window_fits,
+)
 from wakeline.llm.corpus import checkpointed, id_and_text, identified
 from wakeline.llm.postings import match_fingerprints
 from wakeline.llm.suffix_array import suffix_arrays
 from wakeline.llm.texts import SLICE_BYTES, Texts, bounded_slices, byte_lengths
-from wakeline.operators.distribution import skew_join
+from wakeline.operators.distribution import broadcast_if_small, skew_join
 from wakeline.scratch import materialize
 from wakeline.tasks import whole_groups
 
@@ -34,7 +44,7 @@ SHARD_BYTES = 16 << 10
 # The suffix arrays of this much text are built together.
 _BATCH_BYTES = 1 << 19
 
-_VERDICTS = "region BINARY, site BIGINT, start INT, end INT, is_repeat BOOLEAN"
+_VERDICTS = "region BIGINT, first_doc BIGINT, start INT, end INT, undecided BINARY"
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
@@ -57,7 +67,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, shard_b
 
 @checkpointed
 def _regions(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, offset, site, content`` and its digest ``region``. All copies of a window lie in one site's."""
+    """``doc_id, offset, site, content`` and its ``digest``. All copies of a window lie in one site's."""
     seed = 8 * max(1, window // 12)
 
     def around_seeds(postings: DataFrame) -> DataFrame:
@@ -72,15 +82,20 @@ def _regions(docs: DataFrame, window: int) -> DataFrame:
     extents = match_fingerprints(docs, partial(_seeds, seed, window), 2 / (window - seed + 2), around_seeds)
     texts = docs.join(extents, "doc_id").select("doc_id", F.col("text").cast("binary"), "extents")
     content = F.substring("text", F.col("offset") + 1, F.col("length"))
-    regions = texts.select("doc_id", "text", F.inline("extents")).select("doc_id", "offset", "site", content.alias("content"))
-    return regions.withColumn("region", F.unhex(F.sha2("content", 256)))
+    regions = texts.select("*", F.inline("extents")).select("doc_id", "offset", "site", content.alias("content"))
+    return regions.withColumn("digest", F.unhex(F.sha2("content", 256)))
+
+
+def _octet_starts(length: int) -> tuple[int, ...]:
+    """Where the groups of eight bytes start that cover a string."""
+    return length - 8, *range(0, length - 8, 8)
 
 
 def _seeds(seed: int, window: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     octets = texts.octets * GOLDEN
     octets ^= octets >> np.uint64(32)
     hashes = np.zeros(max(0, len(octets) - seed), dtype=np.uint64)
-    for skipped in range(0, seed, 8):
+    for skipped in _octet_starts(seed):
         hashes += octets[skipped : skipped + len(hashes)]
         hashes *= GOLDEN
     chosen = minimizers(hashes, texts.offsets, seed, window)
@@ -95,11 +110,13 @@ def _repeated_spans(regions: DataFrame, window: int, shard_bytes: int) -> DataFr
     Identical regions enter the suffix array once, under their first document. In any later one they are
     repeats as a whole.
     """
-    key = ["site", "region"]
-    distinct = materialize(regions.groupBy(*key, "content").agg(F.min("doc_id").alias("first_doc")))
-    repeats = _repeats_in_regions(distinct, window, shard_bytes)
-    repeats = repeats.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
-    judged = distinct.select(*key, "first_doc", F.length("content").alias("length")).join(repeats, key, "left")
+    key = ["site", "digest"]
+    distinct = regions.groupBy(*key, "content").agg(F.min("doc_id").alias("first_doc"))
+    distinct = distinct.withColumns({"region": F.monotonically_increasing_id(), "length": F.length("content")})
+    distinct = materialize(distinct)
+    repeats = _repeats_in_regions(distinct.drop("digest", "length"), window, shard_bytes)
+    repeats = repeats.groupBy("region").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+    judged = distinct.drop("content").join(repeats, "region", "left")
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
     removed = F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("repeats"))
@@ -109,34 +126,45 @@ def _repeated_spans(regions: DataFrame, window: int, shard_bytes: int) -> DataFr
 
 
 def _repeats_in_regions(distinct: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """``site, region, start, end`` of the repeats within distinct regions.
-
-    A busy site is cut into shards. A window that is the first of its kind in its shard may still occur
-    earlier in another, so the shards' first windows are merged afterwards.
-    """
+    """``region, start, end`` of the repeats within distinct regions. A busy site is cut into shards."""
     shards = distinct.groupBy("site").agg(F.ceil(F.sum(F.length("content")) / shard_bytes).alias("shards"))
-    shard = F.xxhash64("site", F.pmod(F.xxhash64("region"), "shards"))
-    sharded = skew_join(distinct, shards, ["site"]).withColumn("shard", shard)
-    verdicts = materialize(
-        sharded.repartition("shard").sortWithinPartitions("shard").mapInArrow(partial(_judge_shards, window), _VERDICTS)
-    )
+    busy = broadcast_if_small(materialize(shards.where("shards > 1")))
+    shard = F.xxhash64("site", F.pmod(F.xxhash64("content"), "shards"))
+    sharded = skew_join(distinct, busy, ["site"], "left").withColumn("shard", shard)
+    in_order = sharded.repartition("shard").sortWithinPartitions("shard")
+    verdicts = in_order.mapInArrow(partial(_judge_shards, window), _VERDICTS)
+    verdicts = materialize(verdicts.withColumn("stretch", F.monotonically_increasing_id()))
+    across_shards = _merge_shards(verdicts.where(F.isnotnull("undecided")), window)
+    return verdicts.where(F.isnull("undecided")).select(*across_shards.columns).union(across_shards)
 
-    key = ["site", "region"]
-    undecided = verdicts.where(~F.col("is_repeat")).join(distinct, key)
-    firsts = undecided.withColumn("start", F.explode(F.sequence("start", F.col("end") - window))).select(
-        *key, "first_doc", "start", F.substring("content", F.col("start") + 1, window).alias("window")
-    )
-    earliest = firsts.groupBy("window").agg(F.min("first_doc").alias("earliest"))
-    late = skew_join(firsts, earliest, ["window"]).where("first_doc > earliest")
-    late = late.select(*key, "start", (F.col("start") + window).alias("end"))
-    return verdicts.where("is_repeat").select(*late.columns).union(late)
+
+def _merge_shards(stretches: DataFrame, window: int) -> DataFrame:
+    """A window that is the first of its kind in its shard may occur earlier in another. Few do at all."""
+
+    def compare(shared: DataFrame) -> DataFrame:
+        places = shared.groupBy(F.col("doc_id").alias("stretch")).agg(F.collect_list("position").alias("places"))
+        firsts = stretches.join(places, "stretch").withColumn("place", F.explode("places"))
+        content = F.substring("undecided", F.col("place") + 1, window)
+        firsts = firsts.select("region", "first_doc", F.expr("start + place AS start"), content.alias("window"))
+        earliest = firsts.groupBy("window").agg(F.min("first_doc").alias("earliest"))
+        late = skew_join(firsts, earliest, ["window"]).where("first_doc > earliest")
+        return late.select("region", "start", (F.col("start") + window).alias("end"))
+
+    as_documents = stretches.selectExpr("stretch AS doc_id", "undecided AS text")
+    return match_fingerprints(as_documents, partial(_seeds, window, window), 1, compare)
 
 
 def _judge_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for regions, starts in whole_groups(batches, ["shard"]):
+        # A region that has its site to itself has nothing to be compared with.
+        counts = np.diff(starts, append=len(regions))
+        regions = regions.filter((counts > 1).repeat(counts) | regions["shards"].is_valid().to_numpy())
+        if not len(regions):
+            continue
+        starts, counts = runs(regions["shard"].to_numpy())
         # Suffix arrays are built in step, so shards of like size belong together.
         sizes = np.add.reduceat(byte_lengths(regions["content"]), starts)
-        by_size = np.argsort(sizes.repeat(np.diff(starts, append=len(regions))), kind="stable")
+        by_size = np.argsort(sizes.repeat(counts), kind="stable")
         regions = regions.take(by_size).combine_chunks().to_batches()[0]
         bounds = offsets_of(runs(regions["shard"].to_numpy())[1])
         for shards in bounded_slices(np.sort(sizes), _BATCH_BYTES):
@@ -144,7 +172,7 @@ def _judge_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _judge(regions: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """The repeats in some whole shards, and where a site has more shards, the stretches of first windows."""
+    """The repeats in some whole shards, and where a site has more shards, the text of their first windows."""
     texts = Texts(regions["content"])
     row_of = owners(np.diff(texts.offsets))
     is_window = window_fits(texts.offsets, window)
@@ -152,21 +180,25 @@ def _judge(regions: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     suffixes = suffixes[is_window[suffixes]]
 
     alike = np.arange(1, len(suffixes))
-    for skipped in (window - 8, *range(0, window - 8, 8)):
+    for skipped in _octet_starts(window):
         alike = alike[texts.octets[suffixes[alike] + skipped] == texts.octets[suffixes[alike - 1] + skipped]]
     kinds = np.delete(np.arange(len(suffixes)), alike)
     doc_ids = regions["first_doc"].to_numpy()[row_of[suffixes]]
     is_repeat = np.zeros(len(texts.data), dtype=bool)
     is_repeat[suffixes] = doc_ids > np.minimum.reduceat(doc_ids, kinds).repeat(np.diff(kinds, append=len(suffixes)))
 
-    is_undecided = is_window & ~is_repeat & (regions["shards"].to_numpy() > 1)[row_of]
-    for verdict, marked in ((True, is_repeat), (False, is_undecided)):
-        first, after = np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).T
-        origin = texts.offsets[row_of[first]]
-        spans = regions.select(["region", "site"]).take(row_of[first])
-        spans = spans.append_column("start", pa.array(first - origin, pa.int32()))
-        spans = spans.append_column("end", pa.array(after - 1 + window - origin, pa.int32()))
-        yield spans.append_column("is_repeat", pa.repeat(verdict, len(first)))
+    def stretches(is_marked: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
+        starts, stops = np.flatnonzero(np.diff(is_marked, prepend=False, append=False)).reshape(-1, 2).T
+        rows, lengths = row_of[starts], stops - starts - 1 + window
+        start = (starts - texts.offsets[rows]).astype(np.int32)
+        owner = {name: regions[name].take(rows) for name in ("region", "first_doc")}
+        return owner | {"start": start, "end": start + lengths.astype(np.int32)}, starts, lengths
+
+    repeats, starts, _ = stretches(is_repeat)
+    yield pa.record_batch(repeats | {"undecided": pa.nulls(len(starts), pa.binary())})
+    is_busy = regions["shards"].is_valid().to_numpy(zero_copy_only=False)
+    firsts, starts, lengths = stretches(is_window & ~is_repeat & is_busy[row_of])
+    yield pa.record_batch(firsts | {"undecided": as_binary(texts.data[ranges(starts, lengths)], offsets_of(lengths))})
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
