@@ -134,21 +134,23 @@ class Table:
         If the new keys are few enough to broadcast, the stored rows are copied without a shuffle. Otherwise
         both go through the one shuffle that lays out the files, which also brings a key's rows together.
         """
-        sizes = self._count_by_partition(rows) if self.exists() else {}
+        sizes = self._count_by_partition(rows) if self.exists() or attachment else {}
         if self.exists() and not (sizes or progress or attachment):
             return []
         key, stored = list(self.layout.key), self.read_if_present(sizes)
-        contenders, survivors = rows.withColumn("_is_new", F.lit(True)), self._empty
-        if sum(sizes.values()) > BROADCAST_ROWS:
-            contenders = contenders.unionByName(stored.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
-        elif sizes:
+        rows = rows.withColumn("_is_new", F.lit(True))
+        if 0 < sum(sizes.values()) <= BROADCAST_ROWS:
+            contenders = self._with_partition(rows).repartition(self.spark.sparkContext.defaultParallelism, _PART)
             survivors = stored.join(F.broadcast(rows.select(key)), key, "left_anti")
+        else:
+            both = rows.unionByName(stored.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
+            contenders, survivors = self._spread(both), self._empty
 
         newest_first = Window.partitionBy(_PART, *key).orderBy(F.desc("_is_new"), F.desc("_batch"))
         ranks = {"_rank": F.row_number().over(newest_first), "_shared_rank": F.rank().over(newest_first)}
         breach = self._first_breach()
         is_kept = F.when(breach.isNull(), F.col("_rank") == 1).otherwise(F.raise_error(breach))
-        winners = self._spread(contenders).withColumns(ranks).where(is_kept).select(*self._empty.columns, _PART)
+        winners = contenders.withColumns(ranks).where(is_kept).select(*self._empty.columns, _PART)
         try:
             written = self._write(winners.unionByName(self._with_partition(survivors)))
         except (PySparkException, Py4JJavaError) as error:

@@ -20,9 +20,11 @@ def ingest_folder(
 
     Files are named and ordered as in ``sources.deliveries``, and each is cleaned alone, so how many come at
     once does not matter. The store records each micro-batch with its rows and its report, so one that is
-    repeated after a failure is skipped.
+    repeated after a failure is skipped. Hidden files are looked for once per start, not per micro-batch.
     """
     is_archive = deliveries.is_archive(feed.folder)
+    arrivals = feed.parquet(spark, ARCHIVE_SCHEMA) if is_archive else feed.whole_files(spark)
+    unreported = [] if is_archive else [deliveries.hidden_files(spark, feed.folder)]
 
     def load(files: DataFrame, epoch: int) -> None:
         store, mark = TrackStore(spark, store_path), f"epoch of stream {feed.job_id(spark)}"
@@ -33,8 +35,7 @@ def ingest_folder(
             return
         # A file without a byte gives no row, but it is on the list of what the micro-batch took.
         empty = feed.files_taken(spark, epoch).join(files, "file_name", "left_anti").withColumn("body", F.lit(""))
-        hidden = deliveries.hidden_files(spark, feed.folder)
+        hidden = unreported.pop() if unreported else None
         load_json_files(store, empty.unionByName(in_fewer_tasks(files)), rules, hidden, {mark: epoch})
 
-    files = feed.parquet(spark, ARCHIVE_SCHEMA) if is_archive else feed.whole_files(spark)
-    return feed.writer(files).foreachBatch(load).start()
+    return feed.writer(arrivals).foreachBatch(load).start()
