@@ -98,7 +98,8 @@ def test_a_rerun_replaces_the_output_and_a_failed_run_does_not(spark, tmp_path):
 def test_a_failed_audit_is_recorded_and_leaves_the_last_dashboard_in_place(spark, tmp_path):
     feed, store, output = (f"{tmp_path}/{name}" for name in ("feed", "store", "out"))
     messages_of(spark, [position(1, 1, at().isoformat())]).write.parquet(feed)
-    assert publish.load_verify_publish(spark, feed, store, output).passed
+    report, audit = publish.load_verify_publish(spark, feed, store, output)
+    assert audit.passed and report.rows_stored == audit.total_rows
     dashboard = folder_of(spark, f"{output}/dashboard")
     (document,) = records_in(dashboard / "statistics")
     assert document["total_active_ships"] == len(records_in(dashboard / "snapshot")) == 1
