@@ -139,8 +139,8 @@ def test_statistics_document(tracks):
 
 def test_a_later_batch_replaces_whole_rows_and_forgets_types(spark, messages, tmp_path):
     later = [position(0, 1, "2026-07-02 12:10:00", sog=5.0, batch=2), position(1, 1, "2026-07-01", batch=2)]
-    assert ingest_messages(messages, str(tmp_path)) == 6
-    assert [ingest_messages(messages_of(spark, later), str(tmp_path)) for _ in range(2)] == [7, 7]
+    assert ingest_messages(messages, str(tmp_path)).rows_stored == 6
+    assert [ingest_messages(messages_of(spark, later), str(tmp_path)).rows_stored for _ in range(2)] == [7, 7]
 
     stored = read_tracks(spark, str(tmp_path))
     assert rows_of(fleet.snapshot(stored, mmsi=1), "ship_category", "sog") == [("Other", 5.0)]
