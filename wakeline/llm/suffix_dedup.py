@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import (
@@ -44,7 +44,7 @@ SHARD_BYTES = 16 << 10
 # The suffix arrays of this much text are built together.
 _BATCH_BYTES = 1 << 19
 
-_VERDICTS = "region BIGINT, first_doc BIGINT, start INT, end INT, undecided BINARY"
+_VERDICTS = "site BIGINT, region BIGINT, first_doc BIGINT, start INT, end INT, undecided BINARY"
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
@@ -139,19 +139,40 @@ def _repeats_in_regions(distinct: DataFrame, window: int, shard_bytes: int) -> D
 
 
 def _merge_shards(stretches: DataFrame, window: int) -> DataFrame:
-    """A window that is the first of its kind in its shard may occur earlier in another. Few do at all."""
+    """A window that is the first of its kind in its shard may occur earlier in another shard of its site.
+
+    Such windows come in runs that are mostly the same in every shard. Only the earliest of equal runs is
+    compared window by window.
+    """
+
+    def with_earliest(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, rows.groupBy("content").agg(F.min("first_doc").alias("earliest")), ["content"])
+
+    def part(length: Column | int) -> list[Column | str]:
+        content = F.substring("content", F.col("place") + 1, length)
+        return ["region", "first_doc", F.expr("start + place AS start"), content.alias("content")]
 
     def compare(shared: DataFrame) -> DataFrame:
-        places = shared.groupBy(F.col("doc_id").alias("stretch")).agg(F.collect_list("position").alias("places"))
-        firsts = stretches.join(places, "stretch").withColumn("place", F.explode("places"))
-        content = F.substring("undecided", F.col("place") + 1, window)
-        firsts = firsts.select("region", "first_doc", F.expr("start + place AS start"), content.alias("window"))
-        earliest = firsts.groupBy("window").agg(F.min("first_doc").alias("earliest"))
-        late = skew_join(firsts, earliest, ["window"]).where("first_doc > earliest")
-        return late.select("region", "start", (F.col("start") + window).alias("end"))
+        run = F.col("position") - F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
+        extents = shared.withColumn("run", run).groupBy(F.col("doc_id").alias("stretch"), "run")
+        extents = extents.agg(F.min("position").alias("place"), F.max("position").alias("last"))
+        in_runs = stretches.withColumnRenamed("undecided", "content").join(extents, "stretch")
+        in_runs = materialize(with_earliest(in_runs.select(*part(F.col("last") - F.col("place") + window))))
+
+        every_place = F.explode(F.sequence(F.lit(0), F.length("content") - window))
+        singly = in_runs.where("first_doc = earliest").withColumn("place", every_place).select(*part(window))
+        late = in_runs.unionByName(with_earliest(singly)).where("first_doc > earliest")
+        return late.selectExpr("region", "start", "start + length(content) AS end")
+
+    labelled = stretches.selectExpr("stretch AS doc_id", "concat(unhex(lpad(hex(site), 16, '0')), undecided) AS text")
+    return match_fingerprints(labelled, partial(_windows_by_site, window), 1, compare)
+
 
-    as_documents = stretches.selectExpr("stretch AS doc_id", "undecided AS text")
-    return match_fingerprints(as_documents, partial(_seeds, window, window), 1, compare)
+def _windows_by_site(window: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of texts that begin with the eight bytes of their site, hashed together with that site."""
+    rows, positions, hashes = _seeds(window, window, texts)
+    hashes += texts.octets[texts.offsets[rows]]
+    return rows[positions >= 8], positions[positions >= 8] - 8, hashes[positions >= 8]
 
 
 def _judge_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +212,7 @@ def _judge(regions: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
         starts, stops = np.flatnonzero(np.diff(is_marked, prepend=False, append=False)).reshape(-1, 2).T
         rows, lengths = row_of[starts], stops - starts - 1 + window
         start = (starts - texts.offsets[rows]).astype(np.int32)
-        owner = {name: regions[name].take(rows) for name in ("region", "first_doc")}
+        owner = {name: regions[name].take(rows) for name in ("site", "region", "first_doc")}
         return owner | {"start": start, "end": start + lengths.astype(np.int32)}, starts, lengths
 
     repeats, starts, _ = stretches(is_repeat)
