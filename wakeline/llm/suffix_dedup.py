@@ -31,6 +31,7 @@ from wakeline.llm.suffix_array import suffix_arrays
 from wakeline.llm.texts import SLICE_BYTES, Texts, bounded_slices, byte_lengths
 from wakeline.operators.distribution import broadcast_if_small, skew_join
 from wakeline.scratch import materialize
+from wakeline.session import temporary_setting
 from wakeline.tasks import whole_groups
 
 WINDOW_BYTES = 50
@@ -72,7 +73,7 @@ def _regions(docs: DataFrame, window: int) -> DataFrame:
 
     def around_seeds(postings: DataFrame) -> DataFrame:
         site = F.xxhash64("first_doc", F.floor(F.col("first_position") / _SITE_BYTES))
-        shift = F.round((F.col("position") - F.col("first_position")) / _SITE_BYTES)
+        shift = F.floor((F.col("position") - F.col("first_position")) / _SITE_BYTES + 0.5)
         start = F.greatest(F.min("position") + seed - window, F.lit(0))
         extents = postings.groupBy("doc_id", site.alias("site"), shift).agg(
             start.alias("offset"), (F.max("position") + window - start).alias("length")
@@ -133,7 +134,9 @@ def _repeats_in_regions(distinct: DataFrame, window: int, shard_bytes: int) -> D
     sharded = skew_join(distinct, busy, ["site"], "left").withColumn("shard", shard)
     in_order = sharded.repartition("shard").sortWithinPartitions("shard")
     verdicts = in_order.mapInArrow(partial(_judge_shards, window), _VERDICTS)
-    verdicts = materialize(verdicts.withColumn("stretch", F.monotonically_increasing_id()))
+    # Every batch takes as many steps as its largest shard, so batches are limited by their bytes alone.
+    with temporary_setting(distinct.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", 0):
+        verdicts = materialize(verdicts.withColumn("stretch", F.monotonically_increasing_id()))
     across_shards = _merge_shards(verdicts.where(F.isnotnull("undecided")), window)
     return verdicts.where(F.isnull("undecided")).select(*across_shards.columns).union(across_shards)
 
