@@ -4,6 +4,7 @@ import ipaddress
 import re
 from collections import Counter
 from datetime import date
+from unicodedata import category
 
 import pytest
 from hypothesis import given, settings
@@ -33,6 +34,14 @@ EXAMPLES = {
     "29.02.1984": "date",
     "29/02/1984": "day_first_date",
     "Zoë.34@mail7.example.com": "email",
+    "+33 1 23 45 67 89": "phone",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "FE80::1FF:FE23:4567:890A": "ipv6",
+    "14 March 1984": "written_date",
+    "Mar 04, 1984": "written_date",
+    "3/4/1984": "written_date",
+    "13/4/1984": "written_date",
+    "3.11.1984": "written_date",
 }
 
 
@@ -75,7 +84,47 @@ def test_invalid_values_stay(text):
     assert rewrite_text(text, Feistel(KEY)) == (text, [])
 
 
-@pytest.mark.parametrize(("label", "value"), [("AKIA", "IOSFODNNEXAMPLES"), ("api_key: ", "0123abcdEXAMPLEsecret")])
+@pytest.mark.parametrize("text", ["30 February 1984", "0/4/1984", "1.13.1984", "May 1984", "face::add", "2024:10:00"])
+def test_lookalikes_of_dates_and_addresses_stay(text):
+    assert rewrite_text(text, Feistel(KEY)) == (text, [])
+
+
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("", "BE68 5390 0754 7034", " EUR 100"),
+        ("in 2024 ", "4111 1111 1111 1111", ""),
+        ("", "4111 1111 1111 1111", " 1225"),
+        ("", "2020-03-04", "T10:00:00Z"),
+        ("source:", "2001:db8::1", ": refused"),
+    ],
+)
+def test_neighbours_do_not_hide_a_value(before, value, after):
+    assert pseudonym(before + value + after) == before + pseudonym(value) + after != before + value + after
+
+
+@pytest.mark.parametrize("name", ["иван.петров", "Γιώργος", "山田太郎", "łążść"])
+def test_names_in_other_scripts_change_too(name):
+    hidden = pseudonym(f"{name}@example.com")
+    assert name not in hidden and list(map(category, hidden)) == list(map(category, f"{name}@example.com"))
+    assert rewrite_text(hidden, Feistel(KEY, inverse=True))[0] == f"{name}@example.com"
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)), st.ip_addresses(network="2001:db8::/32"))
+def test_any_written_date_and_long_address_round_trips(day, address):
+    numeric = [f"{day.month}/{day.day}/{day.year}", f"{day.day}/{day.month}/{day.year}", f"{day.day}.{day:%m.%Y}"]
+    values = [*numeric, f"{day.day} {day:%B %Y}", f"{day:%b %d, %Y}", str(address), address.exploded.upper()]
+    hidden, spans = rewrite_text("; ".join(values), Feistel(KEY))
+    *_, short, full = hidden.split("; ")
+    assert len(spans) == len(values) and shape(hidden) == shape("; ".join(values))
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(full)
+    assert rewrite_text(hidden, Feistel(KEY, inverse=True))[0] == "; ".join(values)
+
+
+@pytest.mark.parametrize(
+    ("label", "value"), [("AKIA", "IOSFODNNEXAMPLES"), ("api_key: ", "0123abcdEXAMPLEsecret"), ("ghp_", "EXAMPLE" * 4)]
+)
 def test_credentials_change_but_keep_their_label(spark, label, value):
     (row,) = pseudonymize(documents(spark, [(1, label + value)]), KEY).collect()
     assert row.text.startswith(label) and value not in row.text and shape(row.text) == shape(label + value)

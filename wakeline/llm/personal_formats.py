@@ -1,15 +1,47 @@
 """The formats of personal data: how each is found, validated, and permuted into another valid value."""
 
+import ipaddress
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from wakeline.llm.feistel import Feistel
 
 _DATES = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_SPELLINGS = ([str(month) for month in range(1, 13)], [month[:3] for month in _MONTHS], _MONTHS)
+
+# Countries by the length of their IBANs. Those of other countries are taken to end with their last group.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT",
+}
+
+# How well-known services begin their access tokens.
+_TOKEN_PREFIXES = "gh[opsur]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|AIza"
+
+# No format matches a text in which this does not occur.
+HINT = f"[0-9@=:]|AKIA|{_TOKEN_PREFIXES}"
+
 # The values of an IPv4 octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
@@ -44,12 +76,29 @@ def _respell(value: str, pattern: str, replacements: Iterable[str]) -> str:
     return re.sub(pattern, lambda _: next(replacements), value)
 
 
+@cache
+def _script_alphabet(character: str) -> str:
+    """Beyond Latin-1, the letters or digits of a character's kind in its row of 256 code points; else itself.
+
+    Kinds are those of Unicode 3.2, which Python keeps frozen, so that an upgrade changes no pseudonym.
+    """
+    category, row = unicodedata.ucd_3_2_0.category, ord(character) & ~0xFF
+    if not row or not character.isalnum() or category(character)[0] not in "LN":
+        return character
+    neighbours = filter(str.isalnum, map(chr, range(row, row + 0x100)))
+    return "".join(other for other in neighbours if category(other) == category(character))
+
+
 def _permute_characters(value: str, cipher: Feistel, tweak: str, alphabets: tuple[str, ...] = _ALPHABETS) -> str:
     """Every character stays in its alphabet. Those of no alphabet stay as they are."""
-    choices = [next((alphabet for alphabet in alphabets if character in alphabet), character) for character in value]
+    choices = [next((own for own in alphabets if character in own), _script_alphabet(character)) for character in value]
     return "".join(cipher.permute_fields(value, choices, tweak))
 
 
+def _cased_like(model: str, value: str) -> str:
+    return "".join(new.upper() if old in string.ascii_uppercase else new for old, new in zip(model, value))
+
+
 def _luhn_check_digit(body: str) -> str:
     return str(-sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(body), 1)) % 10)
 
@@ -101,6 +150,21 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_fields(octets, choices, "ipv4")))
 
 
+def _ipv6(value: str, cipher: Feistel) -> str | None:
+    """Zeros stay, so an address is linked in either case and however far it is shortened."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    nonzero = re.sub("[0:]", "", value)
+    permuted = _permute_characters(nonzero.lower(), cipher, "ipv6", ("123456789", "abcdef"))
+    return _respell(value, "[^0:]", _cased_like(nonzero, permuted)) if _digits(value) else None
+
+
+def _other_day(day: date, cipher: Feistel) -> date:
+    return date.fromordinal(*cipher.permute_fields([day.toordinal()], [_DATES], "date"))
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
     """A day has one pseudonym however it is spelled. With the year last, slashes are read month first."""
     layout = "%Y{0}%m{0}%d".format(value[4]) if value[:4].isdigit() else "%m/%d/%Y" if "/" in value else "%d.%m.%Y"
@@ -109,7 +173,7 @@ def _date(value: str, cipher: Feistel) -> str | None:
         day = date(fields["Y"], fields["m"], fields["d"])
     except ValueError:
         return None
-    return date.fromordinal(*cipher.permute_fields([day.toordinal()], [_DATES], "date")).strftime(layout)
+    return _other_day(day, cipher).strftime(layout)
 
 
 def _day_first_date(value: str, cipher: Feistel) -> str | None:
@@ -120,12 +184,34 @@ def _day_first_date(value: str, cipher: Feistel) -> str | None:
     return dotted and dotted.replace(".", "/")
 
 
+def _field_order(value: str) -> str:
+    is_month_first = value[0].isalpha() or ("/" in value and int(value.partition("/")[0]) <= 12)
+    return "mdy" if is_month_first else "dmy"
+
+
+def _written_date(value: str, cipher: Feistel) -> str | None:
+    """A date with a month name or a one-digit field walks on to a day whose fields are just as long."""
+    order = _field_order(value)
+    fields = dict(zip(order, re.findall(r"\w+", value)))
+    months = next((spelling for spelling in _MONTH_SPELLINGS if fields["m"].lstrip("0") in spelling), [])
+    try:
+        day = date(int(fields["y"]), months.index(fields["m"].lstrip("0")) + 1, int(fields["d"]))
+    except ValueError:
+        return None
+    while True:
+        day = _other_day(day, cipher)
+        bare = {"d": str(day.day), "m": months[day.month - 1], "y": str(day.year)}
+        spelled = ["0" * field.startswith("0") + bare[name] for name, field in fields.items()]
+        pseudonym = _respell(value, r"\w+", spelled)
+        if list(map(len, spelled)) == list(map(len, fields.values())) and _field_order(pseudonym) == order:
+            return pseudonym
+
+
 def _email(value: str, cipher: Feistel) -> str:
     """Addresses that differ only in the case of ASCII letters are linked. The top-level domain stays."""
     name, _, top_level = value.rpartition(".")
     permuted = _permute_characters(name.encode().lower().decode(), cipher, "email")
-    cased = (new.upper() if old in string.ascii_uppercase else new for old, new in zip(name, permuted))
-    return f"{''.join(cased)}.{top_level}"
+    return f"{_cased_like(name, permuted)}.{top_level}"
 
 
 def _secret(value: str, cipher: Feistel) -> str:
@@ -134,13 +220,21 @@ def _secret(value: str, cipher: Feistel) -> str:
 
 
 def _number(shape: str) -> re.Pattern:
-    """``shape`` where it is not part of a word or of a longer number."""
-    return re.compile(rf"(?<![0-9A-Za-z])(?<![0-9][-./])(?P<value>{shape})(?![0-9A-Za-z]|[-./][0-9])", re.ASCII)
+    """``shape`` where it is not part of a word or of a longer number. An ISO time of day may follow."""
+    end = r"(?:(?![0-9A-Za-z]|[-./][0-9])|(?=T\d\d:))"
+    return re.compile(rf"(?<![0-9A-Za-z])(?<![0-9][-./])(?P<value>{shape}){end}", re.ASCII)
 
 
 _INTERNATIONAL_PHONE = r"\+\d{1,3}[-. ]?(?:\(\d{1,4}\) ?|\d{1,4}[-. ]?)\d{3,4}[-. ]?\d{3,5}"
+_PAIRED_PHONE = r"\+\d{1,3}[-. ]\d{1,3}(?:[-. ]\d{2,3}){2,4}"
 _AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}"
 
+_KNOWN_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+
+_MONTH = "|".join([*_MONTHS, *(month[:3] for month in _MONTHS)])
+_DAY_AND_MONTH = rf"\d\d? (?:{_MONTH}),? |(?:{_MONTH}) \d\d?,? |(?:\d/\d\d?|\d\d/\d)/|(?:\d\.\d\d?|\d\d\.\d)\."
+
 # Where the candidates of several formats overlap, the first valid one in this order counts.
 FORMATS = {
     "secret": Format(
@@ -148,14 +242,17 @@ FORMATS = {
         _secret,
     ),
     "access_key": Format(re.compile(r"\bAKIA(?P<value>[0-9A-Z]{16})\b"), _secret),
+    "access_token": Format(re.compile(rf"\b(?:{_TOKEN_PREFIXES})(?P<value>[\w-]{{20,512}})\b", re.ASCII), _secret),
     "email": Format(
         re.compile(r"(?<![\w%+-])(?P<value>\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![A-Za-z])"), _email
     ),
-    "iban": Format(_number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
-    "phone": Format(_number(f"{_INTERNATIONAL_PHONE}|{_AMERICAN_PHONE}"), _phone),
+    "iban": Format(_number(f"{_KNOWN_IBAN}|{_OTHER_IBAN}"), _iban),
+    "phone": Format(_number(f"{_INTERNATIONAL_PHONE}|{_PAIRED_PHONE}|{_AMERICAN_PHONE}"), _phone),
     "card": Format(_number(r"\d{13,19}|\d{4}(?:[- ]\d{4}){3}|\d{4}[- ]\d{6}[- ]\d{5}"), _card),
     "ssn": Format(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    "ipv6": Format(_number(r"(?<![\dA-Fa-f]{4}:)[\dA-Fa-f]{4}(?:::?[\dA-Fa-f]{1,4}){1,7}(?:::)?"), _ipv6),
     "date": Format(_number(r"(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d|(?:\d\d/\d\d/|\d\d\.\d\d\.)(?:19|20)\d\d"), _date),
     "day_first_date": Format(_number(r"(?:1[3-9]|2\d|3[01])/\d\d/(?:19|20)\d\d"), _day_first_date),
+    "written_date": Format(_number(rf"(?:{_DAY_AND_MONTH})(?:19|20)\d\d"), _written_date),
 }

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wakeline.llm.feistel import Feistel
-from wakeline.llm.personal_formats import FORMATS
-
-# No format matches a text in which this does not occur.
-_HINT = "[0-9@=:]|AKIA"
+from wakeline.llm.personal_formats import FORMATS, HINT
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -37,7 +34,11 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FOR
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
-    """Undo ``pseudonymize``, given the same key and kinds."""
+    """Undo ``pseudonymize``, given the same key and kinds.
+
+    One case is ambiguous: a spaced card number right after another group of four digits. One time in ten,
+    its pseudonym also passes the check when read from that group on, and is then restored wrongly.
+    """
     return _rewrite(docs, Feistel(key, inverse=True), kinds)
 
 
@@ -45,11 +46,15 @@ def rewrite_text(text: str, cipher: Feistel, kinds: Collection[str] = tuple(FORM
     """One text with its valid values permuted, and their ``(kind, start, end)`` in order."""
     characters, is_taken, spans = list(text), bytearray(len(text)), []
     for kind, (pattern, permute) in FORMATS.items():
-        for match in pattern.finditer(text) if kind in kinds else ():
+        position = 0
+        while kind in kinds and (match := pattern.search(text, position)):
             start, end = match.span("value")
+            # A valid value may begin inside a candidate that fails, as a card number does after a year.
+            position = start + 1
             if not any(is_taken[start:end]) and (pseudonym := permute(match["value"], cipher)):
                 characters[start:end], is_taken[start:end] = pseudonym, b"\1" * (end - start)
                 spans.append((kind, start, end))
+                position = end
     return "".join(characters), sorted(spans, key=lambda span: span[1])
 
 
@@ -61,7 +66,7 @@ def _rewrite(docs: DataFrame, cipher: Feistel, kinds: Collection[str]) -> DataFr
 
     @F.arrow_udf(from_arrow_type(_REWRITTEN))
     def rewrite(texts: pa.Array) -> pa.Array:
-        is_suspect = pc.match_substring_regex(texts, _HINT).fill_null(False).to_numpy(zero_copy_only=False)
+        is_suspect = pc.match_substring_regex(texts, HINT).fill_null(False).to_numpy(zero_copy_only=False)
         results = [(None, []), *(rewrite_text(text, cipher, kinds) for text in texts.filter(is_suspect).to_pylist())]
         return pa.array(results, _REWRITTEN).take(np.where(is_suspect, is_suspect.cumsum(), 0))
 
