@@ -1,14 +1,18 @@
 import json
 import os
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import pre_tokenizers
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored_texts, with_clashing_columns
 from wakeline.llm import queries
+from wakeline.llm.packing import cut_into_pieces
 from wakeline.llm.texts import Texts
 from wakeline.llm.token_counts import count_tokens, pre_token_vocabulary
 from wakeline.llm.tokenizer import ByteLevelBpe, TokenizerFile
@@ -54,10 +58,53 @@ def test_vocabulary_lists_each_pre_token_once(spark, tokenizer, encode):
     assert sorted(map(tuple, vocabulary.collect())) == [(b" zzyqx", 3, len(encode(" zzyqx"))), (b"a", 2, 1)]
 
 
-def test_other_kinds_of_tokenizer_are_refused(tokenizer, tmp_path):
-    definition = json.loads(tokenizer.definition)
-    definition["pre_tokenizer"]["add_prefix_space"] = True
-    (tmp_path / "spaced.json").write_text(json.dumps(definition))
-    for path in (tmp_path / "spaced.json", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")):
-        with pytest.raises(ValueError, match="byte-level"):
-            TokenizerFile.read(str(path))
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model", "spaced.json"])
+def other_kind(request, tokenizer, tmp_path_factory):
+    """Another tokenizer as its file, as loaded, and as its own library encodes whole texts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+    if request.param == "spaced.json":
+        cutting = json.loads(tokenizer.definition)["pre_tokenizer"] | {"add_prefix_space": True}
+        path = altered(tokenizer, tmp_path_factory.mktemp("spaced"), {"pre_tokenizer": cutting})
+    file = TokenizerFile.read(path)
+    if path.endswith(".model"):
+        return file, file.load(), SentencePieceProcessor(model_file=path).encode
+    library = Tokenizer.from_file(path)
+    return file, file.load(), lambda text: library.encode(text, add_special_tokens=False).ids
+
+
+def altered(tokenizer: TokenizerFile, folder: Path, changes: dict) -> str:
+    (folder / "altered.json").write_text(json.dumps(json.loads(tokenizer.definition) | changes))
+    return str(folder / "altered.json")
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(TEXTS | st.tuples(TEXTS, TEXTS).map("▁".join), min_size=1, max_size=3))
+def test_other_kinds_of_tokenizer_give_the_ids_of_their_library(other_kind, texts):
+    _, loaded, encode = other_kind
+    found, offsets = loaded.pre_tokens(Texts(pa.array(texts)))
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        assert [token for pre_token in found[start:end].to_pylist() for token in loaded.ids(pre_token)] == encode(text)
+
+
+def test_other_kinds_of_tokenizer_count_and_cut_whole_documents(spark, other_kind, small_data):
+    file, _, encode = other_kind
+    texts = dict(enumerate([*ODD_TEXTS, *stored_texts(small_data).values()]))
+    expected = {doc_id: encode(text or "") for doc_id, text in texts.items()}
+    counts = by_id(count_tokens(documents(spark, texts), file, 200))
+    assert {i: row["n_tokens"] for i, row in counts.items()} == {i: len(ids) for i, ids in expected.items()}
+    whole = by_id(cut_into_pieces(documents(spark, texts), file, capacity=10**6))
+    assert {i: np.frombuffer(row["ids"], "<u4").tolist()[:-1] for i, row in whole.items()} == expected
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": {"type": "Metaspace", "prepend_scheme": "first"}},
+        {"model": {"type": "BPE", "dropout": 0.1}},
+        {"added_tokens": [{"content": "<mask>", "lstrip": True}]},
+    ],
+)
+def test_tokenizers_that_need_more_than_a_pre_token_are_refused(tokenizer, tmp_path, changes):
+    with pytest.raises(ValueError, match="on its own"):
+        TokenizerFile.read(altered(tokenizer, tmp_path, changes))

@@ -17,7 +17,7 @@ from wakeline.llm.arrays import as_binary, offsets_of, owners, ranges
 from wakeline.llm.corpus import checkpointed, id_and_text
 from wakeline.llm.packing_plan import Placement, plan_packing
 from wakeline.llm.texts import text_slices
-from wakeline.llm.tokenizer import ByteLevelBpe, TokenizerFile
+from wakeline.llm.tokenizer import TokenizerFile
 from wakeline.operators.ordering import number_rows
 from wakeline.scratch import materialize
 from wakeline.session import temporary_setting
@@ -110,14 +110,14 @@ def _encode(
     tokenizer: TokenizerFile, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Some documents at a time: their ``doc_id``, their token ids end to end, and the offsets of each one's."""
-    bpe = ByteLevelBpe(tokenizer)
+    loaded = tokenizer.load()
     known, known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
     for doc_ids, texts in text_slices(batches, _SLICE_BYTES):
-        found, offsets = bpe.pre_tokens(texts)
+        found, offsets = loaded.pre_tokens(texts)
         rows = pc.index_in(found.dictionary, known).fill_null(-1).to_numpy().copy()
         new = found.dictionary.filter(rows < 0)
         rows[rows < 0] = len(known) + np.arange(len(new))
-        new_ids = pa.array(map(bpe.ids, new.to_numpy(zero_copy_only=False)), known_ids.type)
+        new_ids = pa.array(map(loaded.ids, new.to_numpy(zero_copy_only=False)), known_ids.type)
         known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, new_ids])
         ids = known_ids.take(rows).take(found.indices)
         yield doc_ids, ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import owners
 from wakeline.llm.corpus import checkpointed, id_and_text, identified
 from wakeline.llm.texts import text_slices
-from wakeline.llm.tokenizer import ByteLevelBpe, TokenizerFile
+from wakeline.llm.tokenizer import TokenizerFile
 from wakeline.operators.distribution import skew_join
 
 BROADCAST_PRE_TOKENS = 500_000
@@ -74,16 +74,16 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
 
 
 def _slice_frequencies(tokenizer: TokenizerFile, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bpe = ByteLevelBpe(tokenizer)
+    loaded = tokenizer.load()
     for _, texts in text_slices(batches, _SLICE_BYTES):
-        found, _ = bpe.pre_tokens(texts)
+        found, _ = loaded.pre_tokens(texts)
         yield pa.record_batch({"pre_token": found.dictionary, "frequency": np.bincount(found.indices.to_numpy())})
 
 
 def _count_pieces(tokenizer: TokenizerFile, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bpe = ByteLevelBpe(tokenizer)
+    loaded = tokenizer.load()
     for batch in batches:
-        pieces = [len(bpe.ids(pre_token)) for pre_token in batch["pre_token"].to_numpy(zero_copy_only=False)]
+        pieces = [len(loaded.ids(pre_token)) for pre_token in batch["pre_token"].to_numpy(zero_copy_only=False)]
         yield batch.append_column("pieces", pa.array(pieces, pa.int32()))
 
 
@@ -91,9 +91,9 @@ def _document_frequencies(
     tokenizer: TokenizerFile, frequent: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per document, a row for each rare pre-token and one with the sum over the frequent ones."""
-    bpe = ByteLevelBpe(tokenizer)
+    loaded = tokenizer.load()
     for doc_ids, texts in text_slices(batches, _SLICE_BYTES):
-        found, offsets = bpe.pre_tokens(texts)
+        found, offsets = loaded.pre_tokens(texts)
         pairs, frequency = np.unique(owners(np.diff(offsets)) << 32 | found.indices.to_numpy(), return_counts=True)
         rows, codes = pairs >> 32, pairs.astype(np.int32)
         matches = pc.index_in(found.dictionary, frequent.value["pre_token"])

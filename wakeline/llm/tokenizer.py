@@ -1,17 +1,20 @@
-"""Byte-level BPE in its two halves: cutting texts into pre-tokens, and merging one pre-token into pieces.
+"""Tokenizers in their two halves: cutting texts into pre-tokens, and merging one pre-token into pieces.
 
-A corpus has far fewer distinct pre-tokens than pre-tokens. Cutting with NumPy and letting the ``tokenizers``
-library merge only the distinct ones gives that library's ids at a fraction of its cost.
+A corpus has far fewer distinct pre-tokens than pre-tokens. Letting ``tokenizers`` or ``sentencepiece`` merge
+only the distinct ones gives that library's ids at a fraction of its cost.
 """
 
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wakeline.llm.arrays import as_binary
@@ -31,43 +34,129 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = {byte: byte for byte in range(256)} | {byte: 256 + rank for rank, byte in enumerate(_UNPRINTABLE)}
 
+# No UTF-8 text holds this byte, so it tells a special string from ordinary text that is spelled alike.
+_SPECIAL_MARK = b"\xff"
+
+# SentencePiece writes blanks as "▁" and treats those that begin a text specially, so words are encoded after a lead.
+_MARKED_WORD = re.compile("▁+[^▁]*|[^▁]+")
+_LEAD = "a"
+
+
+class SplitTokenizer(Protocol):
+    """A tokenizer loaded inside a task. The ids of a text are those of its pre-tokens, end to end."""
+
+    def pre_tokens(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All pre-tokens in order, and the offsets of each text's among them."""
+
+    def ids(self, pre_token: bytes) -> list[int]:
+        """The pieces that one pre-token is merged into."""
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a tokenizer's JSON file. It travels with the tasks, so executors need no copy."""
+    """A tokenizer's JSON text or SentencePiece model. It travels with the tasks, so executors need no copy."""
 
-    definition: str
+    definition: str | bytes
+    kind: Callable[["TokenizerFile"], SplitTokenizer]
 
     @classmethod
     def read(cls, path: str | None = None) -> "TokenizerFile":
-        """Read ``path``, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
+        """Read a ``.json`` or ``.model`` file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
 
-        Raises ``ValueError`` unless it is a plain byte-level BPE, the only kind that is cut rightly here.
+        Raises ``ValueError`` for a tokenizer whose pieces depend on more than their own pre-token.
         """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        definition = file.read_text(encoding="utf-8")
-        settings = json.loads(definition)
-        cutting = settings["pre_tokenizer"] or {}
-        if (
-            settings["normalizer"]
-            or cutting.get("type") != "ByteLevel"
-            or cutting["add_prefix_space"]
-            or not cutting.get("use_regex", True)
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-        ):
-            raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
-        return cls(definition)
+        definition = file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
+        kind = _kind_of_model(definition) if file.suffix == ".model" else _kind_of_json(json.loads(definition))
+        if kind is None:
+            raise ValueError(f"{file} does not encode each pre-token on its own")
+        return cls(definition, kind)
+
+    def load(self) -> SplitTokenizer:
+        return self.kind(self)
+
+
+def _kind_of_model(definition: bytes) -> type | None:
+    model = SentencePieceProcessor(model_proto=definition)
+    pieces = model.id_to_piece(list(range(len(model))))
+    return SentencePieces if all(map(_MARKED_WORD.fullmatch, pieces)) else None
+
+
+def _kind_of_json(settings: dict) -> type | None:
+    cutting, normalizes = settings["pre_tokenizer"], bool(settings["normalizer"])
+    needs_context = ["lstrip", "rstrip", "single_word", *["normalized"] * normalizes]
+    if (
+        not cutting
+        or settings["model"].get("dropout")
+        or any(step.get("prepend_scheme") == "first" for step in cutting.get("pretokenizers", [cutting]))
+        or any(token[option] for token in settings["added_tokens"] for option in needs_context)
+    ):
+        return None
+    is_plain = cutting["type"] == "ByteLevel" and not cutting["add_prefix_space"] and cutting.get("use_regex", True)
+    return ByteLevelBpe if is_plain and not normalizes else LibraryCut
+
+
+def _special_tokens(library: Tokenizer) -> tuple[dict[bytes, int], re.Pattern]:
+    """The ids of the special strings, and a pattern that captures the longest one at a place."""
+    ids = {token.content.encode(): number for number, token in library.get_added_tokens_decoder().items()}
+    alternatives = b"|".join(map(re.escape, sorted(ids, key=len, reverse=True)))
+    return ids, re.compile(b"(%s)" % (alternatives or b"(?!)"))
+
+
+def _cut_each(texts: Texts, cut: Callable[[bytes], list[bytes | str]]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    found = pa.array(map(cut, as_binary(texts.data, texts.offsets).to_pylist()), pa.list_(pa.binary()))
+    return found.values.dictionary_encode(), found.offsets.to_numpy().astype(np.int64)
+
+
+class SentencePieces:
+    """A SentencePiece model. A pre-token is a word of the normalised text with the blanks before it."""
+
+    def __init__(self, file: TokenizerFile):
+        self._model = SentencePieceProcessor(model_proto=file.definition)
+        self._lead_ids = len(self._model.encode(_LEAD))
+
+    def pre_tokens(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+        return _cut_each(texts, lambda text: _MARKED_WORD.findall(self._model.normalize(text.decode())))
+
+    def ids(self, pre_token: bytes) -> list[int]:
+        word = pre_token.decode()
+        return self._model.encode(_LEAD + word)[self._lead_ids :] if word[0] == "▁" else self._model.encode(word)
+
+
+class LibraryCut:
+    """Any other JSON tokenizer, cut text by text by the library. A special string in a text is one token."""
+
+    def __init__(self, file: TokenizerFile):
+        library = Tokenizer.from_str(file.definition)
+        self._model, self._cutter = library.model, library.pre_tokenizer
+        self._normalize = str if library.normalizer is None else library.normalizer.normalize_str
+        self._special_ids, self._special = _special_tokens(library)
+
+    def pre_tokens(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+        return _cut_each(texts, self._cut)
+
+    def ids(self, pre_token: bytes) -> list[int]:
+        if pre_token.startswith(_SPECIAL_MARK):
+            return [self._special_ids[pre_token.removeprefix(_SPECIAL_MARK)]]
+        return [piece.id for piece in self._model.tokenize(pre_token.decode())]
+
+    def _cut(self, text: bytes) -> list[bytes | str]:
+        found = []
+        for part in filter(None, self._special.split(text)):
+            if part in self._special_ids:
+                found.append(_SPECIAL_MARK + part)
+            elif normalized := self._normalize(part.decode()):
+                found += [pre_token for pre_token, _ in self._cutter.pre_tokenize_str(normalized)]
+        return found
 
 
 class ByteLevelBpe:
-    """A tokenizer loaded inside a task. As in the library, a special string in a text is one token."""
+    """A plain byte-level BPE, cut with NumPy. As in the library, a special string in a text is one token."""
 
     def __init__(self, file: TokenizerFile):
         library = Tokenizer.from_str(file.definition)
         self._model, self._cutter = library.model, library.pre_tokenizer
-        self._special_ids = {token.content.encode(): i for i, token in library.get_added_tokens_decoder().items()}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        self._special_ids, self._special = _special_tokens(library)
         self._classes = np.full(0x110000, -1, dtype=np.int8)
 
     def ids(self, pre_token: bytes) -> list[int]:
@@ -76,7 +165,6 @@ class ByteLevelBpe:
         return [piece.id for piece in self._model.tokenize(pre_token.decode("latin-1").translate(_SPELLING))]
 
     def pre_tokens(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """All pre-tokens in order, and the offsets of each text's among them."""
         content = texts.data.tobytes()
         specials = [
             match.span()
