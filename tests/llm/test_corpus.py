@@ -13,7 +13,7 @@ from wakeline.llm import postings
 from wakeline.llm.arrays import minimizers, offsets_of, owners, rolling_hashes, scramble
 from wakeline.llm.corpus import identified
 from wakeline.llm.exact_dedup import exact_duplicates
-from wakeline.llm.jaccard import near_duplicate_groups
+from wakeline.llm.jaccard import count_links, near_duplicate_groups
 from wakeline.llm.passages import remove_repeated_passages
 from wakeline.llm.suffix_dedup import remove_repeated_strings
 from wakeline.llm.texts import Texts
@@ -78,7 +78,14 @@ def test_an_id_names_one_document(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [exact_duplicates, near_duplicate_groups, remove_repeated_passages, remove_repeated_strings, count_default_tokens],
+    [
+        exact_duplicates,
+        near_duplicate_groups,
+        count_links,
+        remove_repeated_passages,
+        remove_repeated_strings,
+        count_default_tokens,
+    ],
 )
 def test_operators_give_one_row_per_id_and_none_for_an_empty_table(spark, operator):
     result = operator(with_clashing_columns(documents(spark, UNRULY_ROWS)))

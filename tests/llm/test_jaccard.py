@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, scattered_ids, stored_texts
 from wakeline.llm import queries
 from wakeline.llm.divide_skip import InvertedIndex
-from wakeline.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
+from wakeline.llm.jaccard import Similarity, count_links, near_duplicate_groups, similar_pairs
 
 
 def shingle_sets(texts: dict[int, str | None], width: int) -> dict[int, frozenset]:
@@ -86,3 +87,11 @@ def test_pairs_are_all_links_between_representatives_and_the_threshold_is_inclus
     pairs = similar_pairs(documents(spark, texts), Similarity(3, 90), block_documents=10).collect()
     assert sorted(((row.a, row.b), row.overlap) for row in pairs) == sorted(all_links(sets, 90).items())
     assert [tuple(row) for row in pairs if row.a in (1, 2, 3)] == [(1, 2, 9, 0.9)]
+
+
+def test_link_counts_include_copies_and_match_brute_force(spark):
+    texts = crowded_corpus()
+    texts |= dict(enumerate(list(texts.values())[::3]))
+    links = Counter(doc_id for pair in all_links(shingle_sets(texts, 5), 80) for doc_id in pair)
+    expected = {doc_id: row | {"n_links": links[doc_id]} for doc_id, row in brute_force(texts, Similarity()).items()}
+    assert by_id(count_links(documents(spark, texts), block_documents=32)) == expected

@@ -79,10 +79,7 @@ def near_duplicate_groups(
     if not strays.isEmpty():
         more = materialize(_search(_tiles(spread, strays, block_documents), similarity, all_links=False))
         labels = labels if more.isEmpty() else _component_labels(links.union(more))
-
-    labelled = skew_join(sets, labels.withColumnRenamed("doc_id", "representative_id"), ["representative_id"], "left")
-    component = F.coalesce("label", "representative_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), "representative_id")
+    return _with_components(sets, labels)
 
 
 @checkpointed
@@ -95,8 +92,25 @@ def similar_pairs(
     unless the links themselves are needed. Odd rows are treated as there.
     """
     _, members = _sets_and_members(docs, similarity)
-    members = _with_blocks(members, block_documents, "blocks").withColumn("label", F.col("doc_id"))
-    return _search(_tiles(members, members, block_documents), similarity, all_links=True).distinct()
+    return _all_links(members, similarity, block_documents)
+
+
+@checkpointed
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """The ``near_duplicate_groups`` with ``n_links``: how many other documents each one links to.
+
+    Documents with the same set are counted and not paired, so this costs as much as ``similar_pairs``.
+    """
+    sets, members = _sets_and_members(docs, similarity)
+    links = materialize(_all_links(members, similarity, block_documents))
+    copies = materialize(sets.groupBy("representative_id").count())
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (representative_id, partner)")
+    offered = skew_join(both_ways, copies, ["representative_id"]).selectExpr("partner AS representative_id", "count")
+    totals = copies.unionByName(offered).groupBy("representative_id").agg((F.sum("count") - 1).alias("n_links"))
+    groups = _with_components(sets, _component_labels(links))
+    return skew_join(groups, totals, ["representative_id"]).select(*groups.columns, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -174,6 +188,17 @@ def _outside_largest_component(members: DataFrame) -> DataFrame:
     return skew_join(members, largest, ["group", "label"], "left_anti")
 
 
+def _all_links(members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    members = _with_blocks(members, block_documents, "blocks").withColumn("label", F.col("doc_id"))
+    return _search(_tiles(members, members, block_documents), similarity, all_links=True).distinct()
+
+
+def _with_components(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = skew_join(sets, labels.withColumnRenamed("doc_id", "representative_id"), ["representative_id"], "left")
+    component = F.coalesce("label", "representative_id")
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), "representative_id")
+
+
 def _component_labels(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).selectExpr("node AS doc_id", "component AS label"))
 
