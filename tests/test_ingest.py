@@ -61,6 +61,9 @@ def test_only_standard_json_is_readable_but_misfit_values_spoil_nothing_else(spa
         "raw tab": '[{"MessageType": "a\tb"}]',
         "object in a string": '["{}"]',
         "two arrays": "[{}],[{}]",
+        "closed too often": "[{}]]}",
+        "opened again": '[{}]],"x":[[]',
+        "misfit and cut off": '[{"MetaData": {"MMSI": "a"}}, {',
         "repeated key": '[{"MessageType": "a", "MessageType": "b", "messagetype": "c"}]',
         "misfits": '\n[{"MetaData": {"MMSI": {"a": [1]}, "latitude": 1e999, "longitude": 5}, "MessageType": "d"}] ',
     }
@@ -70,7 +73,7 @@ def test_only_standard_json_is_readable_but_misfit_values_spoil_nothing_else(spa
     fields = ("message_type", "meta_data.mmsi", "meta_data.latitude", "meta_data.longitude")
     assert rows_of(messages, *fields) == [("b", None, None, None), ("d", None, None, 5.0)]
     unreadable = spark.read.parquet(published(spark, str(tmp_path)))
-    assert {row.file_name for row in unreadable.collect()} == set(list(bodies)[:6])
+    assert {row.file_name for row in unreadable.collect()} == set(list(bodies)[:9])
 
 
 def test_a_log_is_numbered_through_its_files_however_they_split(spark, tmp_path, configure):

@@ -1,8 +1,9 @@
 """Decoding the feed's JSON envelopes.
 
 Spark's JSON reader ignores whatever follows the first value and salvages the start of broken text. A
-cut-off delivery must load nothing, so syntax is checked first. Decoding is then lenient: a value of the
-wrong type makes its own field null and spoils nothing else.
+cut-off delivery must load nothing, so a text is parsed with an end mark behind it. Decoding is otherwise
+lenient: a value of the wrong type makes its own field null and spoils nothing else. The reader does not
+tell such a value from broken syntax, so only a text with either is parsed again, for its syntax alone.
 """
 
 from pyspark.sql import Column
@@ -13,16 +14,17 @@ from wakeline.schemas import ENVELOPE_TYPE
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of text 5c1f0e7a"
+_LAST_ENVELOPE = f'{{"MessageType":"{_END_MARK}"}}'
 
 
 def decode_object(text: Column) -> Column:
     """The envelope in ``text``, or null unless the text is exactly one well-formed JSON object."""
-    return F.when(_is_one_value(text, "{"), F.from_json(text, ENVELOPE_TYPE, _STANDARD_JSON))
+    return _decode(text, ENVELOPE_TYPE, _LAST_ENVELOPE, F.lit(_END_MARK))
 
 
 def decode_array(text: Column) -> Column:
     """The envelopes in ``text``, or null unless it is exactly one JSON array of objects and nulls."""
-    return F.when(_is_one_value(text, "["), F.from_json(text, f"ARRAY<{ENVELOPE_TYPE}>", _STANDARD_JSON))
+    return _decode(text, f"ARRAY<{ENVELOPE_TYPE}>", f"[{_LAST_ENVELOPE}]", F.lit([_END_MARK]))
 
 
 def message_columns(envelope: Column) -> list[Column]:
@@ -52,8 +54,23 @@ def message_columns(envelope: Column) -> list[Column]:
     ]
 
 
-def _is_one_value(text: Column, opening: str) -> Column:
-    """Whether ``text`` is one JSON value with that opening bracket: listed, only the end mark follows it."""
+def _decode(text: Column, kind: str, last_value: str, last_type: Column) -> Column:
+    """List ``text`` with ``last_value``, which is of the same ``kind`` and has the message type ``last_type``."""
+    listed = F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f",{last_value}]}}"))
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "flawed"}
+    parsed = F.from_json(listed, f"`{_END_MARK}` ARRAY<{kind}>, flawed STRING", options)
+
+    def sole_value(result: Column) -> Column:
+        values = result[_END_MARK]
+        ends_there = (F.size(values) == 2) & (F.get(values, 1)["MessageType"] == last_type)
+        return F.when(F.when(result["flawed"].isNull(), ends_there).otherwise(_is_one_value(text)), F.get(values, 0))
+
+    opens_alike = F.ltrim(text, F.lit(" \t\r\n")).startswith(last_value[0])
+    # As the argument of a lambda, the result is computed once however often it is used.
+    return F.when(opens_alike & F.is_valid_utf8(text), F.transform(F.array(parsed), sole_value)[0])
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value of any type: listed, only the end mark follows it."""
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "ARRAY<STRING>", _STANDARD_JSON)
-    ends_there = F.slice(listed, 2, 2) == F.array(F.lit(_END_MARK))
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(opening) & F.is_valid_utf8(text) & ends_there
+    return F.slice(listed, 2, 2) == F.array(F.lit(_END_MARK))
