@@ -23,7 +23,8 @@ def records_in(folder: Path) -> list[dict]:
 
 
 def test_the_snapshot_is_listed_in_byte_order_with_its_nulls(spark, awkward_data, tmp_path, many_tasks):
-    listed = publish.publish_active_vessels(spark, table_path(awkward_data, "tracks"), str(tmp_path))
+    publish.publish_active_vessels(spark, table_path(awkward_data, "tracks"), str(tmp_path))
+    listed = publish.read_active_vessels(spark, str(tmp_path))
     records = records_in(folder_of(spark, tmp_path))
     order = [
         (record["ship_name"] is not None, (record["ship_name"] or "").encode(), record["mmsi"]) for record in records
@@ -51,6 +52,16 @@ def test_a_history_is_in_time_order_and_an_unknown_vessel_is_not_a_missing_table
     ]
 
 
+def test_a_history_is_numbered_through_its_files_however_they_split(spark, tmp_path, many_tasks, configure):
+    rows = [track(1, at(second), heading=second) for second in range(300, 0, -1)]
+    store, output = TrackStore.create(tracks_of(spark, rows), f"{tmp_path}/store"), f"{tmp_path}/out"
+    publish.publish_vessel_history(spark, store.path, output, 1)
+    configure({"spark.sql.files.maxPartitionBytes": 2_000, "spark.sql.files.openCostInBytes": 0})
+    history = publish.read_vessel_history(spark, output)
+    expected = store.read().selectExpr("heading", *history.columns[1:])
+    assert sorted(history.collect()) == sorted(expected.collect())
+
+
 def test_all_histories_are_in_order_across_files(spark, awkward_data, tmp_path, many_tasks):
     publish.export_track_histories(spark, table_path(awkward_data, "tracks"), str(tmp_path))
     folder = folder_of(spark, tmp_path)

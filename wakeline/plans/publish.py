@@ -16,7 +16,7 @@ from wakeline.schemas import MESSAGE_SCHEMA
 from wakeline.scratch import materialize
 from wakeline.sources.csv_reports import read_reports_csv, write_reports_csv
 from wakeline.sources.inputs import read_parquet
-from wakeline.sources.json_records import read_records, write_records
+from wakeline.sources.json_records import read_numbered_reports, read_records, write_records
 from wakeline.sources.track_store import TrackStore, read_tracks
 from wakeline.sources.versions import published, publishing
 
@@ -29,12 +29,16 @@ HISTORY_RECORD = "latitude DOUBLE, longitude DOUBLE, timestamp STRING, sog DOUBL
 
 def publish_active_vessels(
     spark: SparkSession, store_path: str, output_path: str, category: str | None = None, mmsi: int | None = None
-) -> DataFrame:
-    """Publish the fleet snapshot as JSON records in list order, and return the numbered list."""
-    listed = fleet.active_vessels(read_tracks(spark, store_path), category, mmsi)
+) -> None:
+    """Publish the fleet snapshot as JSON records in list order."""
+    latest = fleet.snapshot(read_tracks(spark, store_path), category, mmsi)
     with publishing(spark, output_path) as folder:
-        write_records(listed.orderBy("list_position").drop("list_position"), folder)
-    return listed
+        write_records(latest.orderBy(*fleet.LIST_ORDER), folder)
+
+
+def read_active_vessels(spark: SparkSession, output_path: str) -> DataFrame:
+    """What ``publish_active_vessels`` last published, with each record's ``list_position``."""
+    return read_numbered_reports(spark, published(spark, output_path), SNAPSHOT_RECORD, "list_position")
 
 
 def publish_vessel_history(
@@ -44,18 +48,22 @@ def publish_vessel_history(
     mmsi: int,
     first_date: str | None = None,
     last_date: str | None = None,
-) -> DataFrame:
-    """Publish one vessel's track as JSON records in time order, and return it with its points numbered.
+) -> None:
+    """Publish one vessel's track as JSON records in time order.
 
     Raises ``VesselNotFoundError`` for a vessel without rows and ``MissingTableError`` without a table.
     """
     reports = fleet.for_vessel(read_tracks(spark, store_path, first_date, last_date), mmsi)
-    track = materialize(reports.select("mmsi", *fleet.HISTORY_COLUMNS).hint("rebalance", "report_time"))
+    track = materialize(reports.select("mmsi", *fleet.HISTORY_COLUMNS))
     if not fleet.vessel_exists(track, mmsi):
         raise VesselNotFoundError(f"No reports of vessel {mmsi} in {store_path}")
     with publishing(spark, output_path) as folder:
         write_records(track.drop("mmsi").orderBy("report_time"), folder)
-    return fleet.vessel_history(track, mmsi)
+
+
+def read_vessel_history(spark: SparkSession, output_path: str) -> DataFrame:
+    """What ``publish_vessel_history`` last published, with each record's ``point_no``."""
+    return read_numbered_reports(spark, published(spark, output_path), HISTORY_RECORD, "point_no")
 
 
 def publish_fleet_stats(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:

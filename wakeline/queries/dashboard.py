@@ -17,7 +17,9 @@ UNASSIGNED_MMSI = 999_999_999
 
 def active_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's latest report, numbered by name and published as JSON."""
-    return publish.publish_active_vessels(spark, table_path(data_dir, "tracks"), scratch_folder(spark))
+    output_path = scratch_folder(spark)
+    publish.publish_active_vessels(spark, table_path(data_dir, "tracks"), output_path)
+    return publish.read_active_vessels(spark, output_path)
 
 
 def active_by_category(spark: SparkSession, data_dir: str, category: str = "tAnKeR") -> DataFrame:
@@ -55,7 +57,9 @@ def vessel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     mmsi = fleet.busiest_vessel(tracks)
     if mmsi is None:
         return fleet.vessel_history(tracks, UNASSIGNED_MMSI)
-    return publish.publish_vessel_history(spark, table_path(data_dir, "tracks"), scratch_folder(spark), mmsi)
+    output_path = scratch_folder(spark)
+    publish.publish_vessel_history(spark, table_path(data_dir, "tracks"), output_path, mmsi)
+    return publish.read_vessel_history(spark, output_path)
 
 
 def export_track_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import utc_text
+from wakeline.operators.ordering import number_as_read
 from wakeline.session import files_in_name_order
 
 
@@ -17,3 +18,11 @@ def write_records(rows: DataFrame, folder: str) -> None:
 def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read published records back. A record that does not fit the schema is an error."""
     return spark.read.schema(schema).json(folder, mode="FAILFAST")
+
+
+def read_numbered_reports(spark: SparkSession, folder: str, schema: str, name: str) -> DataFrame:
+    """Published reports with their ``report_time``, numbered from 1 as they stand in the files. Nothing is sorted."""
+    records = read_records(spark, folder, schema).select("*", "_metadata.file_name", "_metadata.file_block_start")
+    split = ["file_name", "file_block_start"]
+    timed = records.withColumn("timestamp", F.concat("timestamp", F.lit("Z")).cast("timestamp"))
+    return number_as_read(timed.withColumnRenamed("timestamp", "report_time"), name, split).drop(*split)
