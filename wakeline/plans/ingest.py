@@ -173,14 +173,12 @@ def _keyed_by_load(rows: DataFrame) -> DataFrame:
 
 def _report(store: TrackStore, batches: DataFrame, funnel: DataFrame) -> DataFrame:
     """A key that the store lacks makes it grow with the first batch that has it."""
-    stored = store.read_if_present(store.partitions_of(batches) if store.exists() else []).select(*TRACK_KEY)
-    held = stored.join(broadcast_if_small(batches.select(*TRACK_KEY)), list(TRACK_KEY), "left_semi")
-    firsts = (
-        batches.select(*TRACK_KEY, *LOAD_KEY)
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy(*TRACK_KEY)
-        .agg(F.min(F.struct(*LOAD_KEY)).alias("first"))
-    )
+    keys = batches.select(*TRACK_KEY, *LOAD_KEY)
+    if store.exists():
+        stored = store.read(store.partitions_of(batches)).select(*TRACK_KEY)
+        held = stored.join(broadcast_if_small(batches.select(*TRACK_KEY)), list(TRACK_KEY), "left_semi")
+        keys = keys.unionByName(held, allowMissingColumns=True)
+    firsts = keys.groupBy(*TRACK_KEY).agg(F.min(F.struct(*LOAD_KEY)).alias("first"))
     inserts = firsts.select("first.*", F.lit(1).alias("count")).where(F.isnotnull("load_id"))
     categories = batches.select(
         *LOAD_KEY, *((F.col("ship_category") == kind).cast("int").alias(name) for kind, name in _BY_CATEGORY.items())

@@ -92,7 +92,7 @@ class Table:
         return self._scan([folders[name] for name in sorted(names)])
 
     def row_count(self) -> int:
-        return self.read_if_present().count()
+        return self.read().count() if self._folder.version.folders else 0
 
     def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Make ``rows`` the whole table."""
