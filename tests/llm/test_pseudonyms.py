@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, with_clashing_columns
 from wakeline.llm import queries
 from wakeline.llm.feistel import Feistel
-from wakeline.llm.pseudonyms import pseudonymize, restore, rewrite_text
+from wakeline.llm.pseudonyms import pseudonymize, restore, restore_spans, rewrite_text
 
 KEY = b"a key for tests"
 
@@ -103,6 +103,14 @@ def test_neighbours_do_not_hide_a_value(before, value, after):
     assert pseudonym(before + value + after) == before + pseudonym(value) + after != before + value + after
 
 
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "2223 0031 2200 3222"])
+def test_no_year_is_taken_for_the_start_of_the_card_number_after_it(card):
+    for year in range(1900, 2100):
+        hidden = pseudonym(f"{year} {card}")
+        assert hidden == f"{year} {pseudonym(card)}"
+        assert rewrite_text(hidden, Feistel(KEY, inverse=True))[0] == f"{year} {card}"
+
+
 @pytest.mark.parametrize("name", ["иван.петров", "Γιώργος", "山田太郎", "łążść"])
 def test_names_in_other_scripts_change_too(name):
     hidden = pseudonym(f"{name}@example.com")
@@ -160,6 +168,20 @@ def test_rows_and_columns_pass_through_and_can_be_restored(spark):
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 
 
+def test_spans_restore_what_a_search_would_misread(spark):
+    after_digits = [f"{number} 4111 1111 1111 1111" for number in range(5000, 5100)]
+    docs = with_clashing_columns(documents(spark, enumerate([*after_digits, *ODD_TEXTS, " 🙂 ".join(EXAMPLES)])))
+    hidden, original = pseudonymize(docs, KEY), Counter(docs.collect())
+    assert Counter(restore_spans(hidden, KEY).drop("pii_spans").collect()) == original
+    assert restore_spans(hidden.limit(0), KEY).collect() == []
+
+
+@pytest.mark.parametrize("operator", [pseudonymize, restore, restore_spans])
+def test_an_empty_key_is_refused(spark, operator):
+    with pytest.raises(ValueError, match="key"):
+        operator(documents(spark, []), b"")
+
+
 def test_query_hides_all_personal_data_and_leaves_the_rest(spark, configure, small_data):
     configure({queries.PSEUDONYM_KEY_SETTING: KEY.decode()})
     texts, found = stored_texts(small_data), 0

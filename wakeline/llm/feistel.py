@@ -15,6 +15,10 @@ class Feistel:
     key: bytes = field(repr=False)
     inverse: bool = False
 
+    def __post_init__(self):
+        if not self.key:
+            raise ValueError("The key must not be empty")
+
     def permute(self, value: int, size: int, tweak: str) -> int:
         """The network permutes a square. A value beyond ``size`` goes through it again until it is inside."""
         side = math.isqrt(size - 1) + 1

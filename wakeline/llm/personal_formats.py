@@ -12,6 +12,7 @@ from typing import NamedTuple
 from wakeline.llm.feistel import Feistel
 
 _DATES = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_CENTURIES = ("19", "20")
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH_SPELLINGS = ([str(month) for month in range(1, 13)], [month[:3] for month in _MONTHS], _MONTHS)
@@ -104,12 +105,15 @@ def _luhn_check_digit(body: str) -> str:
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
-    """The leading digit, which names the industry, stays."""
+    """The leading digit, which names the industry, stays, and so does whether the number begins like a year."""
     digits = _digits(value)
     if digits[-1] != _luhn_check_digit(digits[:-1]):
         return None
-    body = digits[0] + _permute_characters(digits[1:-1], cipher, f"card {digits[0]}")
-    return _respell(value, "[0-9]", body + _luhn_check_digit(body))
+    body = digits[:-1]
+    while True:
+        body = body[0] + _permute_characters(body[1:], cipher, f"card {body[0]}")
+        if body.startswith(_CENTURIES) == digits.startswith(_CENTURIES):
+            return _respell(value, "[0-9]", body + _luhn_check_digit(body))
 
 
 def _iban_check_digits(country: str, account: str) -> str:
@@ -229,6 +233,9 @@ _INTERNATIONAL_PHONE = r"\+\d{1,3}[-. ]?(?:\(\d{1,4}\) ?|\d{1,4}[-. ]?)\d{3,4}[-
 _PAIRED_PHONE = r"\+\d{1,3}[-. ]\d{1,3}(?:[-. ]\d{2,3}){2,4}"
 _AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}"
 
+# One year in ten passes the check together with the first three groups of a card number that follows it.
+_CARD = r"\d{13,19}|(?!(?:19|20)\d\d \d{4}(?:[- ]\d{4}){3}\b)\d{4}(?:[- ]\d{4}){3}|\d{4}[- ]\d{6}[- ]\d{5}"
+
 _KNOWN_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 _OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 
@@ -248,7 +255,7 @@ FORMATS = {
     ),
     "iban": Format(_number(f"{_KNOWN_IBAN}|{_OTHER_IBAN}"), _iban),
     "phone": Format(_number(f"{_INTERNATIONAL_PHONE}|{_PAIRED_PHONE}|{_AMERICAN_PHONE}"), _phone),
-    "card": Format(_number(r"\d{13,19}|\d{4}(?:[- ]\d{4}){3}|\d{4}[- ]\d{6}[- ]\d{5}"), _card),
+    "card": Format(_number(_CARD), _card),
     "ssn": Format(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "ipv6": Format(_number(r"(?<![\dA-Fa-f]{4}:)[\dA-Fa-f]{4}(?:::?[\dA-Fa-f]{1,4}){1,7}(?:::)?"), _ipv6),

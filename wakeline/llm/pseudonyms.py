@@ -34,14 +34,37 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FOR
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
-    """Undo ``pseudonymize``, given the same key and kinds.
+    """Undo ``pseudonymize``, given the same key and kinds, also in texts that were cut or joined since.
 
-    One case is ambiguous: a spaced card number right after another group of four digits. One time in ten,
-    its pseudonym also passes the check when read from that group on, and is then restored wrongly.
+    One case is ambiguous: a spaced card number right after four digits that are no year. One time in ten, its
+    pseudonym also passes the check when read from those digits on. ``restore_spans`` has no such case.
     """
     return _rewrite(docs, Feistel(key, inverse=True), kinds)
 
 
+def restore_spans(docs: DataFrame, key: bytes) -> DataFrame:
+    """Undo ``pseudonymize`` exactly, in rows whose ``text`` and ``pii_spans`` are as it left them.
+
+    Nothing is searched for. A row with no spans or null ones stays as it is, as do all other columns.
+    """
+    cipher = Feistel(key, inverse=True)
+
+    def undo(text: str, spans: list[dict]) -> str:
+        characters = list(text)
+        for span in spans:
+            place = slice(span["start"], span["end"])
+            characters[place] = FORMATS[span["kind"]].permute(text[place], cipher)
+        return "".join(characters)
+
+    @F.arrow_udf("STRING")
+    def undo_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([text and undo(text, own) for text, own in rows], pa.string())
+
+    affected = F.when(F.size("pii_spans") > 0, F.col("text"))
+    return docs.withColumn("text", F.coalesce(undo_all(affected, "pii_spans"), "text"))
+
+
 def rewrite_text(text: str, cipher: Feistel, kinds: Collection[str] = tuple(FORMATS)) -> tuple[str, list[tuple]]:
     """One text with its valid values permuted, and their ``(kind, start, end)`` in order."""
     characters, is_taken, spans = list(text), bytearray(len(text)), []
@@ -59,8 +82,6 @@ def rewrite_text(text: str, cipher: Feistel, kinds: Collection[str] = tuple(FORM
 
 
 def _rewrite(docs: DataFrame, cipher: Feistel, kinds: Collection[str]) -> DataFrame:
-    if not cipher.key:
-        raise ValueError("The key must not be empty")
     if unknown := set(kinds) - set(FORMATS):
         raise ValueError(f"Unknown kinds of personal data: {sorted(unknown)}")
 
