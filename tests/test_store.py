@@ -37,6 +37,23 @@ def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_dates(spark, stor
     assert set(rows_of(before)) == set(ROWS)
 
 
+def test_the_size_is_kept_without_reading_dates_that_a_load_does_not_touch(spark, store):
+    rows = tracks_of(spark, [track(1, at(days=1), sog=None), track(3, at(days=1)), track(3, at(days=9))])
+    sent_twice = rows.select("*", F.explode(F.lit([1, 2])).alias("load_id"), F.lit("a.json").alias("file_name"))
+    with mock.patch.object(TrackStore, "_scan", autospec=True, side_effect=TrackStore._scan) as scan:
+        for _ in range(2):
+            store.finish_load(store.begin_load(sent_twice))
+            assert TrackStore(spark, store.path).row_count() == 6
+    scanned = {Path(folder).name for call in scan.call_args_list for folder in call.args[1]}
+    assert scanned == {"part=2025-03-09", "part=2025-03-17"}
+
+    store.replace(tracks_of(spark, []), ["2025-03-09"])
+    assert store.row_count() == 3
+    store.upsert(rows)
+    assert store.row_count() == store.read().count() == 5
+    assert TrackStore(spark, store.path, version=1).row_count() == len(ROWS)
+
+
 @pytest.mark.parametrize(
     ("batch", "complaint"),
     [

@@ -25,13 +25,14 @@ class Layout:
     """A table's columns and unique key.
 
     ``partition`` derives a date or month from the key. ``breaches`` describes and tests for rows that an
-    upsert must refuse.
+    upsert must refuse. With ``keeps_count``, upserts record the table's size, so that asking for it reads nothing.
     """
 
     schema: str
     key: tuple[str, ...]
     partition: Callable[[], Column] | None = None
     breaches: Callable[[], Mapping[str, Column]] = dict
+    keeps_count: bool = False
 
 
 class Table:
@@ -92,6 +93,8 @@ class Table:
         return self._scan([folders[name] for name in sorted(names)])
 
     def row_count(self) -> int:
+        if (recorded := self._folder.version.row_count) is not None:
+            return recorded
         return self.read().count() if self._folder.version.folders else 0
 
     def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
@@ -134,7 +137,7 @@ class Table:
         If the new keys are few enough to broadcast, the stored rows are copied without a shuffle. Otherwise
         both go through the one shuffle that lays out the files, which also brings a key's rows together.
         """
-        sizes = self._count_by_partition(rows) if self.exists() or attachment else {}
+        sizes = self._count_by_partition(rows)
         if self.exists() and not (sizes or progress or attachment):
             return []
         key, stored = list(self.layout.key), self.read_if_present(sizes)
@@ -157,9 +160,20 @@ class Table:
             if found := re.search(f"{_BREACH_MARK}(.*?){_BREACH_MARK}", str(error)):
                 raise ConstraintError(f"Refused to write to {self.path}: {found[1]}") from None
             raise
-        self._folder.commit({**self._folder.version.folders, **written}, progress, attachment)
+        row_count = None
+        if self.layout.keeps_count and self.exists():
+            row_count = self.row_count() + self._growth(stored, self._scan(list(written.values())))
+        elif self.layout.keeps_count and attachment is None:
+            row_count = sum(sizes.values())
+        self._folder.commit({**self._folder.version.folders, **written}, progress, attachment, row_count)
         return sorted(written)
 
+    @staticmethod
+    def _growth(before: DataFrame, after: DataFrame) -> int:
+        """How many more rows some partitions have now. Only the footers of their files are read."""
+        signed = before.select(F.lit(-1).alias("sign")).union(after.select(F.lit(1)))
+        return signed.agg(F.zeroifnull(F.sum("sign"))).first()[0]
+
     def _first_breach(self) -> Column:
         """For an incoming row that breaks a rule, that rule and the row's key between marks; else null."""
         tests = {"a repeated key": F.col("_rank") > F.col("_shared_rank"), **self.layout.breaches()}

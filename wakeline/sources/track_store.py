@@ -30,7 +30,7 @@ def _breaches() -> dict[str, Column]:
     }
 
 
-TRACK_LAYOUT = Layout(TRACK_SCHEMA, TRACK_KEY, lambda: utc_date("report_time"), _breaches)
+TRACK_LAYOUT = Layout(TRACK_SCHEMA, TRACK_KEY, lambda: utc_date("report_time"), _breaches, keeps_count=True)
 
 
 @dataclass(frozen=True)

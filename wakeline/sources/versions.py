@@ -31,12 +31,14 @@ class Version:
     """The folder that holds each part of an output, and how far its writer had got. Number 0 is nothing.
 
     ``attachment`` names side tables that were written with this version and count only because of it.
+    ``row_count`` is there if the writer knew it.
     """
 
     number: int = 0
     folders: Mapping[str, str] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
     attachment: str | None = None
+    row_count: int | None = None
 
 
 class VersionedFolder:
@@ -66,10 +68,14 @@ class VersionedFolder:
         return int(folder.removeprefix("data/").partition("-")[0])
 
     def commit(
-        self, folders: Mapping[str, str], progress: Mapping[str, int] | None = None, attachment: str | None = None
+        self,
+        folders: Mapping[str, str],
+        progress: Mapping[str, int] | None = None,
+        attachment: str | None = None,
+        row_count: int | None = None,
     ) -> None:
         progress = {**self.version.progress, **(progress or {})}
-        version = Version(self.version.number + 1, dict(folders), progress, attachment)
+        version = Version(self.version.number + 1, dict(folders), progress, attachment, row_count)
         draft = self._log / f"_draft-{uuid.uuid4().hex}"
         draft.create(json.dumps(asdict(version), indent=1, sort_keys=True))
         if not draft.move_to(self._log / f"{version.number:010d}.json"):
