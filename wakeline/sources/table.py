@@ -137,7 +137,7 @@ class Table:
         If the new keys are few enough to broadcast, the stored rows are copied without a shuffle. Otherwise
         both go through the one shuffle that lays out the files, which also brings a key's rows together.
         """
-        sizes = self._count_by_partition(rows)
+        sizes = self._count_by_partition(rows) if self.exists() or attachment else {}
         if self.exists() and not (sizes or progress or attachment):
             return []
         key, stored = list(self.layout.key), self.read_if_present(sizes)
@@ -164,7 +164,7 @@ class Table:
         if self.layout.keeps_count and self.exists():
             row_count = self.row_count() + self._growth(stored, self._scan(list(written.values())))
         elif self.layout.keeps_count and attachment is None:
-            row_count = sum(sizes.values())
+            row_count = rows.count()
         self._folder.commit({**self._folder.version.folders, **written}, progress, attachment, row_count)
         return sorted(written)
 
