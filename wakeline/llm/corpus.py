@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,23 +51,23 @@ def bucket_count(spark: SparkSession, total: float, per_bucket: float) -> int:
     return max(_BUCKETS_PER_TASK * tasks, math.ceil(total / per_bucket))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """While active, texts reach Python in small batches, since both sides hold copies of one outside the heap."""
+    return temporary_setting(spark, _ARROW_BATCH_BYTES, "8m")
+
+
 def checkpointed(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run a step at once and keep only its result, as a table in the shared scratch space.
 
     The step's own intermediate tables and shuffle files are freed as soon as they have served, so a chain
-    of steps needs the disk of its largest step. Texts reach Python in small batches, since both sides hold
-    copies of a batch outside the heap. The first argument must be a DataFrame.
+    of steps needs the disk of its largest step. The first argument must be a DataFrame.
     """
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
         path = f"{scratch_folder(spark)}/rows"
-        with (
-            scratch_scope(),
-            temporary_setting(spark, _FREE_SHUFFLES, True),
-            temporary_setting(spark, _ARROW_BATCH_BYTES, "8m"),
-        ):
+        with scratch_scope(), temporary_setting(spark, _FREE_SHUFFLES, True), small_batches(spark):
             result = step(rows, *args, **options)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import as_binary, offsets_of, owners, ranges
-from wakeline.llm.corpus import checkpointed, id_and_text
+from wakeline.llm.corpus import checkpointed, id_and_text, small_batches
 from wakeline.llm.packing_plan import Placement, plan_packing
 from wakeline.llm.texts import text_slices
 from wakeline.llm.tokenizer import TokenizerFile
@@ -53,9 +53,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     of their ids, so reruns agree. No pieces give no rows, and a length outside 1 to ``capacity`` raises
     ``ValueError``. Token ids and other columns are written once and shuffled once.
     """
-    row = F.struct("*").dropFields("sequence_id", "offset")
+    spark, row = pieces.sparkSession, F.struct("*").dropFields("sequence_id", "offset")
     # The default codec has no entropy coding, which is what shrinks token ids.
-    with temporary_setting(pieces.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+    with temporary_setting(spark, "spark.sql.parquet.compression.codec", "zstd"), small_batches(spark):
         stored = materialize(pieces.select(F.monotonically_increasing_id().alias("handle"), row.alias("row")))
     places = _places(stored.select("handle", "row.doc_id", "row.piece", "row.length"), capacity)
     return stored.join(places, "handle").select("row.*", "sequence_id", "offset")
