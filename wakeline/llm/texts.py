@@ -96,6 +96,19 @@ def byte_lengths(column: pa.Array) -> np.ndarray:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, Texts]]:
     """The ``doc_id`` and ``text`` of a task's rows, ``limit`` bytes or one longer text at a time."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         for rows in bounded_slices(byte_lengths(batch["text"]), limit):
             yield batch["doc_id"][rows], Texts(batch["text"][rows])
+
+
+def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let Arrow share NumPy's allocator, and hand freed memory back between batches.
+
+    A worker process outlives its tasks, and each allocator would otherwise hold on to its own peak.
+    """
+    pool = pa.system_memory_pool()
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pool)
+    for batch in batches:
+        yield batch
+        pool.release_unused()
