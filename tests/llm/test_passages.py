@@ -94,3 +94,21 @@ def test_query_leaves_no_fifty_words_that_an_earlier_document_has(spark, small_d
         assert not seen & fifties(result[doc_id]["text"])
         seen |= fifties(texts[doc_id])
     assert any(row["passages"] for row in result.values())
+
+
+def replaced(words: list[str], period: int, places: set[int]) -> list[str]:
+    """Edits made up for the tests: other words at some places of every period."""
+    return [f"x{place}" if place % period in places else word for place, word in enumerate(words)]
+
+
+def removed_places(spark, corpus: dict[int, list[str]]) -> dict[int, set[int]]:
+    texts = {doc_id: " ".join(words) for doc_id, words in corpus.items()}
+    result = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert_sound(result, texts)
+    return {i: {n for own in row["passages"] for n in range(own["start"], own["end"])} for i, row in result.items()}
+
+
+def test_verbatim_passage_inside_loosely_similar_text_goes(spark):
+    before, passage, after = prose(1, 100), prose(2, 55), prose(3, 100)
+    copy = replaced(before, 10, {2, 5, 8}) + passage + replaced(after, 10, {2, 5, 8})
+    assert removed_places(spark, {1: before + passage + after, 2: copy})[2] >= set(range(100, 155))

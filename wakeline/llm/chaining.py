@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain pays for each word that it skips, on either side. A matched word earns 1.
 GAP_COST = 0.125
 
@@ -111,6 +113,51 @@ def align_chain(words: Sequence, source: Sequence, chain: Sequence[Match], max_g
     return pieces
 
 
+def best_passage(
+    words: Sequence, source: Sequence, match: Match, min_words: int, min_identity: float, max_edits: int
+) -> Alignment | None:
+    """The best-scoring alignment through a match that has ``min_words``, ``min_identity`` and equal end words.
+
+    All those with up to ``max_edits`` on each side of the match are tried.
+    """
+    start, source_start, _ = match
+    before = _ends(words, source, range(start - 1, -1, -1), range(source_start - 1, -1, -1), max_edits)
+    after = _ends(words, source, range(start, len(words)), range(source_start, len(source)), max_edits)
+    length, source_length, edits = before[:, :, None] + after[:, None, :]
+    passes = (length >= min_words) & (1 - edits / np.maximum(length, source_length) >= min_identity)
+    if not passes.any():
+        return None
+    scores = np.where(passes, (length + source_length) / 2 - (_EDIT_COST + 1) * edits, -np.inf)
+    left, right = np.unravel_index(scores.argmax(), scores.shape)
+    (back, source_back, _), (ahead, source_ahead, _) = before[:, left].tolist(), after[:, right].tolist()
+    cost = int(edits[left, right])
+    return Alignment(start - back, start + ahead, source_start - source_back, source_start + source_ahead, cost)
+
+
+def _ends(words: Sequence, source: Sequence, path: range, source_path: range, max_edits: int) -> np.ndarray:
+    """Steps on both paths, and edits, to the furthest equal words per diagonal and number of edits."""
+    ends, furthest, front = [], {}, {0: 0}
+    steps, source_steps = len(path), len(source_path)
+    for edits in range(max_edits + 1):
+        reach: dict[int, int] = {}
+        for diagonal, place in front.items():
+            limit, known = min(steps, source_steps - diagonal), furthest.get(diagonal, max(0, -diagonal) - 1)
+            place = min(place, limit)
+            if place <= known:
+                continue
+            while place < limit and words[path[place]] == source[source_path[place + diagonal]]:
+                place += 1
+            furthest[diagonal] = place
+            for last in range(place - 1, max(known, 0, -diagonal) - 1, -1):
+                if words[path[last]] == source[source_path[last + diagonal]]:
+                    ends.append((last + 1, last + 1 + diagonal, edits))
+                    break
+            for step, advance in ((-1, 1), (0, 1), (1, 0)):
+                reach[diagonal + step] = max(reach.get(diagonal + step, 0), place + advance)
+        front, ends = reach, ends or [(0, 0, 0)]
+    return np.array(ends).T
+
+
 def edit_distance(first: Sequence, second: Sequence) -> int:
     row = list(range(len(second) + 1))
     for number, item in enumerate(first, 1):

@@ -10,7 +10,7 @@ verbatim repeat is found even where all its short seeds first occur in other doc
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import merge_spans, minimizers, owners, rolling_hashes, runs, scramble
-from wakeline.llm.chaining import Alignment, Match, align_chain, best_chains
+from wakeline.llm.chaining import Alignment, Match, align_chain, best_chains, best_passage
 from wakeline.llm.corpus import checkpointed, id_and_text, identified
 from wakeline.llm.postings import match_fingerprints
 from wakeline.llm.texts import SLICE_BYTES, WORD_PATTERN, Texts, bounded_slices, byte_lengths
@@ -58,6 +58,11 @@ class PassageRules:
         if not seeds_fit or self.min_seeded_words > self.min_words:
             raise ValueError("Seeds must fit into their windows, and a passage must hold the seeded words")
 
+    @cached_property
+    def core_edits(self) -> int:
+        """Every passage holds one with at most so many edits, as one with twice ``min_words`` equal words splits."""
+        return int((2 * self.min_words - 1) * (1 / self.min_identity - 1) + 1e-9)
+
     def seed_shapes(self) -> tuple[tuple[int, int], tuple[int, int]]:
         return (self.seed_words, self.seed_window), (self.min_words, self.certain_words)
 
@@ -171,11 +176,8 @@ def _passages(text: str, chains: list[dict], rules: PassageRules) -> list[tuple[
     for chain in chains:
         shift = chain["excerpt_start"]
         matches = [Match(match["start"], match["source_start"] - shift, match["length"]) for match in chain["matches"]]
-        for passage in _bridge_gaps(align_chain(words, chain["excerpt"].split(), matches, rules.max_gap), rules):
-            if passage.end - passage.start >= rules.min_words and passage.identity() >= rules.min_identity:
-                start, end, source_start, source_end, edits = passage
-                placed = Alignment(start, end, source_start + shift, source_end + shift, edits)
-                found.append((placed, chain["source_id"]))
+        for start, end, source_start, source_end, edits in _align(words, chain["excerpt"].split(), matches, rules):
+            found.append((Alignment(start, end, source_start + shift, source_end + shift, edits), chain["source_id"]))
     passages = []
     for passage, source_id in sorted(found, key=lambda item: (item[0].start, -item[0].end, item[0].edits, item[::-1])):
         if not passages or passage.end > passages[-1][0].end:
@@ -183,6 +185,20 @@ def _passages(text: str, chains: list[dict], rules: PassageRules) -> list[tuple[
     return passages
 
 
+def _align(words: list, source: list, chain: list[Match], rules: PassageRules) -> Iterator[Alignment]:
+    """The passages along a chain. A stretch with too many edits is trimmed to its parts that pass."""
+    for stretch in _bridge_gaps(align_chain(words, source, chain, rules.max_gap), rules):
+        if stretch.end - stretch.start < rules.min_words:
+            continue
+        if stretch.identity() >= rules.min_identity:
+            yield stretch
+            continue
+        for match in chain:
+            if stretch.start <= match.start < stretch.end and words[match.start] == source[match.source_start]:
+                if part := best_passage(words, source, match, rules.min_words, rules.min_identity, rules.core_edits):
+                    yield part
+
+
 def _bridge_gaps(pieces: list[Alignment], rules: PassageRules) -> list[Alignment]:
     """Join aligned stretches across the gaps between them, as long as the whole stays a passage."""
     joined = pieces[:1]
