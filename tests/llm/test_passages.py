@@ -112,3 +112,12 @@ def test_verbatim_passage_inside_loosely_similar_text_goes(spark):
     before, passage, after = prose(1, 100), prose(2, 55), prose(3, 100)
     copy = replaced(before, 10, {2, 5, 8}) + passage + replaced(after, 10, {2, 5, 8})
     assert removed_places(spark, {1: before + passage + after, 2: copy})[2] >= set(range(100, 155))
+
+
+def test_densely_edited_copies_go_whole(spark):
+    corpus = {}
+    for n, (length, period) in enumerate([(40, 5), (55, 7), (600, 6), (600, 5)]):
+        corpus |= {n: prose(n, length), 10 + n: replaced(prose(n, length), period, {2})}
+    corpus |= {5: prose(5, 660), 15: prose(5, 660)[:60] + replaced(prose(5, 660)[60:], 6, {2})}
+    expected = {i: set(range(len(words) if i >= 10 else 0)) for i, words in corpus.items()}
+    assert removed_places(spark, corpus) == expected

@@ -128,7 +128,7 @@ def best_passage(
     if not passes.any():
         return None
     scores = np.where(passes, (length + source_length) / 2 - (_EDIT_COST + 1) * edits, -np.inf)
-    left, right = np.unravel_index(scores.argmax(), scores.shape)
+    left, right = np.unravel_index((length * (scores == scores.max())).argmax(), scores.shape)
     (back, source_back, _), (ahead, source_ahead, _) = before[:, left].tolist(), after[:, right].tolist()
     cost = int(edits[left, right])
     return Alignment(start - back, start + ahead, source_start - source_back, source_start + source_ahead, cost)
@@ -180,7 +180,7 @@ def _extend(words: Sequence, source: Sequence, path: range, source_path: range)
             while place < limit and words[path[place]] == source[source_path[place + diagonal]]:
                 place += 1
             score = place + diagonal / 2 - (_EDIT_COST + 1) * edits
-            if score > best_score:
+            if score >= best_score:
                 best_score, best = score, (place, place + diagonal, edits)
             if score > best_score - _DROP_OFF:
                 for step, advance in ((-1, 1), (0, 1), (1, 0)):

@@ -1,16 +1,14 @@
 """Removing passages that an earlier document already holds, word for word or with edits.
 
-Word k-mers chosen by winnowing serve as seeds, and each is joined to its first occurrence in the corpus, so
-a passage with a million copies makes a million pairs and not their square. A pair's seeds are chained in
-order, and each chain is aligned against the words of its source.
-
-Seeds come in two lengths. Short ones survive between edits. Long ones are whole passages, so that a
-verbatim repeat is found even where all its short seeds first occur in other documents.
+Every run of a few words is a seed, so short that no passage can do without one. Each seed is joined to its
+first occurrence in the corpus, so a passage with a million copies makes a million pairs and not their square.
+A pair's seeds are chained in order, and each chain is aligned against the words of its source.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,55 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wakeline.llm.arrays import merge_spans, minimizers, owners, rolling_hashes, runs, scramble
-from wakeline.llm.chaining import Alignment, Match, align_chain, best_chains, best_passage
+from wakeline.llm.arrays import owners, ranges, rolling_hashes, runs
+from wakeline.llm.chaining import Alignment, Match, align_chain, best_chains
 from wakeline.llm.corpus import checkpointed, id_and_text, identified
+from wakeline.llm.passage_rules import PassageRules
 from wakeline.llm.postings import match_fingerprints
-from wakeline.llm.texts import SLICE_BYTES, WORD_PATTERN, Texts, bounded_slices, byte_lengths
-from wakeline.operators.distribution import skew_join
+from wakeline.llm.texts import SLICE_BYTES, Texts, bounded_slices, byte_lengths
+from wakeline.operators.distribution import broadcast_if_small, skew_join
 from wakeline.tasks import whole_groups
 
-# A source's excerpt reaches at least this many words beyond a chain, and is cut at multiples of it.
-_MARGIN = 64
-
-_MATCHES = pa.list_(pa.struct(dict.fromkeys(Match._fields, pa.int32())))
-_CHAINS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "matches": _MATCHES})
+_RUNS = "doc_id BIGINT, position INT, first_doc BIGINT, first_position INT, seeds INT"
 _PASSAGE = pa.struct({"source_id": pa.int64()} | dict.fromkeys(Alignment._fields, pa.int32()))
+_FOUND = pa.schema({"doc_id": pa.int64(), "passage": _PASSAGE})
 _CLEANED = pa.schema(
     {"doc_id": pa.int64(), "n_removed_words": pa.int64(), "passages": pa.list_(_PASSAGE), "text": pa.string()}
 )
 
 
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage has ``min_words`` and ``min_identity`` with its source, and no gap above ``max_gap`` words.
-
-    Any ``seed_window`` equal words in a row hold a seed of ``seed_words``, and chains with
-    ``min_seeded_words`` are aligned. Any ``certain_words`` equal words in a row yield a passage.
-    """
-
-    min_words: int = 40
-    certain_words: int = 50
-    min_identity: float = 0.8
-    max_gap: int = 32
-    seed_words: int = 6
-    seed_window: int = 9
-    min_seeded_words: int = 16
-
-    def __post_init__(self):
-        seeds_fit = 1 <= self.seed_words <= self.seed_window and self.min_words <= self.certain_words
-        if not seeds_fit or self.min_seeded_words > self.min_words:
-            raise ValueError("Seeds must fit into their windows, and a passage must hold the seeded words")
-
-    @cached_property
-    def core_edits(self) -> int:
-        """Every passage holds one with at most so many edits, as one with twice ``min_words`` equal words splits."""
-        return int((2 * self.min_words - 1) * (1 / self.min_identity - 1) + 1e-9)
-
-    def seed_shapes(self) -> tuple[tuple[int, int], tuple[int, int]]:
-        return (self.seed_words, self.seed_window), (self.min_words, self.certain_words)
-
-
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """``doc_id, n_removed_words, passages, text``: each text without the passages found under a smaller id.
 
@@ -76,108 +42,135 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     are ignored, and no documents give no rows.
     """
     docs = id_and_text(identified(docs))
-    candidates = docs.join(_chains_with_sources(docs, rules), "doc_id", "left")
-    return candidates.mapInArrow(partial(_align_and_cut, rules), from_arrow_schema(_CLEANED))
+    found = docs.join(_find_passages(docs, rules), "doc_id", "left")
+    return found.mapInArrow(_cut, from_arrow_schema(_CLEANED))
 
 
 @checkpointed
-def _chains_with_sources(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document its ``chains``, each with an ``excerpt`` of its source that begins at ``excerpt_start``."""
-
-    def chain(seeds: DataFrame) -> DataFrame:
-        later = seeds.where("first_doc < doc_id").drop("occurrences")
-        by_document = later.repartition("doc_id").sortWithinPartitions("doc_id")
-        return by_document.mapInArrow(partial(_chain_seeds, rules), from_arrow_schema(_CHAINS))
-
-    seeds_per_word = sum(2 / (window - width + 2) for width, window in rules.seed_shapes())
-    chains = match_fingerprints(docs, partial(_seeds, rules), seeds_per_word / 6, chain)
-    first, last = F.element_at("matches", 1), F.element_at("matches", -1)
-    start = F.greatest(F.floor(first["source_start"] / _MARGIN) - 1, F.lit(0)) * _MARGIN
-    end = (F.ceil((last["source_start"] + last["length"]) / _MARGIN) + 1) * _MARGIN
-    chains = chains.withColumns({"excerpt_start": start.cast("int"), "excerpt_words": (end - start).cast("int")})
-
-    # A much-copied source is cut once per distinct excerpt, and the join that hands these out can be split.
-    key = ["source_id", "excerpt_start", "excerpt_words"]
-    wanted = chains.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set(F.struct(*key)).alias("wanted"))
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    sources = docs.join(wanted, "doc_id").select(words.alias("words"), "wanted")
-    excerpt = F.array_join(F.slice("words", F.col("excerpt_start") + 1, F.col("excerpt_words")), " ")
-    excerpts = sources.select("words", F.inline("wanted")).select(*key, excerpt.cast("binary").alias("excerpt"))
-    chain_with_source = F.struct("source_id", "matches", "excerpt_start", "excerpt")
-    return skew_join(chains, excerpts, key).groupBy("doc_id").agg(F.collect_list(chain_with_source).alias("chains"))
-
-
-def _seeds(rules: PassageRules, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A seed's position is twice its first word's, plus one if it is long."""
+def _find_passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """``doc_id, passages`` for the documents that have any."""
+
+    def fuse(seeds: DataFrame) -> DataFrame:
+        shifts = seeds.selectExpr("doc_id", "position", "first_doc", "first_position - position AS shift")
+        by_document = shifts.repartition("doc_id").sortWithinPartitions("doc_id")
+        return by_document.mapInArrow(partial(_fuse_seeds, rules), _RUNS)
+
+    shared = match_fingerprints(docs, partial(_seeds, rules.seed_words), 1 / 6, fuse)
+    seeded = shared.where("first_doc < doc_id").groupBy("doc_id", F.col("first_doc").alias("source_id"))
+    likely = seeded.agg(F.sum(F.col("seeds") + rules.seed_words - 1).alias("words"))
+    found = _align_pairs(likely.where(F.col("words") >= rules.min_words).drop("words"), docs, rules)
+    return _per_document(found)
+
+
+def _per_document(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
+
+
+def _seeds(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = texts.words()
-    word_hashes = texts.hashes(words)
-    seeds = []
-    for is_long, (width, window) in enumerate(rules.seed_shapes()):
-        hashes = scramble(rolling_hashes(word_hashes, width))
-        chosen = minimizers(hashes, words.offsets, width, window)
-        rows = owners(np.diff(np.searchsorted(chosen, words.offsets)))
-        places = chosen - words.offsets[rows]
-        # Where a text stutters, equal seeds overlap. One per seed length says the same.
-        kept = runs(rows, hashes[chosen], places // width)[0]
-        seeds.append((rows[kept], 2 * places[kept] + is_long, hashes[chosen[kept]]))
-    return tuple(np.concatenate(column) for column in zip(*seeds))
-
-
-def _chain_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.maximum(words.counts() - width + 1, 0)
+    hashes = rolling_hashes(texts.hashes(words), width)
+    return owners(counts), ranges(0, counts), hashes[ranges(words.offsets[:-1], counts)]
+
+
+def _fuse_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of seeds whose first occurrences follow each other too, without seeds too lonely for a passage."""
+    needed, reach = rules.intact(rules.seed_words), rules.core_words
     for seeds, _ in whole_groups(batches, ["doc_id"]):
-        doc_ids, source_ids, matches = _exact_matches(seeds, rules)
-        chains = []
-        starts, counts = runs(doc_ids, source_ids)
-        is_promising = np.add.reduceat(matches[:, 2], starts) >= rules.min_seeded_words
-        for start, count in zip(starts[is_promising].tolist(), counts[is_promising].tolist()):
-            for chain in best_chains(list(map(Match._make, matches[start : start + count].tolist()))):
-                if sum(match.length for match in chain) >= rules.min_seeded_words:
-                    chains.append({"doc_id": doc_ids[start], "source_id": source_ids[start], "matches": chain})
-        yield pa.RecordBatch.from_pylist(chains, _CHAINS)
-
-
-def _exact_matches(seeds: pa.Table, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fuse the seeds on one diagonal into matches. Each pair's come sorted and trimmed so as not to overlap."""
-    columns = np.stack([seeds[name].to_numpy() for name in ("doc_id", "first_doc", "position", "first_position")])
-    doc_ids, source_ids, positions, source_positions = columns
-    starts, diagonals = positions // 2, source_positions // 2 - positions // 2
-    ends = starts + np.where(positions % 2, rules.min_words, rules.seed_words)
-
-    order = np.lexsort((starts, diagonals, source_ids, doc_ids))
-    apart = owners(runs(doc_ids[order], source_ids[order], diagonals[order])[1]) << 32
-    firsts, ends = merge_spans(starts[order] + apart, ends[order] + apart)
-    fused, ends = order[firsts], ends - apart[firsts]
-
-    order = np.lexsort((-ends, starts[fused], source_ids[fused], doc_ids[fused]))
-    fused, ends = fused[order], ends[order]
-    apart = owners(runs(doc_ids[fused], source_ids[fused])[1]) << 32
-    trimmed = np.maximum(starts[fused], np.append(0, np.maximum.accumulate(ends + apart))[:-1] - apart)
-    matches = np.stack([trimmed, trimmed + diagonals[fused], ends - trimmed], axis=1)
-    is_left = ends > trimmed
-    return doc_ids[fused[is_left]], source_ids[fused[is_left]], matches[is_left]
-
-
-def _align_and_cut(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = (owners(runs(seeds["doc_id"].to_numpy())[1]) << 32) + seeds["position"].to_numpy()
+        order = np.argsort(places)
+        places = places[order]
+        is_kept = np.searchsorted(places, places + reach) - np.searchsorted(places, places - reach) >= needed
+        order, places = order[is_kept], places[is_kept]
+        doc_ids, positions, first_docs, shifts = (column.to_numpy()[order] for column in seeds.columns)
+        starts, counts = runs(places - np.arange(len(places)), first_docs, shifts)
+        fused = dict(doc_id=doc_ids, position=positions, first_doc=first_docs, first_position=positions + shifts)
+        yield pa.record_batch({name: own[starts] for name, own in fused.items()} | {"seeds": counts.astype(np.int32)})
+
+
+@checkpointed
+def _align_pairs(pairs: DataFrame, docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """``doc_id, passage`` for each passage between the whole texts of ``doc_id`` and ``source_id``."""
+
+    def texts(key: str, name: str) -> DataFrame:
+        return docs.toDF(key, name).join(broadcast_if_small(pairs.select(key)), key, "left_semi").hint("merge")
+
+    with_sources = skew_join(pairs, texts("source_id", "source"), ["source_id"])
+    both = skew_join(with_sources, texts("doc_id", "text"), ["doc_id"])
+    return both.mapInArrow(partial(_align_texts, rules), from_arrow_schema(_FOUND))
+
+
+def _align_texts(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in bounded_slices(byte_lengths(batch["text"]) + byte_lengths(batch["source"]), SLICE_BYTES):
+            found = [
+                {"doc_id": pair["doc_id"], "passage": (pair["source_id"], *passage)}
+                for pair in batch[rows].to_pylist()
+                for passage in _align(pair["text"].encode().split(), pair["source"].encode().split(), rules)
+            ]
+            yield pa.RecordBatch.from_pylist(found, _FOUND)
+
+
+def _align(words: list, source: list, rules: PassageRules) -> Iterator[Alignment]:
+    """The passages along the chains of two texts, and then those through any seed that these leave."""
+    if words == source and len(words) >= rules.min_words:
+        yield Alignment(0, len(words), 0, len(words), 0)
+        return
+    width, index = rules.seed_words, defaultdict(list)
+    for place, seed in enumerate(zip(*(source[skip:] for skip in range(width)))):
+        index[seed].append(place)
+    partners = map(index.get, zip(*(words[skip:] for skip in range(width))))
+    seeds = [(start, places) for start, places in enumerate(partners) if places]
+
+    is_covered = bytearray(len(words))
+    for chain in best_chains(_exact_matches(words, source, seeds)):
+        for passage in _bridge_gaps(align_chain(words, source, chain, rules.max_gap), rules):
+            if passage.end - passage.start >= rules.min_words and passage.identity() >= rules.min_identity:
+                is_covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                yield passage
+
+    last_tried: dict[int, int] = {}
+    for start, places in seeds:
+        for place in places:
+            if 0 not in is_covered[start : start + width]:
+                break
+            is_new = last_tried.get(place - start) != start - 1
+            last_tried[place - start] = start
+            if is_new and (passage := rules.passage_through(words, source, Match(start, place, width))):
+                is_covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                yield passage
+
+
+def _exact_matches(words: list, source: list, seeds: list[tuple[int, list[int]]]) -> list[Match]:
+    """Matches to chain, sorted and without overlap. A seed with several partners keeps near the last diagonal."""
+    matches, end, diagonal = [], 0, 0
+    for start, places in seeds:
+        if start >= end:
+            after = bisect_left(places, start + diagonal)
+            shifts = [place - start - diagonal for place in places[max(after - 1, 0) : after + 1]]
+            end, diagonal = start, diagonal + min(shifts, key=abs)
+            limit = min(len(words), len(source) - diagonal)
+            while end < limit and words[end] == source[end + diagonal]:
+                end += 1
+            matches.append(Match(start, start + diagonal, end - start))
+    return matches
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch["text"]), SLICE_BYTES):
             cleaned = []
             for doc in batch[rows].to_pylist():
-                passages = _passages(doc["text"], doc["chains"], rules) if doc["chains"] else []
+                passages = _outermost(doc["passages"] or [])
                 text, removed = _without(doc["text"], passages) if passages else (doc["text"], 0)
                 listed = [(source_id, *passage) for passage, source_id in passages]
                 cleaned.append({"doc_id": doc["doc_id"], "n_removed_words": removed, "passages": listed, "text": text})
             yield pa.RecordBatch.from_pylist(cleaned, _CLEANED)
 
 
-def _passages(text: str, chains: list[dict], rules: PassageRules) -> list[tuple[Alignment, int]]:
+def _outermost(rows: list[dict]) -> list[tuple[Alignment, int]]:
     """The passages of a text in order, with their sources. One that lies within another is left out."""
-    words = text.encode().split()
-    found = []
-    for chain in chains:
-        shift = chain["excerpt_start"]
-        matches = [Match(match["start"], match["source_start"] - shift, match["length"]) for match in chain["matches"]]
-        for start, end, source_start, source_end, edits in _align(words, chain["excerpt"].split(), matches, rules):
-            found.append((Alignment(start, end, source_start + shift, source_end + shift, edits), chain["source_id"]))
+    found = [(Alignment(*fields), source_id) for source_id, *fields in map(dict.values, rows)]
     passages = []
     for passage, source_id in sorted(found, key=lambda item: (item[0].start, -item[0].end, item[0].edits, item[::-1])):
         if not passages or passage.end > passages[-1][0].end:
@@ -185,20 +178,6 @@ def _passages(text: str, chains: list[dict], rules: PassageRules) -> list[tuple[
     return passages
 
 
-def _align(words: list, source: list, chain: list[Match], rules: PassageRules) -> Iterator[Alignment]:
-    """The passages along a chain. A stretch with too many edits is trimmed to its parts that pass."""
-    for stretch in _bridge_gaps(align_chain(words, source, chain, rules.max_gap), rules):
-        if stretch.end - stretch.start < rules.min_words:
-            continue
-        if stretch.identity() >= rules.min_identity:
-            yield stretch
-            continue
-        for match in chain:
-            if stretch.start <= match.start < stretch.end and words[match.start] == source[match.source_start]:
-                if part := best_passage(words, source, match, rules.min_words, rules.min_identity, rules.core_edits):
-                    yield part
-
-
 def _bridge_gaps(pieces: list[Alignment], rules: PassageRules) -> list[Alignment]:
     """Join aligned stretches across the gaps between them, as long as the whole stays a passage."""
     joined = pieces[:1]
