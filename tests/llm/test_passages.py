@@ -1,4 +1,4 @@
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -121,3 +121,32 @@ def test_densely_edited_copies_go_whole(spark):
     corpus |= {5: prose(5, 660), 15: prose(5, 660)[:60] + replaced(prose(5, 660)[60:], 6, {2})}
     expected = {i: set(range(len(words) if i >= 10 else 0)) for i, words in corpus.items()}
     assert removed_places(spark, corpus) == expected
+
+
+def holds_passage(words: list[str], source: list[str]) -> bool:
+    """By a full table of edit distances from every pair of equal words."""
+    for start, source_start in product(range(len(words) - 39), range(len(source))):
+        if words[start] == source[source_start]:
+            row = list(range(len(source) - source_start + 1))
+            for n, word in enumerate(words[start:], 1):
+                above, row = row, [n]
+                for m, other in enumerate(source[source_start:], 1):
+                    row.append(min(above[m - 1] + (word != other), above[m] + 1, row[-1] + 1))
+                    if word == other and n >= 40 and 5 * row[-1] <= max(n, m):
+                        return True
+    return False
+
+
+def test_edited_copies_behind_earlier_fragments_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("wakeline.llm.passage_sources.BLOCK_RUNS", 64)
+    hidden = prose(3, 51)
+    copies = [edited(hidden, n, 6 + n % 12) for n in range(60)]
+    fragments = [words[start : start + 12] for words in [hidden, *copies] for start in range(0, 48, 8)]
+    planted = dict(enumerate(fragments)) | dict(enumerate([hidden, replaced(hidden, 51, {25}), *copies], 1000))
+    corpus = {i: prose(10_000 + i, 10) + words + prose(20_000 + i, 10) for i, words in planted.items()}
+    removed = removed_places(spark, corpus)
+    assert not removed[1000] and removed[1001] == set(range(10, 61))
+    for doc_id, words in corpus.items():
+        for is_removed, places in groupby(range(len(words)), removed[doc_id].__contains__):
+            kept = [words[place] for place in places]
+            assert is_removed or not any(holds_passage(kept, corpus[i]) for i in range(1000, doc_id))

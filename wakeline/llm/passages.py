@@ -3,6 +3,9 @@
 Every run of a few words is a seed, so short that no passage can do without one. Each seed is joined to its
 first occurrence in the corpus, so a passage with a million copies makes a million pairs and not their square.
 A pair's seeds are chained in order, and each chain is aligned against the words of its source.
+
+A first occurrence may be a mere fragment, so the seeds that are then still outside all passages are held
+against every earlier holder. No stretch of a text that stays holds a passage.
 """
 
 from bisect import bisect_left
@@ -20,6 +23,7 @@ from wakeline.llm.arrays import owners, ranges, rolling_hashes, runs
 from wakeline.llm.chaining import Alignment, Match, align_chain, best_chains
 from wakeline.llm.corpus import checkpointed, id_and_text, identified
 from wakeline.llm.passage_rules import PassageRules
+from wakeline.llm.passage_sources import further_sources
 from wakeline.llm.postings import match_fingerprints
 from wakeline.llm.texts import SLICE_BYTES, Texts, bounded_slices, byte_lengths
 from wakeline.operators.distribution import broadcast_if_small, skew_join
@@ -59,7 +63,8 @@ def _find_passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     seeded = shared.where("first_doc < doc_id").groupBy("doc_id", F.col("first_doc").alias("source_id"))
     likely = seeded.agg(F.sum(F.col("seeds") + rules.seed_words - 1).alias("words"))
     found = _align_pairs(likely.where(F.col("words") >= rules.min_words).drop("words"), docs, rules)
-    return _per_document(found)
+    further = further_sources(docs, shared, _per_document(found), rules)
+    return _per_document(found.union(_align_pairs(further, docs, rules)))
 
 
 def _per_document(found: DataFrame) -> DataFrame:
