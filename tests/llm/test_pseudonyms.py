@@ -193,3 +193,14 @@ def test_query_hides_all_personal_data_and_leaves_the_rest(spark, configure, sma
         assert row.n_replaced == len(values)
         assert all((value in row.text) != (value in values) for value in candidates)
     assert found
+
+
+@pytest.mark.parametrize(("prefix", "kind"), [("token=", "secret"), ("ghp_", "access_token")])
+@pytest.mark.parametrize(("piece", "times"), [("aZ9", 171), ("made-Up7", 700)])
+def test_long_secrets_are_replaced_whole_and_restored(prefix, kind, piece, times):
+    # The tokens are made up for the test.
+    text = prefix + piece * times
+    rewritten, spans = rewrite_text(text, Feistel(KEY))
+    assert spans == [(kind, len(prefix), len(text))]
+    assert len(rewritten) == len(text) and piece * 3 not in rewritten
+    assert rewrite_text(rewritten, Feistel(KEY, inverse=True))[0] == text

@@ -60,6 +60,9 @@ _ALPHABETS = (
 )
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
+# Permuting takes time quadratic in the length, so a secret is permuted in blocks of this many characters.
+_SECRET_BLOCK = 512
+
 
 class Format(NamedTuple):
     """The group ``value`` of ``pattern`` is a candidate. ``permute`` gives ``None`` for an invalid one."""
@@ -220,7 +223,11 @@ def _email(value: str, cipher: Feistel) -> str:
 
 def _secret(value: str, cipher: Feistel) -> str:
     alphabets = (*_HEX_ALPHABETS, string.ascii_lowercase[6:], string.ascii_uppercase[6:])
-    return _permute_characters(value, cipher, "secret", alphabets)
+    blocks = []
+    for start in range(0, len(value), _SECRET_BLOCK):
+        tweak = f"secret from {start}" if start else "secret"
+        blocks.append(_permute_characters(value[start : start + _SECRET_BLOCK], cipher, tweak, alphabets))
+    return "".join(blocks)
 
 
 def _number(shape: str) -> re.Pattern:
@@ -245,11 +252,11 @@ _DAY_AND_MONTH = rf"\d\d? (?:{_MONTH}),? |(?:{_MONTH}) \d\d?,? |(?:\d/\d\d?|\d\d
 # Where the candidates of several formats overlap, the first valid one in this order counts.
 FORMATS = {
     "secret": Format(
-        re.compile(r"""(?i)(?:token|secret|password|key)["']?\s?[=:]\s?["']?(?P<value>[\w-]{16,512})\b""", re.ASCII),
+        re.compile(r"""(?i)(?:token|secret|password|key)["']?\s?[=:]\s?["']?(?P<value>[\w-]{16,})\b""", re.ASCII),
         _secret,
     ),
     "access_key": Format(re.compile(r"\bAKIA(?P<value>[0-9A-Z]{16})\b"), _secret),
-    "access_token": Format(re.compile(rf"\b(?:{_TOKEN_PREFIXES})(?P<value>[\w-]{{20,512}})\b", re.ASCII), _secret),
+    "access_token": Format(re.compile(rf"\b(?:{_TOKEN_PREFIXES})(?P<value>[\w-]{{20,}})\b", re.ASCII), _secret),
     "email": Format(
         re.compile(r"(?<![\w%+-])(?P<value>\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![A-Za-z])"), _email
     ),
