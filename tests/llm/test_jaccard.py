@@ -69,7 +69,10 @@ def test_search_finds_exactly_the_sets_with_the_required_overlap(sets, query, re
 
 
 def test_query_matches_brute_force(spark, small_data):
-    assert by_id(queries.jaccard_join(spark, small_data)) == brute_force(stored_texts(small_data), Similarity(3, 90))
+    texts = stored_texts(small_data)
+    links = Counter(doc_id for pair in all_links(shingle_sets(texts, 3), 90) for doc_id in pair)
+    expected = {i: row | {"n_links": links[i]} for i, row in brute_force(texts, Similarity(3, 90)).items()}
+    assert links and by_id(queries.jaccard_join(spark, small_data)) == expected
 
 
 @pytest.mark.parametrize(("similarity", "block_documents"), [(Similarity(3, 90), 4), (Similarity(), 16)])

@@ -86,5 +86,5 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its group of close copies: nine in ten three-word shingles in common."""
-    return jaccard.near_duplicate_groups(read_documents(spark, data_dir), CLOSE_COPIES)
+    """For every document, its group and number of close copies: nine in ten three-word shingles in common."""
+    return jaccard.count_links(read_documents(spark, data_dir), CLOSE_COPIES)
