@@ -150,3 +150,11 @@ def test_edited_copies_behind_earlier_fragments_match_brute_force(spark, monkeyp
         for is_removed, places in groupby(range(len(words)), removed[doc_id].__contains__):
             kept = [words[place] for place in places]
             assert is_removed or not any(holds_passage(kept, corpus[i]) for i in range(1000, doc_id))
+
+
+def test_stutters_go_only_behind_one_that_is_long_enough(spark):
+    # Stuttering junk, made up for the test.
+    lengths = [4, 12, 30, 31, 300, 28, 39, 40, 700]
+    corpus = {i: prose(i, 50) + ["la"] * length + prose(100 + i, 50) for i, length in enumerate(lengths)}
+    expected = {i: set() for i in corpus} | {7: set(range(50, 90)), 8: set(range(50, 750))}
+    assert removed_places(spark, corpus) == expected

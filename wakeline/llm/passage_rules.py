@@ -38,9 +38,13 @@ class PassageRules:
         return max(width for width in range(1, self.min_words + 1) if self.intact(width) > 0)
 
     def intact(self, width: int) -> int:
-        """How many runs of ``width`` words every core shares with its source. An edit spoils ``width`` at most."""
+        """How many runs of ``width`` words every core shares with its source."""
+        return min(self.longest_cores(width))
+
+    def longest_cores(self, width: int) -> dict[int, int]:
+        """The longest core by its number of intact runs of ``width`` words. An edit spoils ``width`` at most."""
         lengths = range(self.min_words, self.core_words + 1)
-        return min(length + 1 - width * (1 + int(length * (1 - self.min_identity) + 1e-9)) for length in lengths)
+        return {n + 1 - width * (1 + int(n * (1 - self.min_identity) + 1e-9)): n for n in lengths}
 
     def passage_through(self, words: Sequence, source: Sequence, match: Match) -> Alignment | None:
         return best_passage(words, source, match, self.min_words, self.min_identity, self.core_edits)

@@ -35,7 +35,7 @@ _FEW, _SCREENED = 8, 2048
 _CELL = ["first_doc", "cell"]
 _PAIRS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64()})
 _CONTEXTS = pa.schema(
-    dict.fromkeys(["doc_id", *_CELL, "held", "open", "origin"], pa.int64()) | {"context": pa.binary()}
+    dict.fromkeys(["doc_id", *_CELL, "held", "open", "start", "origin"], pa.int64()) | {"context": pa.binary()}
 )
 
 
@@ -53,7 +53,7 @@ def further_sources(docs: DataFrame, shared: DataFrame, found: DataFrame, rules:
         return F.ceil(rows / BLOCK_RUNS)
 
     def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id", "context"), count)
+        return F.pmod(F.xxhash64("doc_id"), count)
 
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -62,12 +62,13 @@ def further_sources(docs: DataFrame, shared: DataFrame, found: DataFrame, rules:
     counts = blocks(F.count("*")).alias("blocks"), blocks(F.count_if(is_open)).alias("query_blocks")
     sizes = materialize(contexts.groupBy(*_CELL).agg(*counts))
     holders = contexts.groupBy(*_CELL, "held", "origin", "context").agg(F.min("doc_id").alias("doc_id"))
-    holders = skew_join(materialize(holders), sizes, _CELL).withColumn("open", F.lit(0))
+    holders = skew_join(materialize(holders), sizes, _CELL).withColumns({"open": F.lit(0), "start": F.lit(0)})
     holders = holders.withColumn("block", own("blocks")).withColumn("query_block", each("query_blocks"))
     queries = skew_join(contexts.where(is_open), sizes, _CELL)
     queries = queries.withColumn("block", each("blocks")).withColumn("query_block", own("query_blocks"))
     key = [*_CELL, "block", "query_block"]
-    tiles = holders.unionByName(queries).repartition(*key).sortWithinPartitions(*key, "doc_id", "origin", "context")
+    order = "doc_id", "start", "origin", "context"
+    tiles = holders.unionByName(queries).repartition(*key).sortWithinPartitions(*key, *order)
     return tiles.mapInArrow(partial(_search_tiles, rules, key), from_arrow_schema(_PAIRS)).distinct()
 
 
@@ -95,7 +96,7 @@ def _pieces(shared: DataFrame, found: DataFrame, width: int) -> DataFrame:
 
 
 def _cut_contexts(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each piece all words that a core through it can reach, and count its ``origin`` from their first."""
+    """Give each piece all words that a core through it can reach, and count its ``origin`` from their ``start``."""
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch["text"]), SLICE_BYTES):
             texts, cut = Texts(batch["text"][rows]), []
@@ -106,14 +107,14 @@ def _cut_contexts(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Ite
                     origin, held = piece["origin"], piece["held"]
                     start = max(origin + (held & -held).bit_length() - rules.core_words, 0)
                     context = own[start : origin + held.bit_length() + rules.core_words].tobytes()
-                    cut.append(piece | {"doc_id": doc_id, "origin": origin - start, "context": context})
+                    cut.append(piece | {"doc_id": doc_id, "start": start, "origin": origin - start, "context": context})
             yield pa.RecordBatch.from_pylist(cut, _CONTEXTS)
 
 
 def _search_tiles(rules: PassageRules, key: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     needed = rules.intact(2)
     for rows, starts in whole_groups(batches, key):
-        columns = [rows[name].to_numpy() for name in ("doc_id", "held", "open", "origin", "context")]
+        columns = [rows[name].to_numpy() for name in ("doc_id", "held", "open", "start", "origin", "context")]
         pairs = []
         for start, end in zip(starts, [*starts[1:], len(rows)]):
             pairs += _search_tile(rules, needed, *(column[start:end] for column in columns))
@@ -125,34 +126,42 @@ def _search_tile(rules: PassageRules, needed: int, *columns: np.ndarray) -> Iter
     is_query = columns[2] != 0
     if is_query.all() or not is_query.any():
         return
-    doc_ids, held, _, origins, contexts = (column[~is_query] for column in columns)
-    holders = _Holders(contexts)
-    for doc_id, _, left, origin, context in zip(*(column[is_query].tolist() for column in columns)):
+    doc_ids, held, _, _, origins, contexts = (column[~is_query] for column in columns)
+    holders, last_asked, settled = _Holders(contexts), None, {}
+    for doc_id, _, left, start, origin, context in zip(*(column[is_query].tolist() for column in columns)):
+        # Where a text stutters, its queries follow each other, and what one has tried holds for the next.
+        first, last = origin + (left & -left).bit_length() - 1, origin + left.bit_length() - 1
+        follows, last_asked = last_asked == (doc_id, start + first - 1), (doc_id, start + last)
+        if start + first in settled.get(doc_id, ()) and start + last in settled[doc_id]:
+            last_asked = None
+            continue
         words = np.frombuffer(context, np.uint32)
-        waiting = holders.sharing(words, needed)
+        waiting, step = holders.sharing(words, needed), _FEW**2
+        if follows and first == last:
+            waiting = waiting[holders.word(waiting, origins[waiting] + first - origin - 1) != words[first - 1]]
         while len(waiting := waiting[(doc_ids[waiting] < doc_id) & (held[waiting] & left != 0)]):
-            rows, waiting = waiting[:_SCREENED], waiting[_SCREENED:]
+            rows, waiting, step = waiting[:step], waiting[step:], _SCREENED
             common = held[rows] & left
             seeds = np.frexp(common & -common)[1] - 1
             if len(rows) > _FEW:
                 is_close = holders.screen(rows, origins[rows] + seeds, words, origin + seeds, rules)
                 rows, seeds = rows[is_close], seeds[is_close]
             for row, seed in zip(rows.tolist(), seeds.tolist()):
-                if left and held[row] & left:
+                if held[row] & left:
                     match = Match(origin + seed, int(origins[row]) + seed, rules.seed_words)
-                    settled = _settled(words, holders.words(row), match, rules) << seed & int(held[row]) & left
-                    if settled:
-                        left &= ~settled
+                    if count := _seeds_in_passage(words, holders.words(row), match, rules):
+                        left &= ~((2**count - 1) << seed)
+                        settled, last_asked = {doc_id: range(start + match.start, start + match.start + count)}, None
                         yield {"doc_id": doc_id, "source_id": doc_ids[row]}
 
 
-def _settled(words: np.ndarray, source: np.ndarray, match: Match, rules: PassageRules) -> int:
-    """A bit for each equal seed in a row from the match on, if a passage leads through them."""
+def _seeds_in_passage(words: np.ndarray, source: np.ndarray, match: Match, rules: PassageRules) -> int:
+    """The number of equal seeds in a row from the match on, if a passage leads through them."""
     ours, theirs = words[match.start :], source[match.source_start :]
     equal = int(np.append(ours[: len(theirs)] == theirs[: len(ours)], False).argmin())
     if equal < match.length or not rules.passage_through(words.tolist(), source.tolist(), match):
         return 0
-    return (1 << equal - match.length + 1) - 1
+    return equal - match.length + 1
 
 
 class _Holders:
@@ -164,16 +173,19 @@ class _Holders:
         self._words = np.frombuffer(b"".join(contexts), np.uint32)
         lengths = np.array([len(context) // 4 for context in contexts])
         self._offsets = offsets_of(lengths)
-        index = np.sort(self._pairs(self._words) | owners(lengths)[:-1].astype(np.uint64))
-        self._index = index[runs(index)[0]]
+        self._index = self._pairs(self._words, owners(lengths)[:-1].astype(np.uint64))
         self._rows = self._index.astype(np.int32)
 
     def words(self, row: int) -> np.ndarray:
         return self._words[self._offsets[row] : self._offsets[row + 1]]
 
+    def word(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """One word of each holder, or -1 before its first."""
+        return np.where(places < 0, -1, self._words.take(self._offsets[rows] + places, mode="clip").astype(np.int64))
+
     def sharing(self, words: np.ndarray, needed: int) -> np.ndarray:
         """The holders with ``needed`` of the word pairs. The commonest are looked up only in those that may."""
-        pairs = self._pairs(words)
+        pairs = self._pairs(words, np.uint64(0))
         starts = self._index.searchsorted(pairs)
         counts = self._index.searchsorted(pairs | self._ROW, "right") - starts
         if np.count_nonzero(counts) < needed:
@@ -216,5 +228,8 @@ class _Holders:
         from_here = np.maximum.accumulate(slack[1, ::-1])[::-1]
         return (slack[0] + from_here[np.maximum(rules.min_words - np.arange(reach + 1), 0)]).max(axis=0) > -1e-3
 
-    def _pairs(self, words: np.ndarray) -> np.ndarray:
-        return rolling_hashes(words.astype(np.uint64), 2) << np.uint64(32)
+    @staticmethod
+    def _pairs(words: np.ndarray, rows: np.ndarray | np.uint64) -> np.ndarray:
+        """Sorted hashes with their rows in the low half. A row's repeats of a pair get the hashes after its own."""
+        pairs = np.sort(rolling_hashes(words.astype(np.uint64), 2) << np.uint64(32) | rows)
+        return np.sort(pairs + (ranges(0, runs(pairs)[1]).astype(np.uint64) << np.uint64(32)))

@@ -9,9 +9,10 @@ against every earlier holder. No stretch of a text that stays holds a passage.
 """
 
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from wakeline.llm.texts import SLICE_BYTES, Texts, bounded_slices, byte_lengths
 from wakeline.operators.distribution import broadcast_if_small, skew_join
 from wakeline.tasks import whole_groups
 
+# The seeds within so many words share one count of the word pairs around them.
+_ZONE = 32
+
 _RUNS = "doc_id BIGINT, position INT, first_doc BIGINT, first_position INT, seeds INT"
 _PASSAGE = pa.struct({"source_id": pa.int64()} | dict.fromkeys(Alignment._fields, pa.int32()))
 _FOUND = pa.schema({"doc_id": pa.int64(), "passage": _PASSAGE})
@@ -80,12 +84,15 @@ def _seeds(width: int, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _fuse_seeds(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of seeds whose first occurrences follow each other too, without seeds too lonely for a passage."""
-    needed, reach = rules.intact(rules.seed_words), rules.core_words
     for seeds, _ in whole_groups(batches, ["doc_id"]):
         places = (owners(runs(seeds["doc_id"].to_numpy())[1]) << 32) + seeds["position"].to_numpy()
         order = np.argsort(places)
         places = places[order]
-        is_kept = np.searchsorted(places, places + reach) - np.searchsorted(places, places - reach) >= needed
+        company = np.zeros(len(places), np.int32)
+        for count, length in sorted(rules.longest_cores(rules.seed_words).items()):
+            lasts = places[count - 1 :]
+            company[: len(lasts)][lasts - places[: len(lasts)] <= length - rules.seed_words] = count
+        is_kept = np.maximum.accumulate(company + np.arange(len(places))) > np.arange(len(places))
         order, places = order[is_kept], places[is_kept]
         doc_ids, positions, first_docs, shifts = (column.to_numpy()[order] for column in seeds.columns)
         starts, counts = runs(places - np.arange(len(places)), first_docs, shifts)
@@ -135,17 +142,32 @@ def _align(words: list, source: list, rules: PassageRules) -> Iterator[Alignment
                 yield passage
 
     last_tried: dict[int, int] = {}
+    are_alike = _zone_filter(words, source, rules)
     for start, places in seeds:
         for place in places:
             if 0 not in is_covered[start : start + width]:
                 break
             is_new = last_tried.get(place - start) != start - 1
             last_tried[place - start] = start
-            if is_new and (passage := rules.passage_through(words, source, Match(start, place, width))):
+            if not is_new or not are_alike(start // _ZONE, place // _ZONE):
+                continue
+            if passage := rules.passage_through(words, source, Match(start, place, width)):
                 is_covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
                 yield passage
 
 
+def _zone_filter(words: list, source: list, rules: PassageRules) -> Callable[[int, int], bool]:
+    """Tells whether the surroundings of two zones share as many pairs of neighbouring words as a core does."""
+    needed, reach = rules.intact(2), rules.core_words
+
+    @lru_cache(maxsize=1024)
+    def pairs(is_source: bool, zone: int) -> Counter:
+        text = source if is_source else words
+        return Counter(pairwise(text[max(zone * _ZONE - reach, 0) : (zone + 1) * _ZONE + reach]))
+
+    return cache(lambda zone, source_zone: (pairs(False, zone) & pairs(True, source_zone)).total() >= needed)
+
+
 def _exact_matches(words: list, source: list, seeds: list[tuple[int, list[int]]]) -> list[Match]:
     """Matches to chain, sorted and without overlap. A seed with several partners keeps near the last diagonal."""
     matches, end, diagonal = [], 0, 0
