@@ -1,8 +1,10 @@
 """What counts as a repeated passage, and the bounds that follow from it."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from wakeline.llm.chaining import Alignment, Match, best_passage
 
@@ -46,5 +48,19 @@ class PassageRules:
         lengths = range(self.min_words, self.core_words + 1)
         return {n + 1 - width * (1 + int(n * (1 - self.min_identity) + 1e-9)): n for n in lengths}
 
+    def may_hold_core(self, words: Sequence, source: Sequence, match: Match) -> bool:
+        """Whether both texts have, near the match, a stretch with enough words that the other has there too."""
+        needed, reach = math.ceil(self.min_words * self.min_identity - 1e-9), self.core_words
+        ours = words[max(match.start - reach, 0) : match.start + match.length + reach]
+        theirs = source[max(match.source_start - reach, 0) : match.source_start + match.length + reach]
+
+        def is_dense(own: Sequence, other: set) -> bool:
+            places = [place for place, word in enumerate(own) if word in other]
+            credits = [count - self.min_identity * place for count, place in enumerate(places)]
+            gains = (last - first for first, last in zip(accumulate(credits, min), credits[needed - 1 :]))
+            return any(gain + 1 >= self.min_identity - 1e-9 for gain in gains)
+
+        return is_dense(ours, set(theirs)) and is_dense(theirs, set(ours))
+
     def passage_through(self, words: Sequence, source: Sequence, match: Match) -> Alignment | None:
         return best_passage(words, source, match, self.min_words, self.min_identity, self.core_edits)

@@ -30,7 +30,7 @@ BLOCK_RUNS = 8192
 _CELL_SEEDS = 62
 
 # Up to ``_FEW`` holders are aligned one by one. More are screened first, ``_SCREENED`` at a time.
-_FEW, _SCREENED = 8, 2048
+_FEW, _SCREENED = 32, 2048
 
 _CELL = ["first_doc", "cell"]
 _PAIRS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64()})
@@ -136,7 +136,7 @@ def _search_tile(rules: PassageRules, needed: int, *columns: np.ndarray) -> Iter
             last_asked = None
             continue
         words = np.frombuffer(context, np.uint32)
-        waiting, step = holders.sharing(words, needed), _FEW**2
+        waiting, step = holders.sharing(words, needed), _FEW
         if follows and first == last:
             waiting = waiting[holders.word(waiting, origins[waiting] + first - origin - 1) != words[first - 1]]
         while len(waiting := waiting[(doc_ids[waiting] < doc_id) & (held[waiting] & left != 0)]):
@@ -159,7 +159,8 @@ def _seeds_in_passage(words: np.ndarray, source: np.ndarray, match: Match, rules
     """The number of equal seeds in a row from the match on, if a passage leads through them."""
     ours, theirs = words[match.start :], source[match.source_start :]
     equal = int(np.append(ours[: len(theirs)] == theirs[: len(ours)], False).argmin())
-    if equal < match.length or not rules.passage_through(words.tolist(), source.tolist(), match):
+    pair = words.tolist(), source.tolist(), match
+    if equal < match.length or not rules.may_hold_core(*pair) or not rules.passage_through(*pair):
         return 0
     return equal - match.length + 1
 

@@ -9,10 +9,9 @@ against every earlier holder. No stretch of a text that stays holds a passage.
 """
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache, lru_cache, partial
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from wakeline.llm.texts import SLICE_BYTES, Texts, bounded_slices, byte_lengths
 from wakeline.operators.distribution import broadcast_if_small, skew_join
 from wakeline.tasks import whole_groups
 
-# The seeds within so many words share one count of the word pairs around them.
+# The seeds within so many words share one look at the words around them.
 _ZONE = 32
 
 _RUNS = "doc_id BIGINT, position INT, first_doc BIGINT, first_position INT, seeds INT"
@@ -141,8 +140,11 @@ def _align(words: list, source: list, rules: PassageRules) -> Iterator[Alignment
                 is_covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
                 yield passage
 
+    @cache
+    def are_alike(zone: int, source_zone: int) -> bool:
+        return rules.may_hold_core(words, source, Match(zone * _ZONE, source_zone * _ZONE, _ZONE))
+
     last_tried: dict[int, int] = {}
-    are_alike = _zone_filter(words, source, rules)
     for start, places in seeds:
         for place in places:
             if 0 not in is_covered[start : start + width]:
@@ -156,18 +158,6 @@ def _align(words: list, source: list, rules: PassageRules) -> Iterator[Alignment
                 yield passage
 
 
-def _zone_filter(words: list, source: list, rules: PassageRules) -> Callable[[int, int], bool]:
-    """Tells whether the surroundings of two zones share as many pairs of neighbouring words as a core does."""
-    needed, reach = rules.intact(2), rules.core_words
-
-    @lru_cache(maxsize=1024)
-    def pairs(is_source: bool, zone: int) -> Counter:
-        text = source if is_source else words
-        return Counter(pairwise(text[max(zone * _ZONE - reach, 0) : (zone + 1) * _ZONE + reach]))
-
-    return cache(lambda zone, source_zone: (pairs(False, zone) & pairs(True, source_zone)).total() >= needed)
-
-
 def _exact_matches(words: list, source: list, seeds: list[tuple[int, list[int]]]) -> list[Match]:
     """Matches to chain, sorted and without overlap. A seed with several partners keeps near the last diagonal."""
     matches, end, diagonal = [], 0, 0
