@@ -5,9 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, stored_texts, words_of
-from wakeline.llm import queries
+from wakeline.llm import chaining, queries
 from wakeline.llm.chaining import GAP_COST, Match, best_chains, edit_distance
+from wakeline.llm.passage_rules import PassageRules
 from wakeline.llm.passages import remove_repeated_passages
+from wakeline.scratch import materialize
 
 
 def score(chain: list[Match]) -> float:
@@ -158,3 +160,27 @@ def test_stutters_go_only_behind_one_that_is_long_enough(spark):
     corpus = {i: prose(i, 50) + ["la"] * length + prose(100 + i, 50) for i, length in enumerate(lengths)}
     expected = {i: set() for i in corpus} | {7: set(range(50, 90)), 8: set(range(50, 750))}
     assert removed_places(spark, corpus) == expected
+
+
+def test_a_stutter_is_searched_once_and_not_word_by_word(spark, monkeypatch):
+    stored = []
+
+    def counting(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("wakeline.llm.passage_sources.materialize", counting)
+    # Stuttering junk, made up for the test. Only the last two have both stutters side by side.
+    corpus = {i: prose(i, 20) + ["la"] * 25 + prose(100 + i, 40) + ["di"] * 25 for i in range(20)}
+    corpus |= {20: ["la"] * 30 + ["di"] * 28, 21: prose(21, 20) + ["la"] * 22 + ["di"] * 22 + prose(121, 20)}
+    assert removed_places(spark, corpus) == {i: set() for i in corpus} | {21: set(range(20, 64))}
+    assert max(stored) <= 3 * len(corpus)
+
+
+def test_a_match_with_too_few_equal_words_around_it_is_not_aligned(monkeypatch):
+    # Stuttering junk, made up for the test.
+    words, source = ["la"] * 25 + ["di"] * 25, ["la"] * 60 + ["di"] * 25
+    assert PassageRules().passage_through(words, source, Match(0, 35, 4)) == (0, 50, 35, 85, 0)
+    monkeypatch.setattr(chaining, "_ends", lambda *_: pytest.fail("A hopeless match was aligned"))
+    assert PassageRules().passage_through(words, source, Match(0, 0, 4)) is None
