@@ -10,6 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, scatte
 from wakeline.llm import queries
 from wakeline.llm.divide_skip import InvertedIndex
 from wakeline.llm.jaccard import Similarity, count_links, near_duplicate_groups, similar_pairs
+from wakeline.scratch import materialize
 
 
 def shingle_sets(texts: dict[int, str | None], width: int) -> dict[int, frozenset]:
@@ -98,3 +99,18 @@ def test_link_counts_include_copies_and_match_brute_force(spark):
     links = Counter(doc_id for pair in all_links(shingle_sets(texts, 5), 80) for doc_id in pair)
     expected = {doc_id: row | {"n_links": links[doc_id]} for doc_id, row in brute_force(texts, Similarity()).items()}
     assert by_id(count_links(documents(spark, texts), block_documents=32)) == expected
+
+
+def test_links_of_many_near_copies_are_counted_without_storing_the_pairs(spark, monkeypatch):
+    stored = []
+
+    def counting(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("wakeline.llm.jaccard.materialize", counting)
+    texts = {doc_id: " ".join([*prose(1, 60), f"ending{doc_id % 290}"]) for doc_id in range(300)}
+    result = by_id(count_links(documents(spark, texts), Similarity(3, 90)))
+    assert {i: (row["component_id"], row["n_links"]) for i, row in result.items()} == dict.fromkeys(texts, (0, 299))
+    assert max(stored) <= 3 * len(texts)

@@ -7,7 +7,8 @@ an inverted index that its members query by DivideSkip. Shingles are compared by
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from wakeline.llm.divide_skip import InvertedIndex
 from wakeline.llm.postings import match_fingerprints
 from wakeline.llm.texts import Texts, text_slices
 from wakeline.operators.components import connected_components
-from wakeline.operators.distribution import broadcast_if_small, skew_join
+from wakeline.operators.distribution import BROADCAST_ROWS, broadcast_if_small, has_at_most, skew_join
 from wakeline.scratch import materialize
 from wakeline.tasks import whole_groups
 
@@ -33,6 +34,7 @@ _SHINGLES_PER_DOCUMENT = 2048
 
 _DIGESTS = "doc_id BIGINT, n_shingles BIGINT, digest BINARY"
 _LINKS = "a BIGINT, b BIGINT, overlap BIGINT, jaccard DOUBLE"
+_TALLIES = "doc_id BIGINT, label BIGINT, n_links BIGINT"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def near_duplicate_groups(
     Rows count as ``corpus.identified`` says, other columns are ignored, and no documents give no rows.
     ``block_documents`` bounds a task's memory and never changes the result.
     """
-    sets, members = _sets_and_members(docs, similarity)
+    sets, members = _sets_and_members(docs, similarity, all_links=False)
     members = _with_blocks(members, block_documents, "blocks").withColumn("label", F.col("doc_id"))
 
     # Dealt into blocks in two independent ways, the near copies of a large group connect across its blocks.
@@ -91,8 +93,8 @@ def similar_pairs(
     Their number is quadratic in the size of a group of near copies, so prefer ``near_duplicate_groups``
     unless the links themselves are needed. Odd rows are treated as there.
     """
-    _, members = _sets_and_members(docs, similarity)
-    return _all_links(members, similarity, block_documents)
+    _, members = _sets_and_members(docs, similarity, all_links=True)
+    return _search(_pairs_of_blocks(members, block_documents), similarity, all_links=True)
 
 
 @checkpointed
@@ -101,15 +103,21 @@ def count_links(
 ) -> DataFrame:
     """The ``near_duplicate_groups`` with ``n_links``: how many other documents each one links to.
 
-    Documents with the same set are counted and not paired, so this costs as much as ``similar_pairs``.
+    Documents with the same set are counted and not paired. Near copies are all compared, as in
+    ``similar_pairs``, but their links are counted and merged where they are found, and never become rows.
     """
-    sets, members = _sets_and_members(docs, similarity)
-    links = materialize(_all_links(members, similarity, block_documents))
-    copies = materialize(sets.groupBy("representative_id").count())
-    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (representative_id, partner)")
-    offered = skew_join(both_ways, copies, ["representative_id"]).selectExpr("partner AS representative_id", "count")
-    totals = copies.unionByName(offered).groupBy("representative_id").agg((F.sum("count") - 1).alias("n_links"))
-    groups = _with_components(sets, _component_labels(links))
+    sets, members = _sets_and_members(docs, similarity, all_links=True)
+    tiles = _pairs_of_blocks(members, block_documents)
+    tallies = materialize(_map_tiles(tiles, partial(_tally_tile, similarity.min_percent), _TALLIES, all_links=True))
+    sums = F.min("label").alias("least"), F.sum("n_links").alias("n_links")
+    linked = materialize(tallies.groupBy("doc_id").agg(*sums))
+
+    # A document ties its labels to the least of them. Near copies have the same few labels.
+    ties = skew_join(tallies, linked, ["doc_id"]).select("label", "least").union(linked.select("doc_id", "least"))
+    groups = _with_components(sets, _component_labels(materialize(ties.toDF("a", "b").where("a != b").distinct())))
+    copies = sets.select("representative_id", (F.col("doc_id") != F.col("representative_id")).cast("long").alias("n"))
+    counts = copies.union(linked.select("doc_id", "n_links"))
+    totals = counts.groupBy("representative_id").agg(F.sum("n").alias("n_links"))
     return skew_join(groups, totals, ["representative_id"]).select(*groups.columns, "n_links")
 
 
@@ -118,8 +126,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without_documents(docs, near_duplicate_groups(docs, similarity).where("doc_id != component_id"))
 
 
-def _sets_and_members(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every document's set size and representative, and the candidate groups with their members' shingles."""
+def _sets_and_members(docs: DataFrame, similarity: Similarity, all_links: bool) -> tuple[DataFrame, DataFrame]:
+    """Every document's set size and representative, and the candidate groups with their members' shingles.
+
+    For ``all_links``, a member also has the ``copies`` that it stands for, and its ``earlier_groups``.
+    """
     docs = id_and_text(identified(docs))
     width = similarity.shingle_words
     digests = materialize(docs.mapInArrow(partial(_digest_sets, width), _DIGESTS))
@@ -129,10 +140,21 @@ def _sets_and_members(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
 
     representatives = sets.where("doc_id = representative_id").select("doc_id", "n_shingles")
     grouping = partial(_candidate_groups, representatives, similarity)
-    groups = broadcast_if_small(match_fingerprints(docs, partial(_shingle_postings, width), 1 / 6, grouping))
+    groups = match_fingerprints(docs, partial(_shingle_postings, width), 1 / 6, grouping)
+    if all_links:
+        copies = sets.groupBy(F.col("representative_id").alias("doc_id")).agg(F.count("*").alias("copies"))
+        listed = groups.groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+        strategy = "broadcast" if has_at_most(groups, BROADCAST_ROWS) else "merge"
+        groups = materialize(listed.join(copies, "doc_id")).hint(strategy)
+    else:
+        groups = broadcast_if_small(groups)
     candidates = docs.join(groups, "doc_id", "left_semi")
     shingles = candidates.mapInArrow(partial(_pack_sets, width), "doc_id BIGINT, shingles BINARY")
-    return sets, materialize(shingles.join(groups, "doc_id"))
+    members = shingles.join(groups, "doc_id")
+    if all_links:
+        members = members.select("*", F.posexplode("groups").alias("rank", "group"))
+        members = members.withColumn("earlier_groups", F.slice("groups", 1, F.col("rank"))).drop("groups", "rank")
+    return sets, materialize(members)
 
 
 def _candidate_groups(representatives: DataFrame, similarity: Similarity, shared: DataFrame) -> DataFrame:
@@ -188,9 +210,17 @@ def _outside_largest_component(members: DataFrame) -> DataFrame:
     return skew_join(members, largest, ["group", "label"], "left_anti")
 
 
-def _all_links(members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    members = _with_blocks(members, block_documents, "blocks").withColumn("label", F.col("doc_id"))
-    return _search(_tiles(members, members, block_documents), similarity, all_links=True).distinct()
+def _pairs_of_blocks(members: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles in which any two members of a group meet once. Of two blocks, the later queries the earlier."""
+    members = _with_blocks(members, block_documents, "blocks").withColumn("block", _block("blocks", 0))
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+        {
+            "tile": F.expr("least(block, other) * blocks + greatest(block, other)"),
+            "is_indexed": F.expr("block <= other"),
+            "is_query": F.expr("block >= other"),
+            "label": F.col("doc_id"),
+        }
+    )
 
 
 def _with_components(sets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -204,20 +234,47 @@ def _component_labels(links: DataFrame) -> DataFrame:
 
 
 def _search(tiles: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
-    rows = tiles.select("group", "tile", "doc_id", "label", "is_indexed", "is_query", "shingles")
+    return _map_tiles(tiles, partial(_list_links, similarity.min_percent, all_links), _LINKS, all_links)
+
+
+def _map_tiles(tiles: DataFrame, work: Callable, schema: str, all_links: bool) -> DataFrame:
+    more = ["copies", "earlier_groups"] if all_links else []
+    rows = tiles.select("group", "tile", "doc_id", "label", "is_indexed", "is_query", "shingles", *more)
     ordered = rows.repartition("group", "tile").sortWithinPartitions("group", "tile", "doc_id")
-    return ordered.mapInArrow(partial(_search_tiles, similarity.min_percent, all_links), _LINKS)
+    return ordered.mapInArrow(partial(_each_tile, work), schema)
 
 
-def _search_tiles(min_percent: int, all_links: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each_tile(work: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, starts in whole_groups(batches, ["group", "tile"]):
         for start, end in zip(starts, [*starts[1:], len(rows)]):
-            if links := list(_search_tile(rows[start:end], min_percent, all_links)):
-                yield pa.record_batch(list(map(pa.array, zip(*links))), names=["a", "b", "overlap", "jaccard"])
+            yield from work(rows[start:end])
+
+
+def _list_links(min_percent: int, all_links: bool, tile: pa.Table) -> Iterator[pa.RecordBatch]:
+    doc_ids = tile["doc_id"].to_pylist()
+    if links := [(doc_ids[a], doc_ids[b], *measures) for a, b, *measures in _search_tile(tile, min_percent, all_links)]:
+        yield pa.record_batch(list(map(pa.array, zip(*links))), names=["a", "b", "overlap", "jaccard"])
+
+
+def _tally_tile(min_percent: int, tile: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each row with links in the tile, the documents that they lead to and the least id that they reach."""
+    copies, counts, roots = tile["copies"].to_pylist(), [0] * len(tile), np.arange(len(tile))
+    for a, b, *_ in _search_tile(tile, min_percent, all_links=True):
+        counts[a] += copies[b]
+        counts[b] += copies[a]
+        if roots[a] != roots[b]:
+            least, other = sorted((roots[a], roots[b]))
+            roots[roots == other] = least
+    if linked := np.flatnonzero(counts).tolist():
+        doc_ids = tile["doc_id"].to_numpy()
+        yield pa.record_batch({"doc_id": doc_ids, "label": doc_ids[roots], "n_links": counts}).take(linked)
 
 
 def _search_tile(tile: pa.Table, min_percent: int, all_links: bool) -> Iterator[tuple[int, int, int, float]]:
-    """Links between queries and indexed rows with different labels. Unless ``all_links``, a link unites them."""
+    """Links between queries and indexed rows with different labels, by row number.
+
+    Unless ``all_links``, a link unites the labels. Else it is found only in the first group that has both its ends.
+    """
     sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
     doc_ids, labels, sizes = tile["doc_id"].to_numpy(), tile["label"].to_numpy().copy(), np.array(list(map(len, sets)))
     is_indexed = tile["is_indexed"].to_numpy()
@@ -226,6 +283,10 @@ def _search_tile(tile: pa.Table, min_percent: int, all_links: bool) -> Iterator[
         return
     index = InvertedIndex(np.concatenate([sets[row] for row in indexed]), sizes[indexed])
     wanted: list[int] = []
+    earlier_groups, met_in = tile["earlier_groups"].to_pylist() if all_links else [()] * len(tile), defaultdict(list)
+    for row in indexed.tolist():
+        for group in earlier_groups[row]:
+            met_in[group].append(row)
 
     def next_wanted(number: int) -> int:
         return wanted[bisect_left(wanted, number)]
@@ -236,8 +297,10 @@ def _search_tile(tile: pa.Table, min_percent: int, all_links: bool) -> Iterator[
     for query in np.flatnonzero(tile["is_query"].to_numpy()):
         size = int(sizes[query])
         is_possible = 100 * np.minimum(sizes, size) >= min_percent * np.maximum(sizes, size)
-        if all_links or is_indexed[query]:
+        if is_indexed[query]:
             is_possible &= doc_ids < doc_ids[query]
+        for group in met_in.keys() & earlier_groups[query]:
+            is_possible[met_in[group]] = False
         want(is_possible, labels[query])
         if len(wanted) == 1:
             continue
@@ -246,7 +309,7 @@ def _search_tile(tile: pa.Table, min_percent: int, all_links: bool) -> Iterator[
             row = indexed[number]
             union = size + int(sizes[row]) - overlap
             if 100 * overlap >= min_percent * union:
-                yield *sorted(doc_ids[[row, query]].tolist()), overlap, overlap / union
+                yield *sorted((row, query)), overlap, overlap / union
                 if not all_links:
                     labels[labels == labels[row]] = labels[query]
                     want(is_possible, labels[query])
