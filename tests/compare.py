@@ -12,7 +12,7 @@ from wakeline.sources.inputs import TABLE_SCHEMAS
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in [*TABLE_SCHEMAS, "documents"]:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
