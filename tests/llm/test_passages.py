@@ -8,7 +8,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, stored
 from wakeline.llm import chaining, queries
 from wakeline.llm.chaining import GAP_COST, Match, best_chains, edit_distance
 from wakeline.llm.passage_rules import PassageRules
-from wakeline.llm.passages import remove_repeated_passages
+from wakeline.llm.passages import _align, remove_repeated_passages
 from wakeline.scratch import materialize
 
 
@@ -184,3 +184,17 @@ def test_a_match_with_too_few_equal_words_around_it_is_not_aligned(monkeypatch):
     assert PassageRules().passage_through(words, source, Match(0, 35, 4)) == (0, 50, 35, 85, 0)
     monkeypatch.setattr(chaining, "_ends", lambda *_: pytest.fail("A hopeless match was aligned"))
     assert PassageRules().passage_through(words, source, Match(0, 0, 4)) is None
+
+
+def test_similar_lines_cost_no_more_alignments_the_more_often_they_repeat(monkeypatch):
+    tried, passage_through = [], PassageRules.passage_through
+    monkeypatch.setattr(PassageRules, "passage_through", lambda *args: tried.append(args) or passage_through(*args))
+
+    # Repeated lines, made up for the test. They have the same words, too many of them in another order.
+    line = prose(1, 30)
+    similar, counts = line[:15] + line[:14:-1], []
+    for repeats in (12, 36):
+        tried.clear()
+        assert not list(_align(line * repeats, similar * repeats, PassageRules()))
+        counts.append(len(tried))
+    assert 0 < counts[0] == counts[1]
