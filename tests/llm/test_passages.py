@@ -1,12 +1,13 @@
 from itertools import combinations, groupby, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, stored_texts, words_of
-from wakeline.llm import chaining, queries
-from wakeline.llm.chaining import GAP_COST, Match, best_chains, edit_distance
+from wakeline.llm import chaining, passage_sources, queries
+from wakeline.llm.chaining import GAP_COST, Match, best_chains, best_passage, edit_distance
 from wakeline.llm.passage_rules import PassageRules
 from wakeline.llm.passages import _align, remove_repeated_passages
 from wakeline.scratch import materialize
@@ -198,3 +199,96 @@ def test_similar_lines_cost_no_more_alignments_the_more_often_they_repeat(monkey
         assert not list(_align(line * repeats, similar * repeats, PassageRules()))
         counts.append(len(tried))
     assert 0 < counts[0] == counts[1]
+
+
+def test_a_hopeless_diagonal_of_two_stutters_is_not_walked(monkeypatch):
+    # Stuttering junk, made up for the test. On this diagonal only ten words of the stutters face each other.
+    words, source = prose(1, 50) + ["la"] * 60, ["la"] * 60 + prose(2, 50)
+    monkeypatch.setattr(chaining, "_bounds", lambda *_: pytest.fail("A hopeless diagonal was walked"))
+    assert PassageRules().passage_through(words, source, Match(50, 50, 4)) is None
+
+
+# Stuttering junk, made up for the test.
+STUTTERS = st.lists(st.tuples(st.sampled_from("abc"), st.integers(1, 14)), max_size=5).map(
+    lambda stutters: [word for word, length in stutters for _ in range(length)]
+)
+
+
+@settings(max_examples=500, deadline=None)
+@given(STUTTERS, STUTTERS, STUTTERS, STUTTERS, st.sampled_from([0.6, 0.8, 1]))
+def test_shortcuts_agree_with_the_full_alignment(before, after, source_before, source_after, identity):
+    rules, match = PassageRules(15, identity), Match(len(before), len(source_before), 4)
+    words, source = before + ["a"] * 4 + after, source_before + ["a"] * 4 + source_after
+    best = best_passage(words, source, match, rules.min_words, identity, rules.core_edits)
+    assert rules.passage_through(words, source, match) == best
+    assert best or not rules.is_verbatim(words, source, match)
+
+
+def test_a_stutter_passes_over_short_holders_and_is_not_aligned_with_a_long_one(monkeypatch):
+    def stutter(doc_id: int, length: int) -> passage_sources._Piece:
+        seeds = length - 3
+        return passage_sources._Piece(doc_id, 1, seeds, 2**seeds - 1, 0, np.full(length, 7, np.uint32).tobytes())
+
+    rules, query = PassageRules(), stutter(100, 50)
+    holders = [*(stutter(length, length) for length in range(4, 34)), stutter(99, 60)]
+    assert [holder.doc_id for holder in passage_sources._Holders(holders, rules).candidates(query)] == [32, 33, 99]
+    monkeypatch.setattr(PassageRules, "passage_through", lambda *_: pytest.fail("Equal words were aligned"))
+    assert passage_sources._seeds_in_passages(query, query.open, holders[-1], rules) == query.open
+
+
+def test_shared_seeds_are_not_stored_as_a_row_each(spark, monkeypatch):
+    stored = []
+
+    def counting(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("wakeline.llm.postings.materialize", counting)
+    # Long copies and stuttering junk, made up for the test.
+    corpus = {-(2**63): prose(1, 20_000), 2**63 - 1: prose(1, 20_000)} | {i: ["la"] * 5_000 for i in (5, 3, 4)}
+    sizes = {i: len(places) for i, places in removed_places(spark, corpus).items()}
+    assert sizes == {-(2**63): 0, 2**63 - 1: 20_000, 3: 0, 4: 5_000, 5: 5_000}
+    assert max(stored) < 200
+
+
+def test_passes_share_out_the_search_and_lose_no_source(spark, monkeypatch):
+    found = []
+
+    def counting(rows):
+        table = materialize(rows)
+        if table.columns == ["doc_id", "source_id"]:
+            found.append(table.count())
+        return table
+
+    monkeypatch.setattr(passage_sources, "materialize", counting)
+    monkeypatch.setattr(passage_sources, "MIN_PASS_BYTES", 1)
+    # Every seed of a copy first occurs in a fragment, so only the search finds its source.
+    corpus = {}
+    for n in range(0, 200, 10):
+        hidden = prose(n, 51)
+        corpus |= dict(enumerate([hidden[:30] + prose(n + 1, 100), hidden[20:], hidden, hidden], n))
+    assert removed_places(spark, corpus) == {i: set(range(51 if i % 10 == 3 else 0)) for i in corpus}
+    assert len(found) > 1 and 0 < min(found) <= max(found) < 40
+
+
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(20, 0.9), PassageRules(15, 0.6)])
+def test_the_reach_of_shared_seeds_holds_every_passage(rules):
+    width, found = rules.seed_words, 0
+    for n in range(24):
+        pair = prose(n, 70), edited(prose(n, 70), n, n)
+        for words, source in (pair, pair[::-1]):
+            index = {tuple(source[place : place + width]): place for place in range(len(source) - width + 1)}
+            partners = {i: index[seed] for i in range(len(words)) if (seed := tuple(words[i : i + width])) in index}
+            for start, behind, ahead in zip(partners, *rules.reach_of_seeds(np.array(list(partners)))):
+                if passage := rules.passage_through(words, source, Match(start, partners[start], width)):
+                    assert min(start - passage.start, rules.core_words + 1) <= behind
+                    assert min(passage.end - start, rules.core_words + 1) <= ahead
+                    found += 1
+    assert found
+
+
+def test_few_shared_seeds_reach_no_further_than_the_shortest_passage():
+    behind, ahead = PassageRules().reach_of_seeds(np.array([100, 101, 110, 120, 130]))
+    # A stretch with n intact seeds has 5 * (n + 3) words at most.
+    assert behind.tolist() == [20, 21, 26, 31, 36] and ahead.tolist() == [40, 39, 30, 25, 20]
